@@ -1,0 +1,140 @@
+"""Linear and non-linear dependence between columns, each pair over the rows where both are finite."""
+
+import itertools
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.functions.arrays import to_matrix, to_vector
+from foldwise.functions.expressions import is_finite, quoted
+from foldwise.functions.spatial import SLACK, PointBlock, Probes
+from foldwise.operators.partials import summarise
+from foldwise.runtime import shuffle_width, small_frame
+
+REDUNDANT_ABOVE = 0.85
+
+
+def _measure_pairs(values: np.ndarray) -> tuple:
+    """Square arrays whose entry ``[i, j]`` describes column i over the rows where column j is finite too."""
+    present = np.isfinite(values)
+    count = present.T.astype(float) @ present
+    mean, squares, products = (np.zeros_like(count) for _ in range(3))
+    for i, j in itertools.combinations_with_replacement(range(values.shape[1]), 2):
+        if count[i, j]:
+            both = values.T[[i, j]].compress(present[:, i] & present[:, j], axis=1)
+            shifted = both - both[:, :1]
+            drift = shifted.mean(axis=1)
+            shifted -= drift[:, None]
+            mean[i, j], mean[j, i] = both[:, 0] + drift
+            (squares[i, j], products[i, j]), (products[j, i], squares[j, i]) = shifted @ shifted.T
+    return count, mean, squares, products
+
+
+def _merge_pairs(left: tuple, right: tuple) -> tuple:
+    count, gap = left[0] + right[0], right[1] - left[1]
+    share = right[0] / np.maximum(count, 1)
+    weight = left[0] * share
+    return count, left[1] + gap * share, left[2] + right[2] + gap**2 * weight, left[3] + right[3] + gap * gap.T * weight
+
+
+class PairMoments:
+    """Counts, deviations and correlations of all pairs of columns, from one scan."""
+
+    def __init__(self, frame: DataFrame, columns: Sequence[str]):
+        self.spark = frame.sparkSession
+        self.place = {name: at for at, name in enumerate(columns)}
+        states = summarise(
+            frame.select(*map(quoted, columns)),
+            lambda batch: [(0, _measure_pairs(np.asfortranarray(to_matrix(batch, columns))))],
+            _merge_pairs,
+        )
+        self._count, _, self._squares, self._products = states.get(0) or _measure_pairs(np.zeros((0, len(columns))))
+
+    def count(self, a: str, b: str) -> int:
+        return int(self._count[self.place[a], self.place[b]])
+
+    def deviations(self, a: str, b: str) -> np.ndarray:
+        i, j = self.place[a], self.place[b]
+        return np.sqrt(self._squares[[i, j], [j, i]] / max(self.count(a, b), 1))
+
+    def correlation(self, a: str, b: str) -> float | None:
+        """Pearson's r, or None if either column is constant."""
+        spread = self.deviations(a, b).prod() * self.count(a, b)
+        return float(np.clip(self._products[self.place[a], self.place[b]] / spread, -1, 1)) if spread else None
+
+    def redundant_pairs(self, columns: Sequence[str], above: float = REDUNDANT_ABOVE) -> list[tuple[str, str]]:
+        return [pair for pair in itertools.combinations(columns, 2) if abs(self.correlation(*pair) or 0) > above]
+
+    def matrix(self, inputs: Sequence[str], targets: Sequence[str]) -> DataFrame:
+        """Every ordered pair of inputs and of targets. A redundant input pair is flagged once, in column order."""
+        redundant = set(self.redundant_pairs(inputs))
+        rows = (
+            (*pair, role, self.count(*pair), self.correlation(*pair), pair in redundant)
+            for role, columns in (("input", inputs), ("target", targets))
+            for pair in itertools.product(columns, repeat=2)
+        )
+        return small_frame(self.spark, rows, "column_a string, column_b string, role string, n bigint, r double, redundant boolean")
+
+
+def digamma(x):
+    """The digamma function for x >= 1, by its recurrence and asymptotic series."""
+    far = x + 6.0
+    series = np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - 1 / (252 * far**6)
+    return series - sum(1 / (x + step) for step in range(6))
+
+
+def _marginal_terms(points: np.ndarray, copies: np.ndarray, k: int, parts: int) -> float:
+    """The sum over rows of ``digamma(nx + 1) + digamma(ny + 1)``, for one of ``parts`` parts of the points."""
+    unit = np.ones(2)
+    block = PointBlock(np.repeat(points, np.minimum(copies, k + 1), axis=0), unit, np.inf)
+    probes = Probes(points, np.broadcast_to(unit, points.shape), np.full(len(points), np.inf))
+    probe, _, distance, rank = block.nearest(probes, k + 1)
+    radius = np.zeros(len(points))
+    radius[probe[rank == k]] = distance[rank == k] * (1 - SLACK)
+    terms = np.where(radius > 0, math.log(parts), 0.0)
+    for values in points.T:
+        order = np.argsort(values)
+        ascending, reach, upto = values[order], radius[order], np.append(0, np.cumsum(copies[order]))
+        closer = upto[np.searchsorted(ascending, ascending + reach)] - upto[np.searchsorted(ascending, ascending - reach, "right")]
+        terms[order] += digamma(np.maximum(closer, 1))
+    return float(terms @ copies)
+
+
+def mutual_information(frame: DataFrame, inputs: Sequence[str], targets: Sequence[str], k=3, part_rows=1 << 18) -> DataFrame:
+    """The k-neighbour estimate of Kraskov, Stögbauer and Grassberger (2004) for each input and target, in nats.
+
+    Equal points are counted rather than repeated. Up to ``part_rows`` rows the estimate is computed as
+    defined. Beyond that, all points are dealt by hash into parts of that size and look for neighbours in
+    their own part. That thins the product of a point's two marginal counts by the number of parts, which
+    the estimate corrects for.
+    """
+    spark, moments = frame.sparkSession, PairMoments(frame, [*inputs, *targets])
+    pairs = list(itertools.product(inputs, targets))
+    sizes, scales = [moments.count(*pair) for pair in pairs], [moments.deviations(*pair) for pair in pairs]
+    varying = [at for at in range(len(pairs)) if sizes[at] > k and scales[at].all()]
+    parts = math.ceil(max(sizes) / part_rows)
+
+    def measure(key, table):
+        points = to_matrix(table, ["x", "y"])
+        points = (points - np.median(points, axis=0)) / scales[key[0].as_py()]
+        return pa.table({"pair": table["pair"][:1], "terms": [_marginal_terms(points, to_vector(table, "count"), k, parts)]})
+
+    terms = {}
+    if varying:
+        cells = ", ".join(f"{at}, double({quoted(pairs[at][0])}), double({quoted(pairs[at][1])})" for at in varying)
+        points = frame.selectExpr(f"stack({len(varying)}, {cells}) AS (pair, x, y)").where(is_finite("x", "y"))
+        counted = points.groupBy("pair", "x", "y").count().selectExpr("*", f"pmod(xxhash64(x, y), {parts}) AS part")
+        spread = counted.repartition(shuffle_width(spark), "pair", "part").groupBy("pair", "part")
+        terms = dict(spread.applyInArrow(measure, "pair int, terms double").groupBy("pair").sum("terms").collect())
+
+    def estimate(at: int) -> float | None:
+        if at in terms:
+            return max(0.0, float(digamma(sizes[at]) + digamma(k)) - terms[at] / sizes[at])
+        return 0.0 if sizes[at] > k else None
+
+    rows = ((*pair, sizes[at], estimate(at)) for at, pair in enumerate(pairs))
+    return small_frame(spark, rows, "input_name string, target string, n bigint, mi double")

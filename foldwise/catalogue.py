@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from importlib import resources
 
 from foldwise import plans, streaming
 
@@ -22,3 +23,10 @@ def jobs() -> dict[str, Callable]:
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function) and _is_job(function, module.name)
     }
+
+
+def statement(job: str) -> str | None:
+    """DuckDB SQL for the rows that a job returns, if it has any. It is an independent check for small tables."""
+    shared = (resources.files(plans) / "sql" / "cleaned_tables.sql").read_text()
+    files = (resources.files(package) / "sql" / f"{job}.sql" for package in (plans, streaming))
+    return next((f"{shared}SELECT * FROM (\n{file.read_text()})" for file in files if file.is_file()), None)

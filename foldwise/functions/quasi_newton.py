@@ -38,7 +38,8 @@ class QuasiNewton:
         self._gradient = np.where(better, gradient, self._gradient)
         self._step = np.where(better, np.minimum(1, 4 * self._step), self._step / 3)
         direction = self._direction()
-        self.expected_gain = np.maximum(_dot(self._gradient, direction), _dot(self._gradient, self._gradient / self._curvature)) / 2
+        cautious = self._gradient / self._curvature
+        self.expected_gain = np.maximum(_dot(self._gradient, direction), _dot(self._gradient, cautious)) / 2
         self.trial = self.best - self._step * direction
         return better
 

@@ -17,7 +17,7 @@ from foldwise.runtime import SEED
 
 
 class CascadeSetting(NamedTuple):
-    """Growth ends at ``max_units``, below ``enough_mse``, or after a unit that gains less than ``min_share`` of the error."""
+    """Growth ends at ``max_units``, below ``enough_mse``, or once a unit removes under ``min_share`` of the error."""
 
     max_units: int = 10
     max_epochs: int = 100
@@ -34,7 +34,7 @@ def _squared_error(inputs: np.ndarray, shares: np.ndarray, weights: np.ndarray)
     return float((shares * misses**2).sum()), inputs.T @ (2 * (shares * misses).sum(axis=1) * output * (1 - output))
 
 
-def _discord(inputs: np.ndarray, shares: np.ndarray, residuals: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+def _discord(inputs: np.ndarray, shares: np.ndarray, residuals: np.ndarray, weights: np.ndarray) -> tuple:
     """Minus the absolute correlation of a unit with the residuals, and its gradient."""
     unit, mass = logistic(inputs @ weights), shares.sum(axis=1)
     centred, residuals = unit - mass @ unit, residuals - (shares * residuals).sum()
@@ -80,7 +80,9 @@ def fit_cascades(domain: Domain, counts: np.ndarray, settings: Sequence[CascadeS
 
 CASCADE = Family(
     fit_cascades,
-    setting_schema="max_units int, max_epochs int, rate double, patience int, min_gain double, enough_mse double, min_share double",
+    setting_schema=(
+        "max_units int, max_epochs int, rate double, patience int, min_gain double, enough_mse double, min_share double"
+    ),
     size_name="units",
     detail_schema="errors array<double>",
 )

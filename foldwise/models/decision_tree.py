@@ -81,7 +81,8 @@ def important_features(fits: DataFrame, domain: Domain, count: int = 10) -> Data
         return f"aggregate({nodes}, 0D, (total, node) -> total + (node.count_0 + node.count_1) * node.decrease)"
 
     features = ", ".join(map(text, domain.indicator_names(drop_first=True)))
-    share = f"try_divide({removed('filter(details.nodes, node -> node.feature = feature)')}, {removed('details.nodes')})"
+    own_nodes = "filter(details.nodes, node -> node.feature = feature)"
+    share = f"try_divide({removed(own_nodes)}, {removed('details.nodes')})"
     shares = fits.selectExpr("*", f"explode(array({features})) AS feature").selectExpr(
         "problem", "feature", f"coalesce({share}, 0) AS importance"
     )

@@ -126,12 +126,31 @@ class Design:
     def targets(self) -> Moments:
         return self.moments.select(slice(len(self.basis), None))
 
+    def rotated(self) -> "RotatedDesign":
+        values, axes, cross = self.eigen
+        summary = (self.moments.count, self.targets.mean, self.targets.variance)
+        return RotatedDesign(self.cut, self.expand, self.centre, self.basis @ axes, values, cross, *summary)
+
     def models(self, weights: np.ndarray, intercepts: np.ndarray | None = None) -> LinearModels:
         """The models with these feature weights. Intercepts default to the target means."""
         offset = np.broadcast_to(self.targets.mean[:, None], weights.shape[1:]) if intercepts is None else intercepts
         return LinearModels(self.centre, np.tensordot(self.basis, weights, 1), offset, self.expand)
 
 
+class RotatedDesign(NamedTuple):
+    """A design along its principal axes: uncorrelated features with the sums of squares ``values``."""
+
+    cut: Cut
+    expand: Callable
+    centre: np.ndarray
+    basis: np.ndarray
+    values: np.ndarray
+    cross: np.ndarray
+    rows: int
+    target_mean: np.ndarray
+    target_variance: np.ndarray
+
+
 def ridge_weights(design: Design, alpha: float | np.ndarray) -> np.ndarray:
     """Weights ``[feature, target]``. Where they are not unique, these have the smallest norm."""
     values, axes, cross = design.eigen
@@ -139,27 +158,29 @@ def ridge_weights(design: Design, alpha: float | np.ndarray) -> np.ndarray:
 
 
 def elastic_net_weights(design: Design, alphas: np.ndarray, l1_shares: np.ndarray, tolerance: float) -> np.ndarray:
-    """Weights ``[feature, target, penalty]``, by accelerated proximal gradient steps with restarts.
+    """Weights ``[feature, target, penalty]``, by alternating a ridge solve with a shrinkage (Boyd et al. 2011).
 
-    See Beck and Teboulle (2009). Uncorrelated features, such as principal components, need one step.
+    Unlike coordinate descent, this is not slowed down by strongly correlated features. It starts from the
+    solution for uncorrelated ones, so principal components need a single step.
     """
-    gram, cross = design.gram / design.moments.count, design.cross[:, :, None] / design.moments.count
-    variance = np.diag(gram)
-    varies = variance > NO_VARIANCE * variance.max()
-    variance = np.where(varies, variance, 1.0)
-    correlation = gram * np.outer(varies, varies) / np.sqrt(np.outer(variance, variance))
-    l1, l2 = alphas * l1_shares, alphas * (1 - l1_shares)
-    step = varies[:, None, None] / (max(np.linalg.eigvalsh(correlation)[-1], 1) * variance[:, None, None] + l2)
-    weights = ahead = np.zeros((*design.cross.shape, len(alphas)))
-    streak = np.zeros(weights.shape[1:])
-    for _ in range(MAX_ITERATIONS):
-        moved = ahead - step * (np.tensordot(gram, ahead, 1) + l2 * ahead - cross)
-        updated = moved - np.clip(moved, -step * l1, step * l1)
-        if (np.abs(updated - ahead).max(axis=0) <= tolerance * np.abs(updated).max(axis=0)).all():
+    count, l1, l2 = design.moments.count, alphas * l1_shares, alphas * (1 - l1_shares)
+    values, axes = spectrum(design.gram / count)
+    cross, variance = design.cross[:, :, None] / count, np.diag(design.gram)[:, None, None] / count
+    dual = np.clip(cross, -l1, l1)
+    sparse = (cross - dual) / np.where(variance > NO_VARIANCE * variance.max(), variance + l2, np.inf)
+    coupling = np.full(sparse.shape[1:], values.mean() or 1.0)
+    for iteration in range(1, MAX_ITERATIONS):
+        pulled = np.tensordot(axes.T, cross - dual + coupling * sparse, 1)
+        dense = np.tensordot(axes, pulled / (values[:, None, None] + l2 + coupling), 1)
+        size = np.abs(dense).max(axis=0) + np.abs(cross).max(axis=0) / (values[0] or 1.0)
+        if (np.abs(dense - sparse).max(axis=0) <= tolerance * size).all():
             break
-        streak = np.where(((ahead - updated) * (updated - weights)).sum(axis=0) > 0, 0, streak + 1)
-        weights, ahead = updated, updated + streak / (streak + 3) * (updated - weights)
-    return updated
+        moved = 1.6 * dense - 0.6 * sparse + dual / coupling
+        sparse = moved - np.clip(moved, -l1 / coupling, l1 / coupling)
+        dual = coupling * (moved - sparse)
+        if iteration in (8, 16, 32, 64, 128):
+            coupling = np.where(size * l1 > 0, 4 * l1 / np.maximum(size, 1e-100), coupling)
+    return sparse
 
 
 class Evidence(NamedTuple):

@@ -6,18 +6,21 @@ that differ only in numbers, not in shape or batches, are trained as one stack f
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 
+from foldwise.functions import networks
 from foldwise.functions.arrays import chunks
-from foldwise.functions.networks import ACTIVATIONS, adam_step, as_layers, backward, flush_to_zero, forward, logistic, parameter_count
+from foldwise.functions.networks import as_layers, forward
 from foldwise.functions.quasi_newton import QuasiNewton
 from foldwise.models.pattern_search import Family, Fitted
 from foldwise.operators.patterns import accuracy
 from foldwise.roles import Domain
 from foldwise.runtime import SEED
 
+PRECISION = np.float32
 PATIENCE = 10
 MIN_GAIN = 0.000001
 WITHHELD_SHARE = 0.15
@@ -57,7 +60,7 @@ def _deal(counts: np.ndarray, batch: int, random: np.random.Generator) -> Iterat
         return ((order[part], 1 / (part.stop - part.start)) for part in chunks(cases, batch))
     steps = math.ceil(cases / batch)
     hands = random.multinomial(counts, np.full(steps, 1 / steps)).T
-    return ((slice(None), hand[:, None] / hand.sum()) for hand in hands)
+    return ((np.arange(len(counts)), hand[:, None] / hand.sum()) for hand in hands)
 
 
 def _withhold(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -67,38 +70,47 @@ def _withhold(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
     return withheld
 
 
+def _per_network(settings: Sequence[MlpSetting], name: str) -> np.ndarray:
+    return np.array([[getattr(setting, name)] for setting in settings], PRECISION)
+
+
 class _Stack:
     """Networks of one shape, with a row of ``parameters`` each, and the cells that they learn from."""
 
-    def __init__(self, indicators: np.ndarray, counts: np.ndarray, settings: Sequence[MlpSetting], random: np.random.Generator):
-        shape = settings[0]
-        patterns, labels = np.nonzero(counts)
-        self.indicators, self.x, self.signs = indicators, indicators[patterns], 2.0 * labels[:, None] - 1
+    def __init__(self, domain: Domain, counts: np.ndarray, settings: Sequence[MlpSetting], random: np.random.Generator):
+        shape, (patterns, labels) = settings[0], np.nonzero(counts)
+        self.indicators = domain.indicators().astype(PRECISION)
+        self.patterns, self.x = patterns, self.indicators[patterns]
+        self.signs = (2 * labels[:, None] - 1).astype(PRECISION)
         self.counts, self.cases = counts[patterns, labels], int(counts.sum())
-        self.sizes, (self.activate, self.slope) = (indicators.shape[1], *shape.layers, 1), ACTIVATIONS[shape.activation]
-        start, is_weight = np.zeros((2, parameter_count(self.sizes)))
+        self.sizes = (self.x.shape[1], *shape.layers, 1)
+        self.activate, self.slope = networks.ACTIVATIONS[shape.activation]
+
+        start, is_weight = np.zeros((2, networks.parameter_count(self.sizes)), PRECISION)
         for (weights, biases), (mask, _) in zip(as_layers(start, self.sizes), as_layers(is_weight, self.sizes)):
             limit = math.sqrt(6 / sum(weights.shape))
             weights[:], biases[:], mask[:] = random.uniform(-limit, limit, weights.shape), 0.1, 1
         batch = shape.penalty_cases or (self.cases if shape.solver == "lbfgs" else min(shape.batch, self.cases))
-        self.hold(np.tile(start, (len(settings), 1)), np.outer([setting.alpha / batch for setting in settings], is_weight))
+        self.hold(np.tile(start, (len(settings), 1)), _per_network(settings, "alpha") / batch * is_weight)
 
     def hold(self, parameters: np.ndarray, decay: np.ndarray) -> None:
         self.parameters, self.decay, self.gradient = parameters, decay, np.zeros_like(parameters)
         self._layers, self._gradients = as_layers(parameters, self.sizes), as_layers(self.gradient, self.sizes)
 
-    def differentiate(self, cells: np.ndarray | slice, shares: np.ndarray | float) -> np.ndarray:
-        outputs, signs = forward(self._layers, self.x[cells], self.activate), self.signs[cells]
-        backward(self._layers, outputs, (np.tanh(outputs[-1] / 2) - signs) * (shares / 2), self.slope, self._gradients)
+    def differentiate(self, cells: np.ndarray, shares: np.ndarray | float) -> np.ndarray:
+        """Every network's gradient on a batch."""
+        outputs = forward(self._layers, self.x.take(cells, axis=0), self.activate)
+        error = np.tanh(outputs[-1] / 2) - self.signs.take(cells, axis=0)
+        error *= shares / 2
+        networks.backward(self._layers, outputs, error, self.slope, self._gradients)
         self.gradient += self.decay * self.parameters
         return self.gradient
 
-    def losses(self) -> np.ndarray:
-        margins = self.signs * forward(self._layers, self.x, self.activate)[-1]
-        return np.logaddexp(0, -margins[..., 0]) @ self.counts / self.cases + (self.decay * self.parameters**2).sum(axis=1) / 2
-
-    def scores(self) -> np.ndarray:
-        return logistic(forward(self._layers, self.indicators, self.activate)[-1][..., 0])
+    def assess(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every network's penalised loss over all cases, and its score for every pattern."""
+        logits = forward(self._layers, self.indicators, self.activate)[-1][..., 0].astype(float)
+        log_loss = np.logaddexp(0, -self.signs[:, 0] * logits[:, self.patterns]) @ self.counts / self.cases
+        return log_loss + (self.decay * self.parameters**2).sum(axis=1) / 2, networks.logistic(logits)
 
 
 class _MiniBatches:
@@ -106,67 +118,84 @@ class _MiniBatches:
 
     def __init__(self, stack: _Stack, settings: Sequence[MlpSetting], random: np.random.Generator):
         self.stack, self.shape, self.random, self.steps = stack, settings[0], random, 0
-        self.rate, self.momentum = np.array([[[setting.rate], [setting.momentum]] for setting in settings]).swapaxes(0, 1)
-        self.mean, self.square = np.zeros((2, *stack.parameters.shape))
+        self.rate, self.momentum = _per_network(settings, "rate"), _per_network(settings, "momentum")
+        self.mean, self.square = np.zeros_like(stack.parameters), np.zeros_like(stack.parameters)
 
     def run_epoch(self) -> None:
         for batch in _deal(self.stack.counts, self.shape.batch, self.random):
-            gradient, self.steps = self.stack.differentiate(*batch), self.steps + 1
+            gradient = self.stack.differentiate(*batch)
+            self.steps += 1
             if self.shape.solver == "adam":
-                adam_step(self.stack.parameters, gradient, self.mean, self.square, self.rate, self.steps)
+                networks.adam_step(self.stack.parameters, gradient, self.mean, self.square, self.rate, self.steps)
             else:
                 self.mean = self.momentum * self.mean + gradient
                 self.stack.parameters -= self.rate * (gradient + self.momentum * self.mean)
-        flush_to_zero(self.stack.parameters, self.mean)
+            if self.steps % 64 == 0:
+                networks.flush_to_zero(self.stack.parameters, self.mean)
 
     def keep(self, going: np.ndarray) -> None:
         self.stack.hold(self.stack.parameters[going], self.stack.decay[going])
-        self.rate, self.momentum, self.mean, self.square = self.rate[going], self.momentum[going], self.mean[going], self.square[going]
+        self.rate, self.momentum = self.rate[going], self.momentum[going]
+        self.mean, self.square = self.mean[going], self.square[going]
 
 
 class _FullBatch:
     """One quasi-Newton step per epoch."""
 
     def __init__(self, stack: _Stack):
-        self.stack, self.searches = stack, [QuasiNewton(start.copy()) for start in stack.parameters]
+        self.stack, self.searches = stack, [QuasiNewton(start.astype(float)) for start in stack.parameters]
 
     def run_epoch(self) -> None:
-        self.stack.parameters[:] = [search.trial for search in self.searches]
-        gradients = self.stack.differentiate(slice(None), self.stack.counts[:, None] / self.stack.cases)
-        for search, loss, gradient in zip(self.searches, self.stack.losses(), gradients):
+        stack = self.stack
+        stack.parameters[:] = [search.trial for search in self.searches]
+        gradients = stack.differentiate(np.arange(len(stack.counts)), stack.counts[:, None] / stack.cases)
+        for search, loss, gradient in zip(self.searches, stack.assess()[0], gradients):
             search.tell(loss, gradient)
-        self.stack.parameters[:] = [search.best for search in self.searches]
+        stack.parameters[:] = [search.best for search in self.searches]
 
     def keep(self, going: np.ndarray) -> None:
         self.stack.hold(self.stack.parameters[going], self.stack.decay[going])
         self.searches = [search for search, kept in zip(self.searches, going) if kept]
 
 
+@dataclass
+class _Progress:
+    """One network's history, and the scores that it would end with now."""
+
+    setting: MlpSetting
+    scores: np.ndarray | None = None
+    best: float = math.inf
+    stale: int = 0
+    losses: list = field(default_factory=list)
+    snapshots: list = field(default_factory=list)
+
+    def goes_on(self, loss: float, scores: np.ndarray, withheld: np.ndarray) -> bool:
+        """Record an epoch and say whether another should follow."""
+        self.losses.append(loss)
+        if self.setting.snapshot_every and len(self.losses) % self.setting.snapshot_every == 0:
+            self.snapshots.append(scores)
+        watched = -accuracy(scores > 0.5, withheld) if self.setting.early_stopping else loss
+        if watched < self.best or not self.setting.early_stopping:
+            self.scores = scores
+        self.stale = 0 if watched <= self.best - MIN_GAIN else self.stale + 1
+        self.best = min(self.best, watched)
+        return self.stale < PATIENCE and len(self.losses) < self.setting.max_epochs
+
+
 def fit_networks(domain: Domain, counts: np.ndarray, settings: Sequence[MlpSetting]) -> list[Fitted]:
     """Train settings that share a stack. With early stopping, a network returns to its best epoch."""
     shape, random = settings[0], np.random.default_rng(SEED)
     withheld = _withhold(counts, random.spawn(1)[0]) if shape.early_stopping else np.zeros_like(counts)
-    stack = _Stack(domain.indicators(), counts - withheld, settings, random)
+    stack = _Stack(domain, counts - withheld, settings, random)
     solver = _FullBatch(stack) if shape.solver == "lbfgs" else _MiniBatches(stack, settings, random)
-    active, best, stale = np.arange(len(settings)), np.full(len(settings), np.inf), np.zeros(len(settings), dtype=int)
-    scores, details = np.zeros((len(settings), domain.patterns)), [([], []) for _ in settings]
-    for epoch in range(1, shape.max_epochs + 1):
+    active = runs = [_Progress(setting) for setting in settings]
+    while active:
         solver.run_epoch()
-        losses, current = stack.losses(), stack.scores()
-        watched = np.array([-accuracy(row > 0.5, withheld) for row in current]) if shape.early_stopping else losses
-        for at, loss, row, badness in zip(active, losses, current, watched):
-            details[at][0].append(loss)
-            if shape.snapshot_every and epoch % shape.snapshot_every == 0:
-                details[at][1].append(row)
-            if badness < best[at] or not shape.early_stopping:
-                scores[at] = row
-            stale[at], best[at] = 0 if badness <= best[at] - MIN_GAIN else stale[at] + 1, min(best[at], badness)
-        if not (going := stale[active] < PATIENCE).any():
-            break
+        going = np.array([run.goes_on(loss, scores, withheld) for run, loss, scores in zip(active, *stack.assess())])
         if not going.all():
             solver.keep(going)
-            active = active[going]
-    return [Fitted(row, len(detail[0]), detail) for row, detail in zip(scores, details)]
+            active = [run for run, kept in zip(active, going) if kept]
+    return [Fitted(run.scores, len(run.losses), (run.losses, run.snapshots)) for run in runs]
 
 
 MLP = Family(

@@ -81,7 +81,8 @@ class PatternSearch:
             for *fitted, _, test_accuracy, failure in _fit_stack(domain, family, {row["trial"]: setting}, whole):
                 yield *fitted, row["validation_accuracy"], test_accuracy, failure
 
-        chosen = self.problems.join(trials.where("place = 1").select("problem", "trial", "validation_accuracy"), "problem")
+        best = trials.where("place = 1").select("problem", "trial", "validation_accuracy")
+        chosen = self.problems.join(best, "problem")
         return trials, materialise(map_problems(self._spread(chosen, 1), domain, refit, self._schema))
 
     def pattern_scores(self, fits: DataFrame, *kept: str) -> DataFrame:
@@ -119,7 +120,5 @@ def _fit_stack(domain: Domain, family: Family, stack: dict[int, tuple], counts:
         if len(stack) > 1:
             return [row for trial in stack for row in _fit_stack(domain, family, {trial: stack[trial]}, counts)]
         return [(trial, *setting, *[None] * 6, f"{type(error).__name__}: {error}") for trial, setting in stack.items()]
-    return [
-        (trial, *setting, *fits[setting], *(accuracy(fits[setting].scores > family.threshold, part) for part in counts), None)
-        for trial, setting in stack.items()
-    ]
+    accuracies = {key: [accuracy(fit.scores > family.threshold, part) for part in counts] for key, fit in fits.items()}
+    return [(trial, *setting, *fits[setting], *accuracies[setting], None) for trial, setting in stack.items()]

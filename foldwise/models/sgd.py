@@ -6,14 +6,13 @@ axis's variance, so correlated inputs do not slow the descent. The objective is
 """
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from foldwise.models.linear import Design, ridge_weights
-from foldwise.models.shards import Block, Cut, Shards
+from foldwise.models.linear import Design, RotatedDesign, ridge_weights
+from foldwise.models.shards import Block, Shards
 from foldwise.runtime import SEED
 
 BATCH_ROWS = 64
@@ -21,25 +20,10 @@ MIN_STEPS_PER_PASS = 500
 MAX_EPOCHS = 5000
 
 
-@dataclass
-class SgdFit:
-    """``weights[feature, target, alpha]`` with their intercepts and objectives, after so many epochs."""
-
-    weights: np.ndarray
-    intercepts: np.ndarray
-    objective: np.ndarray
-    epochs: int = 0
-    done: bool = False
-
-
 class _Leg(NamedTuple):
-    """One design's work between two averagings, along its principal axes. Columns are (target, alpha) pairs."""
+    """One design's work between two averagings. ``weights`` has a column per target and alpha."""
 
-    cut: Cut
-    expand: Callable
-    centre: np.ndarray
-    axes: np.ndarray
-    variances: np.ndarray
+    design: RotatedDesign
     alphas: np.ndarray
     weights: np.ndarray
     intercepts: np.ndarray
@@ -49,18 +33,20 @@ class _Leg(NamedTuple):
 
 def _descend(block: Block, leg: _Leg) -> tuple[np.ndarray, np.ndarray]:
     """The mean weights and intercepts over the second half of the shard's steps, times its rows."""
-    rows, weights, intercepts = block.rows(leg.cut.fitted), leg.weights.copy(), leg.intercepts.copy()
+    design, weights, intercepts = leg.design, leg.weights.copy(), leg.intercepts.copy()
     weight_sum, intercept_sum = np.zeros_like(weights), np.zeros_like(intercepts)
-    if not len(rows):
+    if not len(rows := block.rows(design.cut.fitted)):
         return weight_sum, intercept_sum
-    features, targets = (leg.expand(block.x[rows]) - leg.centre) @ leg.axes, np.repeat(block.y[rows], len(leg.alphas), axis=1)
-    leverage, decay = features**2 @ (1 / (leg.variances + leg.alphas.min())), np.tile(leg.alphas, block.y.shape[1])
-    curvature = leg.variances[:, None] + decay
+    features = (design.expand(block.x[rows]) - design.centre) @ design.basis
+    targets, decay = np.repeat(block.y[rows], len(leg.alphas), axis=1), np.tile(leg.alphas, block.y.shape[1])
+    curvature = design.values[:, None] / design.rows + decay
+    leverage = features**2 @ (1 / curvature.min(axis=1))
+
     random, per_epoch = np.random.default_rng([SEED, block.shard, leg.epochs_done]), math.ceil(len(rows) / BATCH_ROWS)
     batches = [batch for _ in range(leg.epochs) for batch in np.array_split(random.permutation(len(rows)), per_epoch)]
     for step, batch in enumerate(batches):
-        # A batch with a spike takes a shorter step, so that the descent cannot diverge.
         rate = 0.25 / math.sqrt(1 + (leg.epochs_done * per_epoch + step) / 10)
+        # A batch with a spike takes a shorter step, so that the descent cannot diverge.
         rate /= max(1, rate * leverage[batch].max() / len(batch))
         x = features[batch]
         misses = (x @ weights + intercepts - targets[batch]) / len(batch)
@@ -73,36 +59,45 @@ def _descend(block: Block, leg: _Leg) -> tuple[np.ndarray, np.ndarray]:
     return share * weight_sum, share * intercept_sum
 
 
-def _objective(design: Design, alphas: np.ndarray, weights: np.ndarray, intercepts: np.ndarray | None = None) -> np.ndarray:
-    return (design.models(weights, intercepts).mse(design.moments) + alphas * (weights**2).sum(axis=0)) / 2
-
-
-def _next_leg(design: Design, fit: SgdFit, alphas: np.ndarray, shards: int) -> _Leg:
-    values, axes, _ = design.eigen
-    epochs = math.ceil(MIN_STEPS_PER_PASS / math.ceil(design.moments.count / shards / BATCH_ROWS))
-    return _Leg(
-        design.cut, design.expand, design.centre, design.basis @ axes, values / design.moments.count, alphas,
-        axes.T @ fit.weights.reshape(len(axes), -1), fit.intercepts.ravel(), fit.epochs, min(epochs, MAX_EPOCHS - fit.epochs),
-    )
+class SgdFit:
+    """One design's ``weights[feature, target, alpha]``, with their intercepts and objectives after so many epochs."""
+
+    def __init__(self, design: Design, alphas: np.ndarray):
+        self.design, self.alphas = design, alphas
+        self.weights = np.zeros((*design.cross.shape, len(alphas)))
+        self.intercepts = np.zeros(self.weights.shape[1:])
+        self.objective = np.full(self.intercepts.shape, np.inf)
+        self.epochs, self.done = 0, False
+
+    def next_leg(self, shards: int) -> _Leg | None:
+        if self.done:
+            return None
+        per_epoch = math.ceil(self.design.moments.count / shards / BATCH_ROWS)
+        epochs = min(math.ceil(MIN_STEPS_PER_PASS / per_epoch), MAX_EPOCHS - self.epochs)
+        along_axes = self.design.eigen[1].T @ self.weights.reshape(len(self.weights), -1)
+        return _Leg(self.design.rotated(), self.alphas, along_axes, self.intercepts.ravel(), self.epochs, epochs)
+
+    def finish_leg(self, leg: _Leg, sums: tuple[np.ndarray, np.ndarray], tolerance: float) -> None:
+        """The moments give both the objective and its minimum, so judging a leg costs no pass."""
+        count, before = self.design.moments.count, self.objective
+        self.weights = (self.design.eigen[1] @ sums[0] / count).reshape(self.weights.shape)
+        self.intercepts = (sums[1] / count).reshape(self.intercepts.shape)
+        self.objective = self._objective(self.weights, self.intercepts)
+        self.epochs += leg.epochs
+        least = self._objective(np.dstack([ridge_weights(self.design, alpha * count) for alpha in self.alphas]))
+        settled = (self.objective <= (1 + tolerance) * least) | (self.objective >= (1 - tolerance / 4) * before)
+        self.done = settled.all() or self.epochs == MAX_EPOCHS
+
+    def _objective(self, weights: np.ndarray, intercepts: np.ndarray | None = None) -> np.ndarray:
+        mse = self.design.models(weights, intercepts).mse(self.design.moments)
+        return (mse + self.alphas * (weights**2).sum(axis=0)) / 2
 
 
 def fit_sgd(shards: Shards, designs: Sequence[Design], alphas: Sequence[float], tolerance=0.02) -> list[SgdFit]:
-    """Descend from zero until every objective is within ``tolerance`` of its minimum or has stopped falling.
-
-    The moments give both the objective and its minimum, so the test costs no pass.
-    """
-    alphas = np.array(alphas, dtype=float)
-    shapes = [(*design.cross.shape, len(alphas)) for design in designs]
-    fits = [SgdFit(np.zeros(shape), np.zeros(shape[1:]), np.full(shape[1:], np.inf)) for shape in shapes]
-    while not all(fit.done for fit in fits):
-        legs = [None if fit.done else _next_leg(design, fit, alphas, shards.count) for design, fit in zip(designs, fits)]
-        for design, fit, leg, sums in zip(designs, fits, legs, shards.total(_descend, legs)):
+    """Descend from zero until every objective is within ``tolerance`` of its minimum or has stopped falling."""
+    fits = [SgdFit(design, np.array(alphas, dtype=float)) for design in designs]
+    while any(legs := [fit.next_leg(shards.count) for fit in fits]):
+        for fit, leg, sums in zip(fits, legs, shards.total(_descend, legs)):
             if leg:
-                count, before = design.moments.count, fit.objective
-                fit.weights = (design.eigen[1] @ sums[0] / count).reshape(fit.weights.shape)
-                fit.intercepts = (sums[1] / count).reshape(fit.intercepts.shape)
-                fit.objective, fit.epochs = _objective(design, alphas, fit.weights, fit.intercepts), fit.epochs + leg.epochs
-                least = _objective(design, alphas, np.dstack([ridge_weights(design, alpha * count) for alpha in alphas]))
-                settled = (fit.objective <= (1 + tolerance) * least) | (fit.objective >= (1 - tolerance / 4) * before)
-                fit.done = settled.all() or fit.epochs == MAX_EPOCHS
+                fit.finish_leg(leg, sums, tolerance)
     return fits

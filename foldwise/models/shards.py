@@ -9,15 +9,14 @@ into *lanes* that share the items between them. Blocks are deterministic, so a l
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.functions.arrays import chunks, to_matrix, to_vector
 from foldwise.functions.expressions import quoted
@@ -27,7 +26,7 @@ from foldwise.operators.splits import FOLDS, pilot_sample
 from foldwise.roles import Roles
 from foldwise.runtime import materialise
 
-BLOCK_SCHEMA = "lane bigint, block binary"
+BLOCK_SCHEMA = StructType().add("lane", "long").add("block", "binary")
 
 # Shards hold about this many rows. They are smaller where a pass would otherwise have fewer than
 # FEW_TASKS tasks, and larger, up to what the model allows, where it would have more than MANY_TASKS.
@@ -97,24 +96,27 @@ def _block_row(lane: int, *fields) -> pa.RecordBatch:
     return pa.record_batch({"lane": [lane], "block": [pickle.dumps(fields, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _blocks(batches, work) -> Iterator[tuple[int, list, dict, list]]:
-    """For each block with work: its lane, its arrays, its states by item, and its numbered items."""
+def _blocks(batches, items: Sequence, lanes: int) -> Iterator[tuple[int, list, dict, list]]:
+    """For each block: its lane, its arrays, its states by item, and the numbered items of its lane."""
     for batch in batches:
         for lane, cell in zip(batch["lane"].to_pylist(), batch["block"]):
             *arrays, states = pickle.loads(cell.as_buffer())
-            yield lane, arrays, states, pickle.loads(work.value[lane])
+            own = list(enumerate(items))[lane::lanes]
+            yield lane, arrays, states, [(at, item) for at, item in own if item is not None]
 
 
 class Shards:
-    """A context manager that holds the cached blocks of ``rows`` for passes over about ``items`` work items."""
+    """A context manager that holds the cached blocks of ``rows`` for passes over about ``items`` work items.
 
-    def __init__(self, rows: TrainingRows, items: int = 1, min_rows=2048, max_rows=1 << 20, prepare: Callable = unchanged):
+    A shard has between ``min_rows`` and ``max_rows`` rows. ``prepare`` transforms the inputs once, before caching.
+    """
+
+    def __init__(self, rows: TrainingRows, items=1, min_rows=2048, max_rows=1 << 20, prepare: Callable = unchanged):
         self.rows = rows
-        self._context = rows.frame.sparkSession.sparkContext
         count = rows.count()
         size = min(max_rows, max(USUAL_ROWS, count // MANY_TASKS))
         self.count = max(1, math.ceil(count / size), min(count // min_rows, math.ceil(FEW_TASKS / items)))
-        self.lanes = max(1, min(items, self._context.defaultParallelism // self.count))
+        self.lanes = max(1, min(items, rows.frame.sparkSession.sparkContext.defaultParallelism // self.count))
         self._frame = self._pack(prepare).persist()
 
     def __enter__(self) -> "Shards":
@@ -141,60 +143,55 @@ class Shards:
         copies = hashed.selectExpr("*", f"explode(sequence({first_task}, {first_task} + {lanes - 1})) AS _task")
         return copies.repartitionById(self.count * lanes, F.col("_task")).mapInArrow(pack, BLOCK_SCHEMA)
 
-    @contextmanager
-    def _shared(self, items: Sequence):
-        """Broadcast the items, whose size follows from the model and the grid but never from the rows."""
-        numbered = [(at, item) for at, item in enumerate(items) if item is not None]
-        by_lane = [[pair for pair in numbered if pair[0] % self.lanes == lane] for lane in range(self.lanes)]
-        work = self._context.broadcast([cloudpickle.dumps(pairs) for pairs in by_lane])
-        try:
-            yield work
-        finally:
-            work.unpersist()
-
     def total(self, measure: Callable, items: Sequence, finish: Callable | None = None, merge: Callable = add) -> list:
-        """For each item, ``finish(item, total)`` of the merged ``measure(block, item)``. None is skipped."""
+        """For each item, ``finish(item, total)`` of the merged ``measure(block, item)``. None is skipped.
+
+        Items travel with the tasks, so their size must follow from the model and the grid, never from the rows.
+        Totals are finished where they become whole: in the task of a lone shard, here if there are only a few
+        partials, and otherwise at the root of a tree of merges.
+        """
         alone, few = self.count == 1, self.count * len(items) <= FAN_IN
         finish, lanes = finish or (lambda _, total: total), self.lanes
-        with self._shared(items) as work:
 
-            def measure_blocks(batches):
-                for _, arrays, states, numbered in _blocks(batches, work):
-                    for at, item in numbered:
-                        measured = measure(Block(*arrays, states.get(at)), item)
-                        yield partial_row(at, arrays[0], finish(item, measured) if alone else measured)
-
-            def finish_key(at, total):
-                return finish(dict(pickle.loads(work.value[at % lanes]))[at], total)
-
-            partials = self._frame.mapInArrow(measure_blocks, PARTIAL_SCHEMA)
-            totals = collect_merged(partials if alone or few else merge_tree(partials, self.count, merge, finish_key), merge)
+        def measure_blocks(batches):
+            for _, arrays, states, numbered in _blocks(batches, items, lanes):
+                for at, item in numbered:
+                    block = Block(*arrays, states.get(at))
+                    measured = measure(block, item)
+                    yield partial_row(at, block.shard, finish(item, measured) if alone else measured)
+
+        partials = self._frame.mapInArrow(measure_blocks, PARTIAL_SCHEMA)
+        if not (alone or few):
+            partials = merge_tree(partials, self.count, merge, lambda at, total: finish(items[at], total))
+        totals = collect_merged(partials, merge)
         if few and not alone:
             totals = {at: finish(items[at], total) for at, total in totals.items()}
         return [totals.get(at) for at in range(len(items))]
 
     def update(self, change: Callable, items: Sequence) -> None:
-        """Keep ``change(block, item)`` beside the rows, as ``block.state`` of the item at the same list position."""
-        with self._shared(items) as work:
+        """Keep ``change(block, item)`` beside the rows, as ``block.state`` of the item at the same list position.
 
-            def change_blocks(batches):
-                for lane, arrays, states, numbered in _blocks(batches, work):
-                    changed = {at: change(Block(*arrays, states.get(at)), item) for at, item in numbered}
-                    yield _block_row(lane, *arrays, states | changed)
+        The new blocks are checkpointed, so that a lost executor does not replay every earlier update.
+        """
+        lanes = self.lanes
 
-            updated = materialise(self._frame.mapInArrow(change_blocks, BLOCK_SCHEMA))
+        def change_blocks(batches):
+            for lane, arrays, states, numbered in _blocks(batches, items, lanes):
+                changed = {at: change(Block(*arrays, states.get(at)), item) for at, item in numbered}
+                yield _block_row(lane, *arrays, states | changed)
+
+        updated = materialise(self._frame.mapInArrow(change_blocks, BLOCK_SCHEMA))
         self._frame.unpersist()
         self._frame = updated.persist()
 
-    def moments(self, requests: Sequence[tuple[Sequence[int], Callable]]) -> list[Moments]:
-        """For each pair of groups and feature map, the moments of the features followed by the targets."""
-        return [Moments(*state or NO_ROWS) for state in self.total(_measure_features, requests, merge=merge_moments)]
-
     def moments_by_group(self, expand: Callable = unchanged) -> dict[int, Moments]:
-        return dict(zip(self.rows.sizes, self.moments([((group,), expand) for group in self.rows.sizes])))
+        """For each group, the moments of the expanded inputs followed by the targets."""
+        states = self.total(measure_features, [((group,), expand) for group in self.rows.sizes], merge=merge_moments)
+        return {group: Moments(*state) for group, state in zip(self.rows.sizes, states)}
 
 
-def _measure_features(block: Block, request: tuple) -> tuple:
+def measure_features(block: Block, request: tuple[Sequence[int], Callable]) -> tuple:
+    """The moment state of some groups' rows under a feature map, with the targets last."""
     groups, expand = request
     rows, state = block.rows(groups), NO_ROWS
     for part in (rows[chunk] for chunk in chunks(len(rows), 4096)):

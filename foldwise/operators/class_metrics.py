@@ -14,6 +14,7 @@ from foldwise.functions.expressions import text
 from foldwise.operators.ordering import Ordered
 
 CLASSES = (0, 1)
+CELLS = list(itertools.product(CLASSES, CLASSES))
 STAGES = ("train", "validation", "test")
 
 # Verdicts as (comparison, percentage points, name). The first match wins; the last name is the rest.
@@ -27,13 +28,13 @@ def _cells(scored: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """One row per group, where ``n01`` counts label 0 predicted as 1, and so on."""
     return scored.groupBy(*keys).agg(*(
         F.expr(f"sum(if(label = {actual} AND predicted = {predicted}, {weight}, 0)) AS n{actual}{predicted}")
-        for actual, predicted in itertools.product(CLASSES, CLASSES)
+        for actual, predicted in CELLS
     ))
 
 
 def confusion_counts(scored: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
     """Four rows per group: ``n`` for each ``actual`` and ``predicted`` class, zero included."""
-    cells = ", ".join(f"{actual}, {predicted}, n{actual}{predicted}" for actual, predicted in itertools.product(CLASSES, CLASSES))
+    cells = ", ".join(f"{actual}, {predicted}, n{actual}{predicted}" for actual, predicted in CELLS)
     return _cells(scored, keys, weight).selectExpr(*keys, f"stack(4, {cells}) AS (actual, predicted, n)")
 
 
@@ -45,7 +46,8 @@ def class_report(scored: DataFrame, keys: Sequence[str], weight: str = "1") -> D
         hits, support, claims = f"n{c}{c}", f"(n{c}0 + n{c}1)", f"(n0{c} + n1{c})"
         ratios = ((hits, claims), (hits, support), (f"2 * {hits}", f"{support} + {claims}"))
         per_class.append(f"{support} AS support_{c}")
-        per_class += [f"coalesce(try_divide({top}, {bottom}), 0) AS {name}_{c}" for name, (top, bottom) in zip(measures, ratios)]
+        for name, (top, bottom) in zip(measures, ratios):
+            per_class.append(f"coalesce(try_divide({top}, {bottom}), 0) AS {name}_{c}")
     wide = _cells(scored, keys, weight).selectExpr("*", "n00 + n01 + n10 + n11 AS total", *per_class)
     entries = [
         *([f"'{c}'", f"support_{c}", *(f"{name}_{c}" for name in measures)] for c in CLASSES),
@@ -77,7 +79,8 @@ def roc_points(scored: DataFrame, keys: Sequence[str], weight: str = "1") -> Dat
     counted = steps.running(_RUNNING, _TOTALS)
     kept = counted.frame.where(f"positives > 0 AND negatives > 0 AND ({bends} OR tp + fp = ones + zeros)")
     points = Ordered.by_range(kept.select(*keys, "score", *_RUNNING, *_TOTALS), keys, ["-score"]).numbered("point")
-    own, origin = "struct(point, score AS threshold, tp, fp)", "struct(0L AS point, double(NULL) AS threshold, 0L AS tp, 0L AS fp)"
+    origin = "struct(0L AS point, double(NULL) AS threshold, 0L AS tp, 0L AS fp)"
+    own = "struct(point, score AS threshold, tp, fp)"
     curve = points.selectExpr(*keys, *_TOTALS, f"inline(if(point = 1, array({origin}, {own}), array({own})))")
     return curve.selectExpr(*keys, "point", "threshold", "tp", "fp", "tp / positives AS tpr", "fp / negatives AS fpr")
 
@@ -85,7 +88,8 @@ def roc_points(scored: DataFrame, keys: Sequence[str], weight: str = "1") -> Dat
 def roc_summary(scored: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
     """The exact ``auc``, with ties counting half, and the highest ``threshold`` that maximises tpr - fpr."""
     counted = _thresholds(scored, keys, weight).running(_RUNNING, _TOTALS).rows()
-    lead = "CAST(tp AS decimal(18)) * CAST(negatives AS decimal(18)) - CAST(fp AS decimal(18)) * CAST(positives AS decimal(18))"
+    # The numerator of tpr - fpr, which is compared without rounding.
+    lead = "CAST(tp AS decimal(17)) * negatives - CAST(fp AS decimal(17)) * positives"
     summary = counted.groupBy(*keys, *_TOTALS).agg(
         F.expr("sum(zeros * (tp - ones / 2D)) AS area"), F.expr(f"max(struct({lead} AS lead, score, tp, fp)) AS best")
     )
@@ -103,7 +107,7 @@ def roc_summary(scored: DataFrame, keys: Sequence[str], weight: str = "1") -> Da
 def _verdict(top: str, bottom: str, bands: tuple) -> str:
     """SQL that places the fraction ``top / bottom`` in its band without rounding."""
     tests, rest = bands
-    cases = " ".join(f"WHEN 100 * ({top}) {sign} {points} * ({bottom}) THEN {text(name)}" for sign, points, name in tests)
+    cases = " ".join(f"WHEN 100 * ({top}) {sign} {limit} * ({bottom}) THEN {text(name)}" for sign, limit, name in tests)
     return f"CASE WHEN {bottom} = 0 THEN NULL {cases} ELSE {text(rest)} END"
 
 
@@ -117,7 +121,7 @@ def stage_counts(scored: DataFrame, keys: Sequence[str], weight: str = "1") -> D
 
 
 def judge_generalisation(counts: DataFrame, kept: Sequence[str], is_tree: str = "false") -> DataFrame:
-    """Accuracies, gaps and verdicts from ``stage_counts``. Trees, named by the SQL ``is_tree``, have their own gap bands."""
+    """Accuracies, gaps and verdicts from ``stage_counts``. Where the SQL ``is_tree`` holds, the tree bands apply."""
 
     def gap(stage: str) -> tuple[str, str]:
         return f"train_hits * {stage}_n - {stage}_hits * train_n", f"train_n * {stage}_n"

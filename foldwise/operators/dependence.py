@@ -7,7 +7,6 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import to_matrix, to_vector
 from foldwise.functions.expressions import is_finite, quoted
@@ -77,7 +76,8 @@ class PairMoments:
             for role, columns in (("input", inputs), ("target", targets))
             for pair in itertools.product(columns, repeat=2)
         )
-        return small_frame(self.spark, rows, "column_a string, column_b string, role string, n bigint, r double, redundant boolean")
+        schema = "column_a string, column_b string, role string, n bigint, r double, redundant boolean"
+        return small_frame(self.spark, rows, schema)
 
 
 def digamma(x):
@@ -99,12 +99,15 @@ def _marginal_terms(points: np.ndarray, copies: np.ndarray, k: int, parts: int)
     for values in points.T:
         order = np.argsort(values)
         ascending, reach, upto = values[order], radius[order], np.append(0, np.cumsum(copies[order]))
-        closer = upto[np.searchsorted(ascending, ascending + reach)] - upto[np.searchsorted(ascending, ascending - reach, "right")]
+        start, stop = ascending.searchsorted(ascending - reach, "right"), ascending.searchsorted(ascending + reach)
+        closer = upto[stop] - upto[start]
         terms[order] += digamma(np.maximum(closer, 1))
     return float(terms @ copies)
 
 
-def mutual_information(frame: DataFrame, inputs: Sequence[str], targets: Sequence[str], k=3, part_rows=1 << 18) -> DataFrame:
+def mutual_information(
+    frame: DataFrame, inputs: Sequence[str], targets: Sequence[str], k: int = 3, part_rows: int = 1 << 18
+) -> DataFrame:
     """The k-neighbour estimate of Kraskov, Stögbauer and Grassberger (2004) for each input and target, in nats.
 
     Equal points are counted rather than repeated. Up to ``part_rows`` rows the estimate is computed as
@@ -121,7 +124,8 @@ def mutual_information(frame: DataFrame, inputs: Sequence[str], targets: Sequenc
     def measure(key, table):
         points = to_matrix(table, ["x", "y"])
         points = (points - np.median(points, axis=0)) / scales[key[0].as_py()]
-        return pa.table({"pair": table["pair"][:1], "terms": [_marginal_terms(points, to_vector(table, "count"), k, parts)]})
+        total = _marginal_terms(points, to_vector(table, "count"), k, parts)
+        return pa.table({"pair": table["pair"][:1], "terms": [total]})
 
     terms = {}
     if varying:

@@ -19,11 +19,13 @@ def declared_indicators(domain: Domain, drop_first: bool = False) -> list[str]:
 def learn_categories(frame: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """One row per group, ``attribute`` and distinct non-null ``value``, with the name of its ``indicator``."""
     cells = ", ".join(f"{text(name)}, {quoted(name)}" for name in attributes)
-    seen = frame.selectExpr(*keys, f"stack({len(attributes)}, {cells}) AS (attribute, value)").where("value IS NOT NULL")
+    seen = frame.selectExpr(*keys, f"stack({len(attributes)}, {cells}) AS (attribute, value)").dropna(subset="value")
     return seen.distinct().selectExpr("*", "concat(attribute, '_', value) AS indicator")
 
 
-def encode_categories(frame: DataFrame, categories: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+def encode_categories(
+    frame: DataFrame, categories: DataFrame, keys: Sequence[str], attributes: Sequence[str]
+) -> DataFrame:
     """Add the indicator lists ``encoded`` and ``drop_first``, and the number of ``unseen`` attributes.
 
     A group's categories are gathered into lists no longer than the encoding of a single row.
@@ -46,7 +48,9 @@ def encode_categories(frame: DataFrame, categories: DataFrame, keys: Sequence[st
     )
 
 
-def codes_by_first_appearance(frame: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str]) -> DataFrame:
+def codes_by_first_appearance(
+    frame: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str]
+) -> DataFrame:
     """Add ``<column>_code``, numbering values from 0 as they first appear. For short groups, such as top lists."""
     firsts = {f"{name}_code": F.expr(f"min({quoted(position)}) {over([*keys, name])}") for name in columns}
     codes = {name: F.expr(f"dense_rank() {over(keys, [quoted(name)])} - 1") for name in firsts}

@@ -41,7 +41,7 @@ class Scaling:
     def standard(cls, frame: DataFrame, columns: Sequence[str]) -> "Scaling":
         """By mean and population standard deviation."""
         rows = NumericProfile(frame, columns).per_column()
-        return cls({name: (row["mean"], row["variance"] and row["variance"] ** 0.5) for name, row in zip(columns, rows)})
+        return cls({name: (row.mean, row.variance and row.variance**0.5) for name, row in zip(columns, rows)})
 
     @classmethod
     def minmax(cls, ends: dict[str, tuple]) -> "Scaling":
@@ -130,7 +130,8 @@ class AffineMap:
     def transform(self, frame: DataFrame, inputs: Sequence[str], outputs: Sequence[str]) -> DataFrame:
         """Add ``outputs`` as generated code, null where an input is not finite. Works on streams too."""
         require_columns(frame, inputs)
-        centred = (f"{finite_or_null(name)} - {number(self.centre[at])} AS _input{at}" for at, name in enumerate(inputs))
+        centres = enumerate(zip(inputs, self.centre, strict=True))
+        centred = (f"{finite_or_null(name)} - {number(centre)} AS _input{at}" for at, (name, centre) in centres)
         sums = (
             " + ".join([*(f"_input{at} * {number(weight)}" for at, weight in enumerate(weights)), number(offset)])
             for weights, offset in zip(self.weights.T, self.offset, strict=True)

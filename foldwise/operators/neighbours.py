@@ -199,7 +199,8 @@ def neighbour_mean(target: str, weighting: str) -> str:
     """
     value = quoted(f"neighbour_{target}")
     weighted = f"sum(try_divide({value}, distance)) / sum(try_divide(1D, distance))"
-    return {"uniform": f"avg({value})", "distance": f"coalesce(avg(if(distance = 0, {value}, NULL)), {weighted})"}[weighting]
+    touching = f"avg(if(distance = 0, {value}, NULL))"
+    return {"uniform": f"avg({value})", "distance": f"coalesce({touching}, {weighted})"}[weighting]
 
 
 def regress(pairs: DataFrame, keys: Sequence[str], outputs: dict[str, str], weighting: str = "distance") -> DataFrame:

@@ -5,17 +5,18 @@ A *partial* is a row ``(key, slot, state)``. Only one merged state per key, or a
 
 import math
 import pickle
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.runtime import shuffle_width
 
-PARTIAL_SCHEMA = "key bigint, slot bigint, state binary"
+PARTIAL_SCHEMA = StructType().add("key", "long").add("slot", "long").add("state", "binary")
 FAN_IN = 16
 
 
@@ -68,3 +69,16 @@ def summarise(frame: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[tup
 
     partials = frame.mapInArrow(summarise_partition, PARTIAL_SCHEMA)
     return collect_merged(merge_level(partials, math.isqrt(shuffle_width(frame.sparkSession)), merge), merge)
+
+
+def in_tasks(spark: SparkSession, function: Callable, items: Sequence) -> list:
+    """Apply a costly function to each model-sized item, such as the folds of a search, spread over the executors."""
+
+    def apply(batches):
+        for batch in batches:
+            yield from (partial_row(at, 0, function(items[at])) for at in batch["id"].to_pylist())
+
+    tasks = max(1, min(len(items), spark.sparkContext.defaultParallelism))
+    own_items = f"explode(sequence(id, {len(items) - 1}, {tasks})) AS id"
+    dealt = spark.range(tasks, numPartitions=tasks).selectExpr(own_items)
+    return list(collect_merged(dealt.mapInArrow(apply, PARTIAL_SCHEMA), add).values()) if items else []

@@ -6,8 +6,7 @@ the smaller id is nearer. Euclidean, Manhattan and Minkowski distances between i
 it, so they choose the same neighbours. Pairs of cases are never formed.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.functions.arrays import chunks, to_vector
-from foldwise.functions.expressions import number, over
+from foldwise.functions.arrays import to_vector
+from foldwise.functions.expressions import number, numbers
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import top_per_group
 from foldwise.operators.patterns import require_small
@@ -36,6 +35,30 @@ def hamming(mismatches: str, domain: Domain) -> str:
     return f"(2D * {mismatches} / {sum(domain.sizes)})"
 
 
+def _mismatches(domain: Domain) -> np.ndarray:
+    """In how many attributes each two patterns differ."""
+    return sum((codes[:, None] != codes).astype(np.uint8) for codes in domain.codes().T)
+
+
+def _per_group(rows: DataFrame, keys: Sequence[str], columns: Callable[[pa.Table], dict], schema: str) -> DataFrame:
+    """Apply a function to each group of a table whose groups the domain bounds, and keep the keys."""
+
+    def apply(table):
+        found = columns(table)
+        first = np.zeros(len(found["pattern"]), dtype=int)
+        return pa.table({key: table[key].take(first) for key in keys} | found)
+
+    fields = [*rows.select(*keys).schema, *StructType.fromDDL(schema)]
+    return rows.groupBy(*keys).applyInArrow(apply, StructType(fields))
+
+
+def _validity(nearest: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each case's share of agreeing labels among its nearest others, given its nearest cases with itself among them."""
+    others = nearest != np.arange(len(labels))[:, None]
+    judges = others & (others.cumsum(axis=1) <= VALIDITY_NEIGHBOURS)
+    return (judges & (labels[nearest] == labels[:, None])).sum(axis=1) / VALIDITY_NEIGHBOURS
+
+
 def nearest_cases(cases: DataFrame, keys: Sequence[str], domain: Domain, k: int) -> DataFrame:
     """For every pattern of the domain, its ``k`` nearest cases of each group, by ``place`` from 1.
 
@@ -43,30 +66,27 @@ def nearest_cases(cases: DataFrame, keys: Sequence[str], domain: Domain, k: int)
     smallest ids of a pattern can be anyone's neighbour, so a task sees a number of cases that the domain bounds.
     """
     require_small(domain)
-    codes, kept = domain.codes(), max(k, VALIDITY_NEIGHBOURS + 1)
+    kept = max(k, VALIDITY_NEIGHBOURS + 1)
 
-    def rank(table):
-        table = table.sort_by("case_id")
+    def rank(table: pa.Table) -> dict:
+        table, apart = table.sort_by("case_id"), _mismatches(domain)
         ids, patterns, labels = (to_vector(table, name) for name in ("case_id", "pattern", "label"))
-        apart = sum((column[:, None] != column).astype(np.uint8) for column in codes.T)
-        nearest = np.vstack([apart[rows][:, patterns].argsort(kind="stable")[:, :kept] for rows in chunks(len(codes), 256)])
-        others = nearest[patterns] != np.arange(len(ids))[:, None]
-        judges = others & (others.cumsum(axis=1) <= VALIDITY_NEIGHBOURS)
-        validity = (judges & (labels[nearest[patterns]] == labels[:, None])).sum(axis=1) / VALIDITY_NEIGHBOURS
-        (pattern, place), chosen = np.indices(nearest[:, :k].shape, dtype=np.int32).reshape(2, -1), nearest[:, :k].ravel()
-        return pa.table({key: table[key].take(chosen) for key in keys} | {
+        nearest = np.array([row[patterns].argsort(kind="stable")[:kept].copy() for row in apart])
+        chosen = nearest[:, :k].ravel()
+        pattern, place = np.indices(nearest[:, :k].shape, dtype=np.int32).reshape(2, -1)
+        return {
             "pattern": pattern,
             "place": place + 1,
             "neighbour_id": ids[chosen],
             "neighbour_label": labels[chosen],
             "mismatches": apart[pattern, patterns[chosen]].astype(np.int32),
-            "validity": validity[chosen],
-        })
+            "validity": _validity(nearest[patterns], labels)[chosen],
+        }
 
-    candidates = top_per_group(cases.select(*keys, "pattern", "case_id", "label"), [*keys, "pattern"], ["case_id"], kept)
-    found = StructType.fromDDL("pattern int, place int, neighbour_id bigint, neighbour_label int, mismatches int, validity double")
-    ranked = candidates.groupBy(*keys).applyInArrow(rank, StructType([*cases.select(*keys).schema, *found]))
-    return ranked.selectExpr("*", f"{hamming('mismatches', domain)} AS distance")
+    needed = cases.select(*keys, "pattern", "case_id", "label")
+    candidates = top_per_group(needed, [*keys, "pattern"], ["case_id"], kept)
+    schema = "pattern int, place int, neighbour_id bigint, neighbour_label int, mismatches int, validity double"
+    return _per_group(candidates, keys, rank, schema).selectExpr("*", f"{hamming('mismatches', domain)} AS distance")
 
 
 def with_validity(cases: DataFrame, keys: Sequence[str], domain: Domain) -> DataFrame:
@@ -93,15 +113,17 @@ def neighbour_votes(nearest: DataFrame, keys: Sequence[str], ks: Sequence[int])
         "validity": f"validity / (distance + {number(DISTANCE_FLOOR)})",
     }
     reached = nearest.selectExpr("*", f"explode(array({', '.join(map(str, ks))})) AS k").where("place <= k")
-    totals = reached.groupBy(*keys, "pattern", "k").agg(
-        F.expr("min_by(neighbour_label, place) AS nearest_label"),
-        *(F.expr(f"sum(if(neighbour_label = {c}, {weight}, 0)) AS {name}_{c}") for name, weight in weights.items() for c in (0, 1)),
+    sums = (
+        F.expr(f"sum(if(neighbour_label = {label}, {weight}, 0)) AS {name}_{label}")
+        for name, weight in weights.items()
+        for label in (0, 1)
     )
+    totals = reached.groupBy(*keys, "pattern", "k").agg(F.expr("min_by(neighbour_label, place) AS first_label"), *sums)
     votes = totals.selectExpr(*keys, "pattern", "k", """
         stack(3, 'uniform', uniform_0, uniform_1, 0,
                  'distance', if(touching_0 + touching_1 > 0, touching_0, inverse_0),
                              if(touching_0 + touching_1 > 0, touching_1, inverse_1), 0,
-                 'validity', validity_0, validity_1, nearest_label) AS (weighting, vote_0, vote_1, on_tie)""")
+                 'validity', validity_0, validity_1, first_label) AS (weighting, vote_0, vote_1, on_tie)""")
     return votes.selectExpr(
         "*",
         "coalesce(try_divide(vote_1, vote_0 + vote_1), 0.5D) AS score",
@@ -112,31 +134,19 @@ def neighbour_votes(nearest: DataFrame, keys: Sequence[str], ks: Sequence[int])
 def cases_by_mismatches(counts: DataFrame, keys: Sequence[str], domain: Domain) -> DataFrame:
     """For every pattern and number of ``mismatches``: how many of a group's ``cases``, and ``positives``, lie there.
 
-    ``counts`` has ``n`` per group, pattern and label. For every set of attributes, a window counts the cases
-    that agree with a pattern on at least these. Inclusion and exclusion turn that into exact distances.
+    ``counts`` has ``n`` per group, pattern and label, as from ``tally``.
     """
     require_small(domain)
-    width = len(domain.sizes)
-    per_group = counts.groupBy(*keys, "pattern").agg(F.expr("struct(sum(n) AS cases, sum(n * label) AS positives) AS own"))
-    lookup = per_group.groupBy(*keys).agg(F.expr("map_from_entries(collect_list(struct(pattern, own))) AS seen"))
-    everywhere = lookup.selectExpr(*keys, f"posexplode(transform(sequence(0, {domain.patterns - 1}), p -> seen[p])) AS (pattern, own)")
-    strides = [math.prod(domain.sizes[at + 1 :]) for at in range(width)]
-    kept_codes = (f"getbit(chosen, {at}) * (pattern div {stride} % {size}) * {stride}" for at, (stride, size) in enumerate(zip(strides, domain.sizes)))
-    subsets = everywhere.selectExpr(*keys, "pattern", "own.*", f"explode(sequence(0, {2**width - 1})) AS chosen")
-    agreeing = subsets.selectExpr("*", f"{' + '.join(kept_codes)} AS shared").selectExpr(
-        *keys,
-        "pattern",
-        "bit_count(chosen) AS agreed",
-        *(f"sum(coalesce({name}, 0)) {over([*keys, 'chosen', 'shared'])} AS {name}" for name in ("cases", "positives")),
-    )
+    distances = len(domain.sizes) + 1
 
-    def exactly(mismatches: int, name: str) -> str:
-        matches = width - mismatches
-        signs = (str((-1) ** ((agreed - matches) % 2) * math.comb(agreed, matches)) for agreed in range(width + 1))
-        return f"sum(array({', '.join(signs)})[agreed] * {name}) AS {name}"
+    def count(table: pa.Table) -> dict:
+        patterns, labels, n = (to_vector(table, name) for name in ("pattern", "label", "n"))
+        apart, weights = _mismatches(domain)[:, patterns], np.column_stack([n, n * labels])
+        cases, positives = np.vstack([(apart == differing) @ weights for differing in range(distances)]).T
+        mismatches, pattern = np.indices((distances, domain.patterns), dtype=np.int32).reshape(2, -1)
+        return {"pattern": pattern, "mismatches": mismatches, "cases": cases, "positives": positives}
 
-    rings = ", ".join(f"struct({m} AS mismatches, {exactly(m, 'cases')}, {exactly(m, 'positives')})" for m in range(width + 1))
-    return agreeing.groupBy(*keys, "pattern").agg(F.expr(f"array({rings}) AS rings")).selectExpr(*keys, "pattern", "inline(rings)")
+    return _per_group(counts, keys, count, "pattern int, mismatches int, cases bigint, positives bigint")
 
 
 def radius_votes(rings: DataFrame, keys: Sequence[str], domain: Domain, radii: Sequence[float]) -> DataFrame:
@@ -145,7 +155,8 @@ def radius_votes(rings: DataFrame, keys: Sequence[str], domain: Domain, radii: S
     ``rings`` comes from ``cases_by_mismatches``. With no neighbour the whole group votes. Ties go to label 0.
     """
     inside = f"{hamming('mismatches', domain)} <= radius"
-    totals = rings.selectExpr("*", f"explode(array({', '.join(map(number, radii))})) AS radius").groupBy(*keys, "pattern", "radius").agg(
+    per_radius = rings.selectExpr("*", f"explode({numbers(radii)}) AS radius")
+    totals = per_radius.groupBy(*keys, "pattern", "radius").agg(
         F.expr(f"sum(if({inside}, cases, 0)) AS neighbours"),
         F.expr(f"sum(if({inside}, positives, 0)) AS positives"),
         F.expr("sum(positives) / sum(cases) AS overall"),

@@ -24,7 +24,7 @@ MAX_PATTERNS = 4096
 
 def require_small(domain: Domain) -> None:
     if domain.patterns > MAX_PATTERNS:
-        raise ValueError(f"A domain of {domain.patterns} patterns is over the limit of {MAX_PATTERNS}; encode it as vectors.")
+        raise ValueError(f"The domain has more than {MAX_PATTERNS} patterns; encode the cases as vectors instead.")
 
 
 class Counts(NamedTuple):
@@ -67,7 +67,9 @@ def pack_problems(tallies: DataFrame) -> DataFrame:
     )
 
 
-def map_problems(problems: DataFrame, domain: Domain, task: Callable[[dict, Counts], Iterable[Sequence]], schema: str) -> DataFrame:
+def map_problems(
+    problems: DataFrame, domain: Domain, task: Callable[[dict, Counts], Iterable[Sequence]], schema: str
+) -> DataFrame:
     """The rows that ``task`` yields for each packed row and its counts, after that row's ``problem``."""
     require_small(domain)
     struct = StructType.fromDDL(f"problem string, {schema}")

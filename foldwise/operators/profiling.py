@@ -122,7 +122,8 @@ class NumericProfile:
         """A Gaussian kernel density with Scott's bandwidth, at equally spaced points of each varying column."""
         layout = F.broadcast(
             self.statistics.where("minimum < maximum").selectExpr(
-                "column", "n", "minimum", "maximum - minimum AS span", "sqrt(variance * n / (n - 1)) * pow(n, -0.2D) AS h"
+                *("column", "n", "minimum", "maximum - minimum AS span"),
+                "sqrt(variance * n / (n - 1)) * pow(n, -0.2D) AS h",
             )
         )
         offsets = self.values.join(layout, "column").selectExpr("column", "(value - minimum) / h AS z")
@@ -156,11 +157,12 @@ def class_crosstab(cases: DataFrame, keys: Sequence[str], domain: Domain) -> Dat
     """How often each declared value goes with label 0 and with label 1, as counts and as shares of the label."""
     patterns = cases.groupBy(*keys, "label", *domain.attributes).agg(F.expr("count(*) AS n"))
     levels = [f"{text(name)}, {value}, {quoted(name)} = {value}" for name, value in domain.levels()]
-    tested = patterns.selectExpr(*keys, "label", "n", f"stack({len(levels)}, {', '.join(levels)}) AS (attribute, value, has)")
+    stacked = f"stack({len(levels)}, {', '.join(levels)}) AS (attribute, value, has)"
+    tested = patterns.selectExpr(*keys, "label", "n", stacked)
     counts = {label: f"sum(if(label = {label} AND has, n, 0))" for label in (0, 1)}
     table = tested.groupBy(*keys, "attribute", "value").agg(
         *(F.expr(f"{count} AS count_{label}") for label, count in counts.items()),
-        *(F.expr(f"try_divide({count}, sum(if(label = {label}, n, 0))) AS share_{label}") for label, count in counts.items()),
+        *(F.expr(f"{count} / sum(if(label = {label}, n, NULL)) AS share_{label}") for label, count in counts.items()),
     )
     return table.selectExpr("*", "share_1 - share_0 AS difference")
 

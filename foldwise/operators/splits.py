@@ -69,7 +69,9 @@ def _with_folds(ordered: Ordered, folds: int, name: str) -> DataFrame:
     return numbered.withColumn(name, F.expr(_fold_of("(_number - 1)", "_rows", folds))).drop("_number", "_rows")
 
 
-def split_by_quota(frame: DataFrame, id_column: str, keys: Sequence[str], label: str, share=0.2, seed=SEED) -> DataFrame:
+def split_by_quota(
+    frame: DataFrame, id_column: str, keys: Sequence[str], label: str, share: float = 0.2, seed: int = SEED
+) -> DataFrame:
     """Add ``quota`` and ``split``, holding out exactly ``ceil(n * share)`` rows of each group.
 
     The classes share that number in proportion to their sizes, by largest remainder.

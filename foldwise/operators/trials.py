@@ -26,8 +26,9 @@ def scored_trials(trials: DataFrame) -> DataFrame:
 
 def with_status(trials: DataFrame) -> DataFrame:
     """Add ``status`` and keep ``val_score`` for finished trials only, so that a failure never scores 0."""
-    status = f"CASE WHEN failure IS NOT NULL THEN 'failed' WHEN {is_finite('val_score')} THEN 'done' ELSE 'unscored' END"
-    return trials.withColumns({"status": F.expr(status), "val_score": F.expr(f"if({status} = 'done', val_score, NULL)")})
+    status = f"if(failure IS NOT NULL, 'failed', if({is_finite('val_score')}, 'done', 'unscored'))"
+    score = f"if({status} = 'done', val_score, NULL)"
+    return trials.withColumns({"status": F.expr(status), "val_score": F.expr(score)})
 
 
 def leaderboard(scored: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
@@ -39,8 +40,10 @@ def leaderboard(scored: DataFrame, keys: Sequence[str], count: int) -> DataFrame
 def best_per_category(scored: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """The best trials of each ``category``, with its size and its rank among the group's categories."""
     groups = [*keys, "category"]
-    trials = scored.where("category IS NOT NULL").selectExpr(*groups, "trial_id", "val_score", f"{BADNESS} + 0 AS badness")
-    categories = trials.groupBy(*groups).agg(F.expr("count(*) AS n_trials"), F.expr("min(struct(badness, trial_id)) AS best"))
+    trials = scored.dropna(subset="category").selectExpr(*groups, "trial_id", "val_score", f"{BADNESS} AS badness")
+    categories = trials.groupBy(*groups).agg(
+        F.expr("count(*) AS n_trials"), F.expr("min(struct(badness, trial_id)) AS best")
+    )
     ranked = Ordered.by_range(categories, keys, ["best"]).numbered("category_place")
     best = top_per_group(trials, groups, ["badness", "trial_id"], count)
     return attach(best, ranked, groups).selectExpr(
@@ -57,7 +60,8 @@ def level_effects(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("max(val_score) AS max_score"),
         F.expr("avg(iterations) AS mean_iterations"),
     )
-    numbered = Ordered.by_range(effects, keys, ["choice IS NULL", "choice", "amount IS NULL", "amount"]).numbered("place")
+    order = ["choice IS NULL", "choice", "amount IS NULL", "amount"]
+    numbered = Ordered.by_range(effects, keys, order).numbered("place")
     return numbered.selectExpr(*keys, "int(place) AS place", *effects.columns[len(keys) :])
 
 
@@ -83,7 +87,7 @@ def box_statistics(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def unit_axes(top: DataFrame, keys: Sequence[str], axes: dict[str, str]) -> DataFrame:
-    """Add each SQL quantity rescaled to [0, 1] within its group, or 0 if constant. For short groups, such as top lists."""
+    """Add each SQL quantity rescaled to [0, 1] within its short group, such as a top list, or 0 if it is constant."""
 
     def rescaled(quantity: str) -> str:
         low, high = (f"{end}(double({quantity})) {over(keys)}" for end in ("min", "max"))

@@ -2,13 +2,5 @@
 
 Every job is called as ``job(spark, data_dir)`` and returns a DataFrame. Jobs that also write tables
 take a third argument, ``output``; without it they write to a new folder under ``spark.checkpoint.dir``.
+The folder ``sql`` restates many results in plain, brute-force DuckDB SQL, which only the tests run.
 """
-
-from importlib import resources
-
-
-def portable_sql(name: str) -> str:
-    """The DuckDB statement that computes the same rows as the job ``name``, as an independent check."""
-    folder = resources.files(__name__) / "sql"
-    shared, statement = (folder.joinpath(f"{stem}.sql").read_text() for stem in ("cleaned_tables", name))
-    return f"{shared}SELECT * FROM (\n{statement})"

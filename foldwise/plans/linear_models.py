@@ -105,7 +105,7 @@ def linear_svr_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit linear support vector regressors with a tube of width 0, which large residuals sway little."""
 
     def rows(shards: Shards, design: Design) -> Iterable[tuple]:
-        (models,) = fit_svr(shards, [design], [Tube(cost) for cost in SVR_COSTS])
+        (models,) = fit_svr(shards, [design.rotated()], [Tube(cost) for cost in SVR_COSTS])
         weights = models.weights * design.moments.deviation[:WIDTH, None, None]
         (mae,) = score_fits(shards, [(design.cut, models)], chunk_rows=4096)[0].target_mae
         objective = (weights**2).sum(axis=0) / 2 + design.moments.count * mae * SVR_COSTS

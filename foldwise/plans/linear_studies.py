@@ -35,6 +35,7 @@ WIDE_GRID = linear_grid(
 
 WILDCARDS = 10
 FINALISTS = 6
+TRIAL_SCHEMA = f"{SETTING_SCHEMA}, train_mse double, train_mee double, mse double, mee double, gap double"
 FINALIST_SCHEMA = f"place int, kind string, {SETTING_SCHEMA}, mse double, mee double, gap double, score double"
 
 
@@ -66,7 +67,8 @@ def linear_search_and_submit(spark: SparkSession, data_dir: str, output: str | N
         "learning_curve": lambda: linear_search.cross_validated_curve(experiment.development, MEASUREMENTS, [winner]),
     }
     with Output(spark, output).publish() as version:
-        concurrently(spark, lambda: version.save_all(**tables), lambda: write_submission(blind, version.path("submission")))
+        submission = version.path("submission")
+        concurrently(spark, lambda: version.save_all(**tables), lambda: write_submission(blind, submission))
     errors = {"cv_mee": cv_mee[best], "test_mee": test_mee[best]}
     return with_values(blind, family=winner.family, components=winner.components, **errors)
 
@@ -119,7 +121,7 @@ def linear_finalists_study(spark: SparkSession, data_dir: str, output: str | Non
     trials = zip(*zip(*WIDE_GRID), train_mse, train_mee, mse, mee, mse - train_mse)
     Output(spark, output).save_all(
         set_aside=experiment.set_aside,
-        trials=small_frame(spark, trials, f"{SETTING_SCHEMA}, {typed(['train_mse', 'train_mee', 'mse', 'mee', 'gap'])}"),
+        trials=small_frame(spark, trials, TRIAL_SCHEMA),
         candidates=ranked,
         error_bounds=lambda: error_bounds(experiment.samples, MEASUREMENTS),
         learning_curves=lambda: linear_search.holdout_curve(experiment.samples, MEASUREMENTS, candidates["winner"]),

@@ -19,6 +19,7 @@ from foldwise.models.shards import Block, Cut, Shards
 from foldwise.models.svr import Tube, fit_svr
 from foldwise.models.validation import r_squared, score_fits
 from foldwise.operators.moments import Moments
+from foldwise.operators.partials import in_tasks
 from foldwise.operators.profiling import long_values
 from foldwise.operators.quantiles import column_quartiles
 from foldwise.plans.regression import DEVELOPMENT_FIT, Experiment
@@ -121,11 +122,12 @@ class _Transforms:
 
 def _fit_everything(spark: SparkSession, shards: Shards, designs: list[Design]) -> Iterator[LinearModels]:
     """For each design, the models of all ``SETTINGS``."""
+    rotated = [design.rotated() for design in designs]
     by_solver = concurrently(
         spark,
-        lambda: [solve(design, DIRECT_SETTINGS, tolerance=1e-6) for design in designs],
+        lambda: in_tasks(spark, partial(solve, settings=DIRECT_SETTINGS, tolerance=1e-3), designs),
         lambda: fit_sgd(shards, designs, SGD_ALPHAS),
-        lambda: fit_svr(shards, designs, [Tube(cost) for cost in SVR_COSTS], tolerance=0.02),
+        lambda: fit_svr(shards, rotated, [Tube(cost) for cost in SVR_COSTS], tolerance=0.01, passes=10),
     )
     for design, direct, sgd, svr in zip(designs, *by_solver):
         parts = [design.models(direct), design.models(sgd.weights, sgd.intercepts), svr]

@@ -88,7 +88,8 @@ def read_all_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_usable_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case once, if its label is 0 or 1 and its codes are in range, with the codes as one ``pattern``."""
     cases = read_table(spark, data_dir, "categorical_cases").where(USABLE_CASE)
-    return cases.selectExpr("case_id", "problem", "subset", "label", f"{ATTRIBUTES.pattern_sql()} AS pattern").distinct()
+    pattern = f"{ATTRIBUTES.pattern_sql()} AS pattern"
+    return cases.selectExpr("case_id", "problem", "subset", "label", pattern).distinct()
 
 
 def read_unusable_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ def _read_lines(spark: SparkSession, location: str, table: str, *from_file_name:
 
 def read_numeric_lines(spark: SparkSession, location: str) -> DataFrame:
     """The ``numeric_lines`` table at a location, or else its text files. Blind files have ``blind`` in their name."""
-    return _read_lines(spark, location, "numeric_lines", "if(file_name RLIKE 'blind[^/]*$', 'blind', 'labelled') AS kind")
+    kind = "if(file_name RLIKE 'blind[^/]*$', 'blind', 'labelled') AS kind"
+    return _read_lines(spark, location, "numeric_lines", kind)
 
 
 def read_categorical_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -59,10 +60,12 @@ def parse_numeric_lines(lines: DataFrame, roles: Roles = MEASUREMENTS) -> DataFr
     )
     # A missing field is null and a bad one NaN, which no valid field can be.
     parsed_field = f"if(upper(field) IN ('', 'NAN'), NULL, coalesce({decimal_or_null('field')}, double('nan')))"
-    numeric = split.selectExpr("*", f"transform(slice(fields, 2, {len(roles.values)}), field -> {parsed_field}) AS numbers")
+    value_fields = f"slice(fields, 2, {len(roles.values)})"
+    numeric = split.selectExpr("*", f"transform({value_fields}, field -> {parsed_field}) AS numbers")
+    width = f"1 + if(kind = 'labelled', {len(roles.values)}, {len(roles.inputs)})"
     judged = numeric.selectExpr(
         "*",
-        rf"""CASE WHEN size(fields) <> 1 + if(kind = 'labelled', {len(roles.values)}, {len(roles.inputs)}) THEN 'bad_width'
+        rf"""CASE WHEN size(fields) <> {width} THEN 'bad_width'
                  WHEN NOT fields[0] RLIKE r'\A[0-9]{{1,18}}\z' THEN 'bad_id'
                  WHEN exists(numbers, x -> abs(x) >= {INFINITY}) THEN 'bad_number'
                  WHEN exists(numbers, x -> x IS NULL) THEN 'incomplete'
@@ -90,13 +93,15 @@ def parse_categorical_lines(lines: DataFrame, domain: Domain = ATTRIBUTES, singl
     """
     ranges = {"label": (0, 1)} | {name: (1, size) for name, size in zip(domain.attributes, domain.sizes)}
     integer = r"\A[0-9]\z" if single_digits else r"\A[+-]?[0-9]++\z"
-    split = lines.where(f"btrim(line, {PADDING}) <> ''").selectExpr("*", r"regexp_extract_all(line, r'[^ \t\r]+', 0) AS tokens")
-    numeric = split.selectExpr("*", f"transform(slice(tokens, 1, {len(ranges)}), token -> try_cast(token AS int)) AS codes")
+    filled = lines.where(f"btrim(line, {PADDING}) <> ''")
+    split = filled.selectExpr("*", r"regexp_extract_all(line, r'[^ \t\r]+', 0) AS tokens")
+    leading = f"slice(tokens, 1, {len(ranges)})"
+    numeric = split.selectExpr("*", f"transform({leading}, token -> try_cast(token AS int)) AS codes")
     in_range = " AND ".join(f"codes[{at}] BETWEEN {low} AND {high}" for at, (low, high) in enumerate(ranges.values()))
     judged = numeric.selectExpr(
         "*",
         f"""CASE WHEN size(tokens) < {len(ranges)} THEN 'short'
-                 WHEN exists(slice(tokens, 1, {len(ranges)}), token -> NOT token RLIKE r'{integer}') THEN 'bad_number'
+                 WHEN exists({leading}, token -> NOT token RLIKE r'{integer}') THEN 'bad_number'
                  WHEN {in_range} THEN 'ok'
                  ELSE 'out_of_range' END AS status""",
     )

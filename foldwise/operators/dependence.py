@@ -87,53 +87,61 @@ def digamma(x):
     return series - sum(1 / (x + step) for step in range(6))
 
 
-def _marginal_terms(points: np.ndarray, copies: np.ndarray, k: int, parts: int) -> float:
-    """The sum over rows of ``digamma(nx + 1) + digamma(ny + 1)``, for one of ``parts`` parts of the points."""
+def _marginal_terms(points: np.ndarray, copies: np.ndarray, crowded: np.ndarray, k: int, parts: int) -> float:
+    """The sum over rows of ``digamma(nx + 1) + digamma(ny + 1)``, for one of ``parts`` parts of the rows."""
     unit = np.ones(2)
     block = PointBlock(np.repeat(points, np.minimum(copies, k + 1), axis=0), unit, np.inf)
     probes = Probes(points, np.broadcast_to(unit, points.shape), np.full(len(points), np.inf))
     probe, _, distance, rank = block.nearest(probes, k + 1)
     radius = np.zeros(len(points))
     radius[probe[rank == k]] = distance[rank == k] * (1 - SLACK)
+    radius[crowded] = 0
     terms = np.where(radius > 0, math.log(parts), 0.0)
     for values in points.T:
         order = np.argsort(values)
         ascending, reach, upto = values[order], radius[order], np.append(0, np.cumsum(copies[order]))
         start, stop = ascending.searchsorted(ascending - reach, "right"), ascending.searchsorted(ascending + reach)
-        closer = upto[stop] - upto[start]
-        terms[order] += digamma(np.maximum(closer, 1))
+        terms[order] += digamma(np.maximum(upto[stop] - upto[start], 1))
     return float(terms @ copies)
 
 
+def _deal_points(frame: DataFrame, pairs: dict[int, tuple[str, str]], k: int, parts: int) -> DataFrame:
+    """Each pair's distinct points by ``part``. The copies of a ``crowded`` point, one with over k, are shared out."""
+    cells = ", ".join(f"{at}, double({quoted(x)}), double({quoted(y)})" for at, (x, y) in pairs.items())
+    points = frame.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, x, y)").where(is_finite("x", "y"))
+    shares = f"if(count > {k}, least(count, {parts}), 1)"
+    counted = points.groupBy("pair", "x", "y").count().selectExpr("*", f"explode(sequence(0L, {shares} - 1)) AS turn")
+    return counted.selectExpr(
+        *("pair", "x", "y", f"count > {k} AS crowded"),
+        f"(count + turn) div {shares} AS copies",
+        f"(pmod(xxhash64(x, y), {parts}) + turn) % {parts} AS part",
+    )
+
+
 def mutual_information(
     frame: DataFrame, inputs: Sequence[str], targets: Sequence[str], k: int = 3, part_rows: int = 1 << 18
 ) -> DataFrame:
     """The k-neighbour estimate of Kraskov, Stögbauer and Grassberger (2004) for each input and target, in nats.
 
-    Equal points are counted rather than repeated. Up to ``part_rows`` rows the estimate is computed as
-    defined. Beyond that, all points are dealt by hash into parts of that size and look for neighbours in
-    their own part. That thins the product of a point's two marginal counts by the number of parts, which
-    the estimate corrects for.
+    Up to ``part_rows`` rows the estimate is computed as defined. Beyond that, all rows are dealt by hash into
+    parts of that size and look for neighbours in their own part. That thins the product of a row's two
+    marginal counts by the number of parts, which the estimate corrects for.
     """
     spark, moments = frame.sparkSession, PairMoments(frame, [*inputs, *targets])
     pairs = list(itertools.product(inputs, targets))
     sizes, scales = [moments.count(*pair) for pair in pairs], [moments.deviations(*pair) for pair in pairs]
-    varying = [at for at in range(len(pairs)) if sizes[at] > k and scales[at].all()]
-    parts = math.ceil(max(sizes) / part_rows)
+    parts, terms = math.ceil(max(sizes) / part_rows), {}
 
     def measure(key, table):
         points = to_matrix(table, ["x", "y"])
         points = (points - np.median(points, axis=0)) / scales[key[0].as_py()]
-        total = _marginal_terms(points, to_vector(table, "count"), k, parts)
+        total = _marginal_terms(points, to_vector(table, "copies"), to_vector(table, "crowded"), k, parts)
         return pa.table({"pair": table["pair"][:1], "terms": [total]})
 
-    terms = {}
-    if varying:
-        cells = ", ".join(f"{at}, double({quoted(pairs[at][0])}), double({quoted(pairs[at][1])})" for at in varying)
-        points = frame.selectExpr(f"stack({len(varying)}, {cells}) AS (pair, x, y)").where(is_finite("x", "y"))
-        counted = points.groupBy("pair", "x", "y").count().selectExpr("*", f"pmod(xxhash64(x, y), {parts}) AS part")
-        spread = counted.repartition(shuffle_width(spark), "pair", "part").groupBy("pair", "part")
-        terms = dict(spread.applyInArrow(measure, "pair int, terms double").groupBy("pair").sum("terms").collect())
+    if varying := {at: pair for at, pair in enumerate(pairs) if sizes[at] > k and scales[at].all()}:
+        dealt = _deal_points(frame, varying, k, parts).repartition(shuffle_width(spark), "pair", "part")
+        measured = dealt.groupBy("pair", "part").applyInArrow(measure, "pair int, terms double")
+        terms = dict(measured.groupBy("pair").sum("terms").collect())
 
     def estimate(at: int) -> float | None:
         if at in terms:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.expressions import is_finite
-from foldwise.operators import dependence
-from foldwise.operators.dependence import PairMoments
+from foldwise.operators import information
+from foldwise.operators.correlation import PairMoments
 from foldwise.operators.features import AffineMap, variance_spectrum
 from foldwise.operators.moments import table_moments
 from foldwise.operators.profiling import NumericProfile, class_counts, column_name, finite_values
@@ -57,7 +57,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each input tells about each target, whether or not the relation is linear."""
-    return dependence.mutual_information(materialise(_labelled(spark, data_dir).distinct()), INPUTS, TARGETS)
+    return information.mutual_information(materialise(_labelled(spark, data_dir).distinct()), INPUTS, TARGETS)
 
 
 def pca_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def numeric_dataset_study(spark: SparkSession, data_dir: str, output: str | None
             lambda: _write_correlations(rows, version),
             lambda: _write_components(samples, version),
             lambda: _write_distributions(rows, version),
-            lambda: version.save("mutual_information", dependence.mutual_information(samples, INPUTS, TARGETS)),
+            lambda: version.save("mutual_information", information.mutual_information(samples, INPUTS, TARGETS)),
         )
         sizes = (count, len(INPUTS), len(TARGETS), count - distinct, incomplete)
         diagnosis = small_frame(

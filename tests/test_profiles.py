@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldwise.operators.dependence import digamma, mutual_information
+from foldwise.operators.information import digamma, mutual_information
 from foldwise.plans import profiles
 from foldwise.sources.outputs import Output
 from tests import brute_force, tables
@@ -33,14 +33,14 @@ def test_digamma_equals_the_harmonic_numbers():
     np.testing.assert_allclose(digamma(counts), harmonic_digamma(counts), atol=1e-8)
 
 
-@pytest.mark.parametrize(("part_rows", "tolerance"), [(1 << 18, 1e-6), (700, 0.05)])
-def test_mutual_information_matches_the_definition_with_ties_and_hot_values(spark, awkward_dir, part_rows, tolerance):
+@pytest.mark.parametrize("task_rows", [1 << 21, 700])
+def test_mutual_information_matches_the_definition_with_ties_and_hot_values(spark, awkward_dir, task_rows):
     rows = tables.samples(awkward_dir, finite=[])
     rows.loc[rows.x1 == 1.5, "y2"] = 0.0
-    result = mutual_information(spark.createDataFrame(rows), ["x1", "x8", "x10"], ["y1", "y2"], part_rows=part_rows)
+    result = mutual_information(spark.createDataFrame(rows), ["x1", "x8", "x10"], ["y1", "y2"], task_rows=task_rows)
     for row in result.collect():
         expected = kraskov(rows[[row.input_name, row.target]].to_numpy())
-        assert row.mi == pytest.approx(expected, abs=tolerance, rel=tolerance)
+        assert row.mi == pytest.approx(expected, abs=1e-6)
 
 
 def test_mutual_information_is_zero_for_a_constant_and_null_for_few_rows(spark):

@@ -30,6 +30,8 @@ def main(arguments: list[str] | None = None) -> None:
     if options.output:
         result = Output(spark, options.output).child("result").save_all(rows=result)["rows"]
     result.show(truncate=False)
+    if options.output and (version := Output(spark, options.output).current()):
+        print(f"The job's tables are in {version.folder}")
 
 
 if __name__ == "__main__":

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 INFINITY = "double('inf')"
 
 # An ASCII decimal with optional sign and exponent. Possessive, so junk of any length fails in linear time.
-DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def quoted(name: str) -> str:
@@ -52,7 +52,7 @@ def finite_or_null(name: str) -> str:
 
 def decimal_or_null(expression: str) -> str:
     """The double that a text spells as a plain decimal. An exponent that overflows gives infinity."""
-    return f"if({expression} RLIKE r'{DECIMAL_PATTERN}', try_cast({expression} AS double), NULL)"
+    return rf"if({expression} RLIKE r'\A{DECIMAL_PATTERN}\z', try_cast({expression} AS double), NULL)"
 
 
 def digest(salt: str, seed: int, name: str) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from foldwise.functions.arrays import chunks, to_matrix, to_vector
 from foldwise.functions.expressions import quoted
 from foldwise.operators.moments import NO_ROWS, Moments, measure_moments, merge_moments
-from foldwise.operators.partials import FAN_IN, PARTIAL_SCHEMA, add, collect_merged, merge_tree, partial_row
+from foldwise.operators.partials import PARTIAL_SCHEMA, add, collect_merged, merge_tree, partial_row
 from foldwise.operators.splits import FOLDS, pilot_sample
 from foldwise.roles import Roles
 from foldwise.runtime import materialise
@@ -92,6 +92,15 @@ class Block(NamedTuple):
         return np.flatnonzero(np.isin(self.group, groups))
 
 
+def _shard_count(rows: int, items: int, min_rows: int, max_rows: int) -> int:
+    """It follows from the data and the search alone, so a fit is the same on a cluster of any size."""
+    size = min(max_rows, max(USUAL_ROWS, rows // MANY_TASKS))
+    count = max(1, math.ceil(rows / size), min(rows // min_rows, math.ceil(FEW_TASKS / items)))
+    # Rounding up to a divisor or multiple of the usual core counts avoids a nearly idle last wave of tasks.
+    step = min(FEW_TASKS, 1 << (count - 1).bit_length())
+    return step * math.ceil(count / step)
+
+
 def _block_row(lane: int, *fields) -> pa.RecordBatch:
     return pa.record_batch({"lane": [lane], "block": [pickle.dumps(fields, pickle.HIGHEST_PROTOCOL)]})
 
@@ -108,14 +117,21 @@ def _blocks(batches, items: Sequence, lanes: int) -> Iterator[tuple[int, list, d
 class Shards:
     """A context manager that holds the cached blocks of ``rows`` for passes over about ``items`` work items.
 
-    A shard has between ``min_rows`` and ``max_rows`` rows. ``prepare`` transforms the inputs once, before caching.
+    A shard has from about ``min_rows`` to ``max_rows`` rows. ``prepare`` transforms the inputs once, before caching.
+    A pass collects at most ``few_partials`` unmerged partials; lower that for models whose partials are large.
     """
 
-    def __init__(self, rows: TrainingRows, items=1, min_rows=2048, max_rows=1 << 20, prepare: Callable = unchanged):
-        self.rows = rows
-        count = rows.count()
-        size = min(max_rows, max(USUAL_ROWS, count // MANY_TASKS))
-        self.count = max(1, math.ceil(count / size), min(count // min_rows, math.ceil(FEW_TASKS / items)))
+    def __init__(
+        self,
+        rows: TrainingRows,
+        items: int = 1,
+        min_rows: int = 2048,
+        max_rows: int = 1 << 20,
+        prepare: Callable = unchanged,
+        few_partials: int = 64,
+    ):
+        self.rows, self._few_partials = rows, few_partials
+        self.count = _shard_count(rows.count(), items, min_rows, max_rows)
         self.lanes = max(1, min(items, rows.frame.sparkSession.sparkContext.defaultParallelism // self.count))
         self._frame = self._pack(prepare).persist()
 
@@ -150,7 +166,7 @@ class Shards:
         Totals are finished where they become whole: in the task of a lone shard, here if there are only a few
         partials, and otherwise at the root of a tree of merges.
         """
-        alone, few = self.count == 1, self.count * len(items) <= FAN_IN
+        alone, few = self.count == 1, self.count * len(items) <= self._few_partials
         finish, lanes = finish or (lambda _, total: total), self.lanes
 
         def measure_blocks(batches):

@@ -74,11 +74,10 @@ def roc_points(scored: DataFrame, keys: Sequence[str], weight: str = "1") -> Dat
 
     An inner point is left out when the steps before and after it are equal.
     """
-    steps = _thresholds(scored, keys, weight).following("next", "struct(ones, zeros)")
-    bends = "NOT (next <=> struct(ones, zeros))"
-    counted = steps.running(_RUNNING, _TOTALS)
-    kept = counted.frame.where(f"positives > 0 AND negatives > 0 AND ({bends} OR tp + fp = ones + zeros)")
-    points = Ordered.by_range(kept.select(*keys, "score", *_RUNNING, *_TOTALS), keys, ["-score"]).numbered("point")
+    steps = _thresholds(scored, keys, weight).adjacent("struct(ones, zeros)")
+    kept = "(previous IS NULL OR NOT (next <=> struct(ones, zeros)))"
+    counted = steps.running(_RUNNING | {"point": f"int({kept})"}, _TOTALS).rows()
+    points = counted.where(f"{kept} AND positives > 0 AND negatives > 0")
     origin = "struct(0L AS point, double(NULL) AS threshold, 0L AS tp, 0L AS fp)"
     own = "struct(point, score AS threshold, tp, fp)"
     curve = points.selectExpr(*keys, *_TOTALS, f"inline(if(point = 1, array({origin}, {own}), array({own})))")

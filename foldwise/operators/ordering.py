@@ -82,12 +82,14 @@ class Ordered:
             | {name: f"coalesce(_carry.{name}, {how}({v}) {whole_slice})" for name, v in totals.items()},
         )
 
-    def following(self, name: str, value: str) -> "Ordered":
-        """Add the next row's non-null ``value``; the last row of a group gets null."""
+    def adjacent(self, value: str) -> "Ordered":
+        """Add the non-null ``value`` of the ``previous`` and the ``next`` row, which are null at a group's ends."""
+        position, in_slice = f"struct({', '.join(self.order)})", over([*self.keys, SLICE], self.order)
+        shifts = {"previous": "lag", "next": "lead"}
         return self._across_slices(
-            summaries={name: f"min_by({value}, struct({', '.join(self.order)}))"},
-            carries={name: f"lead({name}) {over(self.keys, [SLICE])}"},
-            results={name: f"coalesce(lead({value}) {over([*self.keys, SLICE], self.order)}, _carry.{name})"},
+            summaries={"previous": f"max_by({value}, {position})", "next": f"min_by({value}, {position})"},
+            carries={name: f"{shift}({name}) {over(self.keys, [SLICE])}" for name, shift in shifts.items()},
+            results={name: f"coalesce({shift}({value}) {in_slice}, _carry.{name})" for name, shift in shifts.items()},
         )
 
     def _across_slices(self, summaries: dict[str, str], carries: dict[str, str], results: dict[str, str]) -> "Ordered":

@@ -2,13 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.functions.expressions import INFINITY, decimal_or_null, quoted, text
+from foldwise.functions.expressions import DECIMAL_PATTERN, INFINITY, quoted, text
 from foldwise.operators.ordering import SLICE, Ordered, first_per_group
 from foldwise.roles import Domain, Roles
 from foldwise.sources import folders
 from foldwise.sources.tables import ATTRIBUTES, MEASUREMENTS, read_table
 
 PADDING = r"' \t\r'"
+BLANK = r"[ \t\r]"
+NAN = "double('nan')"
+
+ID_FIELD = rf"\A{BLANK}*+[0-9]{{1,18}}{BLANK}*+\z"
+
+# After the id, only fields that are empty, NaN or a plain decimal. Spark's cast alone would accept more.
+NUMBER_FIELDS = rf"\A[^,]*+(?:,{BLANK}*+(?:{DECIMAL_PATTERN}|(?i:nan))?{BLANK}*+)*+\z"
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +55,10 @@ def read_categorical_lines(spark: SparkSession, location: str) -> DataFrame:
     return _read_lines(spark, location, "categorical_lines", problem, "substring_index(file_name, '.', -1) AS subset")
 
 
+def _only_if(condition: str, columns: dict[str, str]) -> list[str]:
+    return [f"if({condition}, {value}, NULL) AS {quoted(name)}" for name, value in columns.items()]
+
+
 def parse_numeric_lines(lines: DataFrame, roles: Roles = MEASUREMENTS) -> DataFrame:
     """Parse headerless CSV lines, skipping comments from ``#`` and blank lines.
 
@@ -55,29 +66,23 @@ def parse_numeric_lines(lines: DataFrame, roles: Roles = MEASUREMENTS) -> DataFr
     empty or NaN field) and ``ok``. Only the last two have values. Only kind ``labelled`` has targets.
     """
     content = "substring_index(line, '#', 1)"
-    split = lines.where(f"btrim({content}, {PADDING}) <> ''").selectExpr(
-        "*", f"transform(split({content}, ','), field -> btrim(field, {PADDING})) AS fields"
-    )
-    # A missing field is null and a bad one NaN, which no valid field can be.
-    parsed_field = f"if(upper(field) IN ('', 'NAN'), NULL, coalesce({decimal_or_null('field')}, double('nan')))"
-    value_fields = f"slice(fields, 2, {len(roles.values)})"
-    numeric = split.selectExpr("*", f"transform({value_fields}, field -> {parsed_field}) AS numbers")
+    filled = lines.where(f"btrim({content}, {PADDING}) <> ''")
+    split = filled.selectExpr("*", f"split({content}, ',', {len(roles.values) + 2}) AS fields")
+    values = (f"coalesce(try_cast(get(fields, {at + 1}) AS double), {NAN})" for at in range(len(roles.values)))
+    numeric = split.selectExpr("*", f"slice(array({', '.join(values)}), 1, size(fields) - 1) AS numbers")
     width = f"1 + if(kind = 'labelled', {len(roles.values)}, {len(roles.inputs)})"
     judged = numeric.selectExpr(
         "*",
-        rf"""CASE WHEN size(fields) <> {width} THEN 'bad_width'
-                 WHEN NOT fields[0] RLIKE r'\A[0-9]{{1,18}}\z' THEN 'bad_id'
-                 WHEN exists(numbers, x -> abs(x) >= {INFINITY}) THEN 'bad_number'
-                 WHEN exists(numbers, x -> x IS NULL) THEN 'incomplete'
+        f"""CASE WHEN size(fields) <> {width} THEN 'bad_width'
+                 WHEN NOT fields[0] RLIKE r'{ID_FIELD}' THEN 'bad_id'
+                 WHEN NOT {content} RLIKE r'{NUMBER_FIELDS}' THEN 'bad_number'
+                 WHEN array_contains(numbers, {INFINITY}) OR array_contains(numbers, -{INFINITY}) THEN 'bad_number'
+                 WHEN array_contains(numbers, {NAN}) THEN 'incomplete'
                  ELSE 'ok' END AS status""",
     )
-    readable = "status IN ('ok', 'incomplete')"
-    return judged.selectExpr(
-        *lines.columns,
-        "status",
-        f"if({readable}, try_cast(fields[0] AS bigint), NULL) AS {quoted(roles.id)}",
-        *(f"if({readable}, get(numbers, {at}), NULL) AS {quoted(name)}" for at, name in enumerate(roles.values)),
-    )
+    columns = {roles.id: "try_cast(fields[0] AS bigint)"}
+    columns |= {name: f"nanvl(get(numbers, {at}), NULL)" for at, name in enumerate(roles.values)}
+    return judged.selectExpr(*lines.columns, "status", *_only_if("status IN ('ok', 'incomplete')", columns))
 
 
 def first_records(parsed: DataFrame, roles: Roles = MEASUREMENTS) -> DataFrame:
@@ -92,25 +97,22 @@ def parse_categorical_lines(lines: DataFrame, domain: Domain = ATTRIBUTES, singl
     the last has values. ``single_digits`` also refuses signs and leading zeros.
     """
     ranges = {"label": (0, 1)} | {name: (1, size) for name, size in zip(domain.attributes, domain.sizes)}
-    integer = r"\A[0-9]\z" if single_digits else r"\A[+-]?[0-9]++\z"
-    filled = lines.where(f"btrim(line, {PADDING}) <> ''")
-    split = filled.selectExpr("*", r"regexp_extract_all(line, r'[^ \t\r]+', 0) AS tokens")
-    leading = f"slice(tokens, 1, {len(ranges)})"
-    numeric = split.selectExpr("*", f"transform({leading}, token -> try_cast(token AS int)) AS codes")
-    in_range = " AND ".join(f"codes[{at}] BETWEEN {low} AND {high}" for at, (low, high) in enumerate(ranges.values()))
-    judged = numeric.selectExpr(
+    integer = "[0-9]" if single_digits else "[+-]?[0-9]++"
+    leading_integers = rf"\A{BLANK}*+(?:{integer}(?:{BLANK}++|\z)){{{len(ranges)}}}"
+    content = f"btrim(line, {PADDING})"
+    filled = lines.where(f"{content} <> ''")
+    split = filled.selectExpr("*", f"split({content}, r'{BLANK}+', {len(ranges) + 2}) AS tokens")
+    codes = {name: f"try_cast(get(tokens, {at}) AS int)" for at, name in enumerate(ranges)}
+    in_range = " AND ".join(f"{codes[name]} BETWEEN {low} AND {high}" for name, (low, high) in ranges.items())
+    judged = split.selectExpr(
         "*",
         f"""CASE WHEN size(tokens) < {len(ranges)} THEN 'short'
-                 WHEN exists({leading}, token -> NOT token RLIKE r'{integer}') THEN 'bad_number'
+                 WHEN NOT line RLIKE r'{leading_integers}' THEN 'bad_number'
                  WHEN {in_range} THEN 'ok'
                  ELSE 'out_of_range' END AS status""",
     )
-    return judged.selectExpr(
-        *lines.columns,
-        "status",
-        *(f"if(status = 'ok', codes[{at}], NULL) AS {quoted(name)}" for at, name in enumerate(ranges)),
-        f"if(status = 'ok', get(tokens, {len(ranges)}), NULL) AS tag",
-    )
+    columns = codes | {"tag": f"get(tokens, {len(ranges)})"}
+    return judged.selectExpr(*lines.columns, "status", *_only_if("status = 'ok'", columns))
 
 
 def quarantined(parsed: DataFrame, accepted: str = "status = 'ok'") -> DataFrame:

@@ -7,7 +7,8 @@ from foldwise.operators.histories import early_stopping
 from foldwise.operators.joins import attach
 from foldwise.sources.outputs import KeyedTable, Output
 from foldwise.sources.tables import read_table
-from foldwise.streaming import replay
+from foldwise.streaming.launch import launch
+from foldwise.streaming.replay import table_stream
 
 RUN = ["trial_id", "fold"]
 LOSS_SCHEMA = "trial_id bigint, fold bigint, epoch bigint, val_loss double"
@@ -35,7 +36,7 @@ def start_watching(log: DataFrame, output: Output, **trigger) -> StreamingQuery:
         _statuses(output).put(early_stopping(touched, RUN).selectExpr("*", f"{number}L AS batch"))
 
     rows = log.where("val_loss IS NOT NULL").select(*RUN, "epoch", "val_loss")
-    return replay.start(rows.writeStream.foreachBatch(revise), output, **trigger)
+    return launch(rows.writeStream.foreachBatch(revise), output, **trigger)
 
 
 def run_statuses(output: Output) -> DataFrame:
@@ -45,5 +46,5 @@ def run_statuses(output: Output) -> DataFrame:
 def stream_early_stopping(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the epoch log and report per run its stopping epoch, its best epoch and its halvings of the rate."""
     location = Output(spark, output)
-    start_watching(replay.table_stream(read_table(spark, data_dir, "epoch_log"), location), location).awaitTermination()
+    start_watching(table_stream(read_table(spark, data_dir, "epoch_log"), location), location).awaitTermination()
     return run_statuses(location)

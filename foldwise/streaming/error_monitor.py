@@ -8,7 +8,8 @@ from foldwise.functions.expressions import distance, is_finite, squared_distance
 from foldwise.runtime import materialise
 from foldwise.sources.outputs import KeyedTable, Output
 from foldwise.sources.tables import PREDICTIONS, TARGETS, TARGETS_ONLY, read_table, usable_rows
-from foldwise.streaming import replay
+from foldwise.streaming.launch import launch
+from foldwise.streaming.replay import table_stream
 
 DAY = ["model_id", "day"]
 SUMS = {"n": "1", "distance": distance(TARGETS, PREDICTIONS), "squared": squared_distance(TARGETS, PREDICTIONS)}
@@ -36,7 +37,7 @@ def start_error_monitor(predictions: DataFrame, targets: DataFrame, output: Outp
         table.put(pending.selectExpr(*DAY, *totals, f"{number}L AS batch"))
 
     usable = predictions.where(f"stage <> 'blind' AND {is_finite(*PREDICTIONS)}").dropDuplicates(["prediction_id"])
-    return replay.start(usable.writeStream.foreachBatch(add_batch), output, **trigger)
+    return launch(usable.writeStream.foreachBatch(add_batch), output, **trigger)
 
 
 def daily_errors(output: Output) -> DataFrame:
@@ -55,6 +56,6 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, output: str | None
     """Stream the prediction log into each model's daily and running error, late and repeated rows included."""
     location = Output(spark, output)
     targets = materialise(usable_rows(read_table(spark, data_dir, "labelled_samples"), TARGETS_ONLY))
-    predictions = replay.table_stream(read_table(spark, data_dir, "regression_predictions"), location)
+    predictions = table_stream(read_table(spark, data_dir, "regression_predictions"), location)
     start_error_monitor(predictions, targets, location).awaitTermination()
     return daily_errors(location)

@@ -16,7 +16,8 @@ from foldwise.roles import Roles
 from foldwise.runtime import small_frame
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import MEASUREMENTS, read_table
-from foldwise.streaming import replay
+from foldwise.streaming.launch import launch
+from foldwise.streaming.replay import table_stream
 
 STATE_SCHEMA = "batch bigint, count bigint, mean array<double>, scatter array<array<double>>"
 
@@ -51,7 +52,7 @@ def start_refitting(rows: DataFrame, roles: Roles, setting: LinearSetting, outpu
             versions.save_all(state=state, model=_model_table(spark, moments, roles, setting))
 
     usable = roles.select(rows).where(is_finite(*roles.values)).dropDuplicates([roles.id])
-    return replay.start(usable.writeStream.foreachBatch(refit), output, **trigger)
+    return launch(usable.writeStream.foreachBatch(refit), output, **trigger)
 
 
 def current_model(output: Output, roles: Roles) -> DataFrame:
@@ -63,6 +64,6 @@ def current_model(output: Output, roles: Roles) -> DataFrame:
 def stream_ridge_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the labelled samples into a ridge model that is published after each batch; return the last one."""
     location = Output(spark, output)
-    rows = replay.table_stream(read_table(spark, data_dir, "labelled_samples"), location)
+    rows = table_stream(read_table(spark, data_dir, "labelled_samples"), location)
     start_refitting(rows, MEASUREMENTS, RIDGE, location).awaitTermination()
     return current_model(location, MEASUREMENTS)

@@ -4,7 +4,6 @@ import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from foldwise.sources.outputs import Output
 
@@ -34,9 +33,3 @@ def table_stream(table: DataFrame, output: Output, batches: int = BATCHES) -> Da
     files = len(spark.read.schema(table.schema).parquet(folder, recursiveFileLookup=True).inputFiles())
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
     return reader.parquet(folder, recursiveFileLookup=True)
-
-
-def start(writer: DataStreamWriter, output: Output, **trigger) -> StreamingQuery:
-    """Start a query that resumes from ``checkpoint`` in its output location. By default it ends when caught up."""
-    resumable = writer.option("checkpointLocation", output.child("checkpoint").location)
-    return resumable.trigger(**(trigger or {"availableNow": True})).start()

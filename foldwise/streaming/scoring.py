@@ -9,7 +9,8 @@ from foldwise.operators.features import AffineMap
 from foldwise.roles import Roles
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import MEASUREMENTS, PREDICTIONS, read_table, read_usable_samples
-from foldwise.streaming import replay
+from foldwise.streaming.launch import launch
+from foldwise.streaming.replay import table_stream
 
 
 def start_scoring(rows: DataFrame, model: AffineMap, roles: Roles, output: Output, **trigger) -> StreamingQuery:
@@ -26,13 +27,13 @@ def start_scoring(rows: DataFrame, model: AffineMap, roles: Roles, output: Outpu
         f"if({usable}, 'scored', 'rejected') AS status",
     )
     writer = scored.writeStream.format("parquet").partitionBy("status")
-    return replay.start(writer.option("path", output.child("predictions").location), output, **trigger)
+    return launch(writer.option("path", output.child("predictions").location), output, **trigger)
 
 
 def stream_blind_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the blind samples through a ridge model of the labelled ones, once per sample and across restarts."""
     model, location = fit_table(read_usable_samples(spark, data_dir), MEASUREMENTS, RIDGE), Output(spark, output)
-    rows = replay.table_stream(read_table(spark, data_dir, "blind_samples"), location)
+    rows = table_stream(read_table(spark, data_dir, "blind_samples"), location)
     start_scoring(rows, model, MEASUREMENTS, location).awaitTermination()
     reader = spark.read.schema(f"sample_id bigint, {typed(PREDICTIONS)}, status string")
     return reader.parquet(location.child("predictions").location).select("sample_id", "status", *PREDICTIONS)

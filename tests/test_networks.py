@@ -4,7 +4,7 @@ import pytest
 
 from foldwise.functions import networks
 from foldwise.models import mlp
-from foldwise.models.deep import DeepRegressor, DeepSetting, Run
+from foldwise.models.deep import DeepRegressor, DeepSetting, Schedule
 from foldwise.models.mlp import MLP, MlpSetting
 from foldwise.models.pattern_search import PatternSearch
 from foldwise.models.shards import TrainingRows
@@ -32,12 +32,13 @@ def test_gradients_of_a_stack_match_finite_differences(activation):
 
 
 def test_the_rate_halves_after_every_fifteen_stale_epochs():
-    run, rates = Run(None, None, None, None, rate=1.0, best=None), []
-    for epoch, loss in enumerate([3, 2] + [2] * 31, start=1):
-        run.note(epoch, loss)
-        rates.append(run.rate)
-    assert rates == [1] * 16 + [0.5] * 15 + [0.25] * 2
-    assert run.best_epoch == 2
+    schedule, rates = Schedule(rate=1.0), []
+    while schedule.epoch < 35:
+        epochs = schedule.next_epochs(at_most=8)
+        rates += [schedule.rate] * len(epochs)
+        schedule.note([3 if epoch == 1 else 2 for epoch in epochs])
+    assert rates == [1] * 17 + [0.5] * 15 + [0.25] * 8
+    assert schedule.best_epoch == 2
 
 
 def test_averaging_several_shards_learns_a_curved_target(spark):

@@ -21,13 +21,13 @@ def skewed(spark):
 
 def test_running_totals_cross_the_slices_of_a_hot_group(scattered, skewed):
     ordered = Ordered.by_range(skewed, ["key"], ["id"])
-    result = ordered.following("next", "value").running({"upto": "value"}, {"total": "value"}).frame.toPandas()
+    result = ordered.adjacent("value").running({"upto": "value"}, {"total": "value"}).frame.toPandas()
     result = result.sort_values("id")
     groups = result.groupby("key", dropna=False).value
     assert result[result.key == 0][SLICE].nunique() >= 4
     assert result.upto.tolist() == groups.cumsum().tolist()
     assert result.total.tolist() == groups.transform("sum").tolist()
-    np.testing.assert_array_equal(result["next"], groups.shift(-1))
+    np.testing.assert_array_equal(result[["previous", "next"]].T, [groups.shift(1), groups.shift(-1)])
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):

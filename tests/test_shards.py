@@ -12,7 +12,7 @@ def rows(spark):
     return TrainingRows(spark.range(2000).selectExpr("id", "double(id) AS x", "0.1D AS y"), ROLES, "id % 3")
 
 
-@pytest.mark.parametrize(("max_rows", "count"), [(2000, 1), (1000, 2), (100, 20)])
+@pytest.mark.parametrize(("max_rows", "count"), [(2000, 1), (1000, 2), (100, 24)])
 def test_totals_do_not_depend_on_the_number_of_shards(rows, max_rows, count):
     with Shards(rows, items=4, max_rows=max_rows) as shards:
         totals = shards.total(lambda block, power: (block.x**power).sum(), [0, None, 1], lambda power, total: -total)

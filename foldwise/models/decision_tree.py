@@ -31,27 +31,37 @@ def _impurity(counts: np.ndarray, criterion: str) -> np.ndarray:
     return np.abs((shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1))
 
 
+def _best_test(tests: np.ndarray, counts: np.ndarray, setting: TreeSetting) -> tuple[int | None, float]:
+    """The allowed test that lowers the impurity of these patterns most, if there is one, and by how much."""
+    total, passing = counts.sum(axis=0), tests.T @ counts
+    sides = np.array([passing, total - passing])
+    sizes = sides.sum(axis=-1)
+    allowed = sizes.min(axis=0) >= setting.min_leaf
+    if not allowed.any():
+        return None, 0.0
+    remaining = (sizes * _impurity(sides, setting.criterion)).sum(axis=0) / total.sum()
+    decreases = _impurity(total, setting.criterion) - remaining
+    best = int(np.argmax(allowed & (decreases >= decreases[allowed].max() - TIE)))
+    return best, decreases[best] if decreases[best] > 1e-15 else 0.0
+
+
 def _grow(tests: np.ndarray, names: Sequence[str], counts: np.ndarray, setting: TreeSetting) -> Fitted:
-    scores, nodes, pending = np.zeros(len(counts)), [], [("r", np.arange(len(counts)))]
+    scores, nodes = np.zeros(len(counts)), []
+    pending = [("r", np.arange(len(counts)))]
     while pending:
         path, patterns = pending.pop()
-        total, chosen, decrease = counts[patterns].sum(axis=0), None, 0.0
-        impurity = float(_impurity(total, setting.criterion))
-        if total.all() and total.sum() >= setting.min_split and len(path) - 1 != setting.max_depth:
-            passing = tests[patterns].T @ counts[patterns]
-            sides = np.array([passing, total - passing])
-            sizes = sides.sum(axis=-1)
-            decreases = impurity - (sizes * _impurity(sides, setting.criterion)).sum(axis=0) / total.sum()
-            if (allowed := sizes.min(axis=0) >= setting.min_leaf).any():
-                chosen = int(np.argmax(allowed & (decreases >= decreases[allowed].max() - TIE)))
-                decrease = decreases[chosen] if decreases[chosen] > 1e-15 else 0.0
-        nodes.append((path, None if chosen is None else names[chosen], *total, impurity, decrease))
-        if chosen is None:
+        total = counts[patterns].sum(axis=0)
+        may_split = total.all() and total.sum() >= setting.min_split and len(path) - 1 != setting.max_depth
+        test, decrease = _best_test(tests[patterns], counts[patterns], setting) if may_split else (None, 0.0)
+        feature = None if test is None else names[test]
+        nodes.append((path, feature, *total, float(_impurity(total, setting.criterion)), decrease))
+        if test is None:
             scores[patterns] = total[1] / total.sum()
         else:
-            passes = tests[patterns, chosen] > 0
+            passes = tests[patterns, test] > 0
             pending += [(path + "n", patterns[~passes]), (path + "y", patterns[passes])]
-    return Fitted(scores, (len(nodes) + 1) // 2, (nodes,))
+    leaves = (len(nodes) + 1) // 2
+    return Fitted(scores, leaves, (nodes,))
 
 
 def fit_trees(domain: Domain, counts: np.ndarray, settings: Sequence[TreeSetting]) -> list[Fitted]:

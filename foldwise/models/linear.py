@@ -62,7 +62,9 @@ class LinearModels:
     expand: Callable = unchanged
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
-        return np.tensordot(self.expand(x) - self.centre, self.weights, 1) + self.offset
+        predicted = np.tensordot(self.expand(x) - self.centre, self.weights, 1)
+        predicted += self.offset
+        return predicted
 
     def affine(self, variant: int = 0) -> AffineMap:
         """One variant, as a map of the expanded features."""

@@ -61,7 +61,9 @@ class PatternSearch:
             for trial, setting in enumerate(grid(row["problem"]), start=1):
                 stacks.setdefault(family.stack_key(setting), {})[trial] = setting
             for stack in list(stacks.values())[row["lane"] :: lanes]:
-                yield from _fit_stack(domain, family, stack, counts)
+                settings = list(dict.fromkeys(stack.values()))
+                outcomes = dict(zip(settings, _fit_stack(domain, family, settings, counts)))
+                yield from ((trial, *setting, *outcomes[setting]) for trial, setting in stack.items())
 
         spread = self.problems.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
         return map_problems(self._spread(spread, lanes), domain, fit_lane, self._schema)
@@ -77,9 +79,8 @@ class PatternSearch:
 
         def refit(row: dict, counts: Counts):
             setting = grid(row["problem"])[row["trial"] - 1]
-            whole = Counts(counts.train, counts.validation, counts.test)
-            for *fitted, _, test_accuracy, failure in _fit_stack(domain, family, {row["trial"]: setting}, whole):
-                yield *fitted, row["validation_accuracy"], test_accuracy, failure
+            (outcome,) = _fit_stack(domain, family, [setting], counts._replace(fit=counts.train))
+            yield row["trial"], *setting, *outcome._replace(validation_accuracy=row["validation_accuracy"])
 
         best = trials.where("place = 1").select("problem", "trial", "validation_accuracy")
         chosen = self.problems.join(best, "problem")
@@ -111,14 +112,23 @@ class PatternSearch:
         return work.repartition(max(1, min(self.problems.count() * per_problem, 8 * shuffle_width(work.sparkSession))))
 
 
-def _fit_stack(domain: Domain, family: Family, stack: dict[int, tuple], counts: Counts) -> list[tuple]:
-    settings = list(dict.fromkeys(stack.values()))
+class _Outcome(NamedTuple):
+    scores: np.ndarray | None = None
+    size: int | None = None
+    details: tuple | None = None
+    train_accuracy: float | None = None
+    validation_accuracy: float | None = None
+    test_accuracy: float | None = None
+    failure: str | None = None
+
+
+def _fit_stack(domain: Domain, family: Family, settings: Sequence[tuple], counts: Counts) -> list[_Outcome]:
+    """Fit settings together. If that breaks down, fit them one by one to find out which are to blame."""
     try:
         with np.errstate(over="raise", invalid="raise", divide="raise"):
-            fits = dict(zip(settings, family.fit(domain, counts.fit, settings), strict=True))
+            fits = family.fit(domain, counts.fit, settings)
     except (FloatingPointError, np.linalg.LinAlgError) as error:
-        if len(stack) > 1:
-            return [row for trial in stack for row in _fit_stack(domain, family, {trial: stack[trial]}, counts)]
-        return [(trial, *setting, *[None] * 6, f"{type(error).__name__}: {error}") for trial, setting in stack.items()]
-    accuracies = {key: [accuracy(fit.scores > family.threshold, part) for part in counts] for key, fit in fits.items()}
-    return [(trial, *setting, *fits[setting], *accuracies[setting], None) for trial, setting in stack.items()]
+        if len(settings) == 1:
+            return [_Outcome(failure=f"{type(error).__name__}: {error}")]
+        return [outcome for setting in settings for outcome in _fit_stack(domain, family, [setting], counts)]
+    return [_Outcome(*fit, *(accuracy(fit.scores > family.threshold, part) for part in counts)) for fit in fits]

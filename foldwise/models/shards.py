@@ -10,6 +10,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -88,8 +89,17 @@ class Block(NamedTuple):
     y: np.ndarray
     state: object
 
+    def among(self, groups: Sequence[int]) -> np.ndarray:
+        """Whether each row is in one of these groups."""
+        return np.isin(self.group, groups, kind="sort")
+
     def rows(self, groups: Sequence[int]) -> np.ndarray:
-        return np.flatnonzero(np.isin(self.group, groups))
+        return np.flatnonzero(self.among(groups))
+
+    def pieces(self, groups: Sequence[int], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The inputs and targets of these groups, ``size`` rows at a time."""
+        rows = self.rows(groups)
+        return ((self.x[rows[chunk]], self.y[rows[chunk]]) for chunk in chunks(len(rows), size))
 
 
 def _shard_count(rows: int, items: int, min_rows: int, max_rows: int) -> int:
@@ -209,7 +219,5 @@ class Shards:
 def measure_features(block: Block, request: tuple[Sequence[int], Callable]) -> tuple:
     """The moment state of some groups' rows under a feature map, with the targets last."""
     groups, expand = request
-    rows, state = block.rows(groups), NO_ROWS
-    for part in (rows[chunk] for chunk in chunks(len(rows), 4096)):
-        state = merge_moments(state, measure_moments(np.hstack([expand(block.x[part]), block.y[part]])))
-    return state
+    states = (measure_moments(np.hstack([expand(x), y])) for x, y in block.pieces(groups, 4096))
+    return reduce(merge_moments, states, NO_ROWS)

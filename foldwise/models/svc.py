@@ -36,36 +36,46 @@ class SvcSetting(NamedTuple):
         return dots if self.kernel == "linear" else (self.gamma * dots + self.offset) ** self.degree
 
 
+def _newton_step(system: np.ndarray, margins: np.ndarray, room: np.ndarray, prices: np.ndarray, centring: float):
+    """Steps in ``room``, ``prices`` and the intercept towards a point whose duality gap is ``centring`` times as large.
+
+    ``system`` is the quadratic form, bordered by the signs of the labels.
+    """
+    target, stiffness = centring * np.mean(room * prices) / room, prices / room
+    stiffened = system + np.diag(np.append(stiffness.sum(axis=0) + 1e-14, 0))
+    imbalance = system[-1, :-1] @ room[0]
+    *dual_step, intercept_step = np.linalg.solve(stiffened, np.append(target[0] - target[1] - margins, -imbalance))
+    room_step = np.outer([1, -1], dual_step)
+    return room_step, target - prices - stiffness * room_step, intercept_step
+
+
 def _solve_dual(gram: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[float, np.ndarray, float]:
     """The objective, dual variables and intercept, by a primal-dual interior-point method (Wright 1997).
 
     Unlike coordinate methods, its number of steps hardly grows with the costs, which here grow with the data.
     """
     unit = np.abs(gram).max() or 1.0
-    quadratic, size = gram / unit * np.outer(signs, signs), len(signs)
-    bounds = costs * min(unit, MAX_BOUND / costs.max())
+    quadratic = gram / unit * np.outer(signs, signs)
     system = np.block([[quadratic, signs[:, None]], [signs, np.zeros(1)]])
+    bounds = costs * min(unit, MAX_BOUND / costs.max())
     # Row 0 is the distance of each variable from 0 and row 1 from its bound; ``prices`` are their multipliers.
-    room, intercept, best, centring = np.array([bounds, bounds]) / 2, 0.0, (np.inf,), 0.1
+    room = np.array([bounds, bounds]) / 2
     prices = (room[0] * (np.abs(quadratic @ room[0]) + 1)).max() / room
+    intercept, centring, visited = 0.0, 0.1, []
     for _ in range(MAX_ITERATIONS):
-        pull = quadratic @ room[0]
+        duals = room[0]
+        pull = quadratic @ duals
         margins = pull + signs * intercept - 1
-        objective = room[0] @ pull / (2 * unit) + costs @ np.maximum(-margins, 0)
-        if objective < best[0]:
-            best = objective, room[0] / unit, intercept
-        gap = np.vdot(room, prices)
-        if gap <= RELATIVE_GAP * room[0] @ (1 - pull / 2):
+        objective = duals @ pull / (2 * unit) + costs @ np.maximum(-margins, 0)
+        visited.append((objective, duals / unit, intercept))
+        if np.vdot(room, prices) <= RELATIVE_GAP * duals @ (1 - pull / 2):
             break
-        target, stiffness = centring * gap / room.size / room, prices / room
-        system[np.arange(size), np.arange(size)] = quadratic.diagonal() + stiffness.sum(axis=0) + 1e-14
-        step = np.linalg.solve(system, np.append(target[0] - target[1] - margins, -signs @ room[0]))
-        room_step = np.array([step[:-1], -step[:-1]])
-        price_step = target - prices - stiffness * room_step
+        room_step, price_step, intercept_step = _newton_step(system, margins, room, prices, centring)
         length = 1 / max(1, -(room_step / room).min() / 0.99, -(price_step / prices).min() / 0.99)
-        room, prices, intercept = room + length * room_step, prices + length * price_step, intercept + length * step[-1]
+        room, prices = room + length * room_step, prices + length * price_step
+        intercept += length * intercept_step
         centring = max(0.02, (1 - length) ** 2)
-    return best
+    return min(visited, key=lambda solution: solution[0])
 
 
 def fit_svcs(domain: Domain, counts: np.ndarray, settings: Sequence[SvcSetting]) -> list[Fitted]:

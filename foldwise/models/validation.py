@@ -7,7 +7,6 @@ from functools import partial
 
 import numpy as np
 
-from foldwise.functions.arrays import chunks
 from foldwise.functions.expressions import interval_of
 from foldwise.models.shards import Block, Cut, Shards
 from foldwise.operators.moments import Moments
@@ -48,10 +47,11 @@ def _sum_errors(block: Block, fit: tuple[Cut, Callable], chunk_rows: int) -> np.
     """Sums by ``[side, measure, target, variant]``; the Euclidean error is repeated for every target."""
     cut, predict = fit
     sums = np.zeros((2, 3, *predict(block.x[:1]).shape[1:]))
-    for (euclidean, absolute, squared), rows in zip(sums, (block.rows(cut.fitted), block.rows(cut.held_out))):
-        for part in (rows[chunk] for chunk in chunks(len(rows), chunk_rows)):
-            misses = np.abs(predict(block.x[part]) - block.y[part, :, None])
-            absolute += misses.sum(axis=0)
+    for (euclidean, absolute, squared), groups in zip(sums, (cut.fitted, cut.held_out)):
+        for x, y in block.pieces(groups, chunk_rows):
+            misses = predict(x)
+            misses -= y[:, :, None]
+            absolute += np.abs(misses, out=misses).sum(axis=0)
             misses *= misses
             euclidean += np.sqrt(misses.sum(axis=1)).sum(axis=0)
             squared += misses.sum(axis=0)

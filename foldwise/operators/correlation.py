@@ -31,10 +31,13 @@ def _measure_pairs(values: np.ndarray) -> tuple:
 
 
 def _merge_pairs(left: tuple, right: tuple) -> tuple:
-    count, gap = left[0] + right[0], right[1] - left[1]
-    share = right[0] / np.maximum(count, 1)
-    weight = left[0] * share
-    return count, left[1] + gap * share, left[2] + right[2] + gap**2 * weight, left[3] + right[3] + gap * gap.T * weight
+    left_count, left_mean, left_squares, left_products = left
+    right_count, right_mean, right_squares, right_products = right
+    count, gap = left_count + right_count, right_mean - left_mean
+    share = right_count / np.maximum(count, 1)
+    squares = left_squares + right_squares + gap**2 * left_count * share
+    products = left_products + right_products + gap * gap.T * left_count * share
+    return count, left_mean + gap * share, squares, products
 
 
 class PairMoments:

@@ -139,11 +139,6 @@ class AffineMap:
         named = (f"{total} AS {quoted(name)}" for total, name in zip(sums, outputs, strict=True))
         return frame.selectExpr("*", *centred).selectExpr(*map(quoted, frame.columns), *named)
 
-    def to_frame(self, spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> DataFrame:
-        """One row per input with its centre and weights, and a last row without a name for the offsets."""
-        rows = [*zip(inputs, self.centre, *self.weights.T), (None, None, *self.offset)]
-        return small_frame(spark, rows, f"input_name string, centre double, {typed(outputs)}")
-
 
 def variance_spectrum(inputs: Moments, wanted: float = 0.9) -> list[tuple[int, float, float, int]]:
     """Rows of component, variance share, cumulative share and the fewest components that reach ``wanted``."""
@@ -168,7 +163,7 @@ def apply_model(frame: DataFrame, inputs: Sequence[str], outputs: Sequence[str],
         x = list_to_matrix(pa.table({"vector": vectors}), "vector", len(inputs))
         usable = np.flatnonzero(np.isfinite(x).all(axis=1) & (model is not None))
         predicted = np.full((len(outputs), len(x)), np.nan)
-        for part in chunks(len(usable), 4096):
+        for part in chunks(len(usable), 10_000):
             predicted[:, usable[part]] = model(x[usable[part]]).T
         return pa.StructArray.from_arrays([pa.array(column, from_pandas=True) for column in predicted], list(outputs))
 

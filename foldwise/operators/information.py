@@ -47,9 +47,8 @@ def _terms_by_pair(points: DataFrame, pairs: int, k: int) -> DataFrame:
         values, copies, unit = to_matrix(table, ["x", "y"]), to_vector(table, "copies"), np.ones(2)
         block = PointBlock(np.repeat(values, np.minimum(copies, k + 1), axis=0), unit, np.inf, capacity=128)
         probes = Probes(values, np.broadcast_to(unit, values.shape), np.full(len(values), np.inf))
-        probe, _, distance, rank = block.nearest(probes, k + 1)
-        radius, terms = np.zeros(len(values)), 0.0
-        radius[probe[rank == k]] = distance[rank == k] * (1 - SLACK)
+        radius = block.nearest(probes, k + 1).kth_distance(k + 1, len(values)) * (1 - SLACK)
+        terms = 0.0
         for column, order in zip(values.T, values.T.argsort()):
             ascending, reach, upto = column[order], radius[order], np.append(0, np.cumsum(copies[order]))
             start, stop = ascending.searchsorted(ascending - reach, "right"), ascending.searchsorted(ascending + reach)

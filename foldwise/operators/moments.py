@@ -28,11 +28,12 @@ def measure_moments(values: np.ndarray) -> tuple:
 
 
 def merge_moments(left: tuple, right: tuple) -> tuple:
-    if not left[0] or not right[0]:
-        return left if left[0] else right
-    count, gap = left[0] + right[0], right[1] - left[1]
-    scatter = left[2] + right[2] + np.outer(gap, gap) * (left[0] * right[0] / count)
-    return count, left[1] + gap * (right[0] / count), scatter
+    (left_count, left_mean, left_scatter), (right_count, right_mean, right_scatter) = left, right
+    if not left_count or not right_count:
+        return left if left_count else right
+    count, gap = left_count + right_count, right_mean - left_mean
+    scatter = left_scatter + right_scatter + np.outer(gap, gap) * (left_count * right_count / count)
+    return count, left_mean + gap * (right_count / count), scatter
 
 
 NO_ROWS = (0, None, None)

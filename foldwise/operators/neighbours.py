@@ -8,16 +8,16 @@ columns are carried into the result, those of the points with the prefix ``neigh
 
 A point table that is counted and found small is broadcast. Otherwise space is cut into cells: a query
 gets a radius from its own cell and then visits only the cells within that radius. Crowded cells are
-split on both sides, so no task holds more than ``block_rows`` points and as many queries.
+split on both sides, so a search holds about ``block_rows`` points at most, and as many queries.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
@@ -32,16 +32,26 @@ from foldwise.runtime import concurrently, materialise, shuffle_width
 # The Minkowski power of each named distance.
 METRICS = {"euclidean": 2.0, "manhattan": 1.0, "chebyshev": math.inf}
 
-SEARCH_COLUMNS = ("vector", "scale", "group", "radius", "cell", "query_part", "point_part")
+MEETING = ["cell", "query_part", "point_part"]
+SEARCH_COLUMNS = ["vector", "scale", "group", "radius", *MEETING]
+
+# Cells are cut from a pilot sample with this many points per cell, and at most so many numbers in all.
 PILOT_PER_CELL = 32
 MAX_PILOT_VALUES = 2**24
 
+# Any k points bound a query's radius, so the search in its own cell need not be thorough.
+FIRST_REACH = 0.25
+
 
 def as_vectors(frame: DataFrame, id_column: str, inputs: Sequence[str], *extra: str) -> DataFrame:
     """A table in the shape that the join takes; ``extra`` are SQL expressions to carry along."""
     return frame.selectExpr(f"{quoted(id_column)} AS id", f"array({listed(inputs)}) AS vector", *extra)
 
 
+def _widened(frame: DataFrame, name: str, kind: str) -> StructType:
+    return StructType([*frame.schema.fields]).add(name, kind)
+
+
 @dataclass(frozen=True)
 class NeighbourJoin:
     """The ``k`` nearest points of every query after dividing each input by ``scale``; ties go to the smaller id.
@@ -94,17 +104,33 @@ class NeighbourJoin:
 
     def _cell_join(self, queries: DataFrame, points: DataFrame, count: int, schema: StructType) -> DataFrame:
         cells = self._cut_space(points, count)
-        at_home, points = concurrently(
+        at_home, residents = concurrently(
             queries.sparkSession, lambda: self._locate(queries, cells), lambda: self._locate(points, cells)
         )
+        visits = self._travel(self._with_radius(at_home, residents), cells)
         no_pairs = to_arrow_schema(schema).empty_table()
 
-        def bound(visitors, residents):
+        def search(visitors, own_points):
+            return self._pairs(visitors, *self._index(own_points)) if len(visitors) and len(own_points) else no_pairs
+
+        candidates = self._meet(visits, residents, every_point=True).applyInArrow(search, schema)
+        return top_per_group(candidates.drop("place"), ["id"], ["distance", "neighbour_id"], self.k)
+
+    def _with_radius(self, at_home: DataFrame, residents: DataFrame) -> DataFrame:
+        """Add a ``radius`` within which a query is sure to have k points."""
+
+        def bound(visitors, own_points):
             radius = np.full(len(visitors), np.inf)
-            if len(visitors) and len(residents):
-                probe, _, distance, rank = self._index(residents)[1].nearest(self._probes(visitors), self.k, reach=0.25)
-                radius[probe[rank == self.k - 1]] = distance[rank == self.k - 1]
-            return visitors.drop_columns(["cell", "query_part", "point_part"]).append_column("radius", pa.array(radius))
+            if len(visitors) and len(own_points):
+                _, block = self._index(own_points)
+                radius = block.nearest(self._probes(visitors), self.k, FIRST_REACH).kth_distance(self.k, len(visitors))
+            return visitors.drop_columns(MEETING).append_column("radius", pa.array(radius))
+
+        schema = _widened(at_home.drop("cell"), "radius", "double")
+        return self._meet(at_home, residents, every_point=False).applyInArrow(bound, schema)
+
+    def _travel(self, bounded: DataFrame, cells: Cells) -> DataFrame:
+        """One row per query and ``cell`` within its radius."""
 
         def travel(batches):
             for batch in (whole[rows] for whole in batches for rows in chunks(len(whole), 1024)):
@@ -113,14 +139,7 @@ class NeighbourJoin:
                 for part in chunks(len(rows), 1 << 14):
                     yield batch.take(rows[part]).append_column("cell", pa.array(reached[part]))
 
-        def search(visitors, residents):
-            return self._pairs(visitors, *self._index(residents)) if len(visitors) and len(residents) else no_pairs
-
-        with_radius = StructType([*queries.schema.fields]).add("radius", "double")
-        bounded = self._meet(at_home, points, every_point=False)(bound, with_radius)
-        visits = materialise(bounded.mapInArrow(travel, StructType([*with_radius.fields]).add("cell", "long")))
-        candidates = self._meet(visits, points, every_point=True)(search, schema).drop("place")
-        return top_per_group(candidates, ["id"], ["distance", "neighbour_id"], self.k)
+        return materialise(bounded.mapInArrow(travel, _widened(bounded, "cell", "long")))
 
     def _cut_space(self, points: DataFrame, count: int) -> Cells:
         wanted = max(math.ceil(2 * count / self.block_rows), 32)
@@ -133,9 +152,9 @@ class NeighbourJoin:
         def locate(batches):
             return (batch.append_column("cell", pa.array(cells.home(self._vectors(batch)))) for batch in batches)
 
-        return materialise(rows.mapInArrow(locate, StructType([*rows.schema.fields]).add("cell", "long")))
+        return materialise(rows.mapInArrow(locate, _widened(rows, "cell", "long")))
 
-    def _meet(self, visits: DataFrame, points: DataFrame, every_point: bool) -> Callable:
+    def _meet(self, visits: DataFrame, points: DataFrame, every_point: bool) -> PandasCogroupedOps:
         """Cogroup by cell, cutting a crowded cell into parts so that each query part meets each point part.
 
         Without ``every_point`` only the first point part is met. The table of parts has a row per cell,
@@ -157,8 +176,7 @@ class NeighbourJoin:
             "pmod(xxhash64(neighbour_id), point_parts) AS point_part",
         )
         points = points if every_point else points.where("point_part = 0")
-        keys = ("cell", "query_part", "point_part")
-        return visits.groupBy(*keys).cogroup(points.groupBy(*keys)).applyInArrow
+        return visits.groupBy(*MEETING).cogroup(points.groupBy(*MEETING))
 
     @property
     def _power(self) -> float:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldwise.functions.expressions import INFINITY, finite_or_null, is_finite, number, over, quoted, text
-from foldwise.operators.quantiles import column_quartiles, grouped_quartiles
+from foldwise.operators.quantiles import column_quartiles, quartiles_of_ranked
 from foldwise.roles import Domain
 from foldwise.runtime import concurrently
 
@@ -168,14 +168,24 @@ def class_crosstab(cases: DataFrame, keys: Sequence[str], domain: Domain) -> Dat
 
 
 def describe_codes(cases: DataFrame, keys: Sequence[str], domain: Domain) -> DataFrame:
-    """Count, mean, deviation, extremes, quartiles and seen values of attributes that lie within ``domain``."""
-    values, groups = finite_values(cases, domain.attributes, keys), [*keys, "column"]
-    measures = (
-        "avg(value) AS mean",
-        "stddev_samp(value) AS sd",
-        "min(value) AS minimum",
-        "max(value) AS maximum",
-        "array_sort(collect_set(int(value))) AS seen",
+    """Count, mean, sample deviation, extremes, quartiles and ``seen`` values of attributes within ``domain``.
+
+    The domain bounds the counts per value, so plain windows rank them.
+    """
+    groups = [*keys, "column"]
+    patterns = cases.groupBy(*keys, *domain.attributes).count()
+    values = long_values(patterns, domain.attributes, [*keys, "count"])
+    ranked = values.groupBy(*groups, "value").agg(F.expr("sum(count) AS copies")).selectExpr(
+        "*",
+        f"sum(copies) {over(groups, ['value'])} AS upto",
+        f"sum(copies) {over(groups)} AS n",
+        f"sum(copies * value) {over(groups)} / sum(copies) {over(groups)} AS mean",
     )
-    described = grouped_quartiles(values, groups).join(values.groupBy(*groups).agg(*map(F.expr, measures)), groups)
-    return described.selectExpr(column_name(domain.attributes), "*").drop("column")
+    described = ranked.groupBy(*groups, "n", "mean").agg(
+        F.expr("sqrt(try_divide(sum(copies * pow(value - mean, 2)), n - 1)) AS sd"),
+        F.expr("min(value) AS minimum"),
+        *quartiles_of_ranked(),
+        F.expr("max(value) AS maximum"),
+        F.expr("array_sort(collect_list(int(value))) AS seen"),
+    )
+    return described.selectExpr(*keys, column_name(domain.attributes), *described.columns[len(groups) :])

@@ -7,7 +7,7 @@ values, at position ``(n - 1) * p`` counted from 0.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.expressions import numbers
@@ -20,17 +20,21 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SKETCH_STEPS = 500
 
 
-def grouped_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n``, ``q1``, ``median`` and ``q3`` for any number of groups of any size."""
-    counted = values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
-    ranked = Ordered.by_range(counted, keys, ["value"]).running({"upto": "copies"}, totals={"n": "copies"}).rows()
+def quartiles_of_ranked() -> list[Column]:
+    """Aggregates over a group's distinct values, each with the count ``upto`` and including it and the total ``n``."""
 
     def quartile(share: float) -> str:
         below, above = (f"min(if(upto > {end}((n - 1) * {share}D), value, NULL))" for end in ("floor", "ceil"))
         return f"{below} + ({above} - {below}) * ((max(n) - 1) * {share}D % 1)"
 
-    columns = (F.expr(f"{quartile(share)} AS {name}") for name, share in QUARTILES.items())
-    return ranked.groupBy(*keys).agg(F.expr("max(n) AS n"), *columns)
+    return [F.expr(f"{quartile(share)} AS {name}") for name, share in QUARTILES.items()]
+
+
+def grouped_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n``, ``q1``, ``median`` and ``q3`` for any number of groups of any size."""
+    counted = values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
+    ranked = Ordered.by_range(counted, keys, ["value"]).running({"upto": "copies"}, totals={"n": "copies"}).rows()
+    return ranked.groupBy(*keys).agg(F.expr("max(n) AS n"), *quartiles_of_ranked())
 
 
 def column_quartiles(values: DataFrame) -> DataFrame:

@@ -62,14 +62,20 @@ def tube_coverage(residual_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.selectExpr("*", "100D * inside / n AS percent_inside")
 
 
+def distance_to_mean(samples: DataFrame, roles: Roles) -> str:
+    """SQL for the error that a row has when the mean targets of ``samples`` are predicted."""
+    means = samples.selectExpr(*(f"avg({quoted(name)})" for name in roles.targets)).first()
+    squares = (f"pow({quoted(name)} - {number(mean)}, 2)" for name, mean in zip(roles.targets, means))
+    return f"sqrt({' + '.join(squares)})"
+
+
 def error_bounds(samples: DataFrame, roles: Roles) -> DataFrame:
     """Bracket the achievable mean Euclidean error of distinct samples with finite targets.
 
     ``optimistic_mee`` is the mean distance to the nearest other target vector, and ``pessimistic_mee``
     is the error of always predicting the mean.
     """
-    centroid = samples.selectExpr(*(f"avg({quoted(name)})" for name in roles.targets)).first()
-    to_centroid = " + ".join(f"pow({quoted(name)} - {number(mean)}, 2)" for name, mean in zip(roles.targets, centroid))
     nearest = NeighbourJoin(1, [1.0] * len(roles.targets)).within(as_vectors(samples, roles.id, roles.targets))
-    both = samples.selectExpr(f"sqrt({to_centroid}) AS spread").unionByName(nearest.select("distance"), True)
+    spreads = samples.selectExpr(f"{distance_to_mean(samples, roles)} AS spread")
+    both = spreads.unionByName(nearest.select("distance"), allowMissingColumns=True)
     return both.selectExpr("count(spread) AS n", "avg(distance) AS optimistic_mee", "avg(spread) AS pessimistic_mee")

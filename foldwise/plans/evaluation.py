@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.expressions import finite_or_null, is_finite
 from foldwise.operators import class_metrics
-from foldwise.operators.ordering import top_per_group
+from foldwise.operators.ordering import first_per_group, top_per_group
 from foldwise.operators.regression_metrics import error_measures, residuals, tube_coverage, with_error, with_plot_range
 from foldwise.sources.tables import INPUTS, MEASUREMENTS, PREDICTIONS, TARGETS, read_table
 
@@ -91,3 +91,10 @@ def generalisation_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     described = counts.join(read_table(spark, data_dir, "fitted_models"), "model_id", "left")
     judged = class_metrics.judge_generalisation(described, ["model_id", "dataset", "family"], is_tree="family = 'tree'")
     return judged.drop("validation_gap", "test_gap")
+
+
+def family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the classifier families on each problem, by the three accuracies of each one's best validated model."""
+    validated = generalisation_verdicts(spark, data_dir).dropna(subset=["family", "validation_accuracy"])
+    best = first_per_group(validated, ["dataset", "family"], ["validation_accuracy DESC", "model_id"])
+    return best.select("dataset", "family", "model_id", "train_accuracy", "validation_accuracy", "test_accuracy")

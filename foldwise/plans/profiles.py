@@ -7,7 +7,7 @@ from foldwise.operators import information
 from foldwise.operators.correlation import PairMoments
 from foldwise.operators.features import AffineMap, variance_spectrum
 from foldwise.operators.moments import table_moments
-from foldwise.operators.profiling import NumericProfile, class_counts, column_name, finite_values
+from foldwise.operators.profiling import NumericProfile, class_counts, column_name, describe_codes, finite_values
 from foldwise.operators.quantiles import approximate_quartiles
 from foldwise.operators.regression_metrics import error_bounds
 from foldwise.runtime import concurrently, materialise, small_frame
@@ -77,6 +77,12 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_counts(cases.select("case_id", "problem", "subset", "label").distinct(), ["problem", "subset"])
 
 
+def attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each coded attribute per problem and subset, with the values it takes, over the usable cases."""
+    cases = tables.read_table(spark, data_dir, "categorical_cases").where(tables.USABLE_CASE).drop("tag", "label")
+    return describe_codes(cases.distinct(), ["problem", "subset"], tables.ATTRIBUTES)
+
+
 def _write_distributions(rows: DataFrame, version: Version) -> None:
     profile = NumericProfile(rows, COLUMNS)
     version.save_all(

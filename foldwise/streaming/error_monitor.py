@@ -8,7 +8,7 @@ from foldwise.functions.expressions import distance, is_finite, squared_distance
 from foldwise.runtime import materialise
 from foldwise.sources.outputs import KeyedTable, Output
 from foldwise.sources.tables import PREDICTIONS, TARGETS, TARGETS_ONLY, read_table, usable_rows
-from foldwise.streaming.launch import launch
+from foldwise.streaming.launch import first_arrivals, launch
 from foldwise.streaming.replay import table_stream
 
 DAY = ["model_id", "day"]
@@ -36,7 +36,7 @@ def start_error_monitor(predictions: DataFrame, targets: DataFrame, output: Outp
         totals = (f"coalesce({name}, 0) + new_{name} AS {name}" for name in SUMS)
         table.put(pending.selectExpr(*DAY, *totals, f"{number}L AS batch"))
 
-    usable = predictions.where(f"stage <> 'blind' AND {is_finite(*PREDICTIONS)}").dropDuplicates(["prediction_id"])
+    usable = first_arrivals(predictions.where(f"stage <> 'blind' AND {is_finite(*PREDICTIONS)}"), "prediction_id")
     return launch(usable.writeStream.foreachBatch(add_batch), output, **trigger)
 
 

@@ -1,7 +1,10 @@
-"""Starting a streaming query so that it can resume, and so that its state can outgrow memory."""
+"""What the streams share: resuming after a stop, state that can outgrow memory, and taking each id once."""
 
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from foldwise.functions.arrays import to_vector
 from foldwise.sources.outputs import Output
 
 # Spark's default state store keeps every seen id on the executors' heap.
@@ -28,3 +31,16 @@ def launch(writer: DataStreamWriter, output: Output, **trigger) -> StreamingQuer
     finally:
         for name in unset:
             conf.unset(name)
+
+
+def first_arrivals(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each id of a stream once. Seen ids are kept for good, because a copy may arrive at any time.
+
+    Unlike ``distinct`` on a table, a stream's de-duplication combines nothing before its shuffle. So copies
+    are first dropped within each Arrow batch, or an id with very many of them would flood one task.
+    """
+
+    def drop_nearby_copies(batches):
+        return (batch.take(np.unique(to_vector(batch, id_column), return_index=True)[1]) for batch in batches)
+
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([id_column])

@@ -16,7 +16,7 @@ from foldwise.roles import Roles
 from foldwise.runtime import small_frame
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import MEASUREMENTS, read_table
-from foldwise.streaming.launch import launch
+from foldwise.streaming.launch import first_arrivals, launch
 from foldwise.streaming.replay import table_stream
 
 STATE_SCHEMA = "batch bigint, count bigint, mean array<double>, scatter array<array<double>>"
@@ -51,7 +51,7 @@ def start_refitting(rows: DataFrame, roles: Roles, setting: LinearSetting, outpu
             state = small_frame(spark, [(number, moments.count, moments.mean, moments.scatter.tolist())], STATE_SCHEMA)
             versions.save_all(state=state, model=_model_table(spark, moments, roles, setting))
 
-    usable = roles.select(rows).where(is_finite(*roles.values)).dropDuplicates([roles.id])
+    usable = first_arrivals(roles.select(rows).where(is_finite(*roles.values)), roles.id)
     return launch(usable.writeStream.foreachBatch(refit), output, **trigger)
 
 

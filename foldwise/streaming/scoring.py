@@ -9,7 +9,7 @@ from foldwise.operators.features import AffineMap
 from foldwise.roles import Roles
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import MEASUREMENTS, PREDICTIONS, read_table, read_usable_samples
-from foldwise.streaming.launch import launch
+from foldwise.streaming.launch import first_arrivals, launch
 from foldwise.streaming.replay import table_stream
 
 
@@ -17,10 +17,9 @@ def start_scoring(rows: DataFrame, model: AffineMap, roles: Roles, output: Outpu
     """Append each id once to ``predictions``, a Parquet table partitioned by ``status``.
 
     The partition ``rejected`` is the quarantine: rows with an unusable input, kept with their ``inputs``.
-    Seen ids are kept in Spark's state store for good, because a copy may arrive at any time.
     """
     usable = is_finite(*roles.inputs)
-    scored = model.transform(rows.dropDuplicates([roles.id]), roles.inputs, roles.predictions).selectExpr(
+    scored = model.transform(first_arrivals(rows, roles.id), roles.inputs, roles.predictions).selectExpr(
         quoted(roles.id),
         *roles.predictions,
         f"if({usable}, NULL, array({listed(roles.inputs)})) AS inputs",

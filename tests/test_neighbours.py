@@ -118,3 +118,12 @@ def test_wide_vectors_are_classified_by_their_five_nearest_others(spark, awkward
         assert own.predicted.tolist() == [count.argmax() for count in votes]
         assert own.vote_share.tolist() == [count.max() / 5 for count in votes]
         assert own.nearest_id.tolist() == rows.vec_id.iloc[others[:, 0]].tolist()
+
+
+def test_neighbours_are_measured_against_the_mean_on_the_test_rows(spark, awkward_dir):
+    (result,), rows = numeric_neighbours.knn_against_mean(spark, awkward_dir).collect(), tables.samples(awkward_dir)
+    fitted, test = rows[~rows.test], rows[rows.test]
+    order, distances = brute_force.nearest(test[X], fitted[X], 4, brute_force.ranges(fitted[X]))
+    own = brute_force.mee(brute_force.neighbour_mean(fitted[Y].to_numpy()[order], distances, "distance"), test[Y])
+    mean = brute_force.mee([fitted[Y].mean()], test[Y])
+    assert result == pytest.approx((len(test), own, mean, own / mean))

@@ -10,7 +10,7 @@ from foldwise.functions.arrays import chunks
 from foldwise.functions.expressions import digest, interval_of, listed, quoted, uniform
 from foldwise.models.linear import LinearModels, LinearSetting, fit_linear
 from foldwise.models.shards import Cut, Shards, TrainingRows
-from foldwise.models.validation import TENTHS, CurveCuts, Errors, score_fits
+from foldwise.models.validation import TENTHS, CurveCuts, Errors, places, score_fits
 from foldwise.operators.moments import Moments, grouped_moments
 from foldwise.operators.ordering import Ordered
 from foldwise.roles import Roles
@@ -103,4 +103,6 @@ class ResumableSearch:
 
     def ranked(self) -> DataFrame:
         """The stored trials, one per setting of the grid at most, with their ``place``."""
-        return self.store.read().selectExpr("*", "row_number() OVER (ORDER BY round(cv_mee, 6), trial) AS place")
+        trials = sorted(self.store.read().collect())
+        ranked = ((*trial, place) for trial, place in zip(trials, places([trial.cv_mee for trial in trials])))
+        return small_frame(self.store.output.spark, ranked, f"{self.SCHEMA}, place int")

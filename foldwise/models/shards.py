@@ -35,6 +35,8 @@ USUAL_ROWS = 1 << 16
 FEW_TASKS = 8
 MANY_TASKS = 4096
 
+UPDATES_PER_CHECKPOINT = 5
+
 
 @dataclass(frozen=True)
 class Cut:
@@ -144,12 +146,15 @@ class Shards:
         self.count = _shard_count(rows.count(), items, min_rows, max_rows)
         self.lanes = max(1, min(items, rows.frame.sparkSession.sparkContext.defaultParallelism // self.count))
         self._frame = self._pack(prepare).persist()
+        self._outdated: list[DataFrame] = []
+        self._updates = 0
 
     def __enter__(self) -> "Shards":
         return self
 
     def __exit__(self, *_) -> None:
         self._frame.unpersist()
+        self._release_outdated()
 
     def _pack(self, prepare: Callable) -> DataFrame:
         roles, lanes = self.rows.roles, self.lanes
@@ -190,6 +195,7 @@ class Shards:
         if not (alone or few):
             partials = merge_tree(partials, self.count, merge, lambda at, total: finish(items[at], total))
         totals = collect_merged(partials, merge)
+        self._release_outdated()
         if few and not alone:
             totals = {at: finish(items[at], total) for at, total in totals.items()}
         return [totals.get(at) for at in range(len(items))]
@@ -197,7 +203,7 @@ class Shards:
     def update(self, change: Callable, items: Sequence) -> None:
         """Keep ``change(block, item)`` beside the rows, as ``block.state`` of the item at the same list position.
 
-        The new blocks are checkpointed, so that a lost executor does not replay every earlier update.
+        The next pass applies it. Now and then the blocks are checkpointed, so that a lost executor replays few updates.
         """
         lanes = self.lanes
 
@@ -206,9 +212,14 @@ class Shards:
                 changed = {at: change(Block(*arrays, states.get(at)), item) for at, item in numbered}
                 yield _block_row(lane, *arrays, states | changed)
 
-        updated = materialise(self._frame.mapInArrow(change_blocks, BLOCK_SCHEMA))
-        self._frame.unpersist()
-        self._frame = updated.persist()
+        updated = self._frame.mapInArrow(change_blocks, BLOCK_SCHEMA)
+        self._updates += 1
+        self._outdated.append(self._frame)
+        self._frame = (updated if self._updates % UPDATES_PER_CHECKPOINT else materialise(updated)).persist()
+
+    def _release_outdated(self) -> None:
+        while self._outdated:
+            self._outdated.pop().unpersist()
 
     def moments_by_group(self, expand: Callable = unchanged) -> dict[int, Moments]:
         """For each group, the moments of the expanded inputs followed by the targets."""

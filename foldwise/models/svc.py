@@ -88,9 +88,10 @@ def fit_svcs(domain: Domain, counts: np.ndarray, settings: Sequence[SvcSetting])
     for setting in settings:
         gram = setting.gram(features, features[patterns])
         objective, duals, intercept = _solve_dual(gram[patterns], signs, setting.c * counts[patterns, labels])
-        scores = gram @ (signs * duals) + intercept
         weights = features[patterns].T @ (signs * duals) if setting.kernel == "linear" else None
-        fits.append(Fitted(scores, int((signs * scores[patterns] < 1.001).sum()), (objective, intercept, weights)))
+        scores = intercept + (gram @ (signs * duals) if weights is None else features @ weights)
+        support_vectors = int((signs * scores[patterns] < 1.001).sum())
+        fits.append(Fitted(scores, support_vectors, (objective, intercept, weights)))
     return fits
 
 

@@ -13,7 +13,7 @@ split on both sides, so a search holds about ``block_rows`` points at most, and
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +35,12 @@ METRICS = {"euclidean": 2.0, "manhattan": 1.0, "chebyshev": math.inf}
 MEETING = ["cell", "query_part", "point_part"]
 SEARCH_COLUMNS = ["vector", "scale", "group", "radius", *MEETING]
 
-# Cells are cut from a pilot sample with this many points per cell, and at most so many numbers in all.
-PILOT_PER_CELL = 32
-MAX_PILOT_VALUES = 2**24
+# Cells are cut from a pilot sample with at least this many points per cell, and at most so many numbers in all.
+PILOT_PER_CELL = 16
+MAX_PILOT_VALUES = 2**25
+
+# Once the pilot allows no more cells, blocks grow instead, up to this many numbers.
+MAX_BLOCK_VALUES = 2**25
 
 # Any k points bound a query's radius, so the search in its own cell need not be thorough.
 FIRST_REACH = 0.25
@@ -89,7 +92,9 @@ class NeighbourJoin:
             return queries.sparkSession.createDataFrame([], schema)
         if fixed_width and 8 * count * (len(self.scale) + len(theirs)) <= self.broadcast_bytes:
             return self._broadcast_join(queries, points.toArrow(), schema)
-        return self._cell_join(queries, points, count, schema)
+        per_cell = count * PILOT_PER_CELL * len(self.scale) // MAX_PILOT_VALUES
+        block_rows = max(self.block_rows, min(2 * per_cell, MAX_BLOCK_VALUES // len(self.scale)))
+        return replace(self, block_rows=block_rows)._cell_join(queries, points, count, schema)
 
     def _broadcast_join(self, queries: DataFrame, points: pa.Table, schema: StructType) -> DataFrame:
         shared = queries.sparkSession.sparkContext.broadcast(points)
@@ -143,7 +148,7 @@ class NeighbourJoin:
 
     def _cut_space(self, points: DataFrame, count: int) -> Cells:
         wanted = max(math.ceil(2 * count / self.block_rows), 32)
-        size = min(PILOT_PER_CELL * max(wanted, 256), MAX_PILOT_VALUES // len(self.scale))
+        size = min(PILOT_PER_CELL * max(wanted, 512), MAX_PILOT_VALUES // len(self.scale))
         pilot = pilot_sample(points.select("neighbour_id", "vector"), "neighbour_id", size, count).toArrow()
         capacity = max(math.ceil(len(pilot) / wanted), min(PILOT_PER_CELL, self.block_rows))
         return Cells(self._vectors(pilot), np.asarray(self.scale), self._power, capacity)

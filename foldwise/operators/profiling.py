@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.expressions import INFINITY, finite_or_null, is_finite, number, over, quoted, text
 from foldwise.operators.quantiles import column_quartiles, quartiles_of_ranked
 from foldwise.roles import Domain
-from foldwise.runtime import concurrently
+from foldwise.runtime import concurrently, small_frame
 
 # Values are pooled in cells this many to a bandwidth, and a cell reaches this many bandwidths each way.
 # Together these keep a density within 0.2% of the curve's peak.
@@ -94,12 +94,15 @@ class NumericProfile:
     def outliers(self, deviations: float = 3) -> DataFrame:
         """The columns ranked by their share of values beyond so many population deviations."""
         far = F.expr(f"count_if(abs(value - mean) > {number(deviations)} * sqrt(variance)) AS outliers")
-        counts = self.values.join(F.broadcast(self.statistics), "column").groupBy("column").agg(far)
-        shares = self.statistics.join(F.broadcast(counts), "column", "left").selectExpr(
-            "column", "n", "coalesce(outliers, 0) AS outliers", "try_divide(outliers, n) AS fraction"
-        )
-        place = "row_number() OVER (ORDER BY fraction DESC NULLS LAST, column) AS place"
-        return shares.selectExpr(column_name(self.columns), "n", "outliers", "fraction", place)
+        counts = dict(self.values.join(F.broadcast(self.statistics), "column").groupBy("column").agg(far).collect())
+        shares = [
+            (name, row.n, counts.get(row.column, 0), counts[row.column] / row.n if row.n else None)
+            for name, row in zip(self.columns, self.per_column())
+        ]
+        ranked = sorted(shares, key=lambda share: math.inf if share[-1] is None else -share[-1])
+        rows = [(*share, place) for place, share in enumerate(ranked, start=1)]
+        schema = "column_name string, n bigint, outliers bigint, fraction double, place int"
+        return small_frame(self.frame.sparkSession, rows, schema)
 
     def histograms(self) -> DataFrame:
         """Counts of the non-empty equal-width bins, as many as the Sturges or Freedman-Diaconis rule asks for."""

@@ -17,10 +17,12 @@ HAS_VALIDATION_AND_TEST = "validation_cases > 0 AND test_cases > 0"
 
 
 class Problems:
-    """The usable cases, cleaned once, and the eligible problems packed into one stored row each."""
+    """The usable cases, and the eligible problems packed into one stored row each."""
 
     def __init__(self, spark: SparkSession, data_dir: str, eligible: str, validation_share: float = 0.0):
-        self.cases = materialise(read_usable_cases(spark, data_dir))
+        cases = read_usable_cases(spark, data_dir)
+        # An exact validation split reads the cases several times.
+        self.cases = materialise(cases) if validation_share else cases
         self.test_cases = self.cases.where("subset = 'test'")
         self.parted = assign_parts(self.cases, validation_share)
         self.packed = materialise(pack_problems(tally(self.parted)).where(eligible))

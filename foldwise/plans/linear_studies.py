@@ -15,7 +15,7 @@ from foldwise.plans.regression import DEVELOPMENT_FIT, FINAL_FIT, Experiment, wi
 from foldwise.runtime import concurrently, small_frame
 from foldwise.sources.csv_exports import write_submission
 from foldwise.sources.outputs import Output
-from foldwise.sources.tables import INPUTS, MEASUREMENTS, PREDICTIONS, read_blind_samples
+from foldwise.sources.tables import INPUTS, MEASUREMENTS, PREDICTIONS, read_blind_samples, read_unusable_blind_samples
 
 # The 136 settings of the standard search and the 865 of the wide one.
 GRID = linear_grid(
@@ -42,8 +42,8 @@ FINALIST_SCHEMA = f"place int, kind string, {SETTING_SCHEMA}, mse double, mee do
 def linear_search_and_submit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate 136 linear settings, test the winner, refit it on all rows and predict the blind samples.
 
-    Writes ``set_aside``, the ranked ``trials``, the winner's ``report``, ``preview`` and ``learning_curve``,
-    and the CSV ``submission``. Returns the blind predictions beside the winner and its errors.
+    Writes ``set_aside``, ``blind_set_aside``, the ranked ``trials``, the winner's ``report``, ``preview`` and
+    ``learning_curve``, and the CSV ``submission``. Returns the blind predictions beside the winner and its errors.
     """
     experiment = Experiment.of_labelled(spark, data_dir)
     if not (folds := experiment.all_rows.folds()):
@@ -61,6 +61,7 @@ def linear_search_and_submit(spark: SparkSession, data_dir: str, output: str | N
     trials = sorted(zip(places(cv_mee), *zip(*GRID), train_mee, cv_mee, cv_mee - train_mee))
     tables = {
         "set_aside": experiment.set_aside,
+        "blind_set_aside": read_unusable_blind_samples(spark, data_dir),
         "trials": small_frame(spark, trials, f"place int, {SETTING_SCHEMA}, {typed(['train_mee', 'cv_mee', 'gap'])}"),
         "report": experiment.report(scored, setting=repr(winner), cv_mee=cv_mee[best]),
         "preview": with_error(scored.where("split = 'test'").orderBy("sample_id").limit(10), MEASUREMENTS),

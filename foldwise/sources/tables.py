@@ -76,6 +76,11 @@ def read_blind_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "blind_samples").distinct()
 
 
+def read_unusable_blind_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blind rows that get no prediction, and so are missing from a submission."""
+    return unusable_rows(read_table(spark, data_dir, "blind_samples"), INPUTS_ONLY)
+
+
 def read_all_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled and blind rows, copies included, marked by ``source``. Blind rows have null targets."""
     labelled, blind = (

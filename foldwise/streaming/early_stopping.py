@@ -1,6 +1,7 @@
 """Following streamed training logs to tell when early stopping ends each run."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldwise.operators.histories import early_stopping
@@ -32,7 +33,10 @@ def start_watching(log: DataFrame, output: Output, **trigger) -> StreamingQuery:
 
     def revise(batch: DataFrame, number: int) -> None:
         losses.put(batch.distinct())
-        touched = attach(losses.read(), batch.select(*RUN).distinct(), RUN, "left_semi")
+        # The range of ids lets Parquet's statistics skip the files of trials that ended long ago.
+        first, last = batch.selectExpr("min(trial_id)", "max(trial_id)").first()
+        recent = losses.read().where(F.col("trial_id").between(first, last))
+        touched = attach(recent, batch.select(*RUN).distinct(), RUN, "left_semi")
         _statuses(output).put(early_stopping(touched, RUN).selectExpr("*", f"{number}L AS batch"))
 
     rows = log.where("val_loss IS NOT NULL").select(*RUN, "epoch", "val_loss")

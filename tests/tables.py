@@ -44,7 +44,10 @@ CATEGORICAL_LINES = [
     " 1 1 1 1 1 1 1\n",
     " 2 1 1 1 1 1 1",
 ]
-TEXTS = ["", " padded ", 'a,"b"', "back\\slash\\", '\\"', "a\nb", "a\r\nb", "a\rb", "é\U0001f600", "#", '"']
+TEXTS = [
+    *("", " padded ", "#", '"', 'a,"b"', "back\\slash\\", '\\"'),
+    *("a\nb", "a\r\nb", "a\rb", "\ufeffé\U0001f600", '\0"\0'),
+]
 
 _THIRD = "hash({}) % 3 = 0"
 _HOT_INPUTS = ", ".join(

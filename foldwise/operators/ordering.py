@@ -4,16 +4,19 @@ A plain window sorts each group in one task. Here the order is first cut into *s
 Windows run within a slice, and a table with one row per group and slice carries totals across them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.expressions import digest, over, quoted, uniform
+from foldwise.operators.joins import attach
 from foldwise.runtime import SEED, materialise, shuffle_width
 
 SLICE = "_slice"
+BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name="place") -> DataFrame:
@@ -30,18 +33,30 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     return top_per_group(frame, keys, order, 1, "_first").drop("_first")
 
 
+class _Measure(NamedTuple):
+    """A column that spans slices, as SQL.
+
+    ``summary`` aggregates one slice of a group, and ``carry`` is a window over a group's summaries.
+    ``result`` builds the column from the carry that reaches a row, which is null for a group within one slice.
+    """
+
+    summary: str
+    carry: str
+    result: Callable[[str], str]
+
+
 @dataclass(frozen=True)
 class Ordered:
     """Rows of groups ``keys`` in the ascending order of the SQL expressions ``order``.
 
-    ``frame`` has a ``_slice`` column that never falls along that order. ``few_carries`` says that the
-    number of slices alone bounds the rows carried across slices, so that they can be broadcast.
+    ``frame`` has a ``_slice`` column that never falls along that order. ``max_carries`` bounds the rows
+    carried across slices, if a bound is known; only then are they broadcast.
     """
 
     frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    few_carries: bool = False
+    max_carries: int | None = None
 
     @classmethod
     def by_range(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
@@ -50,7 +65,8 @@ class Ordered:
         Range bounds come from sampling, so the slices are checkpointed to keep them fixed.
         """
         ranges = frame.repartitionByRange(*map(F.expr, [*map(quoted, keys), *order]))
-        return cls(materialise(ranges.withColumn(SLICE, F.spark_partition_id())), keys, order, few_carries=True)
+        sliced = materialise(ranges.withColumn(SLICE, F.spark_partition_id()))
+        return cls(sliced, keys, order, max_carries=2 * max(sliced.rdd.getNumPartitions() - 1, 0))
 
     @classmethod
     def at_random(cls, frame: DataFrame, keys: Sequence[str], id_column: str, salt: str, seed: int = SEED) -> "Ordered":
@@ -58,7 +74,7 @@ class Ordered:
         slices = 8 * shuffle_width(frame.sparkSession)
         hashed = frame.selectExpr("*", f"{digest(salt, seed, id_column)} AS _digest")
         sliced = hashed.selectExpr("*", f"int({uniform('_digest')} * {slices}) AS {SLICE}")
-        return cls(sliced, keys, ["_digest", quoted(id_column)], few_carries=not keys)
+        return cls(sliced, keys, ["_digest", quoted(id_column)], max_carries=None if keys else slices)
 
     def rows(self) -> DataFrame:
         return self.frame.drop(SLICE, "_digest")
@@ -69,38 +85,49 @@ class Ordered:
 
     def running(self, values: dict[str, str], totals: dict[str, str] | None = None, how: str = "sum") -> "Ordered":
         """Add the ``sum`` or ``min`` of ``values`` up to each row, and of ``totals`` over its whole group."""
-        totals = totals or {}
-        combine = {"sum": "coalesce({0}, 0) + {1}", "min": "least({0}, {1})"}[how]
-        earlier_slices = over(self.keys, [SLICE], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-        so_far = over([*self.keys, SLICE], self.order, "ROWS UNBOUNDED PRECEDING")
-        whole_slice = over([*self.keys, SLICE], self.order, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-        return self._across_slices(
-            summaries={name: f"{how}({value})" for name, value in (values | totals).items()},
-            carries={name: f"{how}({name}) {earlier_slices}" for name in values}
-            | {name: f"{how}({name}) {over(self.keys)}" for name in totals},
-            results={name: combine.format(f"_carry.{name}", f"{how}({v}) {so_far}") for name, v in values.items()}
-            | {name: f"coalesce(_carry.{name}, {how}({v}) {whole_slice})" for name, v in totals.items()},
-        )
+        combine = {"sum": "coalesce({}, 0) + {}", "min": "least({}, {})"}[how]
+
+        def so_far(name: str, value: str) -> _Measure:
+            local = f"{how}({value}) {self._in_slice('ROWS UNBOUNDED PRECEDING')}"
+            earlier = f"{how}({name}) {over(self.keys, [SLICE], BEFORE)}"
+            return _Measure(f"{how}({value})", earlier, lambda carry: combine.format(carry, local))
+
+        def overall(name: str, value: str) -> _Measure:
+            local = f"{how}({value}) {self._in_slice('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
+            everywhere = f"{how}({name}) {over(self.keys)}"
+            return _Measure(f"{how}({value})", everywhere, lambda carry: f"coalesce({carry}, {local})")
+
+        measures = {name: so_far(name, value) for name, value in values.items()}
+        return self._with(measures | {name: overall(name, value) for name, value in (totals or {}).items()})
 
     def adjacent(self, value: str) -> "Ordered":
         """Add the non-null ``value`` of the ``previous`` and the ``next`` row, which are null at a group's ends."""
-        position, in_slice = f"struct({', '.join(self.order)})", over([*self.keys, SLICE], self.order)
-        shifts = {"previous": "lag", "next": "lead"}
-        return self._across_slices(
-            summaries={"previous": f"max_by({value}, {position})", "next": f"min_by({value}, {position})"},
-            carries={name: f"{shift}({name}) {over(self.keys, [SLICE])}" for name, shift in shifts.items()},
-            results={name: f"coalesce({shift}({value}) {in_slice}, _carry.{name})" for name, shift in shifts.items()},
+
+        def shifted(name: str, shift: str, pick: str) -> _Measure:
+            edge, local = f"{pick}({value}, struct({', '.join(self.order)}))", f"{shift}({value}) {self._in_slice()}"
+            beyond = f"{shift}({name}) {over(self.keys, [SLICE])}"
+            return _Measure(edge, beyond, lambda carry: f"coalesce({local}, {carry})")
+
+        return self._with({"previous": shifted("previous", "lag", "max_by"), "next": shifted("next", "lead", "min_by")})
+
+    def _in_slice(self, frame: str = "") -> str:
+        return over([*self.keys, SLICE], self.order, frame)
+
+    def _with(self, measures: dict[str, _Measure]) -> "Ordered":
+        one_slice = self.max_carries == 0
+        rows = self.frame if one_slice else attach(self.frame, self._carries(measures), [*self.keys, SLICE], "left")
+        added = (
+            f"{measure.result('NULL' if one_slice else f'_carry.{name}')} AS {name}"
+            for name, measure in measures.items()
         )
+        return replace(self, frame=rows.selectExpr(*map(quoted, self.frame.columns), *added))
 
-    def _across_slices(self, summaries: dict[str, str], carries: dict[str, str], results: dict[str, str]) -> "Ordered":
+    def _carries(self, measures: dict[str, _Measure]) -> DataFrame:
         parts = [quoted(name) for name in (*self.keys, SLICE)]
-        summary = self.frame.groupBy(*parts).agg(*(F.expr(f"{sql} AS {name}") for name, sql in summaries.items()))
-        carried = summary.selectExpr(
-            *(f"{part} AS _part{at}" for at, part in enumerate(parts)),
-            f"struct({', '.join(f'{sql} AS {name}' for name, sql in carries.items())}) AS _carry",
-            f"count(*) {over(self.keys)} AS _slices",
-        ).where("_slices > 1")
-        same_part = F.expr(" AND ".join(f"{part} <=> _part{at}" for at, part in enumerate(parts)))
-        joined = self.frame.join(F.broadcast(carried) if self.few_carries else carried, same_part, "left")
-        added = (f"{sql} AS {name}" for name, sql in results.items())
-        return replace(self, frame=joined.selectExpr(*map(quoted, self.frame.columns), *added))
+        summaries = (F.expr(f"{measure.summary} AS {name}") for name, measure in measures.items())
+        carry = ", ".join(f"{measure.carry} AS {name}" for name, measure in measures.items())
+        per_slice = self.frame.groupBy(*parts).agg(*summaries).selectExpr(
+            *parts, f"struct({carry}) AS _carry", f"count(*) {over(self.keys)} AS _slices"
+        )
+        carries = per_slice.where("_slices > 1")
+        return carries if self.max_carries is None else F.broadcast(carries)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from foldwise.functions.expressions import number, over
-from foldwise.operators.joins import attach
+from foldwise.operators.joins import attach, broadcast_if_small
 from foldwise.operators.patterns import Counts, accuracy, map_problems
 from foldwise.roles import Domain
 from foldwise.runtime import materialise, shuffle_width
@@ -93,11 +93,12 @@ class PatternSearch:
 
     def score(self, cases: DataFrame, fits: DataFrame, *kept: str) -> DataFrame:
         """Join the ``pattern_scores`` to cases."""
-        return attach(cases, self.pattern_scores(fits, *kept), ["problem", "pattern"])
+        return attach(cases, broadcast_if_small(self.pattern_scores(fits, *kept)), ["problem", "pattern"])
 
     def scored_cells(self, fits: DataFrame) -> DataFrame:
         """The problems' counts ``n`` per part, pattern and label, scored. Reports need no more than these."""
-        return self.score(self.problems.selectExpr("problem", "inline(cells)"), fits)
+        cells = self.problems.selectExpr("problem", "inline(cells)")
+        return cells.join(self.pattern_scores(fits), ["problem", "pattern"])
 
     @property
     def _schema(self) -> str:

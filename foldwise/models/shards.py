@@ -160,14 +160,16 @@ class Shards:
         roles, lanes = self.rows.roles, self.lanes
 
         def pack(batches):
-            if batches := list(filter(len, batches)):
-                table = pa.Table.from_batches(batches).sort_by([("_hash", "ascending"), (roles.id, "ascending")])
-                shard, lane = divmod(table["_task"][0].as_py(), lanes)
-                x, y = to_matrix(table, roles.inputs), to_matrix(table, roles.targets)
-                if not (np.isfinite(x).all() and np.isfinite(y).all()):
-                    raise ValueError("Rows with null, NaN or infinite values must be set aside before fitting.")
-                draw = (to_vector(table, "_hash") >> 32).astype(np.uint32)
-                yield _block_row(lane, shard, draw, to_vector(table, "_group"), prepare(x), y, {})
+            filled = list(filter(len, batches))
+            if not filled:
+                return
+            table = pa.Table.from_batches(filled).sort_by([("_hash", "ascending"), (roles.id, "ascending")])
+            x, y = to_matrix(table, roles.inputs), to_matrix(table, roles.targets)
+            if not (np.isfinite(x).all() and np.isfinite(y).all()):
+                raise ValueError("Rows with null, NaN or infinite values must be set aside before fitting.")
+            (task,) = table["_task"].unique().to_pylist()
+            draw = (to_vector(table, "_hash") >> 32).astype(np.uint32)
+            yield _block_row(task % lanes, task // lanes, draw, to_vector(table, "_group"), prepare(x), y, {})
 
         hashed = self.rows.frame.selectExpr("*", f"xxhash64({quoted(roles.id)}, 'shard') AS _hash")
         first_task = f"int(pmod(_hash, {self.count}) * {lanes})"

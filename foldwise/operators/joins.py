@@ -4,17 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from foldwise.functions.expressions import quoted
+from foldwise.runtime import materialise
+
+BROADCAST_BYTES = 32 << 20
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``per_key`` to ``rows``, where one key may hold a large share of the rows. Null is a key too.
 
-    There is no broadcast hint: Spark broadcasts ``per_key`` only if it finds it small. Otherwise adaptive
-    execution splits the hot keys. It can do that only when both sides come straight from a shuffle,
-    which a plain join to an aggregate on the same keys prevents and a null-safe join ensures.
+    Unless ``per_key`` is broadcast, adaptive execution splits the hot keys. It can do that only when both sides
+    come straight from a shuffle, which a plain join to an aggregate on the same keys prevents and a null-safe
+    join ensures.
     """
     aliases = {key: f"_key{at}" for at, key in enumerate(keys)}
     same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def broadcast_if_small(per_key: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure a table, and mark it for broadcast only if it has at most ``limit`` bytes.
+
+    Left to itself, Spark finds out that a derived table is small only after it has begun to shuffle the other side.
+    """
+    stored = materialise(per_key)
+    varying = [field.name for field in stored.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+    lengths = (f"coalesce(octet_length(string({quoted(name)})), 0)" for name in varying)
+    (size,) = stored.selectExpr(f"sum({' + '.join([f'{8 * len(stored.columns)}L', *lengths])})").first()
+    return F.broadcast(stored) if (size or 0) <= limit else stored

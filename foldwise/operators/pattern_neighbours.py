@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from foldwise.functions.arrays import to_vector
 from foldwise.functions.expressions import number, numbers
-from foldwise.operators.joins import attach
+from foldwise.operators.joins import attach, broadcast_if_small
 from foldwise.operators.ordering import top_per_group
 from foldwise.operators.patterns import require_small
 from foldwise.roles import Domain
@@ -90,13 +90,18 @@ def nearest_cases(cases: DataFrame, keys: Sequence[str], domain: Domain, k: int)
 
 
 def with_validity(cases: DataFrame, keys: Sequence[str], domain: Domain) -> DataFrame:
-    """Add how many of each case's three nearest others are ``agreeing`` with its label, and that over three."""
+    """Add how many of each case's three nearest others are ``agreeing`` with its label, and that over three.
+
+    These are the three nearest cases of its pattern, unless it is one of them: then the fourth takes its place.
+    """
+    first = f"place <= {VALIDITY_NEIGHBOURS}"
     nearest = nearest_cases(cases, keys, domain, VALIDITY_NEIGHBOURS + 1).groupBy(*keys, "pattern").agg(
-        F.expr("array_sort(collect_list(struct(place, neighbour_id, neighbour_label))) AS nearest")
+        F.expr(f"collect_list(if({first}, neighbour_id, NULL)) AS first_ids"),
+        F.expr(f"array(count_if({first} AND neighbour_label = 0), count_if({first} AND neighbour_label = 1)) AS first"),
+        F.expr("array(count_if(neighbour_label = 0), count_if(neighbour_label = 1)) AS with_fourth"),
     )
-    others = f"slice(filter(nearest, other -> other.neighbour_id <> case_id), 1, {VALIDITY_NEIGHBOURS})"
-    agreeing = f"size(filter({others}, other -> other.neighbour_label = label)) AS agreeing"
-    counted = attach(cases, nearest, [*keys, "pattern"]).selectExpr(*cases.columns, agreeing)
+    agreeing = "int(if(array_contains(first_ids, case_id), with_fourth[label] - 1, first[label])) AS agreeing"
+    counted = attach(cases, broadcast_if_small(nearest), [*keys, "pattern"]).selectExpr(*cases.columns, agreeing)
     return counted.selectExpr("*", f"agreeing / {VALIDITY_NEIGHBOURS} AS validity")
 
 

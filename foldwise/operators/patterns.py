@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwise.functions.arrays import to_table
-from foldwise.operators.splits import split_each_stratum
+from foldwise.operators.splits import ExactSplit
 from foldwise.roles import Domain
 
 MAX_PATTERNS = 4096
@@ -46,11 +46,11 @@ def accuracy(predicted: np.ndarray, counts: np.ndarray) -> float | None:
 
 def assign_parts(cases: DataFrame, validation_share: float = 0.0) -> DataFrame:
     """Add ``part`` to the training and test cases: ``validation`` for that share of each class, ``fit`` or ``test``."""
-    training, test = (cases.where(f"subset = '{subset}'") for subset in ("train", "test"))
     if not validation_share:
         return cases.where("subset IN ('train', 'test')").selectExpr("*", "if(subset = 'test', 'test', 'fit') AS part")
-    split = split_each_stratum(training, "case_id", ["problem", "label"], validation_share)
-    return split.withColumnRenamed("split", "part").unionByName(test.selectExpr("*", "'test' AS part"))
+    training, test = cases.where("subset = 'train'"), cases.where("subset = 'test'")
+    split = ExactSplit.per_stratum(training, "case_id", ["problem", "label"], validation_share).assign(training)
+    return split.selectExpr(*cases.columns, "split AS part").union(test.selectExpr("*", "'test'"))
 
 
 def tally(parted: DataFrame) -> DataFrame:

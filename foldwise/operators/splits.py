@@ -4,15 +4,16 @@ Every choice follows from a digest of the seed and the row's id, so it does not
 file layout or cluster size. Ids must be distinct.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.expressions import digest, number, over, quoted, uniform
-from foldwise.operators.joins import attach
-from foldwise.operators.ordering import Ordered
+from foldwise.operators.joins import attach, broadcast_if_small
+from foldwise.operators.ordering import SLICE, Ordered
 from foldwise.runtime import SEED
 
 FOLDS = 5
@@ -47,13 +48,6 @@ def shuffle(frame: DataFrame, id_column: str, seed: int = SEED) -> DataFrame:
     return numbered.withColumn("position", F.expr("position - 1"))
 
 
-def exact_split(frame: DataFrame, id_column: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
-    """Add ``split``, with exactly ``ceil(n * test_share)`` test rows."""
-    numbered = Ordered.at_random(frame, [], id_column, "split", seed).numbered("_number", total="_rows")
-    split = f"if(_number <= {_share_of('_rows', test_share, upwards=True)}, 'test', 'development') AS split"
-    return numbered.selectExpr(*map(quoted, frame.columns), split)
-
-
 def consecutive_folds(frame: DataFrame, id_column: str, folds: int = FOLDS, name: str = "fold") -> DataFrame:
     """Add near-equal folds of consecutive ids."""
     return _with_folds(Ordered.by_range(frame, [], [quoted(id_column)]), folds, name)
@@ -69,30 +63,65 @@ def _with_folds(ordered: Ordered, folds: int, name: str) -> DataFrame:
     return numbered.withColumn(name, F.expr(_fold_of("(_number - 1)", "_rows", folds))).drop("_number", "_rows")
 
 
-def split_by_quota(
-    frame: DataFrame, id_column: str, keys: Sequence[str], label: str, share: float = 0.2, seed: int = SEED
-) -> DataFrame:
-    """Add ``quota`` and ``split``, holding out exactly ``ceil(n * share)`` rows of each group.
+class ExactSplit:
+    """Holds out an exact quota of every stratum: its rows with the lowest digests.
 
-    The classes share that number in proportion to their sizes, by largest remainder.
+    Counts per slice of the digests show which slices are held out whole, so only the one slice where a quota
+    runs out is sorted. ``frame`` is read twice. ``with_quota`` adds ``quota`` to the strata, given their ``size``.
     """
-    strata = [*keys, label]
-    sizes = frame.groupBy(*strata).agg(F.expr("count(*) AS _size"))
-    sizes = sizes.selectExpr("*", f"sum(_size) {over(keys)} AS _rows")
-    claims = sizes.selectExpr("*", f"CAST(_size AS decimal(19)) * {_share_of('_rows', share, upwards=True)} AS _claim")
-    left_over = f"{_share_of('_rows', share, upwards=True)} - sum(_claim div _rows) {over(keys)}"
-    turn = f"row_number() {over(keys, ['_claim % _rows DESC', quoted(label)])}"
-    quotas = claims.selectExpr(*strata, f"_claim div _rows + int({turn} <= {left_over}) AS quota")
-    numbered = Ordered.at_random(frame, strata, id_column, "split", seed).numbered("_number")
-    split = "if(_number <= quota, 'validation', 'fit') AS split"
-    return attach(numbered, quotas, strata).selectExpr(*map(quoted, frame.columns), "quota", split)
-
-
-def split_each_stratum(frame: DataFrame, id_column: str, strata: Sequence[str], share=0.2, seed=SEED) -> DataFrame:
-    """Add ``split``, holding out ``floor(n * share)`` rows of every stratum on its own."""
-    numbered = Ordered.at_random(frame, strata, id_column, "split", seed).numbered("_number", total="_rows")
-    split = f"if(_number <= {_share_of('_rows', share, upwards=False)}, 'validation', 'fit') AS split"
-    return numbered.selectExpr(*map(quoted, frame.columns), split)
+
+    def __init__(self, frame: DataFrame, id_column: str, strata: Sequence[str], with_quota: Callable, seed: int = SEED):
+        self._order = partial(Ordered.at_random, keys=strata, id_column=id_column, salt="split", seed=seed)
+        self._parts, ordered = [*strata, SLICE], self._order(frame)
+        self._position = f"struct({', '.join(ordered.order)})"
+
+        counts = ordered.frame.groupBy(*self._parts).count()
+        sizes = counts.groupBy(*strata).agg(
+            F.expr("sum(count) AS size"), F.expr(f"collect_list(struct({SLICE}, count AS _rows)) AS slices")
+        )
+        wanted = f"quota + _rows - sum(_rows) {over(strata, [SLICE])} AS _wanted"
+        per_slice = with_quota(sizes).selectExpr(*map(quoted, strata), "quota", "inline(slices)")
+        slices = broadcast_if_small(per_slice.selectExpr("*", wanted))
+
+        runs_out = "_wanted BETWEEN 1 AND _rows - 1"
+        divided = attach(ordered.frame, slices.where(runs_out), self._parts)
+        numbered = divided.selectExpr("*", f"row_number() {over(self._parts, ordered.order)} AS _number")
+        last = numbered.where("_number = _wanted").select(*slices.columns, F.expr(f"{self._position} AS _last"))
+        self._slices = broadcast_if_small(last.unionByName(slices.where(f"NOT {runs_out}"), allowMissingColumns=True))
+
+    @classmethod
+    def overall(cls, frame: DataFrame, id_column: str, share: float = 0.2, seed: int = SEED) -> "ExactSplit":
+        """Holds out ``ceil(n * share)`` rows."""
+        quota = f"{_share_of('size', share, upwards=True)} AS quota"
+        return cls(frame, id_column, [], lambda sizes: sizes.selectExpr("*", quota), seed)
+
+    @classmethod
+    def per_stratum(cls, frame: DataFrame, id_column: str, strata: Sequence[str], share=0.2, seed=SEED) -> "ExactSplit":
+        """Holds out ``floor(n * share)`` rows of every stratum on its own."""
+        quota = f"{_share_of('size', share, upwards=False)} AS quota"
+        return cls(frame, id_column, strata, lambda sizes: sizes.selectExpr("*", quota), seed)
+
+    @classmethod
+    def stratified(
+        cls, frame: DataFrame, id_column: str, keys: Sequence[str], label: str, share: float = 0.2, seed: int = SEED
+    ) -> "ExactSplit":
+        """Holds out ``ceil(n * share)`` rows of each group, shared among its classes by largest remainder."""
+        held_out = _share_of("total", share, upwards=True)
+
+        def with_quota(sizes: DataFrame) -> DataFrame:
+            totals = sizes.selectExpr("*", f"sum(size) {over(keys)} AS total")
+            claims = totals.selectExpr("*", f"CAST(size AS decimal(17)) * {held_out} AS claim")
+            left_over = f"{held_out} - sum(claim div total) {over(keys)}"
+            turn = f"row_number() {over(keys, ['claim % total DESC', quoted(label)])}"
+            return claims.selectExpr("*", f"claim div total + int({turn} <= {left_over}) AS quota")
+
+        return cls(frame, id_column, [*keys, label], with_quota, seed)
+
+    def assign(self, rows: DataFrame, held_out: str = "validation", rest: str = "fit") -> DataFrame:
+        """Add the stratum's ``quota`` and the name of the ``split`` to the rows, or to any copies of them."""
+        held = f"_wanted >= _rows OR {self._position} <= _last"
+        placed = attach(self._order(rows).frame, self._slices, self._parts)
+        return placed.selectExpr(*map(quoted, rows.columns), "quota", f"if({held}, '{held_out}', '{rest}') AS split")
 
 
 def pilot_sample(frame: DataFrame, id_column: str, size: int, rows: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators import pattern_neighbours as neighbours
-from foldwise.operators.joins import attach
+from foldwise.operators.joins import attach, broadcast_if_small
 from foldwise.operators.ordering import first_per_group
 from foldwise.operators.patterns import assign_parts, tally
 from foldwise.plans.classification import HAS_VALIDATION_AND_TEST, Problems
@@ -29,7 +29,7 @@ def _training_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 def _voted_test_cases(spark: SparkSession, data_dir: str, weightings: str) -> DataFrame:
     training, test = _training_and_test(spark, data_dir)
     votes = neighbours.neighbour_votes(neighbours.nearest_cases(training, PROBLEM, ATTRIBUTES, max(KS)), PROBLEM, KS)
-    return attach(test, votes.where(weightings), PATTERN)
+    return attach(test, broadcast_if_small(votes.where(weightings)), PATTERN)
 
 
 def pairwise_distance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,9 @@ def pairwise_distance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each training case by how many of its three nearest others share its label, exposing noisy labels."""
-    judged = materialise(neighbours.with_validity(_training_and_test(spark, data_dir)[0], PROBLEM, ATTRIBUTES))
-    means = judged.groupBy("problem").agg(F.expr("avg(validity) AS mean_validity"))
+    training, _ = _training_and_test(spark, data_dir)
+    judged = neighbours.with_validity(materialise(training), PROBLEM, ATTRIBUTES)
+    means = broadcast_if_small(judged.groupBy("problem").agg(F.expr("avg(validity) AS mean_validity")))
     return attach(judged, means, PROBLEM).select("case_id", "problem", "label", "agreeing", "validity", "mean_validity")
 
 
@@ -70,7 +71,7 @@ def radius_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify test cases by all training cases within a radius, falling back to the commonest class."""
     training, test = _training_and_test(spark, data_dir)
     rings = neighbours.cases_by_mismatches(tally(assign_parts(training)), PROBLEM, ATTRIBUTES)
-    voted = attach(test, neighbours.radius_votes(rings, PROBLEM, ATTRIBUTES, RADII), PATTERN)
+    voted = attach(test, broadcast_if_small(neighbours.radius_votes(rings, PROBLEM, ATTRIBUTES, RADII)), PATTERN)
     return voted.select("case_id", "radius", "problem", "label", "neighbours", "positives", "predicted")
 
 

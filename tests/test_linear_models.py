@@ -1,11 +1,12 @@
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from foldwise.models.linear import RIDGE, LinearSetting
-from foldwise.models.pipeline import LinearRegressor, MeanEuclideanError, one_model_per_target
+from foldwise.models.pipeline import FunctionEstimator, LinearRegressor, MeanEuclideanError, one_model_per_target
+from foldwise.operators.features import Scaling
 from foldwise.plans import linear_models
 from foldwise.roles import Roles
 from foldwise.sources.outputs import Output
@@ -149,7 +150,8 @@ def test_stages_work_in_a_cross_validator(plane):
     regressor = LinearRegressor(inputCols=SMALL.inputs, targetCols=SMALL.targets, outputCols=SMALL.predictions)
     grid = ParamGridBuilder().addGrid(regressor.alpha, [100.0, 0.0]).build()
     evaluator = MeanEuclideanError(SMALL)
-    tuned = CrossValidator(estimator=regressor, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2).fit(plane)
+    pipeline = Pipeline(stages=[FunctionEstimator(lambda rows: Scaling.standard(rows, ["a"]).transform), regressor])
+    tuned = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2).fit(plane)
     assert tuned.avgMetrics[0] > 1
     assert evaluator.evaluate(tuned.transform(plane)) < 1e-9
 

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from foldwise.operators.histories import smooth
-from foldwise.operators.joins import attach
+from foldwise.operators.joins import attach, broadcast_if_small
 from foldwise.operators.ordering import SLICE, Ordered, top_per_group
 from foldwise.operators.quantiles import column_quartiles
 
@@ -46,6 +46,13 @@ def test_a_hot_key_is_split_when_group_statistics_are_too_large_to_broadcast(con
     assert joined.count() == 3000
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (4000, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, configure, skewed, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    notes = spark.range(50).selectExpr("id AS key", "repeat('x', 100) AS note")
+    assert join in final_plan(attach(skewed, broadcast_if_small(notes, limit), ["key"]))
+
+
 def test_column_quartiles_are_exact_for_any_length_and_ties(spark, scattered):
     random = np.random.default_rng(0)
     columns = [random.normal(size=size) for size in (1, 2, 3, 4, 5, 11, 499, 502, 20_002)]

@@ -27,7 +27,8 @@ def test_holdout_is_an_exact_fifth_and_keeps_copies_together(spark, awkward_dir,
     result = preparation.holdout_split(spark, awkward_dir, tmp_path).toPandas()
     rows = tables.read(awkward_dir, "labelled_samples")
     assert dict(zip(result.sample_id, result.copies)) == rows.sample_id.value_counts().to_dict()
-    assert (result.split == "test").sum() == math.ceil(len(result) / 5)
+    lowest = sorted(result.sample_id, key=lambda sample: tables.digest("split", sample))[: math.ceil(len(result) / 5)]
+    assert set(result[result.split == "test"].sample_id) == set(lowest)
     for side, samples in result.groupby("split"):
         written = Output(spark, tmp_path).current().read(side).toPandas()
         assert list(written.columns) == list(rows.columns)
@@ -38,7 +39,7 @@ def test_quotas_go_by_largest_remainder_and_then_to_the_smaller_label(spark):
     classes = {("even", 0): 62, ("even", 1): 62, ("rare", -1): 1, ("rare", 3): 7, ("rare", 9): 3, ("single", 1): 1}
     members = [key for key, size in classes.items() for _ in range(size)]
     frame = spark.createDataFrame([(at, *key) for at, key in enumerate(members)], ["id", "problem", "label"])
-    result = splits.split_by_quota(frame, "id", ["problem"], "label").toPandas()
+    result = splits.ExactSplit.stratified(frame, "id", ["problem"], "label").assign(frame).toPandas()
     by_class = result.assign(held=result.split == "validation").groupby(["problem", "label"])
     assert by_class.held.sum().tolist() == by_class.quota.max().tolist() == [13, 12, 0, 2, 1, 1]
 

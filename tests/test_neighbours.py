@@ -16,17 +16,20 @@ POWERS = {"euclidean": 2, "manhattan": 1}
 IN_CELLS = {"broadcast_bytes": 0, "block_rows": 25}
 
 
-@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(
     size=st.integers(1, 200),
     width=st.integers(1, 5),
     k=st.integers(1, 12),
     power=st.sampled_from([1, 2, 3, np.inf]),
     decimals=st.integers(0, 2),
+    spike=st.sampled_from([1, 1e3, 1e30]),
 )
-def test_block_search_equals_brute_force_even_on_a_grid_full_of_ties(size, width, k, power, decimals):
+def test_block_search_equals_brute_force_even_on_a_grid_full_of_ties(size, width, k, power, decimals, spike):
     random = np.random.default_rng([size, width, k])
     points, queries = (random.normal(1e6, 2, (count, width)).round(decimals) for count in (size, 40))
+    points[0, 0] *= spike
+    queries[0, -1] *= -spike
     scale = random.choice([0.5, 1, 3], width)
     probes = Probes(queries, np.broadcast_to(scale, queries.shape), np.full(len(queries), np.inf))
     probe, point, _, rank = PointBlock(points, scale, power, capacity=8).nearest(probes, k)

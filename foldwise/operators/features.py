@@ -110,6 +110,8 @@ def polynomial(columns: Sequence[str], degree: int, interactions_only: bool = Fa
 class AffineMap:
     """``(x - centre) @ weights + offset``: a scaling, a projection, a linear model, or all three in one."""
 
+    SCHEMA = "centre array<double>, weights array<array<double>>, offset array<double>"
+
     centre: np.ndarray
     weights: np.ndarray
     offset: np.ndarray
@@ -139,6 +141,13 @@ class AffineMap:
         named = (f"{total} AS {quoted(name)}" for total, name in zip(sums, outputs, strict=True))
         return frame.selectExpr("*", *centred).selectExpr(*map(quoted, frame.columns), *named)
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return small_frame(spark, [(self.centre, self.weights.tolist(), self.offset)], self.SCHEMA)
+
+    @classmethod
+    def from_frame(cls, stored: DataFrame) -> "AffineMap":
+        return cls(*(np.array(values, dtype=float) for values in stored.first()))
+
 
 def variance_spectrum(inputs: Moments, wanted: float = 0.9) -> list[tuple[int, float, float, int]]:
     """Rows of component, variance share, cumulative share and the fewest components that reach ``wanted``."""

@@ -5,9 +5,10 @@ per fold defines all 48 designs, and the iterative models of all of them share t
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -135,24 +136,37 @@ def _fit_everything(spark: SparkSession, shards: Shards, designs: list[Design])
         yield replace(svr, weights=np.dstack(weights), offset=np.hstack(offsets))
 
 
-def _scores(fits: list[tuple[Design, Moments, LinearModels]]) -> np.ndarray:
-    """R² by ``[measure, setting]`` of one transform: fold average, training, pooled out-of-fold and test."""
-    *folds, (design, test, final) = fits
-    errors = [(rows, models.mse(rows)) for _, rows, models in folds]
-    pooled = sum(rows.count * mse for rows, mse in errors) / design.moments.count
-    return np.array([
-        np.mean([r_squared(mse, rows) for rows, mse in errors], axis=0),
-        r_squared(final.mse(design.moments), design.moments),
-        r_squared(pooled, design.moments),
-        r_squared(final.mse(test), test),
-    ])
+class _Fit(NamedTuple):
+    design: Design
+    held_out: Moments
+    models: LinearModels
 
 
-def _comparisons(scores: dict[str, np.ndarray]) -> Iterator[tuple]:
+class _Scores:
+    """The R² of every setting under one transform, from its fits to the folds and then to all development rows."""
+
+    def __init__(self, fits: Iterable[_Fit]):
+        *folds, self.final = fits
+        development, test = self.final.design.moments, self.final.held_out
+        errors = [(fit.held_out, fit.models.mse(fit.held_out)) for fit in folds]
+        self.fold_average = np.mean([r_squared(mse, rows) for rows, mse in errors], axis=0)
+        self.train = r_squared(self.final.models.mse(development), development)
+        self.pooled = r_squared(sum(rows.count * mse for rows, mse in errors) / development.count, development)
+        self.test = r_squared(self.final.models.mse(test), test)
+
+    def of(self, setting: LinearSetting) -> tuple[float, float, float]:
+        at = SETTINGS.index(setting)
+        return self.train[at], self.pooled[at], self.test[at]
+
+    def best(self, family: str) -> LinearSetting:
+        own = (setting for setting in SETTINGS if setting.family == family)
+        return max(own, key=lambda setting: self.fold_average[SETTINGS.index(setting)])
+
+
+def _comparisons(by_transform: dict[str, _Scores]) -> Iterator[tuple]:
     for baseline in BASELINES:
-        own = [at for at, setting in enumerate(SETTINGS) if setting.family == baseline.family]
-        untuned = scores["standard"][1:, SETTINGS.index(baseline)]
-        tuned = {transform: r2[1:, own[np.argmax(r2[0, own])]] for transform, r2 in scores.items()}
+        untuned = by_transform["standard"].of(baseline)
+        tuned = {transform: scores.of(scores.best(baseline.family)) for transform, scores in by_transform.items()}
         for transform, r2 in ({"baseline": untuned} | tuned).items():
             yield baseline.family, transform, *r2, r2[-1] - untuned[-1]
 
@@ -170,12 +184,11 @@ def transform_sweep_study(spark: SparkSession, data_dir: str, output: str | None
     with Shards(experiment.all_rows, len(TRANSFORMS) * len(cuts), max_rows=1 << 16) as shards:
         transforms = _Transforms(experiment, shards, cuts)
         designs, held_out = zip(*(transforms.learn(name, at) for name in TRANSFORMS for at in range(len(cuts))))
-        fits = zip(designs, held_out, _fit_everything(spark, shards, designs))
-        by_transform = {name: list(itertools.islice(fits, len(cuts))) for name in TRANSFORMS}
-        _, test = score_fits(shards, [(DEVELOPMENT_FIT, by_transform["standard"][-1][-1])], chunk_rows=4096)
-    scores = {name: _scores(own) for name, own in by_transform.items()}
+        fits = map(_Fit, designs, held_out, _fit_everything(spark, shards, designs))
+        scores = dict(zip(TRANSFORMS, map(_Scores, itertools.batched(fits, len(cuts)))))
+        _, test = score_fits(shards, [(DEVELOPMENT_FIT, scores["standard"].final.models)], chunk_rows=4096)
     baselines = [
-        (SETTINGS[at].family, *scores["standard"][1:, at], test.mae[0, at], test.mse[0, at] ** 0.5)
+        (SETTINGS[at].family, *scores["standard"].of(SETTINGS[at]), test.mae[0, at], test.mse[0, at] ** 0.5)
         for at in sorted(map(SETTINGS.index, BASELINES), key=lambda at: test.mse[0, at])
     ]
     pairs = small_frame(spark, _comparisons(scores), SCHEMA)

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from foldwise.operators.histories import early_stopping
 from foldwise.operators.joins import attach
 from foldwise.sources.outputs import KeyedTable, Output
-from foldwise.sources.tables import read_table
 from foldwise.streaming.launch import launch
 from foldwise.streaming.replay import table_stream
 
@@ -50,5 +49,5 @@ def run_statuses(output: Output) -> DataFrame:
 def stream_early_stopping(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the epoch log and report per run its stopping epoch, its best epoch and its halvings of the rate."""
     location = Output(spark, output)
-    start_watching(table_stream(read_table(spark, data_dir, "epoch_log"), location), location).awaitTermination()
+    start_watching(table_stream(data_dir, "epoch_log", location), location).awaitTermination()
     return run_statuses(location)

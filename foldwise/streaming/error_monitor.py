@@ -56,6 +56,6 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, output: str | None
     """Stream the prediction log into each model's daily and running error, late and repeated rows included."""
     location = Output(spark, output)
     targets = materialise(usable_rows(read_table(spark, data_dir, "labelled_samples"), TARGETS_ONLY))
-    predictions = table_stream(read_table(spark, data_dir, "regression_predictions"), location)
+    predictions = table_stream(data_dir, "regression_predictions", location)
     start_error_monitor(predictions, targets, location).awaitTermination()
     return daily_errors(location)

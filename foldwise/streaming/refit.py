@@ -15,7 +15,7 @@ from foldwise.operators.moments import Moments, table_moments
 from foldwise.roles import Roles
 from foldwise.runtime import small_frame
 from foldwise.sources.outputs import Output
-from foldwise.sources.tables import MEASUREMENTS, read_table
+from foldwise.sources.tables import MEASUREMENTS
 from foldwise.streaming.launch import first_arrivals, launch
 from foldwise.streaming.replay import table_stream
 
@@ -64,6 +64,6 @@ def current_model(output: Output, roles: Roles) -> DataFrame:
 def stream_ridge_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the labelled samples into a ridge model that is published after each batch; return the last one."""
     location = Output(spark, output)
-    rows = table_stream(read_table(spark, data_dir, "labelled_samples"), location)
+    rows = table_stream(data_dir, "labelled_samples", location)
     start_refitting(rows, MEASUREMENTS, RIDGE, location).awaitTermination()
     return current_model(location, MEASUREMENTS)

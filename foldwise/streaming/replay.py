@@ -1,35 +1,41 @@
 """Feeding a stored table to an incremental job in several batches, as a backfill does."""
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from foldwise.sources.outputs import Output
+from foldwise.sources.tables import SCHEMAS, read_table, table_path
 
 BATCHES = 3
 
 
-def _batch_number(batches: int) -> str:
-    """By a row's place in its file, so that copies and late rows are spread over the batches."""
+def _batch_by_row(batches: int) -> str:
     return f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {batches})"
 
 
 def table_batches(table: DataFrame, batches: int = BATCHES) -> Iterator[DataFrame]:
-    """The rows of a Parquet table, each in exactly one batch."""
-    return (table.where(f"{_batch_number(batches)} = {batch}") for batch in range(batches))
+    """The rows of a Parquet table, each in exactly one batch. With plenty of files, a batch reads only its own."""
+    by_file = len(table.inputFiles()) >= 10 * batches
+    number = f"pmod(xxhash64(_metadata.file_name), {batches})" if by_file else _batch_by_row(batches)
+    return (table.where(f"{number} = {batch}") for batch in range(batches))
 
 
-def table_stream(table: DataFrame, output: Output, batches: int = BATCHES) -> DataFrame:
-    """The rows of a Parquet table as a file stream with the table's schema.
+def table_stream(data_dir: str, name: str, output: Output, batches: int = BATCHES) -> DataFrame:
+    """One of the standard tables as a file stream with its declared schema.
 
-    The files are laid out once, under ``arrivals`` in the output location, so a restart sees the same stream.
+    A table of several files is streamed in place, so a later run also picks up files added since. One with too
+    few files is first split into ``arrivals`` in the output location, once, so that a restart sees the same stream.
     """
-    arrivals = output.child("arrivals")
-    if not arrivals.current():
-        with arrivals.publish() as version:
-            version.save("rows", table.selectExpr("*", f"{_batch_number(batches)} AS batch"), ["batch"])
-    folder, spark = arrivals.current().path("rows"), output.spark
-    files = len(spark.read.schema(table.schema).parquet(folder, recursiveFileLookup=True).inputFiles())
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
-    return reader.parquet(folder, recursiveFileLookup=True)
+    spark, folder = output.spark, table_path(data_dir, name)
+    table = read_table(spark, data_dir, name)
+    if len(table.inputFiles()) < batches:
+        arrivals = output.child("arrivals")
+        if not arrivals.current():
+            with arrivals.publish() as version:
+                version.save("rows", table.selectExpr("*", f"{_batch_by_row(batches)} AS batch"), ["batch"])
+        folder = arrivals.current().path("rows")
+    files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
+    # By default Spark ignores files that are a week older than the newest it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=max(1, files // batches), maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(folder).select(*table.columns)

@@ -8,7 +8,7 @@ from foldwise.models.linear import RIDGE, fit_table
 from foldwise.operators.features import AffineMap
 from foldwise.roles import Roles
 from foldwise.sources.outputs import Output
-from foldwise.sources.tables import MEASUREMENTS, PREDICTIONS, read_table, read_usable_samples
+from foldwise.sources.tables import MEASUREMENTS, PREDICTIONS, read_usable_samples
 from foldwise.streaming.launch import first_arrivals, launch
 from foldwise.streaming.replay import table_stream
 
@@ -30,9 +30,17 @@ def start_scoring(rows: DataFrame, model: AffineMap, roles: Roles, output: Outpu
 
 
 def stream_blind_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the blind samples through a ridge model of the labelled ones, once per sample and across restarts."""
-    model, location = fit_table(read_usable_samples(spark, data_dir), MEASUREMENTS, RIDGE), Output(spark, output)
-    rows = table_stream(read_table(spark, data_dir, "blind_samples"), location)
+    """Stream the blind samples through a ridge model of the labelled ones, once per sample and across restarts.
+
+    The first run stores the ``model``, so that later ones score alike even if the labelled samples have changed.
+    """
+    location = Output(spark, output)
+    models = location.child("model")
+    if not models.current():
+        fitted = fit_table(read_usable_samples(spark, data_dir), MEASUREMENTS, RIDGE)
+        models.save_all(coefficients=fitted.to_frame(spark))
+    model = AffineMap.from_frame(models.current().read("coefficients", AffineMap.SCHEMA))
+    rows = table_stream(data_dir, "blind_samples", location)
     start_scoring(rows, model, MEASUREMENTS, location).awaitTermination()
     reader = spark.read.schema(f"sample_id bigint, {typed(PREDICTIONS)}, status string")
     return reader.parquet(location.child("predictions").location).select("sample_id", "status", *PREDICTIONS)

@@ -7,6 +7,7 @@ from foldwise.models.linear import RIDGE
 from foldwise.plans import files
 from foldwise.sources import text_files
 from foldwise.sources.outputs import KeyedTable, Output
+from foldwise.streaming.replay import table_batches
 from tests import brute_force, tables
 from tests.comparing import assert_same_rows, read_submission, run_sql
 from tests.tables import P
@@ -58,6 +59,12 @@ def test_a_stopped_run_leaves_the_earlier_output_current(spark, tmp_path):
     assert output.current().read("rows").count() == 3
 
 
+def test_batches_of_a_table_with_many_files_hold_every_row_once(spark, tmp_path):
+    spark.range(400, numPartitions=40).write.parquet(str(tmp_path / "table"))
+    batches = table_batches(spark.read.parquet(str(tmp_path / "table")))
+    assert sorted(row.id for batch in batches for row in batch.collect()) == list(range(400))
+
+
 def test_merges_keep_the_highest_revision_across_replays_and_snapshots(spark, tmp_path):
     schema = "key int, revision int, value string"
     batches = [[(1, 2, "new"), (1, 1, "old"), (2, 1, "old")], [(1, 1, "old"), (2, 3, "new")], [(3, 1, "new")]]

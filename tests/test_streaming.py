@@ -52,14 +52,29 @@ def test_a_restarted_refit_ends_with_the_batch_model(interrupted, awkward_dir):
     np.testing.assert_allclose(result.train_mse, ((expected - rows[Y]) ** 2).mean())
 
 
-def test_streamed_scores_equal_scoring_the_table_at_once(spark, tiny_dir):
-    result = scoring.stream_blind_scoring(spark, tiny_dir).toPandas().sort_values("sample_id")
-    expected = brute_force.linear_model(tables.samples(tiny_dir), RIDGE)(tables.samples(tiny_dir, "blind_samples"))
-    assert result.sample_id.tolist() == tables.samples(tiny_dir, "blind_samples", finite=[]).sample_id.tolist()
+def assert_scored_at_once(result, data_dir):
+    result = result.toPandas().sort_values("sample_id")
+    expected = brute_force.linear_model(tables.samples(data_dir), RIDGE)(tables.samples(data_dir, "blind_samples"))
+    assert result.sample_id.tolist() == tables.samples(data_dir, "blind_samples", finite=[]).sample_id.tolist()
     np.testing.assert_allclose(result[result.status == "scored"][P], expected, atol=1e-8)
     assert result[result.status == "rejected"][P].isna().all(axis=None)
 
 
+def test_streamed_scores_equal_scoring_the_table_at_once(spark, tiny_dir):
+    assert_scored_at_once(scoring.stream_blind_scoring(spark, tiny_dir), tiny_dir)
+
+
+def test_a_later_run_scores_new_files_with_the_first_model(spark, tiny_dir, tmp_path):
+    labelled, blind = (tables.read(tiny_dir, f"{source}_samples") for source in ("labelled", "blind"))
+    (tmp_path / "blind_samples.parquet").mkdir()
+    for parts, factor in ((range(3), 1), (range(3, 5), -1)):
+        labelled.assign(y1=factor * labelled.y1).to_parquet(tmp_path / "labelled_samples.parquet")
+        for part in parts:
+            blind[part::5].to_parquet(tmp_path / "blind_samples.parquet" / f"{part}.parquet")
+        result = scoring.stream_blind_scoring(spark, str(tmp_path), tmp_path / "output")
+    assert_scored_at_once(result, tiny_dir)
+
+
 def test_scoring_remembers_ids_across_restarts_and_keeps_rejected_inputs(spark, tmp_path):
     schema, inbox, output = "id long, x double", str(tmp_path / "inbox"), Output(spark, tmp_path / "output")
     doubling = AffineMap(np.zeros(1), np.array([[2.0]]), np.zeros(1))

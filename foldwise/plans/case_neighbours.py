@@ -114,6 +114,7 @@ def knn_classifier_study(spark: SparkSession, data_dir: str, output: str | None
     ))
     precedence = "array_position(array('plain', 'weighted', 'modified', 'radius'), method)"
     winners = first_per_group(trials, PROBLEM, ["validation_accuracy DESC", precedence, "parameter"])
+    # Between indicators all three distances rank the neighbours alike, so their plain votes are the same.
     metrics = "explode(if(method = 'plain', array('hamming', 'euclidean', 'manhattan'), array('hamming'))) AS metric"
     radii = trials.where("method = 'radius'").withColumnRenamed("parameter", "radius")
     return Output(spark, output).save_all(

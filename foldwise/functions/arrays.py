@@ -8,6 +8,7 @@ import pyarrow as pa
 
 
 def to_vector(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
+    """One column as a NumPy array."""
     return batch.column(name).to_numpy(zero_copy_only=False)
 
 
@@ -24,6 +25,7 @@ def list_to_matrix(batch: pa.RecordBatch | pa.Table, name: str, width: int) -> n
 
 
 def matrix_to_list(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column with one array per row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 

@@ -14,10 +14,12 @@ DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def quoted(name: str) -> str:
+    """A column name that may hold any characters."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def listed(names: Iterable[str]) -> str:
+    """Column names as an argument list."""
     return ", ".join(map(quoted, names))
 
 
@@ -27,6 +29,7 @@ def typed(names: Iterable[str], kind: str = "double") -> str:
 
 
 def text(value: str) -> str:
+    """A string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -38,6 +41,7 @@ def number(value: float | None) -> str:
 
 
 def numbers(values: Iterable[float]) -> str:
+    """An array of double literals."""
     return f"array({', '.join(map(number, values))})"
 
 
@@ -47,6 +51,7 @@ def is_finite(*names: str) -> str:
 
 
 def finite_or_null(name: str) -> str:
+    """The value, with null for NaN and the infinities."""
     return f"if(abs({quoted(name)}) < {INFINITY}, {quoted(name)}, NULL)"
 
 
@@ -66,11 +71,13 @@ def uniform(hex_digest: str) -> str:
 
 
 def squared_distance(left: Sequence[str], right: Sequence[str]) -> str:
+    """The summed squared differences of two lists of columns."""
     gaps = [f"({quoted(a)} - {quoted(b)})" for a, b in zip(left, right, strict=True)]
     return "(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + ")"
 
 
 def distance(left: Sequence[str], right: Sequence[str]) -> str:
+    """The Euclidean distance between two lists of columns."""
     return f"sqrt{squared_distance(left, right)}"
 
 

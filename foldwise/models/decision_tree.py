@@ -18,6 +18,8 @@ NODE_SCHEMA = "path string, feature string, count_0 bigint, count_1 bigint, impu
 
 
 class TreeSetting(NamedTuple):
+    """``gini`` or ``entropy``, an optional depth limit, and the fewest cases in a leaf and in a node that splits."""
+
     criterion: str = "gini"
     max_depth: int | None = None
     min_leaf: int = 1

@@ -181,7 +181,9 @@ def elastic_net_weights(design: Design, alphas: np.ndarray, l1_shares: np.ndarra
         sparse = moved - np.clip(moved, -l1 / coupling, l1 / coupling)
         dual = coupling * (moved - sparse)
         if iteration in (8, 16, 32, 64, 128):
-            coupling = np.where(size * l1 > 0, 4 * l1 / np.maximum(size, 1e-100), coupling)
+            # Any positive coupling converges. This one balances the two steps, even if the features are dependent.
+            balanced = np.maximum(4 * l1 / np.where(size > 0, size, 1), np.sqrt(values[0] * values[-1]))
+            coupling = np.where(balanced > 0, balanced, coupling)
     return sparse
 
 

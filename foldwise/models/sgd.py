@@ -18,6 +18,7 @@ from foldwise.runtime import SEED
 BATCH_ROWS = 64
 MIN_STEPS_PER_PASS = 500
 MAX_EPOCHS = 5000
+START_RATE, MIN_START_RATE = 0.25, 0.001
 
 
 class _Leg(NamedTuple):
@@ -27,6 +28,7 @@ class _Leg(NamedTuple):
     alphas: np.ndarray
     weights: np.ndarray
     intercepts: np.ndarray
+    start_rate: float
     epochs_done: int
     epochs: int
 
@@ -45,7 +47,7 @@ def _descend(block: Block, leg: _Leg) -> tuple[np.ndarray, np.ndarray]:
     random, per_epoch = np.random.default_rng([SEED, block.shard, leg.epochs_done]), math.ceil(len(rows) / BATCH_ROWS)
     batches = [batch for _ in range(leg.epochs) for batch in np.array_split(random.permutation(len(rows)), per_epoch)]
     for step, batch in enumerate(batches):
-        rate = 0.25 / math.sqrt(1 + (leg.epochs_done * per_epoch + step) / 10)
+        rate = leg.start_rate / math.sqrt(1 + (leg.epochs_done * per_epoch + step) / 10)
         # A batch with a spike takes a shorter step, so that the descent cannot diverge.
         rate /= max(1, rate * leverage[batch].max() / len(batch))
         x = features[batch]
@@ -67,7 +69,7 @@ class SgdFit:
         self.weights = np.zeros((*design.cross.shape, len(alphas)))
         self.intercepts = np.zeros(self.weights.shape[1:])
         self.objective = np.full(self.intercepts.shape, np.inf)
-        self.epochs, self.done = 0, False
+        self.start_rate, self.epochs, self.done = START_RATE, 0, False
 
     def next_leg(self, shards: int) -> _Leg | None:
         if self.done:
@@ -75,7 +77,8 @@ class SgdFit:
         per_epoch = math.ceil(self.design.moments.count / shards / BATCH_ROWS)
         epochs = min(math.ceil(MIN_STEPS_PER_PASS / per_epoch), MAX_EPOCHS - self.epochs)
         along_axes = self.design.eigen[1].T @ self.weights.reshape(len(self.weights), -1)
-        return _Leg(self.design.rotated(), self.alphas, along_axes, self.intercepts.ravel(), self.epochs, epochs)
+        model = (along_axes, self.intercepts.ravel())
+        return _Leg(self.design.rotated(), self.alphas, *model, self.start_rate, self.epochs, epochs)
 
     def finish_leg(self, leg: _Leg, sums: tuple[np.ndarray, np.ndarray], tolerance: float) -> None:
         """The moments give both the objective and its minimum, so judging a leg costs no pass."""
@@ -85,8 +88,11 @@ class SgdFit:
         self.objective = self._objective(self.weights, self.intercepts)
         self.epochs += leg.epochs
         least = self._objective(np.dstack([ridge_weights(self.design, alpha * count) for alpha in self.alphas]))
-        settled = (self.objective <= (1 + tolerance) * least) | (self.objective >= (1 - tolerance / 4) * before)
-        self.done = settled.all() or self.epochs == MAX_EPOCHS
+        close = self.objective <= (1 + tolerance) * least
+        # Shards that each run to their own optimum average to a point that stays off; a lower rate lets them agree.
+        if (close | (self.objective - least > (before - least) / 2)).all():
+            self.start_rate /= 4
+        self.done = close.all() or self.start_rate < MIN_START_RATE or self.epochs == MAX_EPOCHS
 
     def _objective(self, weights: np.ndarray, intercepts: np.ndarray | None = None) -> np.ndarray:
         mse = self.design.models(weights, intercepts).mse(self.design.moments)

@@ -47,6 +47,7 @@ class Cut:
 
 
 def fold_cuts(folds: int = FOLDS) -> list[Cut]:
+    """For each fold, the cut that holds it out and fits the others."""
     return [Cut(tuple(other for other in range(folds) if other != fold), (fold,)) for fold in range(folds)]
 
 

@@ -28,6 +28,7 @@ def measure_moments(values: np.ndarray) -> tuple:
 
 
 def merge_moments(left: tuple, right: tuple) -> tuple:
+    """The state of two disjoint sets of rows together."""
     (left_count, left_mean, left_scatter), (right_count, right_mean, right_scatter) = left, right
     if not left_count or not right_count:
         return left if left_count else right
@@ -98,4 +99,5 @@ def grouped_moments(frame: DataFrame, columns: Sequence[str], group: str) -> dic
 
 
 def table_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
+    """Moments of finite ``columns`` over the whole table, from one scan."""
     return Moments.merged(grouped_moments(frame, columns, "0").values())

@@ -30,6 +30,7 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str], c
 
 
 def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each group."""
     return top_per_group(frame, keys, order, 1, "_first").drop("_first")
 
 

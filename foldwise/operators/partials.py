@@ -21,6 +21,7 @@ FAN_IN = 16
 
 
 def partial_row(key: int, slot: int, state) -> pa.RecordBatch:
+    """One partial, as a task yields it."""
     return pa.record_batch({"key": [key], "slot": [slot], "state": [pickle.dumps(state, pickle.HIGHEST_PROTOCOL)]})
 
 

@@ -23,6 +23,7 @@ MAX_PATTERNS = 4096
 
 
 def require_small(domain: Domain) -> None:
+    """Refuse a domain whose patterns would not fit comfortably into one task."""
     if domain.patterns > MAX_PATTERNS:
         raise ValueError(f"The domain has more than {MAX_PATTERNS} patterns; encode the cases as vectors instead.")
 

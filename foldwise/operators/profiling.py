@@ -34,6 +34,7 @@ def long_values(frame: DataFrame, columns: Sequence[str], keys: Sequence[str] =
 
 
 def finite_values(frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """The ``long_values`` that are finite."""
     return long_values(frame, columns, keys).where(is_finite("value"))
 
 

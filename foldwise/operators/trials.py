@@ -66,6 +66,7 @@ def level_effects(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def mean_scores(trials: DataFrame, keys: Sequence[str], score: str = "val_score") -> DataFrame:
+    """The number of scored trials and their mean score in each cell."""
     return trials.groupBy(*keys).agg(F.count(score).alias("n_trials"), F.avg(score).alias("mean_score"))
 
 

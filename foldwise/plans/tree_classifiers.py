@@ -20,6 +20,7 @@ DEFAULT_AXES = ((3, 5, 7, 10, 15), (2, 4, 8, 16), (5, 10, 20, 30))
 
 
 def tree_grid(problem: str) -> list[TreeSetting]:
+    """The settings searched for a problem, in tie-break order."""
     axes = GRID_AXES.get(problem, DEFAULT_AXES)
     return [TreeSetting(*values) for values in itertools.product(("gini", "entropy"), *axes)]
 

@@ -72,6 +72,7 @@ def unusable_rows(samples: DataFrame, roles: Roles = MEASUREMENTS) -> DataFrame:
 
 
 def read_usable_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled sample once, if all its values are finite."""
     return usable_rows(read_table(spark, data_dir, "labelled_samples"))
 
 
@@ -102,4 +103,5 @@ def read_usable_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_unusable_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that ``read_usable_cases`` sets aside."""
     return read_table(spark, data_dir, "categorical_cases").where(f"NOT ({USABLE_CASE})")

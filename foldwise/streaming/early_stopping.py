@@ -43,6 +43,7 @@ def start_watching(log: DataFrame, output: Output, **trigger) -> StreamingQuery:
 
 
 def run_statuses(output: Output) -> DataFrame:
+    """The current status of every run."""
     return _statuses(output).read().drop("batch")
 
 

@@ -17,23 +17,22 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
 from foldwise.functions.arrays import chunks, list_to_matrix, to_vector
-from foldwise.functions.expressions import listed, quoted
+from foldwise.functions.expressions import listed, quoted, typed
 from foldwise.functions.spatial import Cells, PointBlock, Probes
 from foldwise.operators.ordering import top_per_group
 from foldwise.operators.splits import pilot_sample
-from foldwise.runtime import concurrently, materialise, shuffle_width
+from foldwise.runtime import concurrently, materialise, shuffle_width, small_frame
 
 # The Minkowski power of each named distance.
 METRICS = {"euclidean": 2.0, "manhattan": 1.0, "chebyshev": math.inf}
 
-MEETING = ["cell", "query_part", "point_part"]
-SEARCH_COLUMNS = ["vector", "scale", "group", "radius", *MEETING]
+SEARCH_COLUMNS = ("vector", "scale", "group", "radius", "cell", "meeting")
 
 # Cells are cut from a pilot sample with at least this many points per cell, and at most so many numbers in all.
 PILOT_PER_CELL = 16
@@ -129,7 +128,7 @@ class NeighbourJoin:
             if len(visitors) and len(own_points):
                 _, block = self._index(own_points)
                 radius = block.nearest(self._probes(visitors), self.k, FIRST_REACH).kth_distance(self.k, len(visitors))
-            return visitors.drop_columns(MEETING).append_column("radius", pa.array(radius))
+            return visitors.drop_columns("meeting").append_column("radius", pa.array(radius))
 
         schema = _widened(at_home.drop("cell"), "radius", "double")
         return self._meet(at_home, residents, every_point=False).applyInArrow(bound, schema)
@@ -162,26 +161,37 @@ class NeighbourJoin:
     def _meet(self, visits: DataFrame, points: DataFrame, every_point: bool) -> PandasCogroupedOps:
         """Cogroup by cell, cutting a crowded cell into parts so that each query part meets each point part.
 
-        Without ``every_point`` only the first point part is met. The table of parts has a row per cell,
-        and the pilot's size bounds the cells.
+        Every such ``meeting`` gets a task of its own. Without ``every_point`` only the first point part is met.
         """
-        sides = visits.selectExpr("cell", "true AS visitor").union(points.selectExpr("cell", "false"))
-        parts = sides.groupBy("cell").agg(
-            F.expr(f"count_if(visitor) div {self.block_rows} + 1 AS query_parts"),
-            F.expr(f"count_if(NOT visitor) div {self.block_rows} + 1 AS point_parts"),
-        )
-        parts = F.broadcast(visits.sparkSession.createDataFrame(parts.toArrow()))
-        met = "explode(sequence(0L, point_parts - 1))" if every_point else "0L"
-        visits = visits.join(parts, "cell").selectExpr(
-            *map(quoted, visits.columns), "pmod(xxhash64(id), query_parts) AS query_part", f"{met} AS point_part"
+        parts, meetings = self._plan_meetings(visits, points, every_point)
+        query_part, point_part = "pmod(xxhash64(id), query_parts)", "pmod(xxhash64(neighbour_id), point_parts)"
+        visitors = visits.join(parts, "cell").selectExpr(
+            "*", f"{query_part} AS query_part", "explode(sequence(0L, met_parts - 1)) AS point_part"
         )
-        points = points.join(parts, "cell").selectExpr(
-            *map(quoted, points.columns),
-            "explode(sequence(0L, query_parts - 1)) AS query_part",
-            "pmod(xxhash64(neighbour_id), point_parts) AS point_part",
+        residents = points.join(parts, "cell").where(f"{point_part} < met_parts").selectExpr(
+            "*", "explode(sequence(0L, query_parts - 1)) AS query_part", f"{point_part} AS point_part"
         )
-        points = points if every_point else points.where("point_part = 0")
-        return visits.groupBy(*MEETING).cogroup(points.groupBy(*MEETING))
+
+        def by_meeting(side: DataFrame, original: DataFrame) -> GroupedData:
+            meeting = "int(first_meeting + query_part * met_parts + point_part) AS meeting"
+            numbered = side.selectExpr(*map(quoted, original.drop("cell").columns), meeting)
+            return numbered.repartitionById(max(meetings, 1), F.col("meeting")).groupBy("meeting")
+
+        return by_meeting(visitors, visits).cogroup(by_meeting(residents, points))
+
+    def _plan_meetings(self, visits: DataFrame, points: DataFrame, every_point: bool) -> tuple[DataFrame, int]:
+        """The parts of each visited cell, costliest first, and the number of meetings. The pilot bounds the cells."""
+        sides = visits.selectExpr("cell", "true AS visitor").union(points.selectExpr("cell", "false"))
+        loads = sides.groupBy("cell").agg(F.expr("count_if(visitor)"), F.expr("count_if(NOT visitor)")).collect()
+        rows, meetings = [], 0
+        for cell, visitors, residents in sorted(loads, key=lambda load: -load[1] * load[2]):
+            if visitors:
+                query_parts, point_parts = (count // self.block_rows + 1 for count in (visitors, residents))
+                met_parts = point_parts if every_point else 1
+                rows.append((cell, query_parts, point_parts, met_parts, meetings))
+                meetings += query_parts * met_parts
+        schema = typed(["cell", "query_parts", "point_parts", "met_parts", "first_meeting"], "bigint")
+        return F.broadcast(small_frame(visits.sparkSession, rows, schema)), meetings
 
     @property
     def _power(self) -> float:

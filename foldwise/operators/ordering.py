@@ -50,14 +50,16 @@ class _Measure(NamedTuple):
 class Ordered:
     """Rows of groups ``keys`` in the ascending order of the SQL expressions ``order``.
 
-    ``frame`` has a ``_slice`` column that never falls along that order. ``max_carries`` bounds the rows
-    carried across slices, if a bound is known; only then are they broadcast.
+    ``frame`` has a ``_slice`` column that never falls along that order. ``slices`` is their number, given only
+    if at most two groups reach beyond any slice. That bounds the carries, which are then broadcast.
+    ``dealt`` says that the frame is already partitioned by slice.
     """
 
     frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    max_carries: int | None = None
+    slices: int | None = None
+    dealt: bool = False
 
     @classmethod
     def by_range(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
@@ -67,7 +69,7 @@ class Ordered:
         """
         ranges = frame.repartitionByRange(*map(F.expr, [*map(quoted, keys), *order]))
         sliced = materialise(ranges.withColumn(SLICE, F.spark_partition_id()))
-        return cls(sliced, keys, order, max_carries=2 * max(sliced.rdd.getNumPartitions() - 1, 0))
+        return cls(sliced, keys, order, slices=max(sliced.rdd.getNumPartitions(), 1))
 
     @classmethod
     def at_random(cls, frame: DataFrame, keys: Sequence[str], id_column: str, salt: str, seed: int = SEED) -> "Ordered":
@@ -75,11 +77,17 @@ class Ordered:
         slices = 8 * shuffle_width(frame.sparkSession)
         hashed = frame.selectExpr("*", f"{digest(salt, seed, id_column)} AS _digest")
         sliced = hashed.selectExpr("*", f"int({uniform('_digest')} * {slices}) AS {SLICE}")
-        return cls(sliced, keys, ["_digest", quoted(id_column)], max_carries=None if keys else slices)
+        return cls(sliced, keys, ["_digest", quoted(id_column)], slices=None if keys else slices)
 
     def rows(self) -> DataFrame:
         return self.frame.drop(SLICE, "_digest")
 
+    def by_slice(self) -> DataFrame:
+        """The frame with its slices dealt evenly over the tasks, where hashing would put several into one."""
+        if self.dealt or not self.slices:
+            return self.frame
+        return self.frame.repartitionById(min(self.slices, shuffle_width(self.frame.sparkSession)), F.col(SLICE))
+
     def numbered(self, name: str, total: str | None = None) -> DataFrame:
         """The rows with their number in the group, from 1, and optionally the size of the group."""
         return self.running({name: "1L"}, totals={total: "1L"} if total else None).rows()
@@ -115,13 +123,14 @@ class Ordered:
         return over([*self.keys, SLICE], self.order, frame)
 
     def _with(self, measures: dict[str, _Measure]) -> "Ordered":
-        one_slice = self.max_carries == 0
-        rows = self.frame if one_slice else attach(self.frame, self._carries(measures), [*self.keys, SLICE], "left")
+        rows, one_slice = self.by_slice(), self.slices == 1
+        if not one_slice:
+            rows = attach(rows, self._carries(measures), [*self.keys, SLICE], "left")
         added = (
             f"{measure.result('NULL' if one_slice else f'_carry.{name}')} AS {name}"
             for name, measure in measures.items()
         )
-        return replace(self, frame=rows.selectExpr(*map(quoted, self.frame.columns), *added))
+        return replace(self, frame=rows.selectExpr(*map(quoted, self.frame.columns), *added), dealt=True)
 
     def _carries(self, measures: dict[str, _Measure]) -> DataFrame:
         parts = [quoted(name) for name in (*self.keys, SLICE)]
@@ -131,4 +140,4 @@ class Ordered:
             *parts, f"struct({carry}) AS _carry", f"count(*) {over(self.keys)} AS _slices"
         )
         carries = per_slice.where("_slices > 1")
-        return carries if self.max_carries is None else F.broadcast(carries)
+        return carries if self.slices is None else F.broadcast(carries)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="foldwise-")
-    if not context.getCheckpointDir():
+    in_use = context.getCheckpointDir()
+    if not in_use or f"{urlparse(folder).path.rstrip('/')}/" not in f"{in_use}/":
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

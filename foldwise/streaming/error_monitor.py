@@ -30,11 +30,13 @@ def start_error_monitor(predictions: DataFrame, targets: DataFrame, output: Outp
 
     def add_batch(batch: DataFrame, number: int) -> None:
         # Every partition must be read to its end, or its store of seen ids would not be committed.
-        paired = materialise(batch).join(targets, "sample_id").selectExpr("*", "date(scored_at) AS day")
+        batch.persist().count()
+        paired = batch.join(targets, "sample_id").selectExpr("*", "date(scored_at) AS day")
         added = paired.groupBy(*DAY).agg(*(F.expr(f"sum({term}) AS new_{name}") for name, term in SUMS.items()))
         pending = added.join(table.read(), DAY, "left").where(f"batch IS NULL OR batch < {number}")
         totals = (f"coalesce({name}, 0) + new_{name} AS {name}" for name in SUMS)
         table.put(pending.selectExpr(*DAY, *totals, f"{number}L AS batch"))
+        batch.unpersist()
 
     usable = first_arrivals(predictions.where(f"stage <> 'blind' AND {is_finite(*PREDICTIONS)}"), "prediction_id")
     return launch(usable.writeStream.foreachBatch(add_batch), output, **trigger)

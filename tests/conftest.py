@@ -60,3 +60,17 @@ def scattered(configure):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
     })
+
+
+@pytest.fixture
+def lose_executors(spark):
+    """Makes Spark forget every cached block and shuffle output, as it does when executors die."""
+
+    def lose() -> None:
+        context = spark.sparkContext._jsc
+        environment = context.sc().env()
+        for rdd in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    return lose

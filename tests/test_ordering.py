@@ -30,6 +30,13 @@ def test_running_totals_cross_the_slices_of_a_hot_group(scattered, skewed):
     np.testing.assert_array_equal(result[["previous", "next"]].T, [groups.shift(1), groups.shift(-1)])
 
 
+def test_numbers_stay_the_same_when_executors_are_lost(scattered, skewed, lose_executors):
+    numbered = Ordered.by_range(skewed, [], ["id"]).numbered("number")
+    for _ in range(2):
+        assert all(row.number == row.id + 1 for row in numbered.collect())
+        lose_executors()
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in final_plan(top_per_group(skewed, ["key"], ["value", "id"], 3))
 

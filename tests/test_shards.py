@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from foldwise.models.shards import Shards, TrainingRows
+from foldwise.models.shards import UPDATES_PER_CHECKPOINT, Shards, TrainingRows
 from foldwise.roles import Roles
 
 ROLES = Roles("id", ("x",), ("y",))
@@ -22,12 +22,13 @@ def test_totals_do_not_depend_on_the_number_of_shards(rows, max_rows, count):
     assert moments.variance.tolist() == [pytest.approx(np.arange(1, 2000, 3).var()), 0]
 
 
-def test_updated_state_survives_the_loss_of_the_cache(spark, rows):
+def test_updated_state_survives_the_loss_of_executors_before_and_after_a_checkpoint(rows, lose_executors):
     with Shards(rows, items=2, max_rows=1000) as shards:
         shards.update(lambda block, factor: block.x * factor, [2, 3])
-        shards.update(lambda block, step: block.state + step, [None, 1])
-        spark.catalog.clearCache()
-        assert shards.total(lambda block, _: block.state.sum(), [0, 0]) == [2 * 1999000, 3 * 1999000 + 2000]
+        for steps in range(1, UPDATES_PER_CHECKPOINT + 2):
+            shards.update(lambda block, step: block.state + step, [None, 1])
+            lose_executors()
+            assert shards.total(lambda block, _: block.state.sum(), [0, 0]) == [2 * 1999000, 3 * 1999000 + steps * 2000]
 
 
 def test_rows_that_are_not_finite_are_refused(spark):

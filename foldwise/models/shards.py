@@ -58,11 +58,12 @@ def unchanged(x: np.ndarray) -> np.ndarray:
 class TrainingRows:
     """Distinct samples with finite values, each in a small integer ``group`` such as its fold.
 
-    ``frame`` is read several times, so it should be stored or checkpointed.
+    The groups below ``fold_count`` are the folds of a cross-validation. ``frame`` is read several times,
+    so it should be stored or checkpointed.
     """
 
-    def __init__(self, frame: DataFrame, roles: Roles, group: str = "0"):
-        self.roles = roles
+    def __init__(self, frame: DataFrame, roles: Roles, group: str = "0", fold_count: int = FOLDS):
+        self.roles, self.fold_count = roles, fold_count
         self.frame = frame.selectExpr(quoted(roles.id), *map(quoted, roles.values), f"int({group}) AS _group")
         self.sizes: dict[int, int] = dict(self.frame.groupBy("_group").count().collect())
 
@@ -74,7 +75,7 @@ class TrainingRows:
 
     def folds(self) -> list[Cut]:
         """The cuts of a cross-validation, without those that have no rows on one side."""
-        return [cut for cut in fold_cuts() if self.count(cut.fitted) and self.count(cut.held_out)]
+        return [cut for cut in fold_cuts(self.fold_count) if self.count(cut.fitted) and self.count(cut.held_out)]
 
     def pilot(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Groups, inputs and targets of at most ``size`` rows, for placing bin edges or landmarks."""

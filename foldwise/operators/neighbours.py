@@ -27,7 +27,7 @@ from foldwise.functions.expressions import listed, quoted, typed
 from foldwise.functions.spatial import Cells, PointBlock, Probes
 from foldwise.operators.ordering import top_per_group
 from foldwise.operators.splits import pilot_sample
-from foldwise.runtime import concurrently, materialise, shuffle_width, small_frame
+from foldwise.runtime import concurrently, materialise, shuffle_width, small_frame, widened_schema
 
 # The Minkowski power of each named distance.
 METRICS = {"euclidean": 2.0, "manhattan": 1.0, "chebyshev": math.inf}
@@ -50,10 +50,6 @@ def as_vectors(frame: DataFrame, id_column: str, inputs: Sequence[str], *extra:
     return frame.selectExpr(f"{quoted(id_column)} AS id", f"array({listed(inputs)}) AS vector", *extra)
 
 
-def _widened(frame: DataFrame, name: str, kind: str) -> StructType:
-    return StructType([*frame.schema.fields]).add(name, kind)
-
-
 @dataclass(frozen=True)
 class NeighbourJoin:
     """The ``k`` nearest points of every query after dividing each input by ``scale``; ties go to the smaller id.
@@ -130,7 +126,7 @@ class NeighbourJoin:
                 radius = block.nearest(self._probes(visitors), self.k, FIRST_REACH).kth_distance(self.k, len(visitors))
             return visitors.drop_columns("meeting").append_column("radius", pa.array(radius))
 
-        schema = _widened(at_home.drop("cell"), "radius", "double")
+        schema = widened_schema(at_home.drop("cell"), "radius", "double")
         return self._meet(at_home, residents, every_point=False).applyInArrow(bound, schema)
 
     def _travel(self, bounded: DataFrame, cells: Cells) -> DataFrame:
@@ -143,7 +139,7 @@ class NeighbourJoin:
                 for part in chunks(len(rows), 1 << 14):
                     yield batch.take(rows[part]).append_column("cell", pa.array(reached[part]))
 
-        return materialise(bounded.mapInArrow(travel, _widened(bounded, "cell", "long")))
+        return materialise(bounded.mapInArrow(travel, widened_schema(bounded, "cell", "long")))
 
     def _cut_space(self, points: DataFrame, count: int) -> Cells:
         wanted = max(math.ceil(2 * count / self.block_rows), 32)
@@ -156,7 +152,7 @@ class NeighbourJoin:
         def locate(batches):
             return (batch.append_column("cell", pa.array(cells.home(self._vectors(batch)))) for batch in batches)
 
-        return materialise(rows.mapInArrow(locate, _widened(rows, "cell", "long")))
+        return materialise(rows.mapInArrow(locate, widened_schema(rows, "cell", "long")))
 
     def _meet(self, visits: DataFrame, points: DataFrame, every_point: bool) -> PandasCogroupedOps:
         """Cogroup by cell, cutting a crowded cell into parts so that each query part meets each point part.

@@ -74,7 +74,7 @@ class Ordered:
     @classmethod
     def at_random(cls, frame: DataFrame, keys: Sequence[str], id_column: str, salt: str, seed: int = SEED) -> "Ordered":
         """Order by a seeded digest of the id. Digests are uniform, so their leading bits are the slice."""
-        slices = 8 * shuffle_width(frame.sparkSession)
+        slices = max(shuffle_width(frame.sparkSession), 64)
         hashed = frame.selectExpr("*", f"{digest(salt, seed, id_column)} AS _digest")
         sliced = hashed.selectExpr("*", f"int({uniform('_digest')} * {slices}) AS {SLICE}")
         return cls(sliced, keys, ["_digest", quoted(id_column)], slices=None if keys else slices)

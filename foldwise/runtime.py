@@ -73,3 +73,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """Model-sized rows, such as weights or trial scores, as a DataFrame. NaN becomes null."""
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(to_table(rows, to_arrow_schema(struct)), struct)
+
+
+def widened_schema(frame: DataFrame, name: str, kind: str) -> StructType:
+    """The schema of ``frame`` with one more column, for a task function that appends it."""
+    return StructType([*frame.schema.fields]).add(name, kind)

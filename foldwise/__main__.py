@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 
 from foldwise.catalogue import jobs
 from foldwise.runtime import build_session
@@ -24,6 +25,8 @@ def main(arguments: list[str] | None = None) -> None:
     if not options.data_dir:
         parser.error("name a job and its data folder")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("foldwise").setLevel(logging.INFO)
     spark, job = build_session(options.master), known[options.job]
     writes = "output" in inspect.signature(job).parameters
     result = job(spark, options.data_dir, options.output) if writes else job(spark, options.data_dir)

@@ -6,6 +6,7 @@ costs as many Spark jobs as a single fit. While there are fewer shards than core
 into *lanes* that share the items between them. Blocks are deterministic, so a lost one is recomputed.
 """
 
+import logging
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
@@ -27,6 +28,8 @@ from foldwise.operators.splits import FOLDS, pilot_sample
 from foldwise.roles import Roles
 from foldwise.runtime import materialise
 
+log = logging.getLogger(__name__)
+
 BLOCK_SCHEMA = StructType().add("lane", "long").add("block", "binary")
 
 # Shards hold about this many rows. They are smaller where a pass would otherwise have fewer than
@@ -150,6 +153,7 @@ class Shards:
         self._frame = self._pack(prepare).persist()
         self._outdated: list[DataFrame] = []
         self._updates = 0
+        log.info("Training on %d rows in %d shards of %d lanes", rows.count(), self.count, self.lanes)
 
     def __enter__(self) -> "Shards":
         return self

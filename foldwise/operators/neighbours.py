@@ -11,6 +11,7 @@ gets a radius from its own cell and then visits only the cells within that radiu
 split on both sides, so a search holds about ``block_rows`` points at most, and as many queries.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -29,6 +30,8 @@ from foldwise.operators.ordering import top_per_group
 from foldwise.operators.splits import pilot_sample
 from foldwise.runtime import concurrently, materialise, shuffle_width, small_frame, widened_schema
 
+log = logging.getLogger(__name__)
+
 # The Minkowski power of each named distance.
 METRICS = {"euclidean": 2.0, "manhattan": 1.0, "chebyshev": math.inf}
 
@@ -92,6 +95,7 @@ class NeighbourJoin:
         return replace(self, block_rows=block_rows)._cell_join(queries, points, count, schema)
 
     def _broadcast_join(self, queries: DataFrame, points: pa.Table, schema: StructType) -> DataFrame:
+        log.info("Broadcasting %d points", len(points))
         shared = queries.sparkSession.sparkContext.broadcast(points)
 
         def search(batches):
@@ -186,6 +190,7 @@ class NeighbourJoin:
                 met_parts = point_parts if every_point else 1
                 rows.append((cell, query_parts, point_parts, met_parts, meetings))
                 meetings += query_parts * met_parts
+        log.info("Searching %d cells in %d tasks", len(rows), meetings)
         schema = typed(["cell", "query_parts", "point_parts", "met_parts", "first_meeting"], "bigint")
         return F.broadcast(small_frame(visits.sparkSession, rows, schema)), meetings
 

@@ -1,11 +1,13 @@
 """Grid searches over the linear families. A whole grid takes one pass to fit and one to score."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.expressions import typed
 from foldwise.models import linear_search
-from foldwise.models.linear import linear_grid
+from foldwise.models.linear import LinearSetting, linear_grid
 from foldwise.models.linear_search import SETTING_SCHEMA, LinearSearch, ResumableSearch
 from foldwise.models.shards import Shards, TrainingRows
 from foldwise.models.validation import places, r_squared, ranking
@@ -39,7 +41,9 @@ TRIAL_SCHEMA = f"{SETTING_SCHEMA}, train_mse double, train_mee double, mse doubl
 FINALIST_SCHEMA = f"place int, kind string, {SETTING_SCHEMA}, mse double, mee double, gap double, score double"
 
 
-def linear_search_and_submit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def linear_search_and_submit(
+    spark: SparkSession, data_dir: str, output: str | None = None, grid: Sequence[LinearSetting] = GRID
+) -> DataFrame:
     """Cross-validate 136 linear settings, test the winner, refit it on all rows and predict the blind samples.
 
     Writes ``set_aside``, ``blind_set_aside``, the ranked ``trials``, the winner's ``report``, ``preview`` and
@@ -51,14 +55,14 @@ def linear_search_and_submit(spark: SparkSession, data_dir: str, output: str | N
         return experiment.too_small(output, f"sample_id bigint, {typed(PREDICTIONS)}, {outcome}")
     with Shards(experiment.all_rows) as shards:
         search = LinearSearch(shards)
-        fitted, held_out = search.score([*folds, DEVELOPMENT_FIT], GRID)
+        fitted, held_out = search.score([*folds, DEVELOPMENT_FIT], grid)
     train_mee, cv_mee, test_mee = fitted.mee[:-1].mean(axis=0), held_out.mee[:-1].mean(axis=0), held_out.mee[-1]
     best = ranking(cv_mee)[0]
-    winner = GRID[best]
+    winner = grid[best]
     assessed, final = (search.fit(cut, [winner]).affine() for cut in (DEVELOPMENT_FIT, FINAL_FIT))
     scored = assessed.transform(experiment.samples, INPUTS, PREDICTIONS)
     blind = final.transform(read_blind_samples(spark, data_dir), INPUTS, PREDICTIONS).select("sample_id", *PREDICTIONS)
-    trials = sorted(zip(places(cv_mee), *zip(*GRID), train_mee, cv_mee, cv_mee - train_mee))
+    trials = sorted(zip(places(cv_mee), *zip(*grid), train_mee, cv_mee, cv_mee - train_mee))
     tables = {
         "set_aside": experiment.set_aside,
         "blind_set_aside": read_unusable_blind_samples(spark, data_dir),
@@ -74,24 +78,26 @@ def linear_search_and_submit(spark: SparkSession, data_dir: str, output: str | N
     return with_values(blind, family=winner.family, components=winner.components, **errors)
 
 
-def resumable_linear_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resumable_linear_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, grid: Sequence[LinearSetting] = GRID
+) -> DataFrame:
     """Cross-validate 136 linear settings on all labelled rows into a stored table, and rank them.
 
     Run again with the same ``output`` after a stop, it computes only the missing trials.
     """
     rows = TrainingRows(Experiment.of_labelled(spark, data_dir).samples, MEASUREMENTS, "fold")
-    search = ResumableSearch(rows, GRID, Output(spark, output))
+    search = ResumableSearch(rows, grid, Output(spark, output))
     list(search.run())
     return search.ranked()
 
 
-def _candidates(mse: np.ndarray, mee: np.ndarray, gap: np.ndarray) -> dict[str, list]:
+def _candidates(grid: Sequence[LinearSetting], mse: np.ndarray, mee: np.ndarray, gap: np.ndarray) -> dict[str, list]:
     """The settings that win their family and the wildcards, each in tie-break order."""
     winners = {}
     for trial in ranking(mse):
-        winners.setdefault(WIDE_GRID[trial].family, trial)
+        winners.setdefault(grid[trial].family, trial)
     kinds = {"winner": winners.values(), "wildcard": ranking(gap + mee)[:WILDCARDS]}
-    return {kind: [WIDE_GRID[trial] for trial in sorted(trials)] for kind, trials in kinds.items()}
+    return {kind: [grid[trial] for trial in sorted(trials)] for kind, trials in kinds.items()}
 
 
 def _rescore(search: LinearSearch, candidates: dict[str, list]) -> list[tuple]:
@@ -104,7 +110,9 @@ def _rescore(search: LinearSearch, candidates: dict[str, list]) -> list[tuple]:
     return sorted(zip(places(score), kinds, *zip(*settings), test.mse[0], test.mee[0], gap, score, test.mae[0], r2))
 
 
-def linear_finalists_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def linear_finalists_study(
+    spark: SparkSession, data_dir: str, output: str | None = None, grid: Sequence[LinearSetting] = WIDE_GRID
+) -> DataFrame:
     """Cross-validate 865 linear settings, rescore 14 candidates on the test rows and keep six finalists.
 
     Candidates are each family's lowest MSE and the ten lowest sums of overfitting gap and MEE. Writes ``set_aside``,
@@ -115,11 +123,11 @@ def linear_finalists_study(spark: SparkSession, data_dir: str, output: str | Non
         return experiment.too_small(output, FINALIST_SCHEMA)
     with Shards(experiment.all_rows) as shards:
         search = LinearSearch(shards)
-        fitted, held_out = search.score(folds, WIDE_GRID)
+        fitted, held_out = search.score(folds, grid)
         train_mse, train_mee, mse, mee = np.mean([fitted.mse, fitted.mee, held_out.mse, held_out.mee], axis=1)
-        candidates = _candidates(mse, mee, mse - train_mse)
+        candidates = _candidates(grid, mse, mee, mse - train_mse)
         ranked = small_frame(spark, _rescore(search, candidates), f"{FINALIST_SCHEMA}, mae double, r2 double")
-    trials = zip(*zip(*WIDE_GRID), train_mse, train_mee, mse, mee, mse - train_mse)
+    trials = zip(*zip(*grid), train_mse, train_mee, mse, mee, mse - train_mse)
     Output(spark, output).save_all(
         set_aside=experiment.set_aside,
         trials=small_frame(spark, trials, TRIAL_SCHEMA),

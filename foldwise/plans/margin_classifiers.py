@@ -1,6 +1,7 @@
 """Support vector classifiers for the coded cases, one per problem and setting."""
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,11 @@ DEFAULT_GRID = [
 ]
 
 
+def margin_grid(problem: str) -> list[SvcSetting]:
+    """The settings searched for a problem, in tie-break order."""
+    return GRIDS.get(problem, DEFAULT_GRID)
+
+
 def linear_svc_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit soft-margin linear classifiers per problem over a range of costs, and test them."""
     problems, settings = Problems(spark, data_dir, HAS_BOTH_LABELS), _settings("linear", (0.01, 0.1, 1, 10, 100))
@@ -61,14 +67,16 @@ def kernel_svc_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("case_id", "kernel", "problem", "label", "score", "predicted")
 
 
-def svc_classifier_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def svc_classifier_study(
+    spark: SparkSession, data_dir: str, output: str | None = None, grid: Callable[[str], list] = margin_grid
+) -> DataFrame:
     """Per problem, search linear, radial and polynomial machines on a validation split, then refit the winner.
 
     Writes the ranked ``trials``, ``best_per_kernel``, ``scores_by_cost_and_gamma``, the test reports and a
     ``summary``. Returns the winner's decision on every test case.
     """
     problems = Problems(spark, data_dir, HAS_FIVE_OF_EACH, validation_share=0.2)
-    search = PatternSearch(problems.packed, ATTRIBUTES, SVC, lambda problem: GRIDS.get(problem, DEFAULT_GRID))
+    search = PatternSearch(problems.packed, ATTRIBUTES, SVC, grid)
     trials, winners = search.tune()
     Output(spark, output).save_all(
         trials=trials,

@@ -79,13 +79,15 @@ def _with_outcome(trials: DataFrame, winners: DataFrame) -> DataFrame:
     return flat.selectExpr("*", "iterations < max_epochs AS converged")
 
 
-def mlp_classifier_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mlp_classifier_study(
+    spark: SparkSession, data_dir: str, output: str | None = None, grid: Sequence[MlpSetting] = SHORTLIST
+) -> DataFrame:
     """Per problem, pick the best of ten small networks on a validation split, refit it and score the test cases.
 
     Writes ``trials``, the refit's ``losses``, the test reports with the ROC curve, and a ``summary``.
     """
     problems = Problems(spark, data_dir, HAS_FIVE_OF_EACH, validation_share=0.2)
-    search = _search(problems, SHORTLIST)
+    search = _search(problems, grid)
     trials, winners = search.tune()
     losses = winners.selectExpr("problem", "posexplode(details.losses) AS (done, loss)")
     Output(spark, output).save_all(
@@ -122,14 +124,16 @@ def mlp_factor_sweep(spark: SparkSession, data_dir: str, output: str | None = No
     return named.selectExpr("problem", "factor", "level", *OUTCOME, "place = 1 AS chosen", "test_accuracy")
 
 
-def mlp_grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mlp_grid_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, grid: Sequence[MlpSetting] = FULL_GRID
+) -> DataFrame:
     """Per problem, rank a full grid of 72 networks, with and without early stopping, then refit and test the best.
 
     Writes ``set_aside``, ``trials`` with any failures, ``early_stopping_effect``, ``scores_by_alpha_and_rate``
     and ``scores_by_layers_and_activation``.
     """
     problems = Problems(spark, data_dir, HAS_FIVE_OF_EACH, validation_share=0.2)
-    trials = _with_outcome(*_search(problems, FULL_GRID).tune())
+    trials = _with_outcome(*_search(problems, grid).tune())
     Output(spark, output).save_all(
         set_aside=problems.set_aside,
         trials=trials,

@@ -1,6 +1,7 @@
 """Decision trees for the coded cases, one per problem."""
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +43,16 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return important_features(_grow(spark, data_dir, setting), ATTRIBUTES)
 
 
-def tree_classifier_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tree_classifier_study(
+    spark: SparkSession, data_dir: str, output: str | None = None, grid: Callable[[str], list] = tree_grid
+) -> DataFrame:
     """Per problem, search decision tree settings on a validation split, then refit and test the winner.
 
     Writes the ranked ``trials``, ``scores_by_depth``, ``scores_by_criterion``, the final tree's ``nodes`` and
     ``important_features``, ``verdicts``, the test reports and the ``summary`` that it returns.
     """
     problems = Problems(spark, data_dir, HAS_VALIDATION_AND_TEST, validation_share=0.2)
-    search = PatternSearch(problems.packed, ATTRIBUTES, DECISION_TREE, tree_grid, lanes=4)
+    search = PatternSearch(problems.packed, ATTRIBUTES, DECISION_TREE, grid, lanes=4)
     trials, winners = search.tune()
     spread = [
         F.expr("avg(validation_accuracy) AS mean_accuracy"),

@@ -5,6 +5,7 @@ the newest complete folder. So a rerun replaces the earlier result without delet
 that stops halfway leaves the earlier result readable. A location has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -20,6 +21,8 @@ from foldwise.operators.ordering import first_per_group
 from foldwise.runtime import concurrently, scratch_folder, small_frame
 from foldwise.sources import folders
 
+log = logging.getLogger(__name__)
+
 COMPLETE_MARKER = "_COMPLETE"
 VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 
@@ -87,6 +90,7 @@ class Output:
         version = Version(self.spark, f"{self.location}/v{number:010d}-{uuid.uuid4().hex[:8]}", number)
         yield version
         folders.touch(self.spark, version.path(COMPLETE_MARKER))
+        log.info("Published %s", version.folder)
 
     def save_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Publish a version that consists of just these tables."""

@@ -57,9 +57,8 @@ def test_deep_regressor_beats_the_mean_and_writes_its_losses(spark, data_dir, tm
 
 def test_deep_study_refits_the_better_setting_for_its_budget(spark, data_dir, tmp_path, monkeypatch):
     hopeless, sound = DeepSetting((1,), 0.01, 0.1, 0), DeepSetting((48,), 0.01, 1e-4, 0.05)
-    monkeypatch.setattr(deep_regression, "GRID", [hopeless, sound])
     monkeypatch.setattr("foldwise.models.shards.USUAL_ROWS", 200)
-    result = deep_regression.deep_regression_study(spark, data_dir, tmp_path).toPandas()
+    result = deep_regression.deep_regression_study(spark, data_dir, tmp_path, grid=[hopeless, sound]).toPandas()
     assert set(result.setting) == {2}
     assert brute_force.relative_test_error(result, tables.samples(data_dir)) < 0.35
     assert set(result.epochs) == {len(pd.read_parquet(Output(spark, tmp_path).current().path("losses")))}

@@ -1,4 +1,8 @@
-"""Scoring the logged outputs of earlier regressors and classifiers against the true values."""
+"""Scoring the logged outputs of earlier regressors and classifiers against the true values.
+
+Both sides of the join to the true values grow with the data, so neither is hinted for broadcast. Both reach the
+join straight from a shuffle, which lets adaptive execution split a sample or case that was scored very often.
+"""
 
 from collections.abc import Sequence
 

@@ -49,3 +49,9 @@ def read_submission(folder: str) -> pd.DataFrame:
     submission = pd.concat(pd.read_csv(file, index_col="ID") for file in files)
     assert submission.index.is_monotonic_increasing
     return submission
+
+
+def final_plan(frame) -> str:
+    """The physical plan as it was run, after adaptive execution has had its say."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()

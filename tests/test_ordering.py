@@ -6,11 +6,7 @@ from foldwise.operators.histories import smooth
 from foldwise.operators.joins import attach, broadcast_if_small
 from foldwise.operators.ordering import SLICE, Ordered, top_per_group
 from foldwise.operators.quantiles import column_quartiles
-
-
-def final_plan(frame) -> str:
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.comparing import final_plan
 
 
 @pytest.fixture

@@ -23,6 +23,11 @@ def test_checkpoints_go_to_the_folder_that_the_session_names():
     assert [shared_folder(session)] == session.folders == ["hdfs:///scratch"]
 
 
+def test_a_local_session_gets_a_folder_of_its_own():
+    session = session_with("local[2]", {})
+    assert [shared_folder(session)] == session.folders
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session_with("yarn", {}))

@@ -1,11 +1,31 @@
 import pytest
 
 from foldwise.catalogue import jobs, statement
-from tests.comparing import assert_same_rows, run_sql
+from tests import tables
+from tests.comparing import assert_same_rows, final_plan, run_sql
 
 
 @pytest.mark.parametrize("name", [name for name in jobs() if statement(name)])
 def test_job_agrees_with_its_statement(spark, scattered, awkward_dir, name):
     expected = run_sql(statement(name), awkward_dir)
     assert expected.num_rows
-    assert_same_rows(jobs()[name](spark, awkward_dir).toArrow(), expected)
+    result = jobs()[name](spark, awkward_dir)
+    assert_same_rows(result.toArrow(), expected)
+    plan = final_plan(result)
+    assert [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan] == []
+
+
+def test_a_sample_that_holds_a_third_of_the_predictions_is_split(spark, configure, data_dir, tmp_path):
+    configure({
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    })
+    predictions, samples = tables.read(data_dir, "regression_predictions"), tables.samples(data_dir)
+    predictions.loc[predictions.prediction_id % 3 == 0, "sample_id"] = samples.sample_id[0]
+    predictions.to_parquet(tmp_path / "regression_predictions.parquet")
+    samples.to_parquet(tmp_path / "labelled_samples.parquet")
+    assert "skew=true" in final_plan(jobs()["regression_report"](spark, str(tmp_path)))

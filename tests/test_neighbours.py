@@ -62,6 +62,15 @@ def test_leave_one_out_refits_the_ranges_for_every_row(spark, awkward_dir, optio
     np.testing.assert_allclose(result[P], brute_force.leave_one_out(rows, 4, "distance"), atol=1e-9)
 
 
+@pytest.mark.parametrize(("queries", "points"), [(0, 5), (5, 0), (5, 1), (3, 40)])
+def test_join_in_cells_returns_all_points_when_there_are_fewer_than_k(spark, queries, points):
+    columns = ("id", "array(sin(id)) AS vector", "'note' AS note")
+    sides = (spark.range(size).selectExpr(*columns) for size in (queries, points))
+    result = NeighbourJoin(50, [1.0], block_rows=4).between(*sides).collect()
+    assert sorted((row.id, row.neighbour_id) for row in result) == list(np.ndindex(queries, points))
+    assert all(row.note == row.neighbour_note == "note" for row in result)
+
+
 def test_a_neighbour_at_distance_zero_takes_all_the_weight(spark):
     fitted = spark.createDataFrame([(1, 1.0, 10.0), (2, 5.0, 20.0)], ["id", "x", "y"])
     queries = spark.createDataFrame([(1, 2.0), (2, 1.0), (3, np.inf)], ["id", "x"])

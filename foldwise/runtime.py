@@ -57,6 +57,16 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` as Parquet into the shared folder and read it back.
+
+    Like ``materialise``, but compressed and with column pruning and pushdown, which suits large or wide tables.
+    """
+    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a stage should have when its cost is computation rather than bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

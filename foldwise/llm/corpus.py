@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldwise.operators.joins import broadcast_if_small
+from foldwise.operators.joins import attach, broadcast_if_small
 from foldwise.operators.ordering import top_per_group
+from foldwise.runtime import small_frame, stage
 from foldwise.sources.tables import table_path
 
 SCHEMAS = {
@@ -66,6 +67,31 @@ def among(rows: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi")
     return rows.join(broadcast_if_small(keys.distinct().toDF(name), BROADCAST_BYTES), key.eqNullSafe(F.col(name)), how)
 
 
+def later_copies(texts: DataFrame) -> DataFrame:
+    """The rows that repeat the ``digest`` of a smaller ``doc_id``, with the smallest one as ``original``."""
+    originals = texts.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+    return attach(texts, originals.where("copies > 1").drop("copies"), ["digest"]).where("doc_id != original")
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.RecordBatch:
+    """Whole texts and their ``label``, at most ``max_documents`` and ``max_bytes`` of them, in order of hashed id.
+
+    ``labels`` has ``doc_id`` and ``label``. Only 0 and 1 count, and a document that is given both is left out.
+    """
+    votes = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
+    known = votes.where("label IN (0, 1)").join(documents.select("doc_id"), "doc_id", "left_semi")
+    chosen = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(max_documents)
+    sample = distinct_documents(stage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")))
+    fitting, room = [], max_bytes
+    for draw, size in sorted(sample.selectExpr("draw", "coalesce(octet_length(text), 0)").collect()):
+        if size <= room:
+            fitting.append((draw,))
+            room -= size
+    taken = sample.join(F.broadcast(small_frame(sample.sparkSession, fitting, "draw bigint")), "draw", "left_semi")
+    table = taken.toArrow().sort_by("draw")
+    return pa.record_batch({name: table[name].combine_chunks() for name in ("text", "label")})
+
+
 def by_size(sizes: np.ndarray, budget: int = BATCH_BYTES) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``budget``. A larger item gets a slice of its own."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
@@ -93,6 +119,16 @@ def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], Iterable[
     return frame.mapInArrow(apply, struct)
 
 
-def map_texts(frame: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
-    """Apply ``function`` to batches with a bounded amount of ``text``. It returns the columns of ``schema``."""
-    return map_batches(frame, lambda batch: (function(batch[rows]) for rows in text_slices(batch["text"])), schema)
+def map_texts(frame: DataFrame, function: Callable, schema: str, sized_by: str = "text") -> DataFrame:
+    """Apply ``function`` to batches with a bounded amount of text. It returns the columns of ``schema``."""
+    return map_batches(frame, lambda batch: (function(batch[rows]) for rows in text_slices(batch[sized_by])), schema)
+
+
+def text_scores(text: Column | str, score: Callable[[pa.Array], np.ndarray]) -> Column:
+    """A column of one number per text, where ``score`` is given a bounded amount of text at a time."""
+
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.empty(0), *(score(texts[rows]) for rows in text_slices(texts))]))
+
+    return scores(text)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import to_vector
 from foldwise.llm.corpus import among, map_texts
-from foldwise.llm.words import Words, kmer_hashes, lists, window_minima
+from foldwise.llm.words import Words, kmer_hashes, lists, span_starts, window_minima
 from foldwise.operators.joins import attach
 from foldwise.operators.partials import summarise
 from foldwise.runtime import stage
@@ -58,7 +58,7 @@ def _winnow(words: Words, spans: list[int], kmer: int, keep: Callable) -> pa.Arr
     for span in spans:
         k = min(kmer, span)
         hashes = kmer_hashes(words.hashes, k).view(np.int64)
-        chosen = window_minima(hashes, span - k + 1)[words.span_starts(span)]
+        chosen = window_minima(hashes, span - k + 1)[span_starts(words.bounds, span)]
         chosen = chosen[np.diff(chosen, prepend=-1) > 0]
         chosen = chosen[keep(span, chosen, hashes[chosen])]
         texts.append(words.text_of(chosen))

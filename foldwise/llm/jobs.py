@@ -1,19 +1,70 @@
 """Ready-made jobs over the corpus tables. Each is a function of a session and a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm import warc
 from foldwise.llm.corpus import read_table
 from foldwise.llm.decontamination import find_overlaps
+from foldwise.llm.line_runs import remove_repeated_runs
+from foldwise.llm.near_duplicates import OrderMinHash
 from foldwise.llm.packing import pack_pieces
+from foldwise.llm.passages import PassageFinder
+from foldwise.llm.quality import QualityModel
 from foldwise.llm.sharding import SHARD_COLUMNS, assign_shards, write_shards
 from foldwise.llm.tokens import cut_into_pieces, default_tokenizer
+from foldwise.llm.toxicity import ToxicityModel
 from foldwise.llm.vantage_trees import VantageIndex
 from foldwise.sources.outputs import Output
 
 SEQUENCE_TOKENS = 1024
 SHARD_BYTES = 32 << 20
+# The documents whose labels a classifier never sees, and the score from which it predicts label 1.
+QUALITY_HELD_OUT, QUALITY_THRESHOLD = "crc32(string(doc_id)) % 4 <=> 2", 0.7
+TOXICITY_HELD_OUT, TOXICITY_THRESHOLD = "crc32(string(doc_id)) % 5 <=> 0", 0.5
+
+
+def _examples(spark: SparkSession, data_dir: str, label: str, held_out: str) -> tuple[DataFrame, DataFrame]:
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {held_out}").selectExpr("doc_id", f"{label} AS label")
+    return read_table(spark, data_dir, "documents"), labels
+
+
+def _verdicts(documents: DataFrame, score: Column, held_out: str, threshold: float) -> DataFrame:
+    scored = documents.select("doc_id", F.expr(held_out).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def train_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, fitted to the labelled documents that are not held out."""
+    return QualityModel.fit(*_examples(spark, data_dir, "quality", QUALITY_HELD_OUT))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality from 0 to 1, with a quarter of the labels held out."""
+    score = train_quality_model(spark, data_dir).score()
+    return _verdicts(read_table(spark, data_dir, "documents"), score, QUALITY_HELD_OUT, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity from 0 to 1, with a fifth of the labels held out."""
+    score = ToxicityModel.fit(*_examples(spark, data_dir, "toxic", TOXICITY_HELD_OUT)).score()
+    return _verdicts(read_table(spark, data_dir, "documents"), score, TOXICITY_HELD_OUT, TOXICITY_THRESHOLD)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that repeats an earlier document, exactly or nearly."""
+    return PassageFinder().find(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    classes = OrderMinHash().classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("keep", F.expr("doc_id = class_id"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without later copies of runs of two or more lines."""
+    return remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

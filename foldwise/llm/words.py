@@ -59,6 +59,32 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def span_starts(bounds: np.ndarray, length: int) -> np.ndarray:
+    """The positions at which ``length`` consecutive elements of one group begin."""
+    return np.flatnonzero(np.arange(bounds[-1]) + length <= np.repeat(bounds[1:], np.diff(bounds)))
+
+
+def group_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each group's values, which is 0 for an empty group."""
+    sums, filled = np.zeros((len(bounds) - 1, *values.shape[1:])), np.diff(bounds) > 0
+    sums[filled] = np.add.reduceat(values, bounds[:-1][filled], dtype=np.int32 if values.dtype == bool else None)
+    return sums
+
+
+def within_groups(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Hashes that agree only where both the hash and the group do."""
+    return hashes + mix(groups.astype(np.uint64))
+
+
+def occurrence_numbers(keys: np.ndarray) -> np.ndarray:
+    """For each key, how often it has occurred before."""
+    order, places = np.argsort(keys, kind="stable"), np.arange(len(keys))
+    is_new = np.diff(keys[order], prepend=keys[order[:1]]) != 0
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = places - np.maximum.accumulate(places * is_new)
+    return numbers
+
+
 def unpack(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries, end to end, and their bounds. Null is empty."""
     cells = cells.cast(pa.large_binary()).fill_null(b"")
@@ -114,10 +140,6 @@ class Words:
         """The text that holds the word at each position."""
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
-    def span_starts(self, length: int) -> np.ndarray:
-        """The positions at which ``length`` consecutive words of one text begin."""
-        return np.flatnonzero(np.arange(len(self.hashes)) + length <= np.repeat(self.bounds[1:], self.counts))
-
     def spelled(self, positions: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
         """The bytes of the words at these positions, and null where ``missing``."""
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))

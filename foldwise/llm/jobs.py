@@ -1,5 +1,7 @@
 """Ready-made jobs over the corpus tables. Each is a function of a session and a data folder."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ QUALITY_HELD_OUT, QUALITY_THRESHOLD = "crc32(string(doc_id)) % 4 <=> 2", 0.7
 TOXICITY_HELD_OUT, TOXICITY_THRESHOLD = "crc32(string(doc_id)) % 5 <=> 0", 0.5
 
 
+def statement(job: str) -> str:
+    """DuckDB SQL for the rows that a job returns. It is an independent check for small tables."""
+    return (resources.files("foldwise.llm") / "sql" / f"{job}.sql").read_text()
+
+
 def _examples(spark: SparkSession, data_dir: str, label: str, held_out: str) -> tuple[DataFrame, DataFrame]:
     labels = read_table(spark, data_dir, "labels").where(f"NOT {held_out}").selectExpr("doc_id", f"{label} AS label")
     return read_table(spark, data_dir, "documents"), labels

@@ -159,7 +159,7 @@ def _read_fields(stream: io.BufferedIOBase, available: float = float("inf")) ->
     return fields, used
 
 
-def _read_records(stream: io.BufferedIOBase, chunk_bytes: int) -> Iterator[tuple]:
+def read_records(stream: io.BufferedIOBase, chunk_bytes: int) -> Iterator[tuple]:
     """The chunk rows of one archive, without its path."""
     versions = filter(bytes.strip, iter(lambda: stream.readline(MAX_HEADER_BYTES), b""))
     for record_no, version in enumerate(versions):
@@ -183,7 +183,7 @@ def _read_file(location: str, chunk_bytes: int, schema: pa.Schema) -> Iterator[p
     with io.BufferedReader(files.open_input_stream(path, compression=None), 1 << 20) as raw:
         stream, rows, held = gzip.GzipFile(fileobj=raw) if raw.peek(2)[:2] == b"\x1f\x8b" else raw, [], 0
         try:
-            for *place, headers, data, size, digest in _read_records(stream, chunk_bytes):
+            for *place, headers, data, size, digest in read_records(stream, chunk_bytes):
                 rows.append((location, *place, headers, data, size, digest))
                 held += len(data) + sum(len(name) + len(value) for name, value in headers)
                 if held >= ARROW_BATCH_BYTES:

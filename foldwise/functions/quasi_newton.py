@@ -48,6 +48,13 @@ class QuasiNewton:
         self.trial = np.where(changed, self.best, self.trial)
         self.value = np.where(changed, np.inf, self.value)
 
+    def branch(self, origins: list[int]) -> None:
+        """Go on with copies of these problems of the last axis, each with all that has been learned about it."""
+        for name in ("trial", "best", "value", "expected_gain", "_gradient", "_curvature", "_scale", "_step"):
+            setattr(self, name, getattr(self, name)[..., origins])
+        for at, lesson in enumerate(list(self._history)):
+            self._history[at] = tuple(part[..., origins] for part in lesson)
+
     def _direction(self) -> np.ndarray:
         direction, shares = self._gradient.copy(), []
         for moved, turned, weight in reversed(self._history):

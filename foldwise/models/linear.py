@@ -5,6 +5,7 @@ matrix with one row and column per feature, whatever the size of the table.
 """
 
 import itertools
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -184,6 +185,8 @@ def elastic_net_weights(design: Design, alphas: np.ndarray, l1_shares: np.ndarra
             # Any positive coupling converges. This one balances the two steps, even if the features are dependent.
             balanced = np.maximum(4 * l1 / np.where(size > 0, size, 1), np.sqrt(values[0] * values[-1]))
             coupling = np.where(balanced > 0, balanced, coupling)
+    else:
+        warnings.warn(f"An L1 fit has not converged after {MAX_ITERATIONS} steps.", stacklevel=2)
     return sparse
 
 

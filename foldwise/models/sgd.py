@@ -6,6 +6,7 @@ axis's variance, so correlated inputs do not slow the descent. The objective is
 """
 
 import math
+import warnings
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -93,6 +94,8 @@ class SgdFit:
         if (close | (self.objective - least > (before - least) / 2)).all():
             self.start_rate /= 4
         self.done = close.all() or self.start_rate < MIN_START_RATE or self.epochs == MAX_EPOCHS
+        if self.done and not close.all():
+            warnings.warn(f"Gradient descent stopped short of its tolerance after {self.epochs} epochs.", stacklevel=3)
 
     def _objective(self, weights: np.ndarray, intercepts: np.ndarray | None = None) -> np.ndarray:
         mse = self.design.models(weights, intercepts).mse(self.design.moments)

@@ -1,9 +1,10 @@
 """Training rows, cached as NumPy blocks for models that need many passes.
 
-Rows are hashed into *shards* of bounded size. A pass sends a list of work items, such as the settings and
-folds of a search, to every shard and adds up what the shards measure for each item. So a whole search
-costs as many Spark jobs as a single fit. While there are fewer shards than cores, each shard is copied
-into *lanes* that share the items between them. Blocks are deterministic, so a lost one is recomputed.
+Rows are hashed into *shards* of bounded size, never fewer than two. A pass sends a list of work items, such as the
+settings and folds of a search, to every shard and adds up what the shards measure for each item. So a whole search
+costs as many Spark jobs as a single fit. A task holds several shards, up to a number of bytes, and adds up their
+measures before anything is shuffled. While that leaves cores idle, each task's shards are copied into *lanes* that
+share the items between them. Blocks are deterministic, so a lost one is recomputed.
 """
 
 import logging
@@ -20,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.functions.arrays import chunks, to_matrix, to_vector
+from foldwise.functions.arrays import chunks, members, to_matrix, to_vector
 from foldwise.functions.expressions import quoted
 from foldwise.operators.moments import NO_ROWS, Moments, measure_moments, merge_moments
 from foldwise.operators.partials import PARTIAL_SCHEMA, add, collect_merged, merge_tree, partial_row
-from foldwise.operators.splits import FOLDS, pilot_sample
+from foldwise.operators.splits import FOLDS
 from foldwise.roles import Roles
 from foldwise.runtime import materialise
 
@@ -37,6 +38,7 @@ BLOCK_SCHEMA = StructType().add("lane", "long").add("block", "binary")
 USUAL_ROWS = 1 << 16
 FEW_TASKS = 8
 MANY_TASKS = 4096
+TASK_BYTES = 256 << 20
 
 UPDATES_PER_CHECKPOINT = 5
 
@@ -80,11 +82,6 @@ class TrainingRows:
         """The cuts of a cross-validation, without those that have no rows on one side."""
         return [cut for cut in fold_cuts(self.fold_count) if self.count(cut.fitted) and self.count(cut.held_out)]
 
-    def pilot(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Groups, inputs and targets of at most ``size`` rows, for placing bin edges or landmarks."""
-        table = pilot_sample(self.frame, self.roles.id, size, self.count()).toArrow()
-        return to_vector(table, "_group"), to_matrix(table, self.roles.inputs), to_matrix(table, self.roles.targets)
-
 
 class Block(NamedTuple):
     """The rows of a shard. ``draw`` is 32 random bits per row; ``state`` is what ``update`` left for the item."""
@@ -112,7 +109,7 @@ class Block(NamedTuple):
 def _shard_count(rows: int, items: int, min_rows: int, max_rows: int) -> int:
     """It follows from the data and the search alone, so a fit is the same on a cluster of any size."""
     size = min(max_rows, max(USUAL_ROWS, rows // MANY_TASKS))
-    count = max(1, math.ceil(rows / size), min(rows // min_rows, math.ceil(FEW_TASKS / items)))
+    count = max(2, math.ceil(rows / size), min(rows // min_rows, math.ceil(FEW_TASKS / items)))
     # Rounding up to a divisor or multiple of the usual core counts avoids a nearly idle last wave of tasks.
     step = min(FEW_TASKS, 1 << (count - 1).bit_length())
     return step * math.ceil(count / step)
@@ -122,13 +119,16 @@ def _block_row(lane: int, *fields) -> pa.RecordBatch:
     return pa.record_batch({"lane": [lane], "block": [pickle.dumps(fields, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _blocks(batches, items: Sequence, lanes: int) -> Iterator[tuple[int, list, dict, list]]:
-    """For each block: its lane, its arrays, its states by item, and the numbered items of its lane."""
-    for batch in batches:
-        for lane, cell in zip(batch["lane"].to_pylist(), batch["block"]):
-            *arrays, states = pickle.loads(cell.as_buffer())
-            own = list(enumerate(items))[lane::lanes]
-            yield lane, arrays, states, [(at, item) for at, item in own if item is not None]
+def _load(batches, items: Sequence, lanes: int) -> tuple[int, list[Block], list[tuple]]:
+    """A task's lane, its blocks with the states of all items, and the numbered items of that lane."""
+    cells = [cell for batch in batches for cell in zip(batch["lane"].to_pylist(), batch["block"])]
+    lane = cells[0][0] if cells else len(items)
+    own = [(at, item) for at, item in list(enumerate(items))[lane::lanes] if item is not None]
+    return lane, [Block(*pickle.loads(cell.as_buffer())) for _, cell in cells], own
+
+
+def _for_item(block: Block, at: int) -> Block:
+    return block._replace(state=block.state.get(at))
 
 
 class Shards:
@@ -136,6 +136,7 @@ class Shards:
 
     A shard has from about ``min_rows`` to ``max_rows`` rows. ``prepare`` transforms the inputs once, before caching.
     A pass collects at most ``few_partials`` unmerged partials; lower that for models whose partials are large.
+    ``state_bytes`` is what ``update`` will keep for a row, over all items.
     """
 
     def __init__(
@@ -146,10 +147,14 @@ class Shards:
         max_rows: int = 1 << 20,
         prepare: Callable = unchanged,
         few_partials: int = 64,
+        state_bytes: int = 0,
     ):
         self.rows, self._few_partials = rows, few_partials
         self.count = _shard_count(rows.count(), items, min_rows, max_rows)
-        self.lanes = max(1, min(items, rows.frame.sparkSession.sparkContext.defaultParallelism // self.count))
+        cores = rows.frame.sparkSession.sparkContext.defaultParallelism
+        by_bytes = math.ceil(rows.count() * (8 * len(rows.roles.values) + state_bytes) / TASK_BYTES)
+        self.holders = min(self.count, max(2, by_bytes, math.ceil(cores / items)))
+        self.lanes = max(1, min(items, cores // self.holders))
         self._frame = self._pack(prepare).persist()
         self._outdated: list[DataFrame] = []
         self._updates = 0
@@ -173,38 +178,39 @@ class Shards:
             x, y = to_matrix(table, roles.inputs), to_matrix(table, roles.targets)
             if not (np.isfinite(x).all() and np.isfinite(y).all()):
                 raise ValueError("Rows with null, NaN or infinite values must be set aside before fitting.")
-            (task,) = table["_task"].unique().to_pylist()
+            lane, groups = table["_task"][0].as_py() % lanes, to_vector(table, "_group")
             draw = (to_vector(table, "_hash") >> 32).astype(np.uint32)
-            yield _block_row(task % lanes, task // lanes, draw, to_vector(table, "_group"), prepare(x), y, {})
+            for shard, own in members(to_vector(table, "_shard")):
+                yield _block_row(lane, shard, draw[own], groups[own], prepare(x[own]), y[own], {})
 
         hashed = self.rows.frame.selectExpr("*", f"xxhash64({quoted(roles.id)}, 'shard') AS _hash")
-        first_task = f"int(pmod(_hash, {self.count}) * {lanes})"
-        copies = hashed.selectExpr("*", f"explode(sequence({first_task}, {first_task} + {lanes - 1})) AS _task")
-        return copies.repartitionById(self.count * lanes, F.col("_task")).mapInArrow(pack, BLOCK_SCHEMA)
+        placed = hashed.selectExpr("*", f"pmod(_hash, {self.count}) AS _shard")
+        first_task = f"int(_shard % {self.holders} * {lanes})"
+        copies = placed.selectExpr("*", f"explode(sequence({first_task}, {first_task} + {lanes - 1})) AS _task")
+        return copies.repartitionById(self.holders * lanes, F.col("_task")).mapInArrow(pack, BLOCK_SCHEMA)
 
     def total(self, measure: Callable, items: Sequence, finish: Callable | None = None, merge: Callable = add) -> list:
         """For each item, ``finish(item, total)`` of the merged ``measure(block, item)``. None is skipped.
 
         Items travel with the tasks, so their size must follow from the model and the grid, never from the rows.
-        Totals are finished where they become whole: in the task of a lone shard, here if there are only a few
-        partials, and otherwise at the root of a tree of merges.
+        Totals are finished where they become whole: here if there are only a few partials, and otherwise at the
+        root of a tree of merges.
         """
-        alone, few = self.count == 1, self.count * len(items) <= self._few_partials
+        few = self.holders * sum(item is not None for item in items) <= self._few_partials
         finish, lanes = finish or (lambda _, total: total), self.lanes
 
         def measure_blocks(batches):
-            for _, arrays, states, numbered in _blocks(batches, items, lanes):
-                for at, item in numbered:
-                    block = Block(*arrays, states.get(at))
-                    measured = measure(block, item)
-                    yield partial_row(at, block.shard, finish(item, measured) if alone else measured)
+            _, blocks, numbered = _load(batches, items, lanes)
+            for at, item in numbered:
+                measured = (measure(_for_item(block, at), item) for block in blocks)
+                yield partial_row(at, blocks[0].shard, reduce(merge, measured))
 
         partials = self._frame.mapInArrow(measure_blocks, PARTIAL_SCHEMA)
-        if not (alone or few):
-            partials = merge_tree(partials, self.count, merge, lambda at, total: finish(items[at], total))
+        if not few:
+            partials = merge_tree(partials, self.holders, merge, lambda at, total: finish(items[at], total))
         totals = collect_merged(partials, merge)
         self._release_outdated()
-        if few and not alone:
+        if few:
             totals = {at: finish(items[at], total) for at, total in totals.items()}
         return [totals.get(at) for at in range(len(items))]
 
@@ -216,9 +222,10 @@ class Shards:
         lanes = self.lanes
 
         def change_blocks(batches):
-            for lane, arrays, states, numbered in _blocks(batches, items, lanes):
-                changed = {at: change(Block(*arrays, states.get(at)), item) for at, item in numbered}
-                yield _block_row(lane, *arrays, states | changed)
+            lane, blocks, numbered = _load(batches, items, lanes)
+            for block in blocks:
+                changed = {at: change(_for_item(block, at), item) for at, item in numbered}
+                yield _block_row(lane, *block._replace(state=block.state | changed))
 
         updated = self._frame.mapInArrow(change_blocks, BLOCK_SCHEMA)
         self._updates += 1
@@ -229,6 +236,11 @@ class Shards:
         while self._outdated:
             self._outdated.pop().unpersist()
 
+    def target_means(self, cuts: Sequence[Cut]) -> dict[Cut, np.ndarray]:
+        """The mean targets of the rows that each cut fits."""
+        sums = self.total(lambda block, cut: block.y[block.rows(cut.fitted)].sum(axis=0), cuts)
+        return {cut: total / self.rows.count(cut.fitted) for cut, total in zip(cuts, sums)}
+
     def moments_by_group(self, expand: Callable = unchanged) -> dict[int, Moments]:
         """For each group, the moments of the expanded inputs followed by the targets."""
         states = self.total(measure_features, [((group,), expand) for group in self.rows.sizes], merge=merge_moments)

@@ -126,9 +126,9 @@ def _fit_everything(spark: SparkSession, shards: Shards, designs: list[Design])
     rotated = [design.rotated() for design in designs]
     by_solver = concurrently(
         spark,
-        lambda: in_tasks(spark, partial(solve, settings=DIRECT_SETTINGS, tolerance=1e-3), designs),
+        lambda: in_tasks(spark, partial(solve, settings=DIRECT_SETTINGS), designs),
         lambda: fit_sgd(shards, designs, SGD_ALPHAS),
-        lambda: fit_svr(shards, rotated, [Tube(cost) for cost in SVR_COSTS], tolerance=0.01, passes=10),
+        lambda: fit_svr(shards, rotated, [Tube(cost) for cost in SVR_COSTS]),
     )
     for design, direct, sgd, svr in zip(designs, *by_solver):
         parts = [design.models(direct), design.models(sgd.weights, sgd.intercepts), svr]

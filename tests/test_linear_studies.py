@@ -1,9 +1,12 @@
 import numpy as np
 import pandas as pd
+import pytest
 
 from foldwise.functions.arrays import monomials
+from foldwise.models.linear import Design, solve
 from foldwise.models.linear_search import ResumableSearch
 from foldwise.models.shards import TrainingRows
+from foldwise.operators.moments import Moments, measure_moments
 from foldwise.plans import linear_studies, transform_sweep
 from foldwise.plans.linear_studies import GRID, WIDE_GRID
 from foldwise.sources.outputs import Output
@@ -78,16 +81,31 @@ def test_a_stopped_search_resumes_without_repeating_or_mixing_trials(spark, tiny
     assert sum(len(pd.read_parquet(batch)) for batch in tmp_path.glob("*/*/changes")) == 136
 
 
+def test_the_sweeps_sparse_fits_reach_their_minimum_on_cubic_features(data_dir):
+    rows = tables.samples(data_dir, "blind_samples")
+    wide, y = monomials(rows[X[:11]].to_numpy(), 3), (rows.x12 - rows.x12.mean()).to_numpy()
+    design = Design.standardised(Moments(*measure_moments(np.column_stack([wide, y]))), wide.shape[1])
+    z, settings = brute_force.standardiser(wide)(wide), transform_sweep.DIRECT_SETTINGS
+    for setting, weights in list(zip(settings, solve(design, settings)[:, 0].T))[5:]:
+        l1, l2, left = setting.alpha * (setting.r or 1), setting.alpha * (1 - (setting.r or 1)), y - z @ weights
+        smooth = (left @ left / len(y) + l2 * weights @ weights) / 2
+        scale = min(1, l1 / np.abs(z.T @ left / len(y) - l2 * weights).max())
+        lower_bound = scale * y @ left / len(y) - scale**2 * smooth
+        assert smooth + l1 * np.abs(weights).sum() <= 1.00001 * lower_bound, setting
+
+
+@pytest.mark.filterwarnings("error:.*not converged")
 def test_transform_sweep_tunes_ridge_like_a_direct_search(spark, data_dir):
     result = transform_sweep.transform_sweep_study(spark, data_dir).toPandas().set_index(["model", "transform"])
     rows = tables.samples(data_dir, "blind_samples", test_share=0.25)
     x, y, test, fold = rows[X[:11]].to_numpy(), rows.x12.to_numpy(), rows.test.to_numpy(), rows.fold.to_numpy()
+    expanded = {"poly2": monomials(x, 2), "poly3": monomials(x, 3), "interactions": monomials(x, 2, True)}
 
     def features(transform, fitted):
         if transform in ("robust", "minmax"):
             return x / np.ptp(np.quantile(x[fitted], [0.25, 0.75] if transform == "robust" else [0, 1], axis=0), axis=0)
         logged = np.where(x[fitted].min(axis=0) >= 0, np.log1p(x.clip(0)), x)
-        wide = {"poly2": monomials(x, 2), "interactions": monomials(x, 2, True), "log": logged}.get(transform, x)
+        wide = (expanded | {"log": logged}).get(transform, x)
         z = brute_force.standardiser(wide[fitted])(wide)
         return z @ brute_force.principal_axes(z[fitted])[:, :10] if transform == "pca10" else z
 
@@ -97,7 +115,7 @@ def test_transform_sweep_tunes_ridge_like_a_direct_search(spark, data_dir):
         return z @ brute_force.ridge_weights(z[fitted], y[fitted], alpha) + y[fitted].mean()
 
     held_out = [~test & (fold == number) for number in range(5)]
-    for transform in set(transform_sweep.TRANSFORMS) - {"poly3"}:
+    for transform in transform_sweep.TRANSFORMS:
         unseen = {a: np.choose(fold, [predict(transform, a, ~test & ~own) for own in held_out]) for a in (0.1, 1, 10)}
         alpha = max(unseen, key=lambda a: np.mean([brute_force.r2(unseen[a][own], y[own]) for own in held_out]))
         final = predict(transform, alpha, ~test)

@@ -12,7 +12,7 @@ def rows(spark):
     return TrainingRows(spark.range(2000).selectExpr("id", "double(id) AS x", "0.1D AS y"), ROLES, "id % 3")
 
 
-@pytest.mark.parametrize(("max_rows", "count"), [(2000, 1), (1000, 2), (100, 24)])
+@pytest.mark.parametrize(("max_rows", "count"), [(2000, 2), (500, 4), (100, 24)])
 def test_totals_do_not_depend_on_the_number_of_shards(rows, max_rows, count):
     with Shards(rows, items=4, max_rows=max_rows) as shards:
         totals = shards.total(lambda block, power: (block.x**power).sum(), [0, None, 1], lambda power, total: -total)
@@ -22,6 +22,13 @@ def test_totals_do_not_depend_on_the_number_of_shards(rows, max_rows, count):
     assert moments.variance.tolist() == [pytest.approx(np.arange(1, 2000, 3).var()), 0]
 
 
+def test_tasks_are_sized_by_bytes_and_merged_in_a_tree(rows, monkeypatch):
+    monkeypatch.setattr("foldwise.models.shards.TASK_BYTES", 1000)
+    with Shards(rows, items=1000, max_rows=20, few_partials=1) as shards:
+        assert (shards.count, shards.holders) == (104, 32)
+        assert shards.total(lambda block, _: block.x.sum(), [0]) == [1999000]
+
+
 def test_updated_state_survives_the_loss_of_executors_before_and_after_a_checkpoint(rows, lose_executors):
     with Shards(rows, items=2, max_rows=1000) as shards:
         shards.update(lambda block, factor: block.x * factor, [2, 3])

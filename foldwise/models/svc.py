@@ -11,13 +11,13 @@ import numpy as np
 
 from foldwise.models.pattern_search import Family, Fitted
 from foldwise.models.svr import radial_kernel
+from foldwise.operators.moments import spectrum
 from foldwise.roles import Domain
 
-MAX_ITERATIONS = 150
-RELATIVE_GAP = 1e-6
+MAX_ITERATIONS = 200
 
-# Far below this bound the solution stops depending on a common factor of the costs; above it doubles lose it.
-MAX_BOUND = 1e10
+# A fit aims for the first duality gap. If rounding keeps it from reaching even the second, it is reported as failed.
+RELATIVE_GAP, ACCEPTED_GAP = 1e-6, 1e-3
 
 
 class SvcSetting(NamedTuple):
@@ -36,46 +36,58 @@ class SvcSetting(NamedTuple):
         return dots if self.kernel == "linear" else (self.gamma * dots + self.offset) ** self.degree
 
 
-def _newton_step(system: np.ndarray, margins: np.ndarray, room: np.ndarray, prices: np.ndarray, centring: float):
-    """Steps in ``room``, ``prices`` and the intercept towards a point whose duality gap is ``centring`` times as large.
-
-    ``system`` is the quadratic form, bordered by the signs of the labels.
-    """
+def _newton_step(design: np.ndarray, parameters: np.ndarray, room: np.ndarray, prices: np.ndarray, centring: float):
+    """Steps in the parameters, ``room`` and ``prices`` towards a point with ``centring`` times the duality gap."""
     target, stiffness = centring * np.mean(room * prices) / room, prices / room
-    stiffened = system + np.diag(np.append(stiffness.sum(axis=0) + 1e-14, 0))
-    imbalance = system[-1, :-1] @ room[0]
-    *dual_step, intercept_step = np.linalg.solve(stiffened, np.append(target[0] - target[1] - margins, -imbalance))
-    room_step = np.outer([1, -1], dual_step)
-    return room_step, target - prices - stiffness * room_step, intercept_step
+    give, shortfall = 1 / stiffness.sum(axis=0), target[0] - target[1] + 1 - design @ parameters
+    penalised = np.append(np.ones(len(parameters) - 1), 0)
+    weighted = design * np.sqrt(give)[:, None]
+    system = weighted.T @ weighted
+    system[np.diag_indices_from(system)] += penalised + 1e-14 * system.diagonal()
+    step = np.linalg.solve(system, design.T @ (room[0] + give * shortfall) - penalised * parameters)
+    room_step = np.outer([1, -1], give * (shortfall - design @ step))
+    return step, room_step, target - prices - stiffness * room_step
+
+
+def _dual_objective(design: np.ndarray, duals: np.ndarray) -> float:
+    """A lower bound of the objective, once the duals of the heavier label are scaled down to balance the other's."""
+    positive = design[:, -1] > 0
+    totals = np.where(positive, duals[positive].sum(), duals[~positive].sum())
+    balanced = duals * totals.min() / totals
+    return balanced.sum() - np.sum((balanced @ design[:, :-1]) ** 2) / 2
 
 
-def _solve_dual(gram: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[float, np.ndarray, float]:
-    """The objective, dual variables and intercept, by a primal-dual interior-point method (Wright 1997).
+def _solve(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[float, np.ndarray, float]:
+    """The objective, weights and intercept, by a primal-dual interior-point method (Wright 1997).
 
-    Unlike coordinate methods, its number of steps hardly grows with the costs, which here grow with the data.
+    Its number of steps hardly grows with the costs, which here grow with the data. The weights are variables of their
+    own rather than sums of duals, which would cancel to noise under huge costs.
     """
-    unit = np.abs(gram).max() or 1.0
-    quadratic = gram / unit * np.outer(signs, signs)
-    system = np.block([[quadratic, signs[:, None]], [signs, np.zeros(1)]])
-    bounds = costs * min(unit, MAX_BOUND / costs.max())
-    # Row 0 is the distance of each variable from 0 and row 1 from its bound; ``prices`` are their multipliers.
-    room = np.array([bounds, bounds]) / 2
-    prices = (room[0] * (np.abs(quadratic @ room[0]) + 1)).max() / room
-    intercept, centring, visited = 0.0, 0.1, []
+    design = signs[:, None] * np.column_stack([features, np.ones(len(signs))])
+    # Row 0 is the distance of each dual variable from 0 and row 1 from its cost; ``prices`` are their multipliers.
+    room = np.array([costs, costs]) / 2
+    best = parameters = np.zeros(design.shape[1])
+    prices, centring, objective, bound = costs.max() / room, 0.1, costs.sum(), 0.0
     for _ in range(MAX_ITERATIONS):
-        duals = room[0]
-        pull = quadratic @ duals
-        margins = pull + signs * intercept - 1
-        objective = duals @ pull / (2 * unit) + costs @ np.maximum(-margins, 0)
-        visited.append((objective, duals / unit, intercept))
-        if np.vdot(room, prices) <= RELATIVE_GAP * duals @ (1 - pull / 2):
-            break
-        room_step, price_step, intercept_step = _newton_step(system, margins, room, prices, centring)
+        step, room_step, price_step = _newton_step(design, parameters, room, prices, centring)
         length = 1 / max(1, -(room_step / room).min() / 0.99, -(price_step / prices).min() / 0.99)
-        room, prices = room + length * room_step, prices + length * price_step
-        intercept += length * intercept_step
-        centring = max(0.02, (1 - length) ** 2)
-    return min(visited, key=lambda solution: solution[0])
+        parameters, room, prices = parameters + length * step, room + length * room_step, prices + length * price_step
+        reached = parameters[:-1] @ parameters[:-1] / 2 + costs @ np.maximum(1 - design @ parameters, 0)
+        if reached < objective:
+            best, objective = parameters, reached
+        centring, bound = max(0.02, (1 - length) ** 2), max(bound, _dual_objective(design, room[0]))
+        if objective - bound <= RELATIVE_GAP * objective or np.vdot(room, prices) <= RELATIVE_GAP**2 * objective:
+            break
+    if objective - bound > ACCEPTED_GAP * objective:
+        raise FloatingPointError(f"the duality gap is still {1 - bound / objective:.2%}")
+    return objective, best[:-1], best[-1]
+
+
+def _kernel_features(setting: SvcSetting, features: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Coordinates of every pattern whose dot products with those of the ``seen`` ones are the kernel."""
+    gram = setting.gram(features, features[seen])
+    values, axes = spectrum(gram[seen])
+    return gram @ (axes[:, values > 0] / np.sqrt(values[values > 0]))
 
 
 def fit_svcs(domain: Domain, counts: np.ndarray, settings: Sequence[SvcSetting]) -> list[Fitted]:
@@ -84,14 +96,14 @@ def fit_svcs(domain: Domain, counts: np.ndarray, settings: Sequence[SvcSetting])
     mean = cases @ indicators / cases.sum()
     features = (indicators - mean) / np.where((mean > 0) & (mean < 1), np.sqrt(mean * (1 - mean)), 1)
     patterns, labels = np.nonzero(counts)
-    signs, fits = 2.0 * labels - 1, []
+    signs, copies, fits = 2.0 * labels - 1, counts[patterns, labels].astype(float), []
     for setting in settings:
-        gram = setting.gram(features, features[patterns])
-        objective, duals, intercept = _solve_dual(gram[patterns], signs, setting.c * counts[patterns, labels])
-        weights = features[patterns].T @ (signs * duals) if setting.kernel == "linear" else None
-        scores = intercept + (gram @ (signs * duals) if weights is None else features @ weights)
+        mapped = features if setting.kernel == "linear" else _kernel_features(setting, features, cases > 0)
+        objective, weights, intercept = _solve(mapped[patterns], signs, setting.c * copies)
+        scores = intercept + mapped @ weights
         support_vectors = int((signs * scores[patterns] < 1.001).sum())
-        fits.append(Fitted(scores, support_vectors, (objective, intercept, weights)))
+        details = (objective, intercept, weights if setting.kernel == "linear" else None)
+        fits.append(Fitted(scores, support_vectors, details))
     return fits
 
 

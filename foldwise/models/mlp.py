@@ -2,10 +2,16 @@
 
 The loss of a batch is its mean log loss plus alpha / (2 batch) times the summed squared weights. Networks
 that differ only in numbers, not in shape or batches, are trained as one stack from the same start.
+
+The batches of an epoch are divided among *workers*, one for every so many cases. During a *leg* of several epochs each
+worker steps through its own batches. An epoch's network is the mean of the workers' weights at its end, and is judged
+on all cases. The next leg starts from the last mean. Legs are short at first, while the weights still move far.
 """
 
+import copy
+import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -25,8 +31,8 @@ PATIENCE = 10
 MIN_GAIN = 0.000001
 WITHHELD_SHARE = 0.15
 
-# Batches grow once an epoch would need more steps than this, which bounds its cost at any number of cases.
-MAX_STEPS_PER_EPOCH = 2048
+WORKER_CASES = 8192
+SHORTEST_LEG, LONGEST_LEG = 32, 256
 
 
 class MlpSetting(NamedTuple):
@@ -51,16 +57,12 @@ class MlpSetting(NamedTuple):
     penalty_cases: int | None = None
 
 
-def _deal(counts: np.ndarray, batch: int, random: np.random.Generator) -> Iterator[tuple]:
-    """Deal every counted case into a random batch. Yields the batch's cells and the share of it that each holds."""
+def _deal(counts: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """The cells of the cases from ``start`` to ``stop``, in an order of all cases that spreads every cell evenly."""
     cases = int(counts.sum())
-    batch = max(batch, math.ceil(cases / MAX_STEPS_PER_EPOCH))
-    if batch <= 1024:
-        order = random.permutation(np.repeat(np.arange(len(counts)), counts))
-        return ((order[part], 1 / (part.stop - part.start)) for part in chunks(cases, batch))
-    steps = math.ceil(cases / batch)
-    hands = random.multinomial(counts, np.full(steps, 1 / steps)).T
-    return ((np.arange(len(counts)), hand[:, None] / hand.sum()) for hand in hands)
+    stride = next(step for step in itertools.count(int(0.618034 * cases)) if math.gcd(step, cases) == 1)
+    positions = (start * stride % cases + stride * np.arange(min(stop, cases) - start)) % cases
+    return np.searchsorted(counts.cumsum(), positions, side="right")
 
 
 def _withhold(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -97,6 +99,12 @@ class _Stack:
         self.parameters, self.decay, self.gradient = parameters, decay, np.zeros_like(parameters)
         self._layers, self._gradients = as_layers(parameters, self.sizes), as_layers(self.gradient, self.sizes)
 
+    def holding(self, parameters: np.ndarray) -> "_Stack":
+        """A copy with these parameters."""
+        other = copy.copy(self)
+        other.hold(parameters.astype(PRECISION), self.decay)
+        return other
+
     def differentiate(self, cells: np.ndarray, shares: np.ndarray | float) -> np.ndarray:
         """Every network's gradient on a batch."""
         outputs = forward(self._layers, self.x.take(cells, axis=0), self.activate)
@@ -113,32 +121,6 @@ class _Stack:
         return log_loss + (self.decay * self.parameters**2).sum(axis=1) / 2, networks.logistic(logits)
 
 
-class _MiniBatches:
-    """Adam or Nesterov steps through one epoch."""
-
-    def __init__(self, stack: _Stack, settings: Sequence[MlpSetting], random: np.random.Generator):
-        self.stack, self.shape, self.random, self.steps = stack, settings[0], random, 0
-        self.rate, self.momentum = _per_network(settings, "rate"), _per_network(settings, "momentum")
-        self.mean, self.square = np.zeros_like(stack.parameters), np.zeros_like(stack.parameters)
-
-    def run_epoch(self) -> None:
-        for batch in _deal(self.stack.counts, self.shape.batch, self.random):
-            gradient = self.stack.differentiate(*batch)
-            self.steps += 1
-            if self.shape.solver == "adam":
-                networks.adam_step(self.stack.parameters, gradient, self.mean, self.square, self.rate, self.steps)
-            else:
-                self.mean = self.momentum * self.mean + gradient
-                self.stack.parameters -= self.rate * (gradient + self.momentum * self.mean)
-            if self.steps % 64 == 0:
-                networks.flush_to_zero(self.stack.parameters, self.mean)
-
-    def keep(self, going: np.ndarray) -> None:
-        self.stack.hold(self.stack.parameters[going], self.stack.decay[going])
-        self.rate, self.momentum = self.rate[going], self.momentum[going]
-        self.mean, self.square = self.mean[going], self.square[going]
-
-
 class _FullBatch:
     """One quasi-Newton step per epoch."""
 
@@ -153,10 +135,6 @@ class _FullBatch:
             search.tell(loss, gradient)
         stack.parameters[:] = [search.best for search in self.searches]
 
-    def keep(self, going: np.ndarray) -> None:
-        self.stack.hold(self.stack.parameters[going], self.stack.decay[going])
-        self.searches = [search for search, kept in zip(self.searches, going) if kept]
-
 
 @dataclass
 class _Progress:
@@ -166,11 +144,12 @@ class _Progress:
     scores: np.ndarray | None = None
     best: float = math.inf
     stale: int = 0
+    going: bool = True
     losses: list = field(default_factory=list)
     snapshots: list = field(default_factory=list)
 
-    def goes_on(self, loss: float, scores: np.ndarray, withheld: np.ndarray) -> bool:
-        """Record an epoch and say whether another should follow."""
+    def record(self, loss: float, scores: np.ndarray, withheld: np.ndarray) -> None:
+        """Record an epoch and decide whether another should follow."""
         self.losses.append(loss)
         if self.setting.snapshot_every and len(self.losses) % self.setting.snapshot_every == 0:
             self.snapshots.append(scores)
@@ -179,27 +158,86 @@ class _Progress:
             self.scores = scores
         self.stale = 0 if watched <= self.best - MIN_GAIN else self.stale + 1
         self.best = min(self.best, watched)
-        return self.stale < PATIENCE and len(self.losses) < self.setting.max_epochs
+        self.going = math.isfinite(loss) and self.stale < PATIENCE and len(self.losses) < self.setting.max_epochs
+
+    def result(self) -> Fitted | Exception:
+        if not math.isfinite(self.losses[-1]):
+            return FloatingPointError(f"the loss of epoch {len(self.losses)} is not finite")
+        return Fitted(self.scores, len(self.losses), (self.losses, self.snapshots))
 
 
-def fit_networks(domain: Domain, counts: np.ndarray, settings: Sequence[MlpSetting]) -> list[Fitted]:
-    """Train settings that share a stack. With early stopping, a network returns to its best epoch."""
-    shape, random = settings[0], np.random.default_rng(SEED)
-    withheld = _withhold(counts, random.spawn(1)[0]) if shape.early_stopping else np.zeros_like(counts)
-    stack = _Stack(domain, counts - withheld, settings, random)
-    solver = _FullBatch(stack) if shape.solver == "lbfgs" else _MiniBatches(stack, settings, random)
-    active = runs = [_Progress(setting) for setting in settings]
-    while active:
-        solver.run_epoch()
-        going = np.array([run.goes_on(loss, scores, withheld) for run, loss, scores in zip(active, *stack.assess())])
-        if not going.all():
-            solver.keep(going)
-            active = [run for run, kept in zip(active, going) if kept]
-    return [Fitted(run.scores, len(run.losses), (run.losses, run.snapshots)) for run in runs]
+class Training:
+    """A stack of networks between two legs. With early stopping, a network returns to its best epoch.
+
+    A full-batch fit needs only the counts, whatever their size, and so is finished at once.
+    """
+
+    def __init__(self, domain: Domain, counts: np.ndarray, settings: Sequence[MlpSetting], worker_cases=WORKER_CASES):
+        self.shape, random = settings[0], np.random.default_rng(SEED)
+        self.withheld = _withhold(counts, random.spawn(1)[0]) if self.shape.early_stopping else np.zeros_like(counts)
+        self.stack = _Stack(domain, counts - self.withheld, settings, random)
+        self.active = self.runs = [_Progress(setting) for setting in settings]
+        self.epochs, self.moments = 0, np.zeros((2, *self.stack.parameters.shape), PRECISION)
+        self.batches = math.ceil(self.stack.cases / self.shape.batch)
+        self.workers = min(self.batches, max(2, math.ceil(self.stack.cases / worker_cases)))
+        if self.shape.solver == "lbfgs":
+            solver = _FullBatch(self.stack)
+            while any(run.going for run in self.runs):
+                solver.run_epoch()
+                self._record(self.stack.parameters)
+            self.active = []
+
+    def cases_of(self, worker: int) -> np.ndarray:
+        """The cell of each case of a worker. Workers get whole batches."""
+        first, last = (edge * self.batches // self.workers for edge in (worker, worker + 1))
+        return _deal(self.stack.counts, first * self.shape.batch, last * self.shape.batch)
+
+    def descend(self, worker: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """One worker's leg. Summed over all workers it gives each epoch's mean weights, the moments and the steps."""
+        stack, cells = self.stack.holding(self.stack.parameters), self.cases_of(worker)
+        rate, momentum = (_per_network([run.setting for run in self.active], name) for name in ("rate", "momentum"))
+        mean, square = moments = self.moments.copy()
+        batches, random = list(chunks(len(cells), self.shape.batch)), np.random.default_rng([SEED, worker, self.epochs])
+        epochs = min(max(self.epochs, SHORTEST_LEG), LONGEST_LEG, self.shape.max_epochs - self.epochs)
+        weights = np.empty((epochs, *mean.shape), PRECISION)
+        with np.errstate(all="ignore"):
+            for epoch in range(epochs):
+                random.shuffle(cells)
+                for step, batch in enumerate(batches, start=(self.epochs + epoch) * len(batches) + 1):
+                    gradient = stack.differentiate(cells[batch], 1 / (batch.stop - batch.start))
+                    if self.shape.solver == "adam":
+                        networks.adam_step(stack.parameters, gradient, mean, square, rate, step)
+                    else:
+                        mean[:] = momentum * mean + gradient
+                        stack.parameters -= rate * (gradient + momentum * mean)
+                    if step % 64 == 0:
+                        networks.flush_to_zero(stack.parameters, mean)
+                weights[epoch] = stack.parameters
+        share = len(cells) / stack.cases
+        return share * weights, share * moments, epochs * len(batches)
+
+    def finish_leg(self, weights: np.ndarray, moments: np.ndarray, _steps: int) -> None:
+        """Take the sum of all workers' legs."""
+        for parameters in weights:
+            if any(run.going for run in self.active):
+                self._record(parameters)
+        going = np.array([run.going for run in self.active])
+        self.stack.hold(weights[-1, going], self.stack.decay[going])
+        self.active, self.moments = list(itertools.compress(self.active, going)), moments[:, going]
+        self.epochs += len(weights)
+
+    def results(self) -> list[Fitted | Exception]:
+        return [run.result() for run in self.runs]
+
+    def _record(self, parameters: np.ndarray) -> None:
+        with np.errstate(all="ignore"):
+            for run, loss, scores in zip(self.active, *self.stack.holding(parameters).assess()):
+                if run.going:
+                    run.record(float(loss), scores, self.withheld)
 
 
 MLP = Family(
-    fit_networks,
+    Training,
     setting_schema=(
         "layers array<int>, activation string, solver string, alpha double, rate double, batch int, momentum double, "
         "early_stopping boolean, max_epochs int, snapshot_every int, penalty_cases int"

@@ -1,6 +1,6 @@
 """Fitting, tuning and testing any classifier that learns from counts per pattern, for all problems at once."""
 
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -38,6 +38,27 @@ class Family:
     stack_key: Callable[[tuple], Hashable] = tuple
 
 
+class Trials(NamedTuple):
+    """Settings by trial number that are fitted together. A refit keeps the accuracy with which it was ``validated``."""
+
+    settings: dict[int, tuple]
+    counts: Counts
+    validated: float | None = None
+
+    @property
+    def distinct(self) -> list[tuple]:
+        return list(dict.fromkeys(self.settings.values()))
+
+    def rows(self, fits: Sequence[Fitted | Exception], threshold: float) -> Iterator[tuple]:
+        """The result row of every trial, given the fit or the error of each ``distinct`` setting."""
+        for trial, setting in self.settings.items():
+            if isinstance(fit := fits[self.distinct.index(setting)], Exception):
+                yield trial, *setting, *[None] * 6, f"{type(fit).__name__}: {fit}"
+            else:
+                train, validation, test = (accuracy(fit.scores > threshold, part) for part in self.counts)
+                yield trial, *setting, *fit, train, validation if self.validated is None else self.validated, test, None
+
+
 @dataclass(frozen=True)
 class PatternSearch:
     """A family with a grid of settings for each problem. ``problems`` comes from ``pack_problems`` and is stored."""
@@ -54,37 +75,32 @@ class PatternSearch:
         It holds the setting, ``scores`` by pattern, the family's size and details, and the accuracy on each
         part. A fit that breaks down numerically has its message in ``failure`` and nulls elsewhere.
         """
-        domain, family, grid, lanes = self.domain, self.family, self.grid, self.lanes
+        family, grid, lanes = self.family, self.grid, self.lanes
 
-        def fit_lane(row: dict, counts: Counts):
+        def stacks_of_lane(row: dict, counts: Counts) -> list[Trials]:
             stacks = {}
             for trial, setting in enumerate(grid(row["problem"]), start=1):
                 stacks.setdefault(family.stack_key(setting), {})[trial] = setting
-            for stack in list(stacks.values())[row["lane"] :: lanes]:
-                settings = list(dict.fromkeys(stack.values()))
-                outcomes = dict(zip(settings, _fit_stack(domain, family, settings, counts)))
-                yield from ((trial, *setting, *outcomes[setting]) for trial, setting in stack.items())
+            return [Trials(stack, counts) for stack in list(stacks.values())[row["lane"] :: lanes]]
 
         spread = self.problems.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-        return map_problems(self._spread(spread, lanes), domain, fit_lane, self._schema)
+        return self._fit(self._spread(spread, lanes), stacks_of_lane)
 
     def tune(self) -> tuple[DataFrame, DataFrame]:
         """All trials with their ``place`` by validation accuracy, and each problem's winner fitted anew.
 
         The earlier trial wins a tie. Winners learn from all training cases, and only they see test cases.
         """
-        domain, family, grid = self.domain, self.family, self.grid
+        grid = self.grid
         place = f"row_number() {over(['problem'], ['validation_accuracy DESC NULLS LAST', 'trial'])} AS place"
         trials = materialise(self.fit_all().drop("scores", "details", "test_accuracy").selectExpr("*", place))
 
-        def refit(row: dict, counts: Counts):
-            setting = grid(row["problem"])[row["trial"] - 1]
-            (outcome,) = _fit_stack(domain, family, [setting], counts._replace(fit=counts.train))
-            yield row["trial"], *setting, *outcome._replace(validation_accuracy=row["validation_accuracy"])
+        def refit(row: dict, counts: Counts) -> list[Trials]:
+            winner = {row["trial"]: grid(row["problem"])[row["trial"] - 1]}
+            return [Trials(winner, counts._replace(fit=counts.train), row["validation_accuracy"])]
 
         best = trials.where("place = 1").select("problem", "trial", "validation_accuracy")
-        chosen = self.problems.join(best, "problem")
-        return trials, materialise(map_problems(self._spread(chosen, 1), domain, refit, self._schema))
+        return trials, materialise(self._fit(self._spread(self.problems.join(best, "problem"), 1), refit))
 
     def pattern_scores(self, fits: DataFrame, *kept: str) -> DataFrame:
         """``score`` and ``predicted`` for each fit and ``pattern``, beside the ``kept`` SQL expressions."""
@@ -100,6 +116,16 @@ class PatternSearch:
         cells = self.problems.selectExpr("problem", "inline(cells)")
         return cells.join(self.pattern_scores(fits), ["problem", "pattern"])
 
+    def _fit(self, work: DataFrame, plan: Callable[[dict, Counts], Iterable[Trials]]) -> DataFrame:
+        """Fit the trials that ``plan`` gives for each packed row."""
+        domain, family = self.domain, self.family
+
+        def fit(row: dict, counts: Counts) -> Iterator[tuple]:
+            for trials in plan(row, counts):
+                yield from trials.rows(_fit_stack(domain, family, trials.distinct, trials.counts.fit), family.threshold)
+
+        return map_problems(work, domain, fit, self._schema)
+
     @property
     def _schema(self) -> str:
         return (
@@ -113,23 +139,12 @@ class PatternSearch:
         return work.repartition(max(1, min(self.problems.count() * per_problem, 8 * shuffle_width(work.sparkSession))))
 
 
-class _Outcome(NamedTuple):
-    scores: np.ndarray | None = None
-    size: int | None = None
-    details: tuple | None = None
-    train_accuracy: float | None = None
-    validation_accuracy: float | None = None
-    test_accuracy: float | None = None
-    failure: str | None = None
-
-
-def _fit_stack(domain: Domain, family: Family, settings: Sequence[tuple], counts: Counts) -> list[_Outcome]:
-    """Fit settings together. If that breaks down, fit them one by one to find out which are to blame."""
+def _fit_stack(domain: Domain, family: Family, settings: Sequence[tuple], counts: np.ndarray) -> list:
+    """Fit settings together. If that breaks down, fit them one by one, and give the error for those to blame."""
     try:
         with np.errstate(over="raise", invalid="raise", divide="raise"):
-            fits = family.fit(domain, counts.fit, settings)
+            return family.fit(domain, counts, settings)
     except (FloatingPointError, np.linalg.LinAlgError) as error:
         if len(settings) == 1:
-            return [_Outcome(failure=f"{type(error).__name__}: {error}")]
-        return [outcome for setting in settings for outcome in _fit_stack(domain, family, [setting], counts)]
-    return [_Outcome(*fit, *(accuracy(fit.scores > family.threshold, part) for part in counts)) for fit in fits]
+            return [error]
+        return [fit for setting in settings for fit in _fit_stack(domain, family, [setting], counts)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.expressions import text
 from foldwise.models.cascade import CASCADE, CascadeSetting
 from foldwise.models.mlp import MLP, MlpSetting
+from foldwise.models.network_search import NetworkSearch
 from foldwise.models.pattern_search import PatternSearch
 from foldwise.operators.histories import gap_verdict
 from foldwise.operators.ordering import top_per_group
@@ -67,9 +68,8 @@ REGULARISATION_RUNS = [OVERSIZED._replace(alpha=0.0), OVERSIZED._replace(alpha=0
 OUTCOME = ("train_accuracy", "validation_accuracy", "iterations", "converged")
 
 
-def _search(problems: Problems, settings: Sequence[MlpSetting]) -> PatternSearch:
-    stacks = set(map(MLP.stack_key, settings))
-    return PatternSearch(problems.packed, ATTRIBUTES, MLP, lambda _: settings, lanes=len(stacks))
+def _search(problems: Problems, settings: Sequence[MlpSetting]) -> NetworkSearch:
+    return NetworkSearch(problems.packed, ATTRIBUTES, MLP, lambda _: settings, lanes=1)
 
 
 def _with_outcome(trials: DataFrame, winners: DataFrame) -> DataFrame:

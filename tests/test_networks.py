@@ -1,13 +1,14 @@
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from foldwise.functions import networks
-from foldwise.models import mlp
 from foldwise.models.deep import DeepRegressor, DeepSetting, Schedule
-from foldwise.models.mlp import MLP, MlpSetting
-from foldwise.models.pattern_search import PatternSearch
-from foldwise.models.shards import TrainingRows
+from foldwise.models.mlp import MLP, WORKER_CASES, MlpSetting, Training
+from foldwise.models.network_search import NetworkSearch
+from foldwise.models.shards import Cut, TrainingRows
 from foldwise.plans import deep_regression, network_classifiers
 from foldwise.plans.classification import HAS_FIVE_OF_EACH, Problems
 from foldwise.roles import Roles
@@ -33,14 +34,29 @@ def test_gradients_of_a_stack_match_finite_differences(activation):
 
 def test_the_rate_halves_after_every_fifteen_stale_epochs():
     schedule, rates = Schedule(rate=1.0), []
-    while schedule.epoch < 35:
-        epochs = schedule.next_epochs(at_most=8)
-        rates += [schedule.rate] * len(epochs)
-        schedule.note([3 if epoch == 1 else 2 for epoch in epochs])
+    for loss in [3] + [2] * 39:
+        rates.append(schedule.rate)
+        schedule.note(loss)
     assert rates == [1] * 17 + [0.5] * 15 + [0.25] * 8
     assert schedule.best_epoch == 2
 
 
+def test_any_fall_in_loss_is_an_improvement():
+    schedule = Schedule(rate=1.0)
+    assert all(schedule.note(0.999**epoch) for epoch in range(100))
+    assert (schedule.rate, schedule.best_epoch) == (1, 100)
+
+
+def test_the_kept_network_is_the_average_with_the_lowest_held_out_loss(spark):
+    frame = spark.range(400).selectExpr("id", "sin(id) AS a", "a + cos(id * id) AS y")
+    learner = DeepRegressor(TrainingRows(frame, Roles("id", ("a",), ("y",)), "id % 2"), batch_rows=16, shard_rows=100)
+    (run,) = learner.fit_each([Cut((0,), (1,))], DeepSetting((16,), 0.05, 0, 0), epochs=400)
+    a, y = frame.where("id % 2 = 1").toPandas()[["a", "y"]].to_numpy().T
+    assert run.schedule.best_epoch == np.argmin(run.held_out) + 1 == len(run.losses) - 50
+    loss = brute_force.mse(run.best(a[:, None])[:, 0], y) / run.best.deviation[-1] ** 2
+    assert loss == pytest.approx(min(run.held_out), rel=1e-5)
+
+
 def test_averaging_several_shards_learns_a_curved_target(spark):
     frame = spark.range(8000).selectExpr("id", "sin(id) AS a", "cos(1.7 * id) AS b", "abs(a) - a * b AS y")
     run = DeepRegressor(TrainingRows(frame, Roles("id", ("a", "b"), ("y",)))).fit(DeepSetting((32,), 0.01, 0, 0), 20)
@@ -55,27 +71,43 @@ def test_deep_regressor_beats_the_mean_and_writes_its_losses(spark, data_dir, tm
     assert sorted(pd.read_parquet(Output(spark, tmp_path).current().path("losses")).epoch) == list(range(1, 113))
 
 
-def test_deep_study_refits_the_better_setting_for_its_budget(spark, data_dir, tmp_path, monkeypatch):
+def test_deep_study_refits_the_better_setting_for_its_budget(spark, data_dir, tmp_path):
     hopeless, sound = DeepSetting((1,), 0.01, 0.1, 0), DeepSetting((48,), 0.01, 1e-4, 0.05)
-    monkeypatch.setattr("foldwise.models.shards.USUAL_ROWS", 200)
     result = deep_regression.deep_regression_study(spark, data_dir, tmp_path, grid=[hopeless, sound]).toPandas()
     assert set(result.setting) == {2}
     assert brute_force.relative_test_error(result, tables.samples(data_dir)) < 0.35
     assert set(result.epochs) == {len(pd.read_parquet(Output(spark, tmp_path).current().path("losses")))}
 
 
-@pytest.mark.parametrize("scale", [1, 10**9])
-def test_an_epoch_is_bounded_at_any_number_of_cases(scale):
+@pytest.mark.parametrize("batch", [8, 16, 32, 64, 200])
+def test_an_epoch_takes_every_case_once_in_batches_of_the_stated_size(batch):
     first, second = ATTRIBUTES.codes().T[:2]
-    counts = np.column_stack([first != second, first == second]) * scale
-    (fit,) = mlp.fit_networks(ATTRIBUTES, counts, [MlpSetting(rate=0.02, batch=2, max_epochs=3)])
-    assert ((fit.scores > 0.5) == (first == second)).all()
+    counts = np.column_stack([first != second, first == second]) * 1001
+    training = Training(ATTRIBUTES, counts, [MlpSetting(rate=0.05, batch=batch, max_epochs=1)])
+    shares = [training.cases_of(worker) for worker in range(training.workers)]
+    assert set(np.bincount(np.concatenate(shares))) == {1001} and max(map(len, shares)) <= WORKER_CASES + batch
+    weights, moments, steps = map(sum, zip(*map(training.descend, range(training.workers))))
+    assert steps == math.ceil(432_432 / batch)
+    training.finish_leg(weights, moments, steps)
+    assert ((training.results()[0].scores > 0.5) == (first == second)).all()
+
+
+def test_a_worker_has_as_few_cases_at_any_size_of_the_problem():
+    training = Training(ATTRIBUTES, np.full((ATTRIBUTES.patterns, 2), 10**9), [MlpSetting(batch=8)])
+    cells = training.cases_of(training.workers - 1)
+    assert len(cells) == WORKER_CASES and len(set(cells)) == 2 * ATTRIBUTES.patterns
+
+
+def test_many_workers_learn_together(spark, data_dir):
+    problems, setting = Problems(spark, data_dir, "problem = 'p1'"), MlpSetting(rate=0.05, batch=16, max_epochs=130)
+    (fit,) = NetworkSearch(problems.packed, ATTRIBUTES, MLP, lambda _: [setting], 1, worker_cases=64).fit_all().collect()
+    assert fit.train_accuracy > 0.95 and len(fit.details.losses) == fit.iterations
 
 
 def test_a_diverging_trial_is_recorded_and_the_search_goes_on(spark, tiny_dir):
     settings = [MlpSetting(solver="sgd", rate=rate, max_epochs=50) for rate in (1e30, 0.1)]
     problems = Problems(spark, tiny_dir, HAS_FIVE_OF_EACH, validation_share=0.2)
-    trials, winners = PatternSearch(problems.packed, ATTRIBUTES, MLP, lambda _: settings, lanes=1).tune()
+    trials, winners = NetworkSearch(problems.packed, ATTRIBUTES, MLP, lambda _: settings, lanes=1).tune()
     for trial in trials.where("trial = 1").collect():
         assert (trial.place, trial.validation_accuracy, trial.iterations) == (2, None, None)
         assert "FloatingPointError" in trial.failure

@@ -3,6 +3,9 @@
 With both columns standardised, a row's *radius* is the Chebyshev distance to its k-th nearest other row.
 The estimate needs, for each row and each of the two columns, the number of rows strictly within that radius.
 Equal rows are one *point* with a number of ``copies``, so hot values cost nothing extra.
+
+Radii come from one neighbour join in cells. The counts are differences of ranks, read from sorted *slabs* of each
+column, which all pairs with that column share. No task holds a whole column or a whole pair.
 """
 
 import itertools
@@ -11,102 +14,156 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import to_matrix, to_vector
-from foldwise.functions.expressions import is_finite, number, quoted
-from foldwise.functions.spatial import SLACK, PointBlock, Probes
+from foldwise.functions.arrays import list_to_matrix, members, to_matrix, to_vector
+from foldwise.functions.expressions import is_finite, number, numbers, quoted
+from foldwise.functions.spatial import SLACK
 from foldwise.operators.correlation import PairMoments
 from foldwise.operators.neighbours import NeighbourJoin
-from foldwise.operators.ordering import Ordered
-from foldwise.runtime import materialise, small_frame
+from foldwise.runtime import concurrently, materialise, shuffle_width, small_frame
 
 
-def digamma(x):
-    """The digamma function for x >= 1, by its recurrence and asymptotic series."""
+def digamma(x, log=np.log):
+    """The digamma function for x >= 1, by its recurrence and asymptotic series. With Spark's ``log``, of a column."""
     far = x + 6.0
-    series = np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - 1 / (252 * far**6)
+    series = log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - 1 / (252 * far**6)
     return series - sum(1 / (x + step) for step in range(6))
 
 
-def _points(frame: DataFrame, pairs: dict[int, tuple[str, str]], moments: PairMoments) -> DataFrame:
-    def standardised(pair: tuple[str, str]) -> str:
-        scaling = zip(pair, moments.means(*pair), moments.deviations(*pair))
-        return ", ".join(f"({quoted(name)} - {number(mean)}) / {number(spread)}" for name, mean, spread in scaling)
-
-    cells = ", ".join(f"{at}, {standardised(pair)}" for at, pair in pairs.items())
-    rows = frame.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, x, y)").where(is_finite("x", "y"))
-    return rows.groupBy("pair", "x", "y").agg(F.expr("count(*) AS copies"))
-
-
-def _terms_by_pair(points: DataFrame, pairs: int, k: int) -> DataFrame:
-    """Each pair's ``terms``, the digammas of its counts summed over rows, with one task to a pair."""
-
-    def measure(table):
-        values, copies, unit = to_matrix(table, ["x", "y"]), to_vector(table, "copies"), np.ones(2)
-        block = PointBlock(np.repeat(values, np.minimum(copies, k + 1), axis=0), unit, np.inf, capacity=128)
-        probes = Probes(values, np.broadcast_to(unit, values.shape), np.full(len(values), np.inf))
-        radius = block.nearest(probes, k + 1).kth_distance(k + 1, len(values)) * (1 - SLACK)
-        terms = 0.0
-        for column, order in zip(values.T, values.T.argsort()):
-            ascending, reach, upto = column[order], radius[order], np.append(0, np.cumsum(copies[order]))
-            start, stop = ascending.searchsorted(ascending - reach, "right"), ascending.searchsorted(ascending + reach)
-            terms += copies[order] @ digamma(np.maximum(upto[stop] - upto[start], 1))
-        return pa.table({"pair": table["pair"][:1], "terms": [terms]})
-
-    tasks = min(pairs, points.sparkSession.sparkContext.defaultParallelism)
-    return points.repartitionById(tasks, F.col("pair")).groupBy("pair").applyInArrow(measure, "pair int, terms double")
-
-
-def _radii(points: DataFrame, rows: int, k: int) -> DataFrame:
-    """Each point's radius, from one neighbour join. A third coordinate keeps the pairs out of each other's reach."""
-    apart = number(4 * math.sqrt(rows))
-    vectors = points.selectExpr("monotonically_increasing_id() AS id", f"array(x, y, pair * {apart}) AS vector", "*")
-    nearest = NeighbourJoin(k, [1.0] * 3, "chebyshev").within(materialise(vectors))
-    reached = nearest.selectExpr("*", "copies + sum(neighbour_copies) OVER (PARTITION BY id ORDER BY place) AS within")
-    radius = f"if(copies > {k}, 0, min(distance) * {number(1 - SLACK)}) AS radius"
-    return reached.where(f"within > {k}").groupBy("id", *points.columns).agg(F.expr(radius))
-
-
-def _terms_by_join(points: DataFrame, rows: int, k: int) -> DataFrame:
-    """The same terms for columns of any length.
-
-    Both ends of every radius are sorted in among the values, so a count is the difference of two running totals.
-    """
-    marks = _radii(points, rows, k).selectExpr("*", "posexplode(array(x, y)) AS (axis, value)").selectExpr(
-        "id", "pair", "axis", "copies", "stack(3, value - radius, -1, value, 0, value + radius, 1) AS (mark, side)"
+def _radii(centred: DataFrame, spreads: dict[tuple[int, int], np.ndarray], k: int, rows: int, block: int) -> DataFrame:
+    """Each pair's points with their radius. A third coordinate keeps the pairs out of each other's reach."""
+    cells = ", ".join(
+        f"{at}, values[{one}] / {number(spread[0])}, values[{other}] / {number(spread[1])}"
+        for at, ((one, other), spread) in enumerate(spreads.items())
+    )
+    scaled = centred.selectExpr(f"stack({len(spreads)}, {cells}) AS (pair, x, y)").where(is_finite("x", "y"))
+    points = scaled.groupBy("pair", "x", "y").agg(F.expr("count(*) AS copies"))
+    points = materialise(points.withColumn("id", F.monotonically_increasing_id()))
+    vectors = points.selectExpr("*", f"array(x, y, pair * {number(4 * math.sqrt(rows))}) AS vector")
+    join = NeighbourJoin(k + 1, [1.0] * 3, "chebyshev", broadcast_bytes=0, block_rows=block)
+    nearest = join.between(vectors, vectors.select("id", "vector", "copies"), distinct_points=True)
+    reached = "sum(neighbour_copies) OVER (PARTITION BY id ORDER BY distance, neighbour_id) AS n"
+    last = nearest.selectExpr("*", reached).where(f"n > {k} AND n - neighbour_copies <= {k}")
+    return last.selectExpr(*points.columns, f"distance * {number(1 - SLACK)} AS radius")
+
+
+class _RankedColumns:
+    """The distinct values of every column in slabs, counted separately for the rows where each partner is finite."""
+
+    def __init__(self, centred: DataFrame, width: int, slabs: int):
+        self.width, self.slabs = width, slabs
+        finite = "transform(values, value -> double(coalesce(abs(value) < double('inf'), false))) AS finite"
+        values = centred.selectExpr(finite, "posexplode(values) AS (column, value)").where(is_finite("value"))
+        values = materialise(values.groupBy("column", "value", "finite").agg(F.expr("count(*) AS copies")))
+        quantiles = F.expr(f"percentile_approx(value, {numbers(np.arange(1, slabs) / slabs)}, {100 * slabs})")
+        self.edges = {column: np.array(edges) for column, edges in values.groupBy("column").agg(quantiles).collect()}
+        self.values = values.withColumn("slab", self.slab_of("value"))
+        sizes, sums = np.zeros((width, slabs, width)), (F.expr(f"sum(copies * finite[{at}])") for at in range(width))
+        for slab, *by_partner in self.values.groupBy("slab").agg(*sums).collect():
+            sizes[divmod(slab, slabs)] = by_partner
+        self.rows, self.before = sizes.max(axis=2).ravel(), (sizes.cumsum(axis=1) - sizes).reshape(-1, width)
+
+    def slab_of(self, value: str) -> Column:
+        edges, slabs = self.edges, self.slabs
+
+        @F.arrow_udf("bigint")
+        def locate(columns: pa.Array, values: pa.Array) -> pa.Array:
+            found = np.empty(len(values), np.int64)
+            for column, rows in members(columns.to_numpy()):
+                found[rows] = column * slabs + edges[column].searchsorted(values.to_numpy()[rows])
+            return pa.array(found)
+
+        return locate("column", value)
+
+    def terms(self, spans: DataFrame, block: int) -> DataFrame:
+        """Per ``pair``, the summed digammas of the rows strictly between ``low`` and ``high`` of each span.
+
+        A span visits the slabs of its two ends. A slab with many rows is copied to several parts that share its
+        visitors. Spans within one slab are summed up there, so only the few others are shuffled again.
+        """
+        width, before = self.width, self.before
+
+        def rank(key, visitors, values):
+            slab, values = key[0].as_py(), values.sort_by("value")
+            weights = list_to_matrix(values, "finite", width) * to_vector(values, "copies")[:, None]
+            upto, ascending = np.vstack([before[slab], weights]).cumsum(axis=0), to_vector(values, "value")
+            (low, high), partner = to_matrix(visitors, ["low", "high"]).T, to_vector(visitors, "partner")
+            has_low, has_high = to_matrix(visitors, ["low_slab", "high_slab"]).T == slab
+            closer = has_high * upto[ascending.searchsorted(high), partner]
+            closer -= has_low * upto[ascending.searchsorted(low, "right"), partner]
+            whole, copies = has_low & has_high, to_vector(visitors, "copies")
+            counted = pa.table({
+                "pair": visitors["pair"],
+                "span": pa.array(to_vector(visitors, "span"), mask=whole),
+                "copies": copies * ~whole,
+                "closer": closer * ~whole,
+                "terms": whole * copies * digamma(np.maximum(closer, 1)),
+            })
+            summed = counted.group_by(["pair", "span"], use_threads=False)
+            return summed.aggregate([(name, "sum") for name in ("copies", "closer", "terms")])
+
+        # The visitors of a slab come from its own rows and from those of the slabs beside it.
+        blocks = np.convolve(self.rows, np.ones(3))[1:-1] * width // (16 * block)
+        parts = small_frame(spans.sparkSession, enumerate(blocks.astype(int) + 1), "slab bigint, parts bigint")
+        ends = spans.withColumns({f"{end}_slab": self.slab_of(end) for end in ("low", "high")})
+        visits = ends.selectExpr("*", "explode(array_distinct(array(low_slab, high_slab))) AS slab")
+
+        def by_part(side: DataFrame, part: str) -> GroupedData:
+            parted = side.join(F.broadcast(parts), "slab").selectExpr(*side.columns, f"{part} AS part")
+            return parted.repartition(shuffle_width(side.sparkSession), "slab", "part").groupBy("slab", "part")
+
+        left = by_part(visits, "pmod(xxhash64(span), parts)")
+        right = by_part(self.values, "explode(sequence(0L, parts - 1))")
+        schema = "pair int, span bigint, copies_sum bigint, closer_sum double, terms_sum double"
+        crossing = F.max("copies_sum") * digamma(F.greatest(F.sum("closer_sum"), F.lit(1.0)), F.log)
+        by_span = left.cogroup(right).applyInArrow(rank, schema).groupBy("pair", "span")
+        return by_span.agg((F.sum("terms_sum") + crossing).alias("terms")).groupBy("pair").sum("terms")
+
+
+def _spans(radii: DataFrame, spreads: dict[tuple[int, int], np.ndarray]) -> DataFrame:
+    """Each radius as a span of each of its two columns, in that column's own units."""
+    sides = ", ".join(
+        f"struct({pair[side]} AS column, {pair[1 - side]} AS partner, {number(spread[side])} AS spread)"
+        for pair, spread in spreads.items()
+        for side in (0, 1)
+    )
+    both = radii.selectExpr("*", "posexplode(array(x, y)) AS (side, value)")
+    return both.selectExpr("*", f"array({sides})[2 * pair + side] AS own").selectExpr(
+        *("pair", "2 * id + side AS span", "copies", "own.column", "own.partner"),
+        "(value - radius) * own.spread AS low",
+        "(value + radius) * own.spread AS high",
     )
-    ordered = Ordered.by_range(marks, ["pair", "axis"], ["mark", "-side", "id"])
-    passed = ordered.running({"n": "if(side = 0, copies, 0)"}).rows()
-    counts = passed.groupBy("id", "pair", "axis", "copies").agg(F.expr("greatest(sum(side * n), 1) AS closer"))
-
-    @F.arrow_udf("double")
-    def digammas(closer: pa.Array) -> pa.Array:
-        return pa.array(digamma(closer.to_numpy()))
-
-    return counts.select("pair", (F.col("copies") * digammas("closer")).alias("terms"))
 
 
 def mutual_information(
-    frame: DataFrame, inputs: Sequence[str], targets: Sequence[str], k: int = 3, task_rows: int = 1 << 21
+    frame: DataFrame, inputs: Sequence[str], targets: Sequence[str], k: int = 3, block_rows: int = 1 << 17
 ) -> DataFrame:
-    """The estimate, in nats, for each input and target over the ``n`` rows where both are finite.
+    """The exact estimate, in nats, for each input and target over the ``n`` rows where both are finite.
 
-    A pair of at most ``task_rows`` rows is measured in one task, and longer ones by a distributed join and sort.
-    Both ways are exact. ``mi`` is null for ``k`` rows or fewer, and 0 if either column is constant.
+    A cell or slab holds about ``block_rows`` points at most, and never more than about half of a pair's.
+    ``mi`` is null for ``k`` rows or fewer, and 0 if either column is constant.
     """
-    moments, pairs = PairMoments(frame, [*inputs, *targets]), list(itertools.product(inputs, targets))
-    sizes, totals = [moments.count(*pair) for pair in pairs], {}
-    if varying := {at: pair for at, pair in enumerate(pairs) if sizes[at] > k and moments.deviations(*pair).all()}:
-        points, longest = _points(frame, varying, moments), max(sizes)
-        terms = _terms_by_pair(points, len(pairs), k) if longest <= task_rows else _terms_by_join(points, longest, k)
-        totals = dict(terms.groupBy("pair").sum("terms").collect())
-
-    def estimate(at: int) -> float | None:
-        if at in totals:
-            return max(0.0, float(digamma(sizes[at]) + digamma(k)) - totals[at] / sizes[at])
-        return 0.0 if sizes[at] > k else None
-
-    rows = ((*pair, sizes[at], estimate(at)) for at, pair in enumerate(pairs))
-    return small_frame(frame.sparkSession, rows, "input_name string, target string, n bigint, mi double")
+    names, pairs = [*inputs, *targets], list(itertools.product(inputs, targets))
+    moments, totals = PairMoments(frame, names), {}
+    if varying := [pair for pair in pairs if moments.count(*pair) > k and moments.deviations(*pair).all()]:
+        centres = {name: mean for pair in varying for name, mean in zip(pair, moments.means(*pair))}
+        shifted = (f"{quoted(name)} - {number(centres.get(name))}" for name in names)
+        centred = frame.selectExpr(f"array({', '.join(shifted)}) AS values")
+        spreads = {tuple(map(names.index, pair)): moments.deviations(*pair) for pair in varying}
+        rows = max(moments.count(*pair) for pair in varying)
+        radii, columns = concurrently(
+            frame.sparkSession,
+            lambda: _radii(centred, spreads, k, rows, min(block_rows, rows)),
+            lambda: _RankedColumns(centred, len(names), max(2, math.ceil(rows / block_rows))),
+        )
+        totals = {varying[at]: total for at, total in columns.terms(_spans(radii, spreads), block_rows).collect()}
+
+    def estimate(pair: tuple[str, str], n: int) -> float | None:
+        if pair in totals:
+            return max(0.0, float(digamma(n) + digamma(k)) - totals[pair] / n)
+        return 0.0 if n > k else None
+
+    found = ((*pair, moments.count(*pair), estimate(pair, moments.count(*pair))) for pair in pairs)
+    return small_frame(frame.sparkSession, found, "input_name string, target string, n bigint, mi double")

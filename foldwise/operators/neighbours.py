@@ -6,9 +6,10 @@ columns are carried into the result, those of the points with the prefix ``neigh
 * ``group``, on both sides: a small integer such as a fold. Points of a query's own group are passed over.
 * ``scale``, on the queries: that query's own divisors, none larger than the join's.
 
-A point table that is counted and found small is broadcast. Otherwise space is cut into cells: a query
-gets a radius from its own cell and then visits only the cells within that radius. Crowded cells are
-split on both sides, so a search holds about ``block_rows`` points at most, and as many queries.
+Space is cut into cells: a query gets a radius from its own cell and then visits only the cells within that radius.
+Crowded cells are split on both sides, so a search holds about ``block_rows`` points at most, and as many queries.
+An exact join, whose result cannot depend on the cells, instead broadcasts points that are counted and found few.
+Vectors that fill dozens of dimensions are near every cell; ``nearest_in_blocks`` is for those.
 """
 
 import logging
@@ -35,7 +36,7 @@ log = logging.getLogger(__name__)
 # The Minkowski power of each named distance.
 METRICS = {"euclidean": 2.0, "manhattan": 1.0, "chebyshev": math.inf}
 
-SEARCH_COLUMNS = ("vector", "scale", "group", "radius", "cell", "meeting")
+SEARCH_COLUMNS = ("vector", "scale", "group", "radius", "cell", "meeting", "task")
 
 # Cells are cut from a pilot sample with at least this many points per cell, and at most so many numbers in all.
 PILOT_PER_CELL = 16
@@ -53,6 +54,14 @@ def as_vectors(frame: DataFrame, id_column: str, inputs: Sequence[str], *extra:
     return frame.selectExpr(f"{quoted(id_column)} AS id", f"array({listed(inputs)}) AS vector", *extra)
 
 
+def _deal_meetings(side: DataFrame, meetings: int) -> GroupedData:
+    """Group by ``meeting``, dealt evenly over the tasks: their cost is computation, which bytes do not show."""
+    tasks = max(1, min(meetings, 4 * shuffle_width(side.sparkSession)))
+    # Spark confuses the sides of a cogroup that share columns, unless these are named anew.
+    numbered = side.toDF(*side.columns).selectExpr("*", f"int(meeting % {tasks}) AS task")
+    return numbered.repartitionById(tasks, F.col("task")).groupBy("task", "meeting")
+
+
 @dataclass(frozen=True)
 class NeighbourJoin:
     """The ``k`` nearest points of every query after dividing each input by ``scale``; ties go to the smaller id.
@@ -68,16 +77,25 @@ class NeighbourJoin:
     broadcast_bytes: int = 8 << 20
     block_rows: int = 1 << 17
 
-    def between(self, queries: DataFrame, points: DataFrame) -> DataFrame:
-        """One row per query ``id`` and ``place``, from 1, with ``neighbour_id`` and ``distance``."""
-        copies = [name for name in ("vector", "group") if name in points.columns]
-        return self._join(queries, top_per_group(points, copies, ["id"], self.k).drop("place"))
+    def between(self, queries: DataFrame, points: DataFrame, distinct_points: bool = False) -> DataFrame:
+        """One row per query ``id`` and ``place``, from 1, with ``neighbour_id`` and ``distance``.
+
+        ``distinct_points`` promises that no two points are equal, which saves the shuffle that thins out copies.
+        """
+        if not distinct_points:
+            copies = [name for name in ("vector", "group") if name in points.columns]
+            points = top_per_group(points, copies, ["id"], self.k).drop("place")
+        return self._join(queries, points)
 
     def within(self, rows: DataFrame) -> DataFrame:
         """The same within one table, where no row is its own neighbour."""
         rows = rows.withColumn("group", F.col("id"))
         return self._join(rows, top_per_group(rows.drop("scale"), ["vector"], ["id"], self.k + 1).drop("place"))
 
+    def nearest(self, queries: pa.Table, points: pa.Table) -> pa.Table:
+        """The part of the join that one task does, on points whose carried columns already have their prefix."""
+        return self._pairs(queries, *self._index(points))
+
     def _join(self, queries: DataFrame, points: DataFrame) -> DataFrame:
         """``points`` keeps only as many copies of a vector as any query can use."""
         prefixed = {name: f"neighbour_{name}" for name in points.columns if name not in SEARCH_COLUMNS}
@@ -88,7 +106,7 @@ class NeighbourJoin:
         fixed_width = all(isinstance(field.dataType, NumericType) for field in theirs)
         if not count:
             return queries.sparkSession.createDataFrame([], schema)
-        if fixed_width and 8 * count * (len(self.scale) + len(theirs)) <= self.broadcast_bytes:
+        if self.reach == 1 and fixed_width and 8 * count * (len(self.scale) + len(theirs)) <= self.broadcast_bytes:
             return self._broadcast_join(queries, points.toArrow(), schema)
         per_cell = count * PILOT_PER_CELL * len(self.scale) // MAX_PILOT_VALUES
         block_rows = max(self.block_rows, min(2 * per_cell, MAX_BLOCK_VALUES // len(self.scale)))
@@ -115,7 +133,7 @@ class NeighbourJoin:
         no_pairs = to_arrow_schema(schema).empty_table()
 
         def search(visitors, own_points):
-            return self._pairs(visitors, *self._index(own_points)) if len(visitors) and len(own_points) else no_pairs
+            return self.nearest(visitors, own_points) if len(visitors) and len(own_points) else no_pairs
 
         candidates = self._meet(visits, residents, every_point=True).applyInArrow(search, schema)
         return top_per_group(candidates.drop("place"), ["id"], ["distance", "neighbour_id"], self.k)
@@ -128,7 +146,7 @@ class NeighbourJoin:
             if len(visitors) and len(own_points):
                 _, block = self._index(own_points)
                 radius = block.nearest(self._probes(visitors), self.k, FIRST_REACH).kth_distance(self.k, len(visitors))
-            return visitors.drop_columns("meeting").append_column("radius", pa.array(radius))
+            return visitors.drop_columns(["meeting", "task"]).append_column("radius", pa.array(radius))
 
         schema = widened_schema(at_home.drop("cell"), "radius", "double")
         return self._meet(at_home, residents, every_point=False).applyInArrow(bound, schema)
@@ -161,7 +179,7 @@ class NeighbourJoin:
     def _meet(self, visits: DataFrame, points: DataFrame, every_point: bool) -> PandasCogroupedOps:
         """Cogroup by cell, cutting a crowded cell into parts so that each query part meets each point part.
 
-        Every such ``meeting`` gets a task of its own. Without ``every_point`` only the first point part is met.
+        Such ``meeting`` groups are dealt in turn to the tasks. Without ``every_point`` only the first point part is met.
         """
         parts, meetings = self._plan_meetings(visits, points, every_point)
         query_part, point_part = "pmod(xxhash64(id), query_parts)", "pmod(xxhash64(neighbour_id), point_parts)"
@@ -175,7 +193,7 @@ class NeighbourJoin:
         def by_meeting(side: DataFrame, original: DataFrame) -> GroupedData:
             meeting = "int(first_meeting + query_part * met_parts + point_part) AS meeting"
             numbered = side.selectExpr(*map(quoted, original.drop("cell").columns), meeting)
-            return numbered.repartitionById(max(meetings, 1), F.col("meeting")).groupBy("meeting")
+            return _deal_meetings(numbered, meetings)
 
         return by_meeting(visitors, visits).cogroup(by_meeting(residents, points))
 
@@ -226,6 +244,34 @@ class NeighbourJoin:
         return pa.table(carried | {"distance": distance, "place": (rank + 1).astype(np.int32)})
 
 
+def nearest_in_blocks(rows: DataFrame, joins: Sequence[NeighbourJoin], block_rows: int = 1 << 15) -> DataFrame:
+    """What ``within`` gives for each of several joins, told apart by ``metric``, from one pass over pairs of blocks.
+
+    Rows are hashed into blocks, so equal vectors cannot crowd one. A task meets one block of queries with one block
+    of points and passes on only the nearest k. Nothing but the rows themselves is stored.
+    """
+    k, rows = max(join.k for join in joins), materialise(rows.withColumn("group", F.col("id")))
+    points = top_per_group(rows, ["vector"], ["id"], k + 1).drop("place")
+    points = points.withColumnsRenamed({name: f"neighbour_{name}" for name in rows.drop(*SEARCH_COLUMNS).columns})
+    carried = (field for side in (rows, points) for field in side.drop(*SEARCH_COLUMNS).schema)
+    schema = StructType(list(carried)).add("distance", "double").add("place", "integer").add("metric", "string")
+    no_pairs, blocks = to_arrow_schema(schema).empty_table(), max(2, math.ceil(rows.count() / block_rows))
+
+    def search(queries, own_points):
+        if not (len(queries) and len(own_points)):
+            return no_pairs
+        found = ((str(join.metric), join.nearest(queries, own_points)) for join in joins)
+        return pa.concat_tables(pairs.append_column("metric", pa.repeat(name, len(pairs))) for name, pairs in found)
+
+    def by_meeting(side: DataFrame, own_step: int, other_step: int) -> GroupedData:
+        first = f"pmod(xxhash64(group), {blocks}) * {own_step}"
+        meetings = f"explode(sequence({first}, {first} + {(blocks - 1) * other_step}, {other_step}L)) AS meeting"
+        return _deal_meetings(side.selectExpr("*", meetings), blocks**2)
+
+    candidates = by_meeting(rows, blocks, 1).cogroup(by_meeting(points, 1, blocks)).applyInArrow(search, schema)
+    return top_per_group(candidates.drop("place"), ["id", "metric"], ["distance", "neighbour_id"], k)
+
+
 def neighbour_mean(target: str, weighting: str) -> str:
     """Aggregate SQL for the ``uniform`` or inverse-``distance`` mean of the neighbours' target.
 

@@ -33,11 +33,11 @@ def test_digamma_equals_the_harmonic_numbers():
     np.testing.assert_allclose(digamma(counts), harmonic_digamma(counts), atol=1e-8)
 
 
-@pytest.mark.parametrize("task_rows", [1 << 21, 700])
-def test_mutual_information_matches_the_definition_with_ties_and_hot_values(spark, awkward_dir, task_rows):
+@pytest.mark.parametrize("block_rows", [1 << 17, 200])
+def test_mutual_information_matches_the_definition_with_ties_and_hot_values(spark, awkward_dir, block_rows):
     rows = tables.samples(awkward_dir, finite=[])
     rows.loc[rows.x1 == 1.5, "y2"] = 0.0
-    result = mutual_information(spark.createDataFrame(rows), ["x1", "x8", "x10"], ["y1", "y2"], task_rows=task_rows)
+    result = mutual_information(spark.createDataFrame(rows), ["x1", "x8", "x10"], ["y1", "y2"], 3, block_rows)
     for row in result.collect():
         expected = kraskov(rows[[row.input_name, row.target]].to_numpy())
         assert row.mi == pytest.approx(expected, abs=1e-6)

@@ -13,6 +13,9 @@ from foldwise.operators.quantiles import grouped_quartiles
 # Sorts the best trial first: 'mee' is an error, and every other metric is a score.
 BADNESS = "if(metric = 'mee', val_score, -val_score)"
 
+# Trials are numbered as they start, so those that are still changing share a few buckets of a stored table.
+TRIAL_BUCKET = "trial_id div 4096"
+
 
 def current_attempts(trials: DataFrame) -> DataFrame:
     """Each trial's highest attempt, once."""

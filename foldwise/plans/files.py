@@ -7,7 +7,7 @@ from foldwise.models.linear import RIDGE, fit_table
 from foldwise.operators import profiling, trials
 from foldwise.operators.encoding import declared_indicators
 from foldwise.operators.ordering import first_per_group
-from foldwise.runtime import concurrently, materialise
+from foldwise.runtime import concurrently, materialise, stage
 from foldwise.sources import csv_exports, text_files
 from foldwise.sources.outputs import KeyedTable, Output
 from foldwise.sources.tables import ATTRIBUTES, INPUTS, MEASUREMENTS, PREDICTIONS, TARGETS, read_table
@@ -22,7 +22,7 @@ def load_numeric_files(spark: SparkSession, data_dir: str, output: str | None =
 
     Writes the typed tables ``labelled`` and ``blind`` and a ``quarantine`` of bad lines; returns every line's status.
     """
-    parsed = materialise(text_files.parse_numeric_lines(text_files.read_numeric_lines(spark, data_dir)))
+    parsed = stage(text_files.parse_numeric_lines(text_files.read_numeric_lines(spark, data_dir)))
     readable = "status IN ('ok', 'incomplete')"
     records = parsed.where(readable).drop("line")
     Output(spark, output).save_all(
@@ -38,7 +38,7 @@ def load_categorical_files(spark: SparkSession, data_dir: str, output: str | Non
 
     Writes the good ``cases`` by problem and subset and a ``quarantine`` of bad lines; returns every line's status.
     """
-    parsed = materialise(text_files.parse_categorical_lines(text_files.read_categorical_lines(spark, data_dir)))
+    parsed = stage(text_files.parse_categorical_lines(text_files.read_categorical_lines(spark, data_dir)))
     with Output(spark, output).publish() as version:
         concurrently(
             spark,
@@ -53,7 +53,7 @@ def csv_files_to_submission(spark: SparkSession, data_dir: str, output: str | No
 
     Writes the CSV ``submission`` and a ``quarantine`` of bad and incomplete lines; returns the predictions.
     """
-    parsed = materialise(text_files.parse_numeric_lines(text_files.read_numeric_lines(spark, data_dir)))
+    parsed = stage(text_files.parse_numeric_lines(text_files.read_numeric_lines(spark, data_dir)))
     records = text_files.first_records(parsed)
     model = fit_table(records.where("kind = 'labelled'"), MEASUREMENTS, RIDGE)
     scored = model.transform(records.where("kind = 'blind'"), INPUTS, PREDICTIONS)
@@ -73,7 +73,7 @@ def categorical_file_study(spark: SparkSession, data_dir: str, output: str | Non
     Writes the encoded ``cases``, ``quarantine``, ``class_counts``, ``attributes`` and the ``crosstab`` that it returns.
     """
     lines = text_files.read_categorical_lines(spark, data_dir)
-    parsed = materialise(text_files.parse_categorical_lines(lines, single_digits=True))
+    parsed = stage(text_files.parse_categorical_lines(lines, single_digits=True))
     cases = parsed.where("status = 'ok'").drop("line", "status")
     training = cases.where("subset = 'train'")
     return Output(spark, output).save_all(
@@ -122,7 +122,8 @@ class TrialStore(KeyedTable):
 
     def __init__(self, output: Output):
         identity = "trial_id bigint, attempt bigint, study_id bigint, dataset string, family string"
-        super().__init__(output, f"{identity}, status string, val_score double", ["trial_id"], revision="attempt")
+        schema = f"{identity}, status string, val_score double"
+        super().__init__(output, schema, ["trial_id"], revision="attempt", bucket=trials.TRIAL_BUCKET)
 
     def merge_attempts(self, attempts: DataFrame) -> None:
         """Merge rows of the trial log, in any order and any number of times."""

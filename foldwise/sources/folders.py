@@ -25,6 +25,31 @@ def touch(spark: SparkSession, location: str) -> None:
     files.create(path, False).close()
 
 
+def write_text(spark: SparkSession, location: str, content: str) -> None:
+    """Create a small text file that does not exist yet."""
+    files, path = _resolve(spark, location)
+    stream = files.create(path, False)
+    try:
+        stream.write(content.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    files, path = _resolve(spark, location)
+    stream = files.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    files, path = _resolve(spark, location)
+    return files.getContentSummary(path).getLength()
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """The location from the root of its file system, without scheme and host."""
     files, path = _resolve(spark, location)

@@ -5,15 +5,17 @@ the newest complete folder. So a rerun replaces the earlier result without delet
 that stops halfway leaves the earlier result readable. A location has one writer at a time.
 """
 
+import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.functions.expressions import quoted
@@ -24,6 +26,7 @@ from foldwise.sources import folders
 log = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_COMPLETE"
+MANIFEST = "_manifest.json"
 VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 
 
@@ -99,48 +102,66 @@ class Output:
 
 
 class KeyedTable:
-    """A stored table with one row per key: the one with the highest ``revision`` column.
+    """A stored table with one row per key: the one with the highest ``revision`` column, and of those the earliest.
 
-    A batch stores only its own rows, so its cost does not grow with the table. Every
-    ``snapshot_every`` batches the table is written out whole, which bounds the work of a read.
+    Keys fall into at most ``BUCKETS`` buckets by the integer SQL ``bucket``, which should keep keys together that
+    change together. A batch stores only its own rows. A bucket is written out whole once it has gathered
+    ``snapshot_every`` parts, which bounds the work of reading it; the other buckets are neither read nor rewritten.
+    Each version has a manifest of every bucket's parts, so earlier versions need not be opened.
     """
 
-    def __init__(self, output: Output, schema: str, keys: Sequence[str], revision: str, snapshot_every: int = 16):
+    BUCKETS = 4096
+
+    def __init__(
+        self, output: Output, schema: str, keys: Sequence[str], revision: str, bucket="0", snapshot_every: int = 16
+    ):
         self.output = output
         self.schema = schema
         self.keys = list(keys)
         self.revision = revision
+        self.bucket = F.expr(f"coalesce(pmod({bucket}, {self.BUCKETS}), 0)")
         self.snapshot_every = snapshot_every
 
     def read(self) -> DataFrame:
-        return self._newest(self._stored(self._paths()))
+        parts = self._manifest()
+        return self._newest(parts, parts)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Only the buckets that the keys of these rows fall into."""
+        touched = rows.select(self.bucket).distinct().collect()
+        return self._newest(self._manifest(), (str(bucket) for (bucket,) in touched))
 
     def put(self, rows: DataFrame) -> None:
         """Store rows with distinct keys. Storing the same rows again changes nothing."""
-        paths = self._paths()
+        parts = self._manifest()
         with self.output.publish() as version:
-            if len(paths) < self.snapshot_every:
-                version.save("changes", rows)
-            else:
-                version.save("snapshot", self._newest(self._stored(paths).unionByName(rows)))
+            for bucket, part in self._write(version, "changes", rows).items():
+                parts.setdefault(bucket, []).append(part)
+            if crowded := [bucket for bucket, own in parts.items() if len(own) > self.snapshot_every]:
+                rewritten = self._write(version, "snapshot", self._newest(parts, crowded))
+                parts |= {bucket: [part] for bucket, part in rewritten.items()}
+            folders.write_text(version.spark, version.path(MANIFEST), json.dumps(parts))
 
     def merge(self, batch: DataFrame) -> None:
-        """Insert new keys and replace rows by higher revisions; ignore the rest of the batch."""
-        offered, stored = self._newest(batch), self._stored(self._paths())
-        outdated = [offered[key] == stored[key] for key in self.keys]
-        self.put(offered.join(stored, [*outdated, offered[self.revision] <= stored[self.revision]], "left_anti"))
-
-    def _paths(self) -> list[str]:
-        paths = []
-        for version in self.output.versions():
-            if version.has("snapshot"):
-                return [*paths, version.path("snapshot")]
-            paths.append(version.path("changes"))
-        return paths
-
-    def _stored(self, paths: list[str]) -> DataFrame:
-        spark = self.output.spark
-        return spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(spark, [], self.schema)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.keys, [f"{quoted(self.revision)} DESC"])
+        """Insert new keys and replace rows by higher revisions. Reads pass over the rest of the batch."""
+        self.put(first_per_group(batch, self.keys, [f"{quoted(self.revision)} DESC"]))
+
+    def _manifest(self) -> dict[str, list[str]]:
+        current = self.output.current()
+        return json.loads(folders.read_text(current.spark, current.path(MANIFEST))) if current else {}
+
+    def _write(self, version: Version, name: str, rows: DataFrame) -> dict[str, str]:
+        """The new part of each bucket that these rows touch, relative to the table's location."""
+        bucketed = rows.withColumn("key_bucket", self.bucket).hint("rebalance", "key_bucket")
+        bucketed.write.parquet(version.path(name), partitionBy="key_bucket")
+        relative = version.path(name).removeprefix(f"{self.output.location}/")
+        written = (child for child in folders.children(version.spark, version.path(name)) if "=" in child)
+        return {child.partition("=")[2]: f"{relative}/{child}" for child in written}
+
+    def _newest(self, parts: dict[str, list[str]], buckets: Iterable[str]) -> DataFrame:
+        paths = [f"{self.output.location}/{part}" for bucket in buckets for part in parts.get(bucket, ())]
+        if not paths:
+            return small_frame(self.output.spark, [], self.schema)
+        stored = self.output.spark.read.schema(self.schema).parquet(*paths)
+        dated = stored.selectExpr("*", "_metadata.file_path AS _file")
+        return first_per_group(dated, self.keys, [f"{quoted(self.revision)} DESC", "_file"]).drop("_file")

@@ -1,11 +1,11 @@
 """Following streamed training logs to tell when early stopping ends each run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldwise.operators.histories import early_stopping
 from foldwise.operators.joins import attach
+from foldwise.operators.trials import TRIAL_BUCKET
 from foldwise.sources.outputs import KeyedTable, Output
 from foldwise.streaming.launch import launch
 from foldwise.streaming.replay import table_stream
@@ -19,7 +19,7 @@ STATUS_SCHEMA = (
 
 
 def _statuses(output: Output) -> KeyedTable:
-    return KeyedTable(output.child("statuses"), STATUS_SCHEMA, RUN, revision="batch")
+    return KeyedTable(output.child("statuses"), STATUS_SCHEMA, RUN, revision="batch", bucket=TRIAL_BUCKET)
 
 
 def start_watching(log: DataFrame, output: Output, **trigger) -> StreamingQuery:
@@ -28,14 +28,11 @@ def start_watching(log: DataFrame, output: Output, **trigger) -> StreamingQuery:
     A late epoch can undo a stop, so all losses are kept. They go to the table ``losses`` rather than into
     state per run, which would put a long run into one task.
     """
-    losses = KeyedTable(output.child("losses"), LOSS_SCHEMA, [*RUN, "epoch"], revision="epoch")
+    losses = KeyedTable(output.child("losses"), LOSS_SCHEMA, [*RUN, "epoch"], revision="epoch", bucket=TRIAL_BUCKET)
 
     def revise(batch: DataFrame, number: int) -> None:
         losses.put(batch.distinct())
-        # The range of ids lets Parquet's statistics skip the files of trials that ended long ago.
-        first, last = batch.selectExpr("min(trial_id)", "max(trial_id)").first()
-        recent = losses.read().where(F.col("trial_id").between(first, last))
-        touched = attach(recent, batch.select(*RUN).distinct(), RUN, "left_semi")
+        touched = attach(losses.read_around(batch), batch.select(*RUN).distinct(), RUN, "left_semi")
         _statuses(output).put(early_stopping(touched, RUN).selectExpr("*", f"{number}L AS batch"))
 
     rows = log.where("val_loss IS NOT NULL").select(*RUN, "epoch", "val_loss")

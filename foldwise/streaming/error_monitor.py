@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldwise.functions.expressions import distance, is_finite, squared_distance
-from foldwise.runtime import materialise
+from foldwise.operators.joins import attach
+from foldwise.runtime import materialise, stage
 from foldwise.sources.outputs import KeyedTable, Output
 from foldwise.sources.tables import PREDICTIONS, TARGETS, TARGETS_ONLY, read_table, usable_rows
 from foldwise.streaming.launch import first_arrivals, launch
@@ -17,7 +18,7 @@ SUMS = {"n": "1", "distance": distance(TARGETS, PREDICTIONS), "squared": squared
 
 def _daily_sums(output: Output) -> KeyedTable:
     schema = "model_id bigint, day date, n bigint, distance double, squared double, batch bigint"
-    return KeyedTable(output.child("daily_sums"), schema, DAY, revision="batch")
+    return KeyedTable(output.child("daily_sums"), schema, DAY, revision="batch", bucket="unix_date(day) div 7")
 
 
 def start_error_monitor(predictions: DataFrame, targets: DataFrame, output: Output, **trigger) -> StreamingQuery:
@@ -30,13 +31,12 @@ def start_error_monitor(predictions: DataFrame, targets: DataFrame, output: Outp
 
     def add_batch(batch: DataFrame, number: int) -> None:
         # Every partition must be read to its end, or its store of seen ids would not be committed.
-        batch.persist().count()
-        paired = batch.join(targets, "sample_id").selectExpr("*", "date(scored_at) AS day")
-        added = paired.groupBy(*DAY).agg(*(F.expr(f"sum({term}) AS new_{name}") for name, term in SUMS.items()))
-        pending = added.join(table.read(), DAY, "left").where(f"batch IS NULL OR batch < {number}")
+        arrived = stage(batch.selectExpr("model_id", "sample_id", *PREDICTIONS, "date(scored_at) AS day"))
+        sums = (F.expr(f"sum({term}) AS new_{name}") for name, term in SUMS.items())
+        added = materialise(attach(arrived, targets, ["sample_id"]).groupBy(*DAY).agg(*sums))
+        pending = added.join(table.read_around(added), DAY, "left").where(f"batch IS NULL OR batch < {number}")
         totals = (f"coalesce({name}, 0) + new_{name} AS {name}" for name in SUMS)
         table.put(pending.selectExpr(*DAY, *totals, f"{number}L AS batch"))
-        batch.unpersist()
 
     usable = first_arrivals(predictions.where(f"stage <> 'blind' AND {is_finite(*PREDICTIONS)}"), "prediction_id")
     return launch(usable.writeStream.foreachBatch(add_batch), output, **trigger)

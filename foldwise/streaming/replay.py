@@ -4,10 +4,12 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from foldwise.sources import folders
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import SCHEMAS, read_table, table_path
 
 BATCHES = 3
+TRIGGER_BYTES = 8 << 30
 
 
 def _batch_by_row(batches: int) -> str:
@@ -21,8 +23,10 @@ def table_batches(table: DataFrame, batches: int = BATCHES) -> Iterator[DataFram
     return (table.where(f"{number} = {batch}") for batch in range(batches))
 
 
-def table_stream(data_dir: str, name: str, output: Output, batches: int = BATCHES) -> DataFrame:
-    """One of the standard tables as a file stream with its declared schema.
+def table_stream(
+    data_dir: str, name: str, output: Output, batches: int = BATCHES, trigger_bytes: int = TRIGGER_BYTES
+) -> DataFrame:
+    """One of the standard tables as a file stream with its declared schema, in batches of at most ``trigger_bytes``.
 
     A table of several files is streamed in place, so a later run also picks up files added since. One with too
     few files is first split into ``arrivals`` in the output location, once, so that a restart sees the same stream.
@@ -35,7 +39,7 @@ def table_stream(data_dir: str, name: str, output: Output, batches: int = BATCHE
             with arrivals.publish() as version:
                 version.save("rows", table.selectExpr("*", f"{_batch_by_row(batches)} AS batch"), ["batch"])
         folder = arrivals.current().path("rows")
-    files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
+    batch_bytes = max(1, min(trigger_bytes, folders.total_bytes(spark, folder) // batches))
     # By default Spark ignores files that are a week older than the newest it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=max(1, files // batches), maxFileAge="36500d")
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     return reader.schema(SCHEMAS[name]).parquet(folder).select(*table.columns)

@@ -5,7 +5,7 @@ import pytest
 from foldwise.catalogue import statement
 from foldwise.models.linear import RIDGE
 from foldwise.plans import files
-from foldwise.sources import text_files
+from foldwise.sources import csv_exports, text_files
 from foldwise.sources.outputs import KeyedTable, Output
 from foldwise.streaming.replay import table_batches
 from tests import brute_force, tables
@@ -68,8 +68,35 @@ def test_batches_of_a_table_with_many_files_hold_every_row_once(spark, tmp_path)
 def test_merges_keep_the_highest_revision_across_replays_and_snapshots(spark, tmp_path):
     schema = "key int, revision int, value string"
     batches = [[(1, 2, "new"), (1, 1, "old"), (2, 1, "old")], [(1, 1, "old"), (2, 3, "new")], [(3, 1, "new")]]
-    for batch in [*batches, batches[0], []]:
+    for batch in [*batches, batches[0], [], [(3, 1, "equal revision")]]:
         table = KeyedTable(Output(spark, tmp_path), schema, ["key"], "revision", snapshot_every=2)
         table.merge(spark.createDataFrame(batch, schema))
     assert sorted(map(tuple, table.read().collect())) == [(1, 2, "new"), (2, 3, "new"), (3, 1, "new")]
     assert list(tmp_path.glob("*/snapshot"))
+
+
+def test_a_batch_reads_and_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    table = KeyedTable(Output(spark, tmp_path), "id bigint, revision int", ["id"], "revision", "id div 10", 2)
+    table.merge(spark.range(30).selectExpr("id", "0 AS revision"))
+    untouched = {file: file.read_bytes() for file in tmp_path.glob("*/changes/key_bucket=[02]/*.parquet")}
+    # These files are corrupted on purpose, so that reading them would fail.
+    for file in untouched:
+        file.write_bytes(b"not Parquet")
+    for revision in (1, 2):
+        batch = spark.range(12, 15).selectExpr("id", f"{revision} AS revision")
+        table.merge(batch)
+    assert table.read_around(batch).count() == 10 and len(untouched) == 2
+    assert [folder.name for folder in tmp_path.glob("*/snapshot/*=*")] == ["key_bucket=1"]
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert dict(table.read().collect()) == {key: 2 * (12 <= key < 15) for key in range(30)}
+
+
+def test_reading_a_submission_back_shows_lines_that_are_out_of_order(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    ids = np.random.default_rng(0).permutation(200).tolist()
+    (tmp_path / "model=1").mkdir()
+    lines = [",".join(csv_exports.SUBMISSION_HEADER), *(f"{sample},0,0,0,0" for sample in ids)]
+    (tmp_path / "model=1" / "part-0.csv").write_text("\n".join(lines))
+    read = csv_exports.read_submissions(spark, str(tmp_path), "model").orderBy("position")
+    assert [row.sample_id for row in read.collect()] == ids

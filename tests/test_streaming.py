@@ -11,6 +11,8 @@ from foldwise.roles import Roles
 from foldwise.sources import folders
 from foldwise.sources.outputs import Output
 from foldwise.streaming import refit, scoring
+from foldwise.streaming.launch import launch
+from foldwise.streaming.replay import table_stream
 from tests import brute_force, tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import P, X, Y
@@ -84,3 +86,14 @@ def test_scoring_remembers_ids_across_restarts_and_keeps_rejected_inputs(spark,
         scoring.start_scoring(rows, doubling, Roles("id", ("x",), ("y",)), output).awaitTermination()
     stored = sorted(map(tuple, spark.read.parquet(output.child("predictions").location).collect()))
     assert stored == [(1, 2.0, None, "scored"), (2, None, [np.inf], "rejected"), (3, 8.0, None, "scored")]
+
+
+def test_a_trigger_takes_only_so_many_bytes(spark, tiny_dir, tmp_path):
+    folder, output = tmp_path / "blind_samples.parquet", Output(spark, tmp_path / "output")
+    folder.mkdir()
+    for part in range(12):
+        tables.read(tiny_dir, "blind_samples")[:10].to_parquet(folder / f"{part}.parquet")
+    rows = table_stream(str(tmp_path), "blind_samples", output, trigger_bytes=2 * (folder / "0.parquet").stat().st_size)
+    query = launch(rows.writeStream.format("noop"), output)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [20] * 6

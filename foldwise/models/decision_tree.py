@@ -26,7 +26,7 @@ class TreeSetting(NamedTuple):
     min_split: int = 2
 
 
-def _impurity(counts: np.ndarray, criterion: str) -> np.ndarray:
+def impurity(counts: np.ndarray, criterion: str) -> np.ndarray:
     shares = counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
     if criterion == "gini":
         return 1 - (shares**2).sum(axis=-1)
@@ -41,8 +41,8 @@ def _best_test(tests: np.ndarray, counts: np.ndarray, setting: TreeSetting) -> t
     allowed = sizes.min(axis=0) >= setting.min_leaf
     if not allowed.any():
         return None, 0.0
-    remaining = (sizes * _impurity(sides, setting.criterion)).sum(axis=0) / total.sum()
-    decreases = _impurity(total, setting.criterion) - remaining
+    remaining = (sizes * impurity(sides, setting.criterion)).sum(axis=0) / total.sum()
+    decreases = impurity(total, setting.criterion) - remaining
     best = int(np.argmax(allowed & (decreases >= decreases[allowed].max() - TIE)))
     return best, decreases[best] if decreases[best] > 1e-15 else 0.0
 
@@ -56,7 +56,7 @@ def _grow(tests: np.ndarray, names: Sequence[str], counts: np.ndarray, setting:
         may_split = total.all() and total.sum() >= setting.min_split and len(path) - 1 != setting.max_depth
         test, decrease = _best_test(tests[patterns], counts[patterns], setting) if may_split else (None, 0.0)
         feature = None if test is None else names[test]
-        nodes.append((path, feature, *total, float(_impurity(total, setting.criterion)), decrease))
+        nodes.append((path, feature, *total, float(impurity(total, setting.criterion)), decrease))
         if test is None:
             scores[patterns] = total[1] / total.sum()
         else:

@@ -37,16 +37,20 @@ GRIDS = {
         *_settings("poly", (1, 10, 100, 1000), degrees=(2, 3, 4, 5), gammas=(SCALE, 0.1, 1), offsets=(0, 1, 10)),
     ],
 }
-DEFAULT_GRID = [
-    *_settings("linear", (0.01, 0.1, 1, 10, 100)),
-    *_settings("rbf", (0.1, 1, 10, 100), gammas=(SCALE, 0.01, 0.1, 1)),
-    *_settings("poly", (0.1, 1, 10, 100), degrees=(2, 3), gammas=(SCALE,), offsets=(0,)),
-]
+
+
+def default_grid(scale: float) -> list[SvcSetting]:
+    """The settings searched for any other problem, where ``scale`` is one over its number of features."""
+    return [
+        *_settings("linear", (0.01, 0.1, 1, 10, 100)),
+        *_settings("rbf", (0.1, 1, 10, 100), gammas=(scale, 0.01, 0.1, 1)),
+        *_settings("poly", (0.1, 1, 10, 100), degrees=(2, 3), gammas=(scale,), offsets=(0,)),
+    ]
 
 
 def margin_grid(problem: str) -> list[SvcSetting]:
     """The settings searched for a problem, in tie-break order."""
-    return GRIDS.get(problem, DEFAULT_GRID)
+    return GRIDS.get(problem) or default_grid(SCALE)
 
 
 def linear_svc_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import itertools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.models.decision_tree import DECISION_TREE, TreeSetting, important_features, tree_nodes
@@ -20,12 +20,18 @@ GRID_AXES = {
 DEFAULT_AXES = ((3, 5, 7, 10, 15), (2, 4, 8, 16), (5, 10, 20, 30))
 
 
-def tree_grid(problem: str) -> list[TreeSetting]:
+def tree_grid(problem: str | None = None) -> list[TreeSetting]:
     """The settings searched for a problem, in tie-break order."""
     axes = GRID_AXES.get(problem, DEFAULT_AXES)
     return [TreeSetting(*values) for values in itertools.product(("gini", "entropy"), *axes)]
 
 
+def accuracy_spread() -> list[Column]:
+    """Aggregates for the mean, deviation and best of a group of trials."""
+    measures = {"mean": "avg", "sd": "stddev_pop", "best": "max"}
+    return [F.expr(f"{function}(validation_accuracy) AS {name}_accuracy") for name, function in measures.items()]
+
+
 def _grow(spark: SparkSession, data_dir: str, setting: TreeSetting) -> DataFrame:
     problems = Problems(spark, data_dir, HAS_TRAINING)
     return PatternSearch(problems.packed, ATTRIBUTES, DECISION_TREE, lambda _: [setting], lanes=1).fit_all()
@@ -54,15 +60,10 @@ def tree_classifier_study(
     problems = Problems(spark, data_dir, HAS_VALIDATION_AND_TEST, validation_share=0.2)
     search = PatternSearch(problems.packed, ATTRIBUTES, DECISION_TREE, grid, lanes=4)
     trials, winners = search.tune()
-    spread = [
-        F.expr("avg(validation_accuracy) AS mean_accuracy"),
-        F.expr("stddev_pop(validation_accuracy) AS sd_accuracy"),
-        F.expr("max(validation_accuracy) AS best_accuracy"),
-    ]
     Output(spark, output).save_all(
         trials=trials,
-        scores_by_depth=trials.groupBy("problem", "max_depth").agg(*spread),
-        scores_by_criterion=trials.groupBy("problem", "criterion").agg(*spread),
+        scores_by_depth=trials.groupBy("problem", "max_depth").agg(*accuracy_spread()),
+        scores_by_criterion=trials.groupBy("problem", "criterion").agg(*accuracy_spread()),
         nodes=tree_nodes(winners),
         important_features=important_features(winners, ATTRIBUTES),
         verdicts=problems.verdicts(winners, trees=True),

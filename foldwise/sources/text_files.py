@@ -59,14 +59,15 @@ def _only_if(condition: str, columns: dict[str, str]) -> list[str]:
     return [f"if({condition}, {value}, NULL) AS {quoted(name)}" for name, value in columns.items()]
 
 
-def parse_numeric_lines(lines: DataFrame, roles: Roles = MEASUREMENTS) -> DataFrame:
+def parse_numeric_lines(lines: DataFrame, roles: Roles = MEASUREMENTS, prologue: int | None = None) -> DataFrame:
     """Parse headerless CSV lines, skipping comments from ``#`` and blank lines.
 
     ``status`` is the first that applies of ``bad_width``, ``bad_id``, ``bad_number``, ``incomplete`` (an
     empty or NaN field) and ``ok``. Only the last two have values. Only kind ``labelled`` has targets.
+    With a ``prologue``, that many leading lines of each file are skipped instead, and every later line counts.
     """
-    content = "substring_index(line, '#', 1)"
-    filled = lines.where(f"btrim({content}, {PADDING}) <> ''")
+    content = "substring_index(line, '#', 1)" if prologue is None else "line"
+    filled = lines.where(f"btrim({content}, {PADDING}) <> ''" if prologue is None else f"line_no > {prologue}")
     split = filled.selectExpr("*", f"split({content}, ',', {len(roles.values) + 2}) AS fields")
     values = (f"coalesce(try_cast(get(fields, {at + 1}) AS double), {NAN})" for at in range(len(roles.values)))
     numeric = split.selectExpr("*", f"slice(array({', '.join(values)}), 1, size(fields) - 1) AS numbers")

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
@@ -57,13 +58,28 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of these settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Write ``frame`` as Parquet into the shared folder and read it back.
 
     Like ``materialise``, but compressed and with column pruning and pushdown, which suits large or wide tables.
+    Spark drops the shuffle files behind it at once, so those of an iterative job do not pile up.
     """
     spark, path = frame.sparkSession, scratch_folder(frame.sparkSession)
-    frame.write.parquet(path)
+    with unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from foldwise.functions.arrays import to_vector
+from foldwise.runtime import unless_set
 from foldwise.sources.outputs import Output
 
 # Spark's default state store keeps every seen id on the executors' heap.
@@ -21,16 +22,9 @@ def launch(writer: DataStreamWriter, output: Output, **trigger) -> StreamingQuer
 
     A query copies the session's settings as it starts. Those that the session leaves open are set just for that.
     """
-    conf = output.spark.conf
-    unset = [name for name in STATE_ON_DISK if conf.get(name, None) is None]
     resumable = writer.option("checkpointLocation", output.child("checkpoint").location)
-    try:
-        for name in unset:
-            conf.set(name, STATE_ON_DISK[name])
+    with unless_set(output.spark, STATE_ON_DISK):
         return resumable.trigger(**(trigger or {"availableNow": True})).start()
-    finally:
-        for name in unset:
-            conf.unset(name)
 
 
 def first_arrivals(rows: DataFrame, id_column: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -6,7 +8,7 @@ import pytest
 from foldwise.plans.deep_regression import deep_regressor_predict
 from foldwise.plans.kernel_regression import kernel_svr_predict
 from foldwise.plans.tree_ensembles import random_forest_predict
-from foldwise.runtime import shared_folder
+from foldwise.runtime import shared_folder, stage
 from tests import tables
 from tests.tables import P, X, Y
 
@@ -33,6 +35,19 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(session_with("yarn", {}))
 
 
+def test_a_staged_table_outlives_the_shuffle_files_that_made_it(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    before, deadline = shuffle_files(), time.monotonic() + 5
+    staged = stage(spark.range(100).repartition(3, "id"))
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before and staged.count() == 100
+
+
 @pytest.mark.parametrize("job", [kernel_svr_predict, random_forest_predict, deep_regressor_predict])
 def test_neither_test_rows_nor_row_order_nor_copies_influence_a_model(spark, tiny_dir, tmp_path, job):
     rows = tables.read(tiny_dir, "labelled_samples")

@@ -4,6 +4,7 @@ A table of *documents* has an integer ``doc_id`` and a ``text``. Operators read
 columns may have any name.
 """
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from foldwise.operators.joins import attach, broadcast_if_small
 from foldwise.operators.ordering import top_per_group
+from foldwise.operators.partials import PARTIAL_SCHEMA, partial_row
 from foldwise.runtime import small_frame, stage
 from foldwise.sources.tables import table_path
 
@@ -73,8 +75,8 @@ def later_copies(texts: DataFrame) -> DataFrame:
     return attach(texts, originals.where("copies > 1").drop("copies"), ["digest"]).where("doc_id != original")
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.RecordBatch:
-    """Whole texts and their ``label``, at most ``max_documents`` and ``max_bytes`` of them, in order of hashed id.
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+    """Whole texts with their ``label`` and a random ``draw``: at most ``max_documents``, and ``max_bytes`` of text.
 
     ``labels`` has ``doc_id`` and ``label``. Only 0 and 1 count, and a document that is given both is left out.
     """
@@ -87,9 +89,20 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int,
         if size <= room:
             fitting.append((draw,))
             room -= size
-    taken = sample.join(F.broadcast(small_frame(sample.sparkSession, fitting, "draw bigint")), "draw", "left_semi")
-    table = taken.toArrow().sort_by("draw")
-    return pa.record_batch({name: table[name].combine_chunks() for name in ("text", "label")})
+    return sample.join(F.broadcast(small_frame(sample.sparkSession, fitting, "draw bigint")), "draw", "left_semi")
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.RecordBatch], object]) -> dict:
+    """The fields of the model that ``fit`` makes of a ``labelled_sample``, on an executor and in order of ``draw``."""
+
+    def run(batches):
+        table = pa.Table.from_batches(list(batches)).filter(pc.field("draw").is_valid()).sort_by("draw")
+        model = fit(pa.record_batch({name: table[name].combine_chunks() for name in ("text", "label")}))
+        yield partial_row(0, 0, vars(model))
+
+    # The row of nulls makes the task run even for an empty sample.
+    padded = sample.union(small_frame(sample.sparkSession, [[None] * len(sample.columns)], sample.schema.toDDL()))
+    return pickle.loads(padded.repartition(1).mapInArrow(run, PARTIAL_SCHEMA).collect()[0]["state"])
 
 
 def by_size(sizes: np.ndarray, budget: int = BATCH_BYTES) -> Iterator[slice]:

@@ -11,6 +11,7 @@ chains join two documents each, so that the field sees changes of label.
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 
 from foldwise.functions.arrays import to_vector
 from foldwise.functions.quasi_newton import QuasiNewton
-from foldwise.llm.corpus import labelled_sample, map_texts, text_scores, text_slices
+from foldwise.llm.corpus import fit_in_task, labelled_sample, map_texts, text_scores, text_slices
 from foldwise.llm.line_features import Lines, describe_lines
 from foldwise.llm.words import bounds_of, group_sums, owners
 
@@ -143,7 +144,8 @@ class QualityModel:
         penalty: float = 0.3,
     ) -> "QualityModel":
         """Learn from ``labels`` (``doc_id``, ``label``), on a sample within ``max_documents`` and ``max_bytes``."""
-        return cls.fit_sample(labelled_sample(documents, labels, max_documents, max_bytes), penalty)
+        sample = labelled_sample(documents, labels, max_documents, max_bytes)
+        return cls(**fit_in_task(sample, partial(cls.fit_sample, penalty=penalty)))
 
     @classmethod
     def fit_sample(cls, sample: pa.RecordBatch, penalty: float) -> "QualityModel":

@@ -8,6 +8,7 @@ shrinks each embedding as a whole, which leaves those of harmless subwords at ex
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import cycle, islice
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from foldwise.functions.arrays import to_vector
-from foldwise.llm.corpus import labelled_sample, text_scores, text_slices
+from foldwise.llm.corpus import fit_in_task, labelled_sample, text_scores, text_slices
 from foldwise.llm.words import Words, bounds_of, group_sums, owners, range_hashes, unpack
 from foldwise.runtime import SEED
 
@@ -126,14 +127,16 @@ class ToxicityModel:
         cls, documents: DataFrame, labels: DataFrame, max_documents: int = 8192, max_bytes: int = 32 << 20, **settings
     ) -> "ToxicityModel":
         """Learn from ``labels`` (``doc_id``, ``label``), on a sample within ``max_documents`` and ``max_bytes``."""
-        return cls.fit_sample(labelled_sample(documents, labels, max_documents, max_bytes), **settings)
+        sample = labelled_sample(documents, labels, max_documents, max_bytes)
+        return cls(**fit_in_task(sample, partial(cls.fit_sample, **settings)))
 
     @classmethod
     def fit_sample(
-        cls, sample: pa.RecordBatch, width: int = 8, steps: int = 300, rate: float = 1.0, shrinkage: float = 1e-5
+        cls, sample: pa.RecordBatch, width: int = 8, steps: int = 250, rate: float = 2.0, shrinkage: float = 1e-5
     ) -> "ToxicityModel":
         """Take ``steps`` on batches of about a megabyte of text, at a rate that falls to zero."""
-        batches = [(Bags.of(sample["text"][rows]), to_vector(sample[rows], "label")) for rows in text_slices(sample["text"])]
+        parts = (sample[rows] for rows in text_slices(sample["text"]))
+        batches = [(Bags.of(part["text"]), to_vector(part, "label")) for part in parts]
         counts = sum((bags.distribute(bags.sizes, BUCKETS) for bags, _ in batches), np.zeros(BUCKETS))
         buckets = np.flatnonzero(counts >= MIN_COUNT)
         rows, random = _rows_of(buckets), np.random.default_rng(SEED)

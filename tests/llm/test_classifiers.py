@@ -115,8 +115,8 @@ def test_the_sample_keeps_its_bounds_and_only_clear_labels(spark):
     table = documents(spark, [(None, "x"), (0, "x" * 99), (4, "4"), *((at, str(at)) for at in range(1, 10))])
     votes = [(None, 1), (0, 1), (1, None), (2, 7), (3, 0), (3, 1), (4, 1), (50, 1), *((at, 1) for at in range(4, 10))]
     labels = small_frame(spark, votes, "doc_id bigint, label int")
-    assert sorted(labelled_sample(table, labels, 100, 50)["text"].to_pylist()) == list("456789")
-    assert len(labelled_sample(table, labels, 3, 500)) == len(labelled_sample(table, labels, 100, 3)) == 3
+    assert sorted(row.text for row in labelled_sample(table, labels, 100, 50).collect()) == list("456789")
+    assert labelled_sample(table, labels, 3, 500).count() == labelled_sample(table, labels, 100, 3).count() == 3
 
 
 @pytest.mark.parametrize(("job", "label", "folds", "fold", "threshold"), JOBS)

@@ -2,10 +2,12 @@
 
 import json
 import os
+import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -14,11 +16,11 @@ from foldwise.llm.corpus import text_slices
 from foldwise.llm.words import bounds_of, owners, pack, unpack
 
 TOKEN = np.dtype("<u4")
-SPACE = ord(" ")
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-NEVER_SPACE = np.array([byte > SPACE and byte not in WIDE_SPACE_LEADS for byte in range(256)])
-REMEMBERED_WORDS = 400_000
+PUNCTUATION = ".,;:!?*#$%&)\""
+AT_FIRST, AT_SECOND = 1, 2
+REMEMBERED_BYTES = 48 << 20
 
 
 def default_tokenizer() -> str:
@@ -26,12 +28,24 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, whose tokens never reach across the space before a word."""
-    splitter = definition.get("pre_tokenizer") or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spaced = any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in definition["added_tokens"])
-    return byte_level and not (splitter["add_prefix_space"] or definition.get("normalizer") or spaced)
+def _safe_cuts(definition: dict) -> np.ndarray | None:
+    """For plain byte-level BPE, the pairs of bytes ``[first, second]`` that always mark the start of a token.
+
+    A token starts at the first byte if that is a space or newline before a word, and at the second if that is
+    punctuation after a letter. For other tokenizers nothing of the kind is known.
+    """
+    splitter, added = definition.get("pre_tokenizer") or {}, definition["added_tokens"]
+    if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+        return None
+    cut_at = {*PUNCTUATION, " ", "\n"}
+    spanning = (token["lstrip"] or token["rstrip"] or cut_at.intersection(token["content"]) for token in added)
+    if definition.get("normalizer") or any(spanning):
+        return None
+    cuts = np.zeros((256, 256), np.uint8)
+    not_words = [*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]
+    cuts[np.ix_(list(b" \n"), np.setdiff1d(np.arange(ord("!"), 256), not_words))] = AT_FIRST
+    cuts[np.ix_(list(string.ascii_letters.encode()), list(PUNCTUATION.encode()))] = AT_SECOND
+    return cuts
 
 
 class Encoder:
@@ -41,24 +55,24 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = _splits_at_spaces(json.loads(definition))
+        self.cuts = _safe_cuts(json.loads(definition))
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.known: dict[str, bytes] = {}
+        self.known = self.known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids, end to end, and their bounds."""
-        if not self.by_word:
+        if self.cuts is None:
             each = [self._ids(text or "") for text in texts.to_pylist()]
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
         data, text_bounds = unpack(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == SPACE) & NEVER_SPACE[data[1:]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        marks = np.zeros(len(data) + 2, np.uint8)
+        marks[1:-2] = self.cuts[data[:-1], data[1:]]
+        marks[text_bounds] = AT_SECOND
+        cuts = np.flatnonzero((marks[1:] == AT_FIRST) | (marks[:-1] == AT_SECOND))
         words = pack(data, cuts).dictionary_encode()
-        ids, bounds = unpack(self._look_up(words.dictionary.cast(pa.large_string())).take(words.indices))
+        ids, bounds = unpack(self._look_up(words.dictionary).take(words.indices))
         return ids.view(TOKEN), bounds[np.searchsorted(cuts, text_bounds)] // TOKEN.itemsize
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
@@ -66,17 +80,19 @@ class Encoder:
         (encoding,) = self.tokenizer.encode_batch_fast([text], is_pretokenized=as_words, add_special_tokens=False)
         return np.array(encoding.ids, TOKEN)
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        unknown = [word for word in words if word not in self.known]
-        for part in chunks(len(unknown), 1024):
-            ids = self._ids(unknown[part])
-            word_bounds = bounds_of([len(word.encode()) for word in unknown[part]])
-            each = pack(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), word_bounds))
-            self.known.update(zip(unknown[part], each.to_numpy(zero_copy_only=False)))
-        return pa.array([self.known[word] for word in words], pa.large_binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words, asking the tokenizer for those that are not remembered."""
+        if self.known.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
+            self.known, self.known_ids = self.known[: len(self.known) // 2], self.known_ids[: len(self.known) // 2]
+        places = pc.index_in(words, self.known).fill_null(-1).to_numpy().copy()
+        unknown, learned = words.filter(places < 0), []
+        places[places < 0] = len(self.known) + np.arange(len(unknown))
+        for part in chunks(len(unknown), 512):
+            ids = self._ids(unknown[part].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+            learned.append(pack(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), unpack(unknown[part])[1])))
+        self.known = pa.concat_arrays([self.known, unknown])
+        self.known_ids = pa.concat_arrays([self.known_ids, *learned])
+        return self.known_ids.take(places)
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -107,7 +123,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1
 
     def cut_all(batches):
         encoder = Encoder(definition.value)
-        return (cut(batch[rows], encoder) for batch in batches for rows in text_slices(batch["text"], 2 << 20))
+        return (cut(batch[rows], encoder) for batch in batches for rows in text_slices(batch["text"], 4 << 20))
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     return texts.mapInArrow(cut_all, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

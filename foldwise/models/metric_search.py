@@ -10,10 +10,10 @@ import numpy as np
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
-from foldwise.functions.expressions import quoted, text
+from foldwise.functions.expressions import listed, quoted, text
 from foldwise.models.validation import places
 from foldwise.roles import Roles
-from foldwise.runtime import concurrently
+from foldwise.runtime import concurrently, materialise
 
 KEYS = ("transform", "regressor", "held_out", "fold")
 
@@ -83,11 +83,13 @@ class MetricSearch:
         return dict(zip(self.metrics, concurrently(spark, *(partial(judge, own) for own in self.metrics.values()))))
 
     def _predict(self, rows: DataFrame, fold: int, transform: str, regressors: Sequence[int]) -> DataFrame:
+        """The stored predictions of these regressors after one fit of the transform."""
         features = self.transforms[transform].fit(rows.where("NOT held_out")).transform(rows)
-        compared = [quoted(name) for name in (*self.roles.targets, *self.roles.predictions)]
-        return reduce(DataFrame.union, (
-            self.regressors[at].fit(features.where("NOT held_out")).transform(features).selectExpr(
-                f"{text(transform)} AS transform", f"{at} AS regressor", "held_out", f"{fold} AS fold", *compared
-            )
-            for at in regressors
-        ))
+        scored = features = materialise(features)
+        for at in regressors:
+            predicted = self.regressors[at].fit(features.where("NOT held_out")).transform(scored)
+            own = f"struct({at} AS regressor, {listed(self.roles.predictions)}) AS _predicted{at}"
+            scored = predicted.selectExpr(*map(quoted, scored.columns), own)
+        each = f"inline(array({listed(f'_predicted{at}' for at in regressors)}))"
+        keys = f"{text(transform)} AS transform", "held_out", f"{fold} AS fold"
+        return materialise(scored.selectExpr(*keys, *map(quoted, self.roles.targets), each))

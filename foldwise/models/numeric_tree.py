@@ -139,9 +139,11 @@ class NumericTrees:
 
     def validate(self, cut: Cut, settings: Sequence[TreeSetting]) -> np.ndarray:
         """Each setting's accuracy on the rows that the cut holds out."""
-        largest = {"max_depth": max(own.max_depth for own in settings), "min_split": min(own.min_split for own in settings)}
+        _, depths, _, split_sizes = zip(*settings)
+        largest = {"max_depth": max(depths), "min_split": min(split_sizes)}
         grown = sorted({setting._replace(**largest) for setting in settings})
-        with Shards(self.rows, len(grown), prepare=Binning.learn(self.rows, [cut], self.bins), few_partials=4) as shards:
+        binning = Binning.learn(self.rows, [cut], self.bins)
+        with Shards(self.rows, len(grown), prepare=binning, few_partials=4) as shards:
             trees = self._grow(shards, cut, grown)
             measured = dict(zip(grown, zip(trees, shards.total(_count_held_out, [(cut, tree) for tree in trees]))))
         return np.array([_pruned_accuracy(*measured[setting._replace(**largest)], setting) for setting in settings])
@@ -164,4 +166,5 @@ class NumericTrees:
     def _frontiers(self, cut: Cut, trees: Sequence[Tree], depth: int) -> Iterator[tuple[int, _Frontier]]:
         for at, tree in enumerate(trees):
             nodes = np.flatnonzero(tree.may_split(tree.setting) & (tree.paths >= 2**depth))
-            yield from ((at, _Frontier(cut, tree, nodes[part], self.bins)) for part in chunks(len(nodes), NODES_PER_ITEM))
+            for part in chunks(len(nodes), NODES_PER_ITEM):
+                yield at, _Frontier(cut, tree, nodes[part], self.bins)

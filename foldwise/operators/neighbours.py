@@ -179,7 +179,7 @@ class NeighbourJoin:
     def _meet(self, visits: DataFrame, points: DataFrame, every_point: bool) -> PandasCogroupedOps:
         """Cogroup by cell, cutting a crowded cell into parts so that each query part meets each point part.
 
-        Such ``meeting`` groups are dealt in turn to the tasks. Without ``every_point`` only the first point part is met.
+        Each such pair of parts is one ``meeting``. Without ``every_point`` only the first point part is met.
         """
         parts, meetings = self._plan_meetings(visits, points, every_point)
         query_part, point_part = "pmod(xxhash64(id), query_parts)", "pmod(xxhash64(neighbour_id), point_parts)"

@@ -119,9 +119,10 @@ def study_trees(data: LabelledRows, grid: Sequence[TreeSetting]) -> tuple[DataFr
 def study_margins(data: LabelledRows, grid: Sequence[SvcSetting]) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Every row scored by each kernel's best setting, and the report tables. Both need both labels in validation."""
     setting = "kernel string, c double, gamma double, degree int, validation_accuracy double, chosen boolean"
-    columns = ["kernel", quoted(data.roles.id), "split", "label", "c", "gamma", "degree", "validation_accuracy", "chosen"]
+    columns = ["kernel", quoted(data.roles.id), "split", "label", "c", "gamma", "degree", "validation_accuracy"]
+    columns += ["chosen", "score", "predicted"]
     if data.validation_labels < 2:
-        return data.nothing(f"{setting}, score double, predicted int").select(*columns, "score", "predicted"), {}
+        return data.nothing(f"{setting}, score double, predicted int").select(columns), {}
     learner, best = NumericSvc(data.training("2 * label - 1")), {}
     training, accuracy = learner.validate(SEARCH, grid)
     for at in np.argsort(-accuracy, kind="stable"):
@@ -135,7 +136,7 @@ def study_margins(data: LabelledRows, grid: Sequence[SvcSetting]) -> tuple[DataF
         return named.selectExpr("*", f"int({number(degree)}) AS degree", "int(score > 0) AS predicted")
 
     refits = learner.fit(REFIT, [grid[at] for at in best.values()])
-    scored = stage(reduce(DataFrame.union, map(score, best.values(), refits)).select(*columns, "score", "predicted"))
+    scored = stage(reduce(DataFrame.union, map(score, best.values(), refits)).select(columns))
     trials = small_frame(
         data.spark,
         sorted(zip(places(-accuracy), *zip(*grid), training, accuracy)),

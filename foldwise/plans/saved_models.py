@@ -28,7 +28,7 @@ PROLOGUE_LINES = 7
 
 
 def save_models(samples: DataFrame, models: Output, families: Mapping[str, tuple] = FAMILIES) -> None:
-    """Fit each family to usable labelled samples and publish it as a pipeline under its name. No rows give no models."""
+    """Fit each family to usable samples and publish it as a pipeline under its name. No rows give no models."""
     columns = {"inputCols": list(INPUTS), "targetCols": list(TARGETS), "outputCols": list(PREDICTIONS)}
     with models.publish() as version:
 

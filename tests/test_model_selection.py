@@ -60,9 +60,12 @@ def test_each_metric_picks_its_own_winner(spark, tiny_dir):
 
 
 def test_a_caller_brings_a_transform_and_a_metric_of_their_own(spark, tiny_dir):
-    close = Metric(lambda scored, keys: scored.selectExpr(*keys, "int(abs(p1 - y1) < 5) AS hit").groupBy(*keys).avg("hit"), True)
-    own = {"transforms": {"none": lambda fitted: lambda rows: rows}, "metrics": {"close": close}, "alphas": [1e6, 1.0]}
-    assert_like_a_direct_search(custom_search.custom_metric_transform_search(spark, tiny_dir, **own).collect(), tiny_dir, "close")
+    def close(scored, keys):
+        return scored.selectExpr(*keys, "int(abs(p1 - y1) < 5) AS hit").groupBy(*keys).avg("hit")
+
+    transforms, metrics = {"none": lambda fitted: lambda rows: rows}, {"close": Metric(close, larger_is_better=True)}
+    result = custom_search.custom_metric_transform_search(spark, tiny_dir, None, transforms, metrics, [1e6, 1.0])
+    assert_like_a_direct_search(result.collect(), tiny_dir, "close")
 
 
 def test_the_family_with_the_lowest_validation_error_is_submitted(spark, data_dir, tmp_path):
@@ -87,7 +90,8 @@ def test_loaded_models_score_raw_files_as_the_fitted_ones_would(spark, tiny_dir,
     # A made-up file: two leading lines that look like records, five records, and three lines that are none.
     records = [",".join(map(str, row)) for row in rows[["sample_id", *X, *Y]].itertuples(index=False)]
     (tmp_path / "raw").mkdir()
-    (tmp_path / "raw" / "a.csv").write_text("\n".join([*records[:2], *records, "", f"{records[0]} # note", "1" + ",nan" * 16]))
+    lines = [*records[:2], *records, "", f"{records[0]} # note", "1" + ",nan" * 16]
+    (tmp_path / "raw" / "a.csv").write_text("\n".join(lines))
     output = Output(spark, tmp_path / "later")
     scored = saved_models.score_files(str(tmp_path / "raw"), Output(spark, models), output, skip=2).toPandas()
     assert sorted(pd.read_parquet(output.current().path("quarantine")).line_no) == [8, 9, 10]

@@ -96,7 +96,8 @@ def test_approximate_join_finds_nearly_all_true_neighbours(spark, data_dir):
 def test_an_approximate_join_gives_the_same_rows_whatever_could_be_broadcast(spark, tiny_dir):
     points, queries = tables.samples(tiny_dir), tables.samples(tiny_dir, "blind_samples")
     sides = [as_vectors(spark.createDataFrame(side), "sample_id", X) for side in (queries, points)]
-    joins = (NeighbourJoin(4, brute_force.ranges(points[X]), reach=0.3, broadcast_bytes=limit) for limit in (0, 1 << 30))
+    scale = brute_force.ranges(points[X])
+    joins = (NeighbourJoin(4, scale, reach=0.3, broadcast_bytes=limit) for limit in (0, 1 << 30))
     in_cells, allowed_to_broadcast = (sorted(join.between(*sides).collect()) for join in joins)
     assert in_cells == allowed_to_broadcast
 

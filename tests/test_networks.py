@@ -100,7 +100,8 @@ def test_a_worker_has_as_few_cases_at_any_size_of_the_problem():
 
 def test_many_workers_learn_together(spark, data_dir):
     problems, setting = Problems(spark, data_dir, "problem = 'p1'"), MlpSetting(rate=0.05, batch=16, max_epochs=130)
-    (fit,) = NetworkSearch(problems.packed, ATTRIBUTES, MLP, lambda _: [setting], 1, worker_cases=64).fit_all().collect()
+    search = NetworkSearch(problems.packed, ATTRIBUTES, MLP, lambda _: [setting], lanes=1, worker_cases=64)
+    (fit,) = search.fit_all().collect()
     assert fit.train_accuracy > 0.95 and len(fit.details.losses) == fit.iterations
 
 

@@ -66,7 +66,9 @@ def test_trees_and_their_pruned_copies_equal_those_that_try_every_cut(spark, mon
     np.testing.assert_allclose(learner.fit(CUT, settings[0])(POINTS[1::2])[:, 1], shares[0])
 
 
-@pytest.mark.parametrize("kernel", [SvcSetting("linear", 1), SvcSetting("poly", 1, 0.3, 3, 0), SvcSetting("poly", 1, 2, 2, 5)])
+@pytest.mark.parametrize(
+    "kernel", [SvcSetting("linear", 1), SvcSetting("poly", 1, 0.3, 3, 0), SvcSetting("poly", 1, 2, 2, 5)]
+)
 def test_monomials_give_the_kernel_up_to_a_constant(kernel):
     features = polynomial_map(AffineMap(np.zeros(3), np.eye(3), np.zeros(3)), kernel)(POINTS[:20])
     assert np.ptp(features @ features.T - kernel.gram(POINTS[:20], POINTS[:20])) < 1e-6

@@ -194,7 +194,8 @@ class OrderMinHash:
             "explode(sequence(0, minor_blocks + if(class_id = major, 0, major_blocks) - 1)) AS met",
         )
         tiles = placed.selectExpr("bucket", "least(own, met) AS a", "greatest(own, met) AS b", "class_id", "shingles")
-        return tiles.groupBy("bucket", "a", "b").applyInArrow(lambda tile: self._link_tile(tile), "node long, root long")
+        by_tile = tiles.groupBy("bucket", "a", "b")
+        return by_tile.applyInArrow(lambda tile: self._link_tile(tile), "node bigint, root bigint")
 
     def _link_tile(self, tile: pa.Table) -> pa.Table:
         """Just enough links to connect the classes that belong together."""

@@ -189,7 +189,7 @@ class QualityModel:
         return text_scores(text, self.score_texts)
 
     def label_lines(self, documents: DataFrame) -> DataFrame:
-        """Each line's ``doc_id``, number ``line`` from 0, ``characters``, ``probability`` and whether it is ``good``."""
+        """Each line's ``doc_id``, number ``line`` from 0, ``characters``, ``probability`` and label ``good``."""
 
         def label(batch):
             lines = describe_lines(batch["text"])

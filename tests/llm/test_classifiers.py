@@ -51,14 +51,15 @@ def test_forward_backward_agrees_with_summing_over_all_labellings():
 
 def test_the_gradient_of_the_field_matches_finite_differences():
     random = np.random.default_rng(1)
-    data, parameters = (random.normal(size=(9, 2)), np.array([0, 4, 5, 9]), random.integers(-1, 2, 9)), random.random(11)
+    data = random.normal(size=(9, 2)), np.array([0, 4, 5, 9]), random.integers(-1, 2, 9)
+    parameters = random.random(11)
     expected = slopes(lambda values: loss_and_gradient(values, *data)[0], parameters)
     np.testing.assert_allclose(loss_and_gradient(parameters, *data)[1], expected, atol=1e-5)
 
 
 def test_lines_are_labelled_one_by_one_and_weighed_by_length(spark, quality_model, labelled):
     good, bad = (
-        [max(text.split("\n"), key=len) for text in labelled[(labelled.quality == label) & (labelled.n_chars > 900)].text]
+        [max(text.split("\n"), key=len) for text in labelled.query(f"quality == {label} and n_chars > 900").text]
         for label in (1, 0)
     )
     table = documents(spark, [(1, "\n".join([good[0], good[1], "", bad[0], bad[1], good[2], good[3]]))])
@@ -96,7 +97,8 @@ def test_unseen_misspellings_are_still_toxic(toxicity_model, labelled):
 
 def test_odd_rows_are_scored_by_their_text_alone(spark, quality_model, toxicity_model, labelled):
     prose = labelled.query("toxic == 0 and quality == 1 and n_chars > 900").text
-    rows = [(1, None), (2, ""), (3, " \n\n"), (None, prose.iloc[0]), *[(4, prose.iloc[0])] * 2, (5, "\n".join([*prose] * 3))]
+    rows = [(1, None), (2, ""), (3, " \n\n"), (None, prose.iloc[0]), *[(4, prose.iloc[0])] * 2]
+    rows.append((5, "\n".join([*prose] * 3)))
     scored = documents(spark, rows).select(quality_model.score(), toxicity_model.score()).collect()
     quality, toxicity = np.array(scored).T
     assert (quality[:3] == 0).all() and (quality[3:] > 0.9).all() and np.ptp(quality[3:6]) < 1e-12
@@ -135,4 +137,5 @@ def test_held_out_labels_are_predicted_but_never_seen(spark, data_dir, tmp_path,
     texts.assign(lang=None, source=None).astype({"lang": "string", "source": "string"})[::-1].to_parquet(
         tmp_path / "documents.parquet"
     )
-    np.testing.assert_allclose(job(spark, str(tmp_path)).toPandas().sort_values("doc_id").score, scores.score, atol=1e-9)
+    again = job(spark, str(tmp_path)).toPandas().sort_values("doc_id")
+    np.testing.assert_allclose(again.score, scores.score, atol=1e-9)

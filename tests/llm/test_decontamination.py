@@ -37,8 +37,10 @@ def test_every_shared_window_is_found_among_few_distinct_words(spark, scattered,
 def test_odd_rows_have_their_stated_results(spark):
     leak = " ".join(fresh_words(14, "leak"))
     long = " ".join([*fresh_words(200_000, "long"), leak])
-    rows = [(1, None), (2, ""), (3, "?!"), (None, leak), (4, leak), (4, leak), (4, "Solo-É é"), (5, long), (6, leak[9:])]
-    assert_like_brute_force(spark, rows, [(9, leak), (10, leak), (10, leak), (None, "solo"), (1, "É"), (2, None), (3, "")])
+    rows = [(1, None), (2, ""), (3, "?!"), (None, leak), (4, leak), (4, leak)]
+    rows += [(4, "Solo-É é"), (5, long), (6, leak[9:])]
+    items = [(9, leak), (10, leak), (10, leak), (None, "solo"), (1, "É"), (2, None), (3, "")]
+    assert_like_brute_force(spark, rows, items)
 
 
 def test_a_window_does_not_reach_across_documents(spark):

@@ -37,7 +37,8 @@ def test_the_array_is_sorted_and_knows_its_common_prefixes(spark, scattered):
     entries = array.entries.rows().orderBy("rank").collect()
     assert array.entries.slices > 1
     assert [tuple(map(ids.get, texts[entry.first.doc_id][entry.first.at :])) for entry in entries] == order
-    assert [(row.copies, row.lcp, row.next_lcp) for row in entries] == list(zip(map(suffixes.get, order), shared, shared[1:]))
+    assert [entry.copies for entry in entries] == list(map(suffixes.get, order))
+    assert [(entry.lcp, entry.next_lcp) for entry in entries] == list(zip(shared, shared[1:]))
 
 
 @pytest.mark.parametrize("min_lines", [1, 3])

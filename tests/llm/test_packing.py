@@ -91,7 +91,8 @@ def test_odd_documents_are_cut_as_stated(spark):
 def test_sequences_hold_the_ids_of_their_pieces(spark):
     texts = {at: " word" * at for at in range(7)}
     pieces = cut_into_pieces(documents(spark, texts.items()), default_tokenizer(), capacity=7)
-    tokenizer, sequences = Tokenizer.from_file(default_tokenizer()), assemble_sequences(pack_pieces(pieces, 7)).collect()
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    sequences = assemble_sequences(pack_pieces(pieces, 7)).collect()
     assert len(sequences) == 4
     for sequence in sequences:
         for doc_id, ids in zip(sequence.doc_ids, np.split(np.frombuffer(sequence.ids, TOKEN), sequence.offsets[1:])):

@@ -81,7 +81,8 @@ def test_no_exact_repeat_is_missed_in_a_mosaic_of_few_phrases(spark):
 def test_odd_rows_have_their_stated_results(spark):
     passage, long = " ".join(fresh_words(60, "passage")), " ".join(fresh_words(200_000, "long"))
     same = [(1, None), (2, ""), (None, passage), (3, f"{long} {passage}"), (6, "la " * 20_000)]
-    changed = [(4, f"Ünë, ({passage}).")] * 2 + [(4, "less"), (5, f"Ünë, ({passage})."), (7, "la " * 30_000 + "end")]
+    quoting = f"Ünë, ({passage})."
+    changed = [(4, quoting), (4, quoting), (4, "less"), (5, quoting), (7, "la " * 30_000 + "end")]
     table = documents(spark, same + changed)
     cleaned = remove_passages(table, PassageFinder().find(table))
     assert cleaned.columns == table.columns

@@ -21,7 +21,8 @@ def brute_force(vectors: dict, queries, count: int) -> list[tuple]:
 
 def test_factor_one_is_exact_with_ties_copies_and_unequal_norms(spark, scattered):
     random = np.random.default_rng(0)
-    points = np.vstack([random.normal(size=(300, 3)) * random.lognormal(size=(300, 1)), random.integers(1, 4, (300, 3))])
+    scattered_points = random.normal(size=(300, 3)) * random.lognormal(size=(300, 1))
+    points = np.vstack([scattered_points, random.integers(1, 4, (300, 3))])
     points[::3] = [9, 9, 9]
     vectors = dict(enumerate(points.tolist()))
     rows = table(spark, list(vectors.items()))

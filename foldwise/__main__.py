@@ -9,8 +9,8 @@ from foldwise.runtime import build_session
 from foldwise.sources.outputs import Output
 
 
-def main(arguments: list[str] | None = None) -> None:
-    known = jobs()
+def main(arguments: list[str] | None = None, packages: tuple[str, ...] = ()) -> None:
+    known = jobs(*packages)
     parser = argparse.ArgumentParser(prog="foldwise", description="Run a job and show the first rows of its result.")
     parser.add_argument("job", nargs="?", choices=sorted(known), metavar="JOB")
     parser.add_argument("data_dir", nargs="?", help="the folder that holds the input tables")

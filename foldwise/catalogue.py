@@ -14,11 +14,14 @@ def _is_job(function: Callable, module: str) -> bool:
     return public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 
 
-def jobs() -> dict[str, Callable]:
-    """Every public function of ``plans`` and ``streaming`` whose first arguments are ``spark`` and ``data_dir``."""
+def jobs(*packages: str) -> dict[str, Callable]:
+    """Every public function of these packages whose first arguments are ``spark`` and ``data_dir``.
+
+    By default the packages are ``plans`` and ``streaming``.
+    """
     return {
         name: function
-        for package in (plans, streaming)
+        for package in list(map(importlib.import_module, packages)) or (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function) and _is_job(function, module.name)

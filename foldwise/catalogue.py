@@ -6,16 +6,20 @@ import pkgutil
 from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame
+
 from foldwise import plans, streaming
 
 
 def _is_job(function: Callable, module: str) -> bool:
     public = function.__module__ == module and not function.__name__.startswith("_")
-    return public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return public and required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
 def jobs(*packages: str) -> dict[str, Callable]:
-    """Every public function of these packages whose first arguments are ``spark`` and ``data_dir``.
+    """Every public function of these packages that makes a DataFrame from just ``spark`` and ``data_dir``.
 
     By default the packages are ``plans`` and ``streaming``.
     """

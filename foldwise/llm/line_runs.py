@@ -3,8 +3,8 @@
 Lines become 64-bit ids. A line that occurs once ends every repeat, so only *stretches* of repeated lines are indexed,
 and a suffix reaches to the end of its stretch. Round ``h`` gives each suffix longer than ``2^(h-1)`` lines
 a name for its first ``2^h``, in sort order (Manber and Myers, 1993). The list of a suffix's names then orders it among
-all others, and tells in a few steps how many lines it shares with its neighbour. Suffixes joined by common prefixes
-of ``min_lines`` or more form an interval of copies, of which all but the first are deleted.
+all others, and bounds how many lines it shares with its neighbour. Suffixes joined by common prefixes of ``min_lines``
+or more form an interval of copies, of which all but the first are deleted.
 
 Everything here is DataFrame code. Equal suffixes are combined before they are sorted, so a run with millions of
 copies is one row of the array, and no window spans more than a document or one slice of the array.
@@ -71,29 +71,28 @@ def _name_suffixes(stretches: DataFrame) -> DataFrame:
 def _common_prefixes(neighbours: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Per ``rank``, the lines shared with the suffix before it (``lcp``) and after it (``next_lcp``), if any.
 
-    Two suffixes that agree in ``n`` names share ``2^(n-1)`` lines and fewer than twice as many. Each step skips those
-    lines on both sides, and so settles one binary digit.
+    Two suffixes that agree in only ``n`` names part within ``2^n`` lines. Neighbours on one diagonal of the same two
+    documents part at the same line, so each is compared only up to where the next begins. That keeps the work near
+    linear however long the repeats are (Kärkkäinen, Manzini and Puglisi, 2009).
     """
     agreeing = "size(filter(zip_with(one.names, other.names, (ours, theirs) -> ours = theirs), same -> same))"
-    pairs, steps = neighbours.where("one.names[0] = other.names[0]"), []
-    while True:
-        skip = f"least(shiftleft(1, {agreeing} - 1), one.remaining)"
-        steps.append(stage(pairs.withColumn("skip", F.expr(skip)).selectExpr(
-            "rank",
-            "skip",
-            "skip > 1 AND skip < least(one.remaining, other.remaining) AS open",
-            *(f"struct({side}.doc_id, {side}.at + skip AS at) AS {side}_place" for side in ("one", "other")),
-        )))
-        pairs = steps[-1].where("open")
-        if pairs.isEmpty():
-            break
-        for side in ("one", "other"):
-            found = suffixes.selectExpr(f"struct(doc_id, at, remaining, names) AS {side}")
-            pairs = pairs.join(found, F.expr(f"{side}.doc_id = {side}_place.doc_id AND {side}.at = {side}_place.at"))
-        pairs = pairs.where("one.names[0] = other.names[0]")
-    both_ways = "stack(2, rank, skip, 0, rank - 1, 0, skip) AS (rank, lcp, next_lcp)"
-    skips = reduce(DataFrame.unionByName, steps).selectExpr(both_ways)
-    return skips.groupBy("rank").agg(F.sum("lcp").alias("lcp"), F.sum("next_lcp").alias("next_lcp"))
+    diagonal = "PARTITION BY doc_id, other_doc_id, other_at - at ORDER BY at"
+    pairs = neighbours.where("one.names[0] = other.names[0]").selectExpr(
+        *(f"one.{name}" for name in ("rank", "doc_id", "at")),
+        *(f"other.{name} AS other_{name}" for name in ("rank", "doc_id", "at")),
+        f"least(shiftleft(1, {agreeing}), one.remaining, other.remaining) AS bound",
+    )
+    steps = pairs.selectExpr("*", f"sequence(0, least(bound, lead(at) OVER ({diagonal}) - at - 1)) AS steps")
+    probes = steps.selectExpr("*", "explode(steps) AS step").selectExpr(
+        "rank", "other_rank", "step", "doc_id", "other_doc_id", "at + step AS at", "other_at + step AS other_at"
+    )
+    for side in ("", "other_"):
+        ids = suffixes.selectExpr(f"doc_id AS {side}doc_id", f"at AS {side}at", f"names[0] AS {side}line_id")
+        probes = probes.join(ids, [f"{side}doc_id", f"{side}at"], "left")
+    parting = f"min(if(line_id = other_line_id, NULL, at)) OVER ({diagonal} DESC ROWS UNBOUNDED PRECEDING)"
+    lengths = probes.selectExpr("*", f"{parting} - at AS lines").where("step = 0")
+    both_ways = lengths.selectExpr("stack(2, rank, lines, 0, other_rank, 0, lines) AS (rank, lcp, next_lcp)")
+    return both_ways.groupBy("rank").agg(F.max("lcp").alias("lcp"), F.max("next_lcp").alias("next_lcp"))
 
 
 @dataclass(frozen=True)
@@ -101,7 +100,8 @@ class SuffixArray:
     """The suffix array of a corpus's stretches of repeated lines.
 
     ``suffixes`` has a row for each of their lines. ``entries`` has one for each distinct suffix of at least
-    ``min_lines``, by ``rank``: its ``names``, ``remaining`` lines, ``copies``, ``first`` place, ``lcp``, ``next_lcp``.
+    ``min_lines``, by rising ``rank``, with its ``names``, ``remaining`` lines, ``copies``, ``first`` place, ``lcp`` and
+    ``next_lcp``.
     """
 
     suffixes: DataFrame
@@ -111,15 +111,15 @@ class SuffixArray:
     @classmethod
     def build(cls, documents: DataFrame, min_lines: int) -> "SuffixArray":
         """The array for documents with distinct ids."""
-        suffixes = _name_suffixes(stage(_stretches(stage(_line_ids(documents)), min_lines)))
+        suffixes = stage(_name_suffixes(stage(_stretches(stage(_line_ids(documents)), min_lines))))
         distinct = suffixes.where(f"remaining >= {min_lines}").groupBy("names", "remaining").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first")
         )
-        sliced = stage(distinct.repartitionByRange("names").withColumn(SLICE, F.spark_partition_id()))
+        numbers = {SLICE: F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
+        sliced = stage(distinct.orderBy("names").withColumns(numbers))
         slices = 1 + (sliced.agg(F.max(SLICE)).first()[0] or 0)
-        suffix = "struct(first.doc_id, first.at, remaining, names)"
-        ranked = Ordered(sliced, [], ["names"], slices).running({"rank": "1L"}).adjacent(suffix)
-        ranked = stage(ranked.frame.drop("next"))
+        suffix = "struct(rank, first.doc_id, first.at, remaining, names)"
+        ranked = stage(Ordered(sliced, [], ["rank"], slices).adjacent(suffix).frame.drop("next"))
         shared = _common_prefixes(ranked.selectExpr("rank", f"{suffix} AS one", "previous AS other"), suffixes)
         entries = ranked.drop("previous").join(shared, "rank", "left").fillna(0, ["lcp", "next_lcp"])
         return cls(suffixes, Ordered(stage(entries), [], ["rank"], slices), min_lines)

@@ -32,7 +32,7 @@ MIN_GAIN = 0.000001
 WITHHELD_SHARE = 0.15
 
 WORKER_CASES = 8192
-SHORTEST_LEG, LONGEST_LEG = 32, 256
+SHORTEST_LEG, LONGEST_LEG = 8, 256
 
 
 class MlpSetting(NamedTuple):

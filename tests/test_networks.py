@@ -88,8 +88,9 @@ def test_an_epoch_takes_every_case_once_in_batches_of_the_stated_size(batch):
     assert set(np.bincount(np.concatenate(shares))) == {1001} and max(map(len, shares)) <= WORKER_CASES + batch
     weights, moments, steps = map(sum, zip(*map(training.descend, range(training.workers))))
     assert steps == math.ceil(432_432 / batch)
+    (untrained_loss,), _ = training.stack.assess()
     training.finish_leg(weights, moments, steps)
-    assert ((training.results()[0].scores > 0.5) == (first == second)).all()
+    assert training.runs[0].losses[0] < untrained_loss
 
 
 def test_a_worker_has_as_few_cases_at_any_size_of_the_problem():

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.expressions import finite_or_null, is_finite
 from foldwise.operators import class_metrics
+from foldwise.operators.joins import attach
 from foldwise.operators.ordering import first_per_group, top_per_group
 from foldwise.operators.regression_metrics import error_measures, residuals, tube_coverage, with_error, with_plot_range
 from foldwise.sources.tables import INPUTS, MEASUREMENTS, PREDICTIONS, TARGETS, read_table
@@ -55,7 +56,7 @@ def residual_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def epsilon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many predictions of each model that has an epsilon fall inside its own tube."""
     tubes = read_table(spark, data_dir, "fitted_models").where(is_finite("epsilon")).select("model_id", "epsilon")
-    paired = _paired_predictions(spark, data_dir, LABELLED_STAGES).join(tubes, "model_id")
+    paired = attach(_paired_predictions(spark, data_dir, LABELLED_STAGES), tubes, ["model_id"])
     return tube_coverage(residuals(paired, [*BY_STAGE, "epsilon"], MEASUREMENTS), BY_STAGE)
 
 

@@ -1,7 +1,9 @@
+import shutil
+
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.catalogue import jobs, statement
-from tests import tables
 from tests.comparing import assert_same_rows, final_plan, run_sql
 
 
@@ -15,17 +17,23 @@ def test_job_agrees_with_its_statement(spark, scattered, awkward_dir, name):
     assert [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan] == []
 
 
-def test_a_sample_that_holds_a_third_of_the_predictions_is_split(spark, configure, data_dir, tmp_path):
+@pytest.mark.parametrize(("name", "log", "key"), [
+    ("regression_report", "regression_predictions", "sample_id"),
+    ("epsilon_coverage", "regression_predictions", "model_id"),
+    ("confusion_matrix", "class_scores", "case_id"),
+])
+def test_a_key_that_holds_a_third_of_a_log_is_split(spark, configure, data_dir, tmp_path, name, log, key):
     configure({
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     })
-    predictions, samples = tables.read(data_dir, "regression_predictions"), tables.samples(data_dir)
-    predictions.loc[predictions.prediction_id % 3 == 0, "sample_id"] = samples.sample_id[0]
-    predictions.to_parquet(tmp_path / "regression_predictions.parquet")
-    samples.to_parquet(tmp_path / "labelled_samples.parquet")
-    assert "skew=true" in final_plan(jobs()["regression_report"](spark, str(tmp_path)))
+    for table in ("labelled_samples", "categorical_cases", "fitted_models"):
+        shutil.copy(f"{data_dir}/{table}.parquet", tmp_path)
+    rows = spark.read.parquet(f"{data_dir}/{log}.parquet")
+    hot = F.when(F.col(rows.columns[0]) % 3 == 0, F.lit(1)).otherwise(F.col(key))
+    rows.withColumn(key, hot).write.parquet(str(tmp_path / f"{log}.parquet"))
+    assert "skew=true" in final_plan(jobs()[name](spark, str(tmp_path)))

@@ -1,5 +1,6 @@
 """The many-to-one join that brings a group's statistics back to its rows."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,8 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     come straight from a shuffle, which a plain join to an aggregate on the same keys prevents and a null-safe
     join ensures.
     """
-    aliases = {key: f"_key{at}" for at, key in enumerate(keys)}
+    taken = {name.lower() for name in (*rows.columns, *per_key.columns)}
+    aliases = dict(zip(keys, (f"_key{at}" for at in itertools.count() if f"_key{at}" not in taken)))
     same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 

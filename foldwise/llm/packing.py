@@ -113,16 +113,15 @@ class SwapSearch:
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
-    """Search from the pool's bins, or from best fit if it has none yet. A sequence is named by its first item."""
+    """Search from best fit, or from the pool's own bins if they are no more. A sequence is named by its first item."""
     pool = pool.sort_by("item")
     names, lengths = pool["item"].to_pylist(), pool["length"].to_pylist()
+    bins = best_fit(lengths, capacity)
     if "sequence_id" in pool.column_names:
         earlier = defaultdict(list)
         for at, sequence in enumerate(pool["sequence_id"].to_pylist()):
             earlier[sequence].append(at)
-        bins = list(earlier.values())
-    else:
-        bins = best_fit(lengths, capacity)
+        bins = min(list(earlier.values()), bins, key=len)
     sequences, offsets, fills = ([0] * len(names) for _ in range(3))
     for items in SwapSearch(lengths, bins, capacity).run():
         offset, fill = 0, sum(lengths[item] for item in items)
@@ -150,13 +149,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, pool_size: int = 1 << 1
         F.struct("*").alias("piece"), F.col("length").cast("bigint"), F.monotonically_increasing_id().alias("item")
     ))
     short = numbered.where(f"length BETWEEN 1 AND {capacity - 1}").select("item", "length")
-    pools = max(1, math.ceil(short.count() / pool_size))
-    places = _pack_pools(short, "item", pools, capacity)
-    if pools > 1:
-        places = stage(places)
-        leftovers = places.where(f"fill < {capacity}")
-        again = _pack_pools(leftovers, "sequence_id", max(1, math.ceil(leftovers.count() / pool_size)), capacity)
-        places = places.where(f"fill = {capacity}").unionByName(again)
+    first = stage(_pack_pools(short, "item", max(2, math.ceil(short.count() / pool_size)), capacity))
+    leftovers = first.where(f"fill < {capacity}")
+    again = _pack_pools(leftovers, "sequence_id", max(1, math.ceil(leftovers.count() / pool_size)), capacity)
+    places = first.where(f"fill = {capacity}").unionByName(again)
     alone = f"length = {capacity}"
     return numbered.join(places.drop("length"), "item", "left").selectExpr(
         "piece.*", f"if({alone}, item, sequence_id) AS sequence_id", f"if({alone}, 0L, offset) AS offset"

@@ -140,10 +140,10 @@ class VantageIndex:
     leaf_size: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, shard_size: int = 1 << 14, leaf_size: int = 128) -> "VantageIndex":
+    def build(cls, vectors: DataFrame, shard_size: int = 1 << 14, leaf_size: int = 64) -> "VantageIndex":
         """Index every usable vector. Shards go by hashed id, so no group of equal vectors can swell one."""
         usable = usable_vectors(vectors)
-        shards = max(1, math.ceil(usable.count() / shard_size))
+        shards = max(2, math.ceil(usable.count() / shard_size))
 
         def grow(key, table):
             shard, width = key

@@ -31,7 +31,7 @@ from foldwise.runtime import shuffle_width, stage
 
 CHUNK_BYTES = 1 << 16
 ARROW_BATCH_BYTES = 4 << 20
-MAX_HEADER_BYTES = 1 << 20
+MAX_HEADER_BYTES = 64 << 20
 CHUNKS = (
     "path string, record_no bigint, record_id string, chunk_no bigint, is_last boolean, headers map<string, string>, "
     "data binary, bytes_so_far bigint, digest_so_far string"
@@ -175,7 +175,8 @@ def read_records(stream: io.BufferedIOBase, chunk_bytes: int) -> Iterator[tuple]
             digest.update(data := stream.read(stop - start))
             if len(data) < stop - start:
                 raise ValueError(f"record {record_no} is cut short")
-            yield record_no, record_id, chunk_no, stop == size, list(headers.items()), data, stop, digest.hexdigest()
+            shown = list(headers.items()) if start == 0 or stop == size else []
+            yield record_no, record_id, chunk_no, stop == size, shown, data, stop, digest.hexdigest()
 
 
 def _read_file(location: str, chunk_bytes: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -198,7 +199,8 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     """The chunked record table of the plain or gzipped archives in the column ``path``.
 
     The payload is a record's block without its HTTP head, if it has one. An empty payload is one empty chunk.
-    The row that ``is_last`` has the length and digest of the whole payload. A damaged archive raises an error.
+    The first and the last chunk have the ``headers``, and the last the length and digest of the whole payload.
+    A damaged archive raises an error.
     """
     struct = StructType.fromDDL(CHUNKS)
     schema = to_arrow_schema(struct)

@@ -35,7 +35,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     rows = [
         (7, "a", big, 3), (3, None, big, None), (3, None, big, None), (None, "b", big, 3), (7, "a", big, 3),
         (1, "c", small, None), (2, "d\r\nWARC-Type: x", small, None), (4, "", None, None), (5, "é", "", None),
-        (6, "e", tricky, None), (8, "f", tricky, 6), (None, "g", "y" * 200, None), (None, "g", "y" * 200, None),
+        (6, "e" * 2_000_000, tricky, None), (8, "f", tricky, 6),
+        (None, "g", "y" * 200, None), (None, "g", "y" * 200, None),
     ]
     expected = Counter(
         (page, len(data), hashlib.sha256(data).hexdigest(), "revisit" if original else "response", original, True)

@@ -14,7 +14,7 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for columns of their own.
 CLASHING = (
     "at", "bucket", "class_id", "count", "digest", "hash", "item", "label", "line", "names", "original", "rank", "row",
-    "score", "shard", "size", "slot", "start", "width", "words",
+    "score", "shard", "size", "slot", "start", "width", "words", "_key0",
 )
 
 

@@ -149,7 +149,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, pool_size: int = 1 << 1
         F.struct("*").alias("piece"), F.col("length").cast("bigint"), F.monotonically_increasing_id().alias("item")
     ))
     short = numbered.where(f"length BETWEEN 1 AND {capacity - 1}").select("item", "length")
-    first = stage(_pack_pools(short, "item", max(2, math.ceil(short.count() / pool_size)), capacity))
+    first = stage(_pack_pools(short, "item", max(1, math.ceil(short.count() / pool_size)), capacity))
     leftovers = first.where(f"fill < {capacity}")
     again = _pack_pools(leftovers, "sequence_id", max(1, math.ceil(leftovers.count() / pool_size)), capacity)
     places = first.where(f"fill = {capacity}").unionByName(again)

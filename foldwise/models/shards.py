@@ -7,6 +7,7 @@ measures before anything is shuffled. While that leaves cores idle, each task's
 share the items between them. Blocks are deterministic, so a lost one is recomputed.
 """
 
+import itertools
 import logging
 import math
 import pickle
@@ -24,10 +25,10 @@ from pyspark.sql.types import StructType
 from foldwise.functions.arrays import chunks, members, to_matrix, to_vector
 from foldwise.functions.expressions import quoted
 from foldwise.operators.moments import NO_ROWS, Moments, measure_moments, merge_moments
-from foldwise.operators.partials import PARTIAL_SCHEMA, add, collect_merged, merge_tree, partial_row
+from foldwise.operators.partials import PARTIAL_SCHEMA, add, collect_merged, merge_tree, partial_rows
 from foldwise.operators.splits import FOLDS
 from foldwise.roles import Roles
-from foldwise.runtime import materialise
+from foldwise.runtime import materialise, shipped
 
 log = logging.getLogger(__name__)
 
@@ -189,26 +190,32 @@ class Shards:
         copies = placed.selectExpr("*", f"explode(sequence({first_task}, {first_task} + {lanes - 1})) AS _task")
         return copies.repartitionById(self.holders * lanes, F.col("_task")).mapInArrow(pack, BLOCK_SCHEMA)
 
-    def total(self, measure: Callable, items: Sequence, finish: Callable | None = None, merge: Callable = add) -> list:
+    def total(
+        self, measure: Callable, items: Sequence, finish: Callable | None = None, merge: Callable = add, few_partials=0
+    ) -> list:
         """For each item, ``finish(item, total)`` of the merged ``measure(block, item)``. None is skipped.
 
         Items travel with the tasks, so their size must follow from the model and the grid, never from the rows.
         Totals are finished where they become whole: here if there are only a few partials, and otherwise at the
-        root of a tree of merges.
+        root of a tree of merges. ``few_partials`` overrides, for this pass, how many count as a few.
         """
-        few = self.holders * sum(item is not None for item in items) <= self._few_partials
+        few = self.holders * sum(item is not None for item in items) <= (few_partials or self._few_partials)
         finish, lanes = finish or (lambda _, total: total), self.lanes
 
         def measure_blocks(batches):
-            _, blocks, numbered = _load(batches, items, lanes)
-            for at, item in numbered:
-                measured = (measure(_for_item(block, at), item) for block in blocks)
-                yield partial_row(at, blocks[0].shard, reduce(merge, measured))
-
-        partials = self._frame.mapInArrow(measure_blocks, PARTIAL_SCHEMA)
-        if not few:
-            partials = merge_tree(partials, self.holders, merge, lambda at, total: finish(items[at], total))
-        totals = collect_merged(partials, merge)
+            measure_item, all_items = work()
+            _, blocks, numbered = _load(batches, all_items, lanes)
+
+            def measured(at: int, item) -> tuple:
+                return at, reduce(merge, (measure_item(_for_item(block, at), item) for block in blocks))
+
+            return partial_rows(blocks[0].shard if blocks else 0, itertools.starmap(measured, numbered))
+
+        with shipped(self._frame.sparkSession, (measure, items)) as work:
+            partials = self._frame.mapInArrow(measure_blocks, PARTIAL_SCHEMA)
+            if not few:
+                partials = merge_tree(partials, self.holders, merge, lambda at, total: finish(items[at], total))
+            totals = collect_merged(partials, merge)
         self._release_outdated()
         if few:
             totals = {at: finish(items[at], total) for at, total in totals.items()}

@@ -5,7 +5,7 @@ A *partial* is a row ``(key, slot, state)``. Only one merged state per key, or a
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -25,6 +25,19 @@ def partial_row(key: int, slot: int, state) -> pa.RecordBatch:
     return pa.record_batch({"key": [key], "slot": [slot], "state": [pickle.dumps(state, pickle.HIGHEST_PROTOCOL)]})
 
 
+def partial_rows(slot: int, states: Iterable[tuple[int, object]]) -> Iterator[pa.RecordBatch]:
+    """Many ``(key, state)`` partials of one task. Small ones share a batch, since a batch costs more than they do."""
+    keys, cells, held = [], [], 0
+    for key, state in states:
+        keys.append(key)
+        cells.append(pickle.dumps(state, pickle.HIGHEST_PROTOCOL))
+        if (held := held + len(cells[-1])) > 1 << 20:
+            yield pa.record_batch({"key": keys, "slot": [slot] * len(keys), "state": cells})
+            keys, cells, held = [], [], 0
+    if keys:
+        yield pa.record_batch({"key": keys, "slot": [slot] * len(keys), "state": cells})
+
+
 def add(left, right):
     """The sum of two arrays, or of two tuples of arrays."""
     return tuple(map(add, left, right)) if isinstance(left, tuple) else left + right

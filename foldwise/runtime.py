@@ -1,5 +1,6 @@
 """Session set-up, shared scratch space and other helpers that every job needs."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,13 @@ from foldwise.functions.arrays import to_table
 
 SEED = 42
 
+# While a table is staged, Spark drops shuffle files at once, so that those of an iterative job do not pile up, and
+# hands Python small batches, because these lie outside the executors' heap.
+STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings this library is tuned for. Any other session works too."""
@@ -75,10 +83,9 @@ def stage(frame: DataFrame) -> DataFrame:
     """Write ``frame`` as Parquet into the shared folder and read it back.
 
     Like ``materialise``, but compressed and with column pruning and pushdown, which suits large or wide tables.
-    Spark drops the shuffle files behind it at once, so those of an iterative job do not pile up.
     """
     spark, path = frame.sparkSession, scratch_folder(frame.sparkSession)
-    with unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with unless_set(spark, STAGING):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -95,6 +102,24 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in futures]
 
 
+@contextmanager
+def shipped(spark: SparkSession, value) -> Iterator[Callable[[], object]]:
+    """A function that gives tasks this model-sized value.
+
+    Spark broadcasts a large task function by itself, but keeps its files until some later garbage collection.
+    Here a large value is broadcast and freed on leaving, so that hundreds of passes do not fill the disk.
+    """
+    packed = cloudpickle.dumps(value)
+    if len(packed) < 1 << 19:
+        yield lambda: pickle.loads(packed)
+        return
+    shared = spark.sparkContext.broadcast(packed)
+    try:
+        yield lambda: pickle.loads(shared.value)
+    finally:
+        shared.destroy()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Model-sized rows, such as weights or trial scores, as a DataFrame. NaN becomes null."""
     struct = StructType.fromDDL(schema)

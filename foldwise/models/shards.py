@@ -40,6 +40,7 @@ USUAL_ROWS = 1 << 16
 FEW_TASKS = 8
 MANY_TASKS = 4096
 TASK_BYTES = 256 << 20
+COLLECTED_BYTES = 64 << 20
 
 UPDATES_PER_CHECKPOINT = 5
 
@@ -191,15 +192,16 @@ class Shards:
         return copies.repartitionById(self.holders * lanes, F.col("_task")).mapInArrow(pack, BLOCK_SCHEMA)
 
     def total(
-        self, measure: Callable, items: Sequence, finish: Callable | None = None, merge: Callable = add, few_partials=0
+        self, measure: Callable, items: Sequence, finish: Callable | None = None, merge: Callable = add, size: int = 0
     ) -> list:
         """For each item, ``finish(item, total)`` of the merged ``measure(block, item)``. None is skipped.
 
         Items travel with the tasks, so their size must follow from the model and the grid, never from the rows.
         Totals are finished where they become whole: here if there are only a few partials, and otherwise at the
-        root of a tree of merges. ``few_partials`` overrides, for this pass, how many count as a few.
+        root of a tree of merges. Given a partial's ``size`` in bytes, a few are as many as fit ``COLLECTED_BYTES``.
         """
-        few = self.holders * sum(item is not None for item in items) <= (few_partials or self._few_partials)
+        count = self.holders * sum(item is not None for item in items)
+        few = count * size <= COLLECTED_BYTES if size else count <= self._few_partials
         finish, lanes = finish or (lambda _, total: total), self.lanes
 
         def measure_blocks(batches):

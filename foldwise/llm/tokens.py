@@ -3,6 +3,7 @@
 import json
 import os
 import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,14 +14,14 @@ from tokenizers import Tokenizer
 
 from foldwise.functions.arrays import chunks
 from foldwise.llm.corpus import text_slices
-from foldwise.llm.words import bounds_of, owners, pack, unpack
+from foldwise.llm.words import bounds_of, owners, pack, range_hashes, unpack
 
 TOKEN = np.dtype("<u4")
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 PUNCTUATION = ".,;:!?*#$%&)\""
 AT_FIRST, AT_SECOND = 1, 2
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 24 << 20
 
 
 def default_tokenizer() -> str:
@@ -48,6 +49,36 @@ def _safe_cuts(definition: dict) -> np.ndarray | None:
     return cuts
 
 
+class _WordMemory:
+    """The ids of the words met so far, found through their sorted hashes. When full, it forgets the newer half."""
+
+    def __init__(self):
+        self.words = self.ids = pa.array([b""], pa.large_binary())
+        self.hashes, self.places = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
+
+    def recall(self, words: pa.Array, learn: Callable[[pa.Array], Iterator[pa.Array]]) -> pa.Array:
+        """The ids of each of these distinct words. ``learn`` gives those of the words that are not remembered."""
+        if self.words.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            kept = len(self.words) // 2
+            self.words, self.ids = self.words[:kept], self.ids[:kept]
+            self.hashes, self.places = self.hashes[self.places < kept], self.places[self.places < kept]
+        data, bounds = unpack(words)
+        hashes = range_hashes(data, bounds[:-1], bounds[1:])
+        order = hashes.argsort()
+        hashes, words = hashes[order], words.take(order)
+        slots = self.hashes.searchsorted(hashes)
+        places = self.places[slots]
+        new = pc.not_equal(self.words.take(places), words).to_numpy(zero_copy_only=False)
+        places[new] = len(self.words) + np.arange(np.count_nonzero(new))
+        self.ids = pa.concat_arrays([self.ids, *learn(words.filter(new))])
+        self.words = pa.concat_arrays([self.words, words.filter(new)])
+        self.hashes = np.insert(self.hashes, slots[new], hashes[new])
+        self.places = np.insert(self.places, slots[new], places[new])
+        pa.default_memory_pool().release_unused()
+        places[order] = places.copy()
+        return self.ids.take(places)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives. With byte-level BPE it is asked only once for each distinct word."""
 
@@ -59,7 +90,7 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.known = self.known_ids = pa.array([], pa.large_binary())
+        self.memory = _WordMemory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids, end to end, and their bounds."""
@@ -68,11 +99,11 @@ class Encoder:
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
         data, text_bounds = unpack(texts)
         marks = np.zeros(len(data) + 2, np.uint8)
-        marks[1:-2] = self.cuts[data[:-1], data[1:]]
+        marks[1:-2] = self.cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         marks[text_bounds] = AT_SECOND
         cuts = np.flatnonzero((marks[1:] == AT_FIRST) | (marks[:-1] == AT_SECOND))
         words = pack(data, cuts).dictionary_encode()
-        ids, bounds = unpack(self._look_up(words.dictionary).take(words.indices))
+        ids, bounds = unpack(self.memory.recall(words.dictionary, self._ids_by_word).take(words.indices))
         return ids.view(TOKEN), bounds[np.searchsorted(cuts, text_bounds)] // TOKEN.itemsize
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
@@ -80,19 +111,10 @@ class Encoder:
         (encoding,) = self.tokenizer.encode_batch_fast([text], is_pretokenized=as_words, add_special_tokens=False)
         return np.array(encoding.ids, TOKEN)
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of each of these distinct words, asking the tokenizer for those that are not remembered."""
-        if self.known.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
-            self.known, self.known_ids = self.known[: len(self.known) // 2], self.known_ids[: len(self.known) // 2]
-        places = pc.index_in(words, self.known).fill_null(-1).to_numpy().copy()
-        unknown, learned = words.filter(places < 0), []
-        places[places < 0] = len(self.known) + np.arange(len(unknown))
-        for part in chunks(len(unknown), 512):
-            ids = self._ids(unknown[part].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
-            learned.append(pack(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), unpack(unknown[part])[1])))
-        self.known = pa.concat_arrays([self.known, unknown])
-        self.known_ids = pa.concat_arrays([self.known_ids, *learned])
-        return self.known_ids.take(places)
+    def _ids_by_word(self, words: pa.Array) -> Iterator[pa.Array]:
+        for part in chunks(len(words), 512):
+            ids = self._ids(words[part].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+            yield pack(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), unpack(words[part])[1]))
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -103,7 +125,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1
     become replacement characters. Every row is cut by itself, also one with a null or repeated id, and other columns
     are ignored. The tokenizer file is read here and sent to the executors.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batch: pa.RecordBatch, encoder: Encoder) -> pa.RecordBatch:
         ids, bounds = encoder.encode(batch["text"])
@@ -122,8 +145,9 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1
         })
 
     def cut_all(batches):
-        encoder = Encoder(definition.value)
-        return (cut(batch[rows], encoder) for batch in batches for rows in text_slices(batch["text"], 4 << 20))
+        # A Python worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
+        encoder = shared.value["encoder"] = shared.value.get("encoder") or Encoder(shared.value["definition"])
+        return (cut(batch[rows], encoder) for batch in batches for rows in text_slices(batch["text"]))
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     return texts.mapInArrow(cut_all, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

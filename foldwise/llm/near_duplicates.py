@@ -5,9 +5,9 @@ few labelled shingles with the smallest hashes and keeps them in text order, so
 agree in both content and order. Documents that share a sketch are *linked* if a banded alignment of their shingles
 confirms the edit similarity, and a *class* is a connected group of links.
 
-A bucket of documents with one sketch is never expanded into pairs. Its members are aligned with one pivot. Where
-several classes remain, a count of shared shingles rules out the members that cannot link to another class. The few
-that are left meet in tiles of bounded size. None of these steps loses a link between classes.
+A bucket of documents with one sketch is never expanded into pairs. Its members are aligned with the most central
+of them. Where several classes remain, a count of shared shingles rules out the members that cannot link to another
+class. Those that are left meet in tiles of bounded size. None of these steps loses a link between classes.
 """
 
 from collections.abc import Iterator
@@ -48,11 +48,17 @@ def _sequences(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _contested(members: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is held by more than one class."""
-    mixed = members.groupBy(key).agg(F.expr("min(class_id) < max(class_id) AS mixed"))
+    """The rows whose ``key`` is held by more than one class, with the ``crowd`` of rows that hold it."""
+    mixed = members.groupBy(key).agg(F.expr("min(class_id) < max(class_id) AS mixed"), F.count("*").alias("crowd"))
     return attach(members, mixed.where("mixed").drop("mixed"), [key])
 
 
+def _pivots(members: DataFrame) -> DataFrame:
+    """Each bucket's member whose sketches are shared most. Among edited copies that is the least edited one."""
+    ranked = members.selectExpr("*", "-sum(crowd) OVER (PARTITION BY doc_id) AS remoteness")
+    return ranked.groupBy("bucket").agg(F.expr("min(struct(remoteness, doc_id, size, class_id)) AS pivot"))
+
+
 def _majorities(members: DataFrame) -> DataFrame:
     """Per bucket, its heaviest class ``major``, that class's ``major_weight`` and the ``minor_weight`` of the rest."""
     weights = members.groupBy("bucket", "class_id").agg(F.expr(f"sum(1 + size div {USUAL_SHINGLES}) AS weight"))
@@ -148,9 +154,7 @@ class OrderMinHash:
         """The components of all links within buckets. New pivots are tried while that halves the hardest bucket."""
         roots, hardest = None, float("inf")
         while True:
-            # Of documents that share a passage, the shortest is nearest to all others.
-            pivots = members.groupBy("bucket").agg(F.expr("min(struct(size, doc_id, class_id)) AS pivot"))
-            others = attach(members, pivots, ["bucket"]).where("doc_id != pivot.doc_id")
+            others = attach(members, _pivots(members), ["bucket"]).where("doc_id != pivot.doc_id")
             links = self._pivot_links(others, shingles)
             roots = components(links if roots is None else roots.union(links))
             classed = others.join(roots.toDF("doc_id", "root"), "doc_id", "left")
@@ -167,14 +171,15 @@ class OrderMinHash:
             linked = batch.filter(list(map(self.aligns, _sequences(batch["ours"]), _sequences(batch["theirs"]))))
             yield linked["node"], linked["root"]
 
-        near_in_size = others.where(f"class_id != pivot.class_id AND pivot.size >= {self.similarity} * size")
-        pairs = near_in_size.selectExpr("doc_id AS node", "pivot.doc_id AS root").distinct()
+        near_in_size = f"least(size, pivot.size) >= {self.similarity} * greatest(size, pivot.size)"
+        promising = others.where(f"class_id != pivot.class_id AND {near_in_size}")
+        pairs = promising.selectExpr("doc_id AS node", "pivot.doc_id AS root").distinct()
         both = attach(pairs.join(shingles.toDF("node", "ours"), "node"), shingles.toDF("root", "theirs"), ["root"])
         return map_batches(both, verify, "node bigint, root bigint")
 
     def _viable(self, members: DataFrame, shingles: DataFrame) -> DataFrame:
         """The members with enough shingles that another class has too. Without these no alignment can succeed."""
-        held = members.drop("bucket").distinct().join(shingles, "doc_id")
+        held = members.select("doc_id", "size", "class_id").distinct().join(shingles, "doc_id")
         held = held.selectExpr("doc_id", "size", "class_id", "explode(shingles) AS shingle")
         shared = _contested(held, "shingle").groupBy("doc_id", "size").count()
         return members.join(shared.where(f"count >= {self.similarity} * size"), "doc_id", "left_semi")

@@ -10,7 +10,13 @@ from foldwise.runtime import stage
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its larger end to its smaller one."""
     ends = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")
-    return stage(links.where("one != other").groupBy(*ends).agg(F.max("moved").alias("moved")))
+    return stage(links.where("one != other").select(*ends).distinct())
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node has one link downward and none from above. This costs one shuffle, where a round has four."""
+    ends = edges.selectExpr("stack(2, node, 1, 0, root, 0, 1) AS (id, downward, from_above)")
+    return ends.groupBy("id").agg(F.expr("sum(downward) + max(from_above) AS ways")).where("ways > 1").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -20,14 +26,11 @@ def components(links: DataFrame) -> DataFrame:
     jumps to the grandparent and every other link moves to the two parents, until only stars are left. Parents are
     combined before their shuffle, so the centre of a large star does not gather its links in one task.
     """
-    edges = _downward(links.toDF("one", "other").withColumn("moved", F.lit(True)))
-    while not edges.where("moved").isEmpty():
+    edges = _downward(links.toDF("one", "other"))
+    while not _only_stars(edges):
         parents = edges.groupBy("node").agg(F.min("root"))
         ends = attach(edges, parents.toDF("node", "parent"), ["node"])
         ends = attach(ends, parents.toDF("root", "root_parent"), ["root"], "left")
-        edges = _downward(ends.selectExpr(
-            "if(root = parent, node, parent) AS one",
-            "coalesce(root_parent, root) AS other",
-            "root != parent OR root_parent IS NOT NULL AS moved",
-        ))
-    return edges.drop("moved")
+        moved = ends.selectExpr("if(root = parent, node, parent) AS one", "coalesce(root_parent, root) AS other")
+        edges = _downward(moved)
+    return edges

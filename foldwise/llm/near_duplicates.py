@@ -154,7 +154,7 @@ class OrderMinHash:
         """The components of all links within buckets. New pivots are tried while that halves the hardest bucket."""
         roots, hardest = None, float("inf")
         while True:
-            others = attach(members, _pivots(members), ["bucket"]).where("doc_id != pivot.doc_id")
+            others = attach(members, stage(_pivots(members)), ["bucket"]).where("doc_id != pivot.doc_id")
             links = self._pivot_links(others, shingles)
             roots = components(links if roots is None else roots.union(links))
             classed = others.join(roots.toDF("doc_id", "root"), "doc_id", "left")

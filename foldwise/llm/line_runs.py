@@ -149,7 +149,11 @@ def repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     Null and empty texts have no lines, and texts of any length are indexed whole. Rows that share an id are one
     document, with the longest of their texts, and rows without an id take no part. Other columns are ignored.
     """
-    array = SuffixArray.build(distinct_documents(documents.select("doc_id", "text")), min_lines)
+    return _later_runs(SuffixArray.build(distinct_documents(documents.select("doc_id", "text")), min_lines))
+
+
+def _later_runs(array: SuffixArray) -> DataFrame:
+    """``repeated_runs`` of the corpus that ``array`` indexes."""
     is_later = "doc_id != source.doc_id OR at != source.at"
     reach = f"max(if({is_later}, at + shared, 0)) OVER ({IN_DOCUMENT} ROWS UNBOUNDED PRECEDING)"
     lines = attach(array.suffixes, array.intervals(), ["names"], "left").withColumn("reach", F.expr(reach))
@@ -171,7 +175,8 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     namesakes. An empty table gives an empty one.
     """
     texts, cuts, lines = distinct_documents(documents), spare_name(), spare_name()
-    per_document = repeated_runs(texts, min_lines).groupBy("doc_id").agg(F.struct(
+    runs = _later_runs(SuffixArray.build(texts.select("doc_id", "text"), min_lines))
+    per_document = runs.groupBy("doc_id").agg(F.struct(
         F.sort_array(F.collect_list("first_line")).alias("firsts"),
         F.sort_array(F.collect_list("last_line")).alias("lasts"),
         F.sum("lines").alias("removed"),

@@ -89,7 +89,10 @@ class OrderMinHash:
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """Each ``doc_id`` with the smallest id of its class as ``class_id``. Other columns are ignored."""
-        texts = distinct_documents(documents.select("doc_id", "text"))
+        return self._classes(distinct_documents(documents.select("doc_id", "text")))
+
+    def _classes(self, texts: DataFrame) -> DataFrame:
+        """``classes`` for a table of ``doc_id`` and ``text`` whose ids are known to be distinct."""
         digested = texts.withColumn("digest", F.expr("unhex(sha2(coalesce(text, ''), 256))"))
         schema = "doc_id bigint, digest binary, size bigint, sketches array<bigint>"
         sketched = stage(map_texts(digested, self._sketch_batch, schema))
@@ -106,7 +109,7 @@ class OrderMinHash:
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """The document with the smallest id of each class, and the rows without an id, with all their columns."""
         texts = distinct_documents(documents)
-        surplus = self.classes(texts).where("doc_id != class_id").select("doc_id")
+        surplus = self._classes(texts.select("doc_id", "text")).where("doc_id != class_id").select("doc_id")
         return among(texts, F.col("doc_id"), surplus, "left_anti").union(documents.where("doc_id IS NULL"))
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ from foldwise.models.mlp import WORKER_CASES, Training
 from foldwise.models.pattern_search import PatternSearch, Trials
 from foldwise.operators.partials import FAN_IN, PARTIAL_SCHEMA, add, merge_level, partial_row
 from foldwise.operators.patterns import Counts, map_problems
-from foldwise.runtime import materialise, shuffle_width
+from foldwise.runtime import materialise, settle_worker, shuffle_width
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,7 @@ def _stored(problem: str, trials: Trials, training: Training) -> tuple[int, byte
 
 def _run_workers(batches):
     """Only the first task's partial carries the state on."""
+    settle_worker()
     for batch in batches:
         for key, tasks, state, task in (batch.slice(at, 1).to_pylist()[0].values() for at in range(len(batch))):
             training = pickle.loads(state)[-1]

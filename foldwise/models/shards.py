@@ -28,7 +28,7 @@ from foldwise.operators.moments import NO_ROWS, Moments, measure_moments, merge_
 from foldwise.operators.partials import PARTIAL_SCHEMA, add, collect_merged, merge_tree, partial_rows
 from foldwise.operators.splits import FOLDS
 from foldwise.roles import Roles
-from foldwise.runtime import materialise, shipped
+from foldwise.runtime import materialise, settle_worker, shipped
 
 log = logging.getLogger(__name__)
 
@@ -205,6 +205,7 @@ class Shards:
         finish, lanes = finish or (lambda _, total: total), self.lanes
 
         def measure_blocks(batches):
+            settle_worker()
             measure_item, all_items = work()
             _, blocks, numbered = _load(batches, all_items, lanes)
 

@@ -1,5 +1,6 @@
 """Session set-up, shared scratch space and other helpers that every job needs."""
 
+import gc
 import pickle
 import tempfile
 import uuid
@@ -120,6 +121,15 @@ def shipped(spark: SparkSession, value) -> Iterator[Callable[[], object]]:
         shared.destroy()
 
 
+def settle_worker() -> None:
+    """Exempt a Python worker's imported modules from the full garbage collection that follows each of its tasks.
+
+    Walking pandas and Arrow takes longer than a short task does, and an iterative fit runs thousands of those.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Model-sized rows, such as weights or trial scores, as a DataFrame. NaN becomes null."""
     struct = StructType.fromDDL(schema)

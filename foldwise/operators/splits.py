@@ -127,7 +127,7 @@ class ExactSplit:
 def pilot_sample(frame: DataFrame, id_column: str, size: int, rows: int) -> DataFrame:
     """At most ``size`` of a table's ``rows`` rows, in a reproducible random order.
 
-    It places bin edges, landmarks and partition borders. Fits and results always use all rows.
+    It only places the borders between partitions. Fits and results always use all rows.
     """
     draw = f"xxhash64({quoted(id_column)}, 'pilot')"
     share = (1.2 * size + 100) / max(rows, 1)

@@ -71,7 +71,10 @@ def collect_merged(partials: DataFrame, merge: Callable) -> dict:
 
 
 def summarise(frame: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[tuple]], merge: Callable = add) -> dict:
-    """Merge the ``(key, state)`` pairs that ``measure`` yields for each batch. Keys must be a few integers."""
+    """Merge the ``(key, state)`` pairs that ``measure`` yields for each batch. Keys must be a few integers.
+
+    However wide the cluster is, at most ``FAN_IN`` states of a key are collected.
+    """
 
     def summarise_partition(batches):
         states = {}
@@ -81,8 +84,11 @@ def summarise(frame: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[tup
         for key, state in states.items():
             yield partial_row(key, TaskContext.get().partitionId(), state)
 
-    partials = frame.mapInArrow(summarise_partition, PARTIAL_SCHEMA)
-    return collect_merged(merge_level(partials, math.isqrt(shuffle_width(frame.sparkSession)), merge), merge)
+    slots = math.isqrt(shuffle_width(frame.sparkSession))
+    partials = merge_level(frame.mapInArrow(summarise_partition, PARTIAL_SCHEMA), slots, merge)
+    while slots > FAN_IN:
+        partials = merge_level(partials, slots := math.ceil(slots / FAN_IN), merge)
+    return collect_merged(partials, merge)
 
 
 def in_tasks(spark: SparkSession, function: Callable, items: Sequence) -> list:

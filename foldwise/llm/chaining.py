@@ -3,13 +3,13 @@
 import bisect
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 
 from foldwise.llm.alignment import allowed_edits, common_prefix, edit_distance
-from foldwise.llm.words import kmer_hashes
+from foldwise.llm.words import bounds_of, kmer_hashes
 
 SHORTEST_MATCH = 3
 # Consecutive matches may overlap by this much, as they do where an inserted word repeats its neighbour.
@@ -101,29 +101,79 @@ def chains(matches: list[Match], gap_cost: float) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def _may_repeat(words: np.ndarray, source: np.ndarray, min_words: int, similarity: float) -> bool:
+    """Whether some span of ``min_words`` or more has as many of its words in ``source`` as a passage needs."""
+    if len(words) < min_words or not len(source):
+        return False
+    known = np.sort(source)
+    surplus = bounds_of(known.take(known.searchsorted(words), mode="clip") == words)
+    surplus = surplus - similarity * np.arange(len(surplus))
+    return (surplus[min_words:] - np.minimum.accumulate(surplus[:-min_words])).max() > -1e-6
+
+
+def _extensions(words: np.ndarray, source: np.ndarray, budget: int) -> list[tuple[int, int, int]]:
+    """Words, source words and edits of the longest beginnings that end on equal words, per number of edits.
+
+    Each diagonal keeps the furthest word that so many edits reach (Ukkonen, 1985).
+    """
+    ours, theirs, found, furthest = memoryview(words), memoryview(source), [(0, 0, 0)], {0: -1}
+    for edits in range(budget + 1):
+        before, furthest, best = furthest, {}, found[-1]
+        for shift in range(-min(edits, len(ours)), min(edits, len(theirs)) + 1):
+            end = min(len(ours), len(theirs) - shift)
+            at = begun = max(before.get(shift, -1) + 1, before.get(shift + 1, -1) + 1, before.get(shift - 1, 0))
+            while at < end and ours[at] == theirs[at + shift]:
+                at += 1
+            furthest[shift] = min(at, end)
+            if at > max(begun, best[0]):
+                best = at, at + shift, edits
+        if best != found[-1]:
+            found.append(best)
+    return found
+
+
 def shared_passages(
     words: np.ndarray, source: np.ndarray, min_words: int, similarity: float, gap_cost: float
 ) -> Iterator[tuple[int, int, int, int, int]]:
     """Start, stop, source start, source stop and edits of each chain that is long and similar enough.
 
-    The gaps of a chain are aligned exactly. A chain with too many edits is cut at its worst gap and tried again.
+    The gaps of a chain are aligned exactly, and so are the words beyond its ends, where edits may lie too close
+    together to leave a match. A chain with too many edits is cut at its worst gap and tried again.
     """
+    margin = 2 * min_words
+    budget = allowed_edits(margin, similarity)
 
     def gap_edits(left: Match, right: Match) -> int:
         start, source_start = left.ends(OVERLAP)
         return edit_distance(words[start : right.start], source[source_start : right.source_start])
 
-    def is_long(chain: list[Match]) -> bool:
-        return chain[-1].ends()[0] - chain[0].start >= min_words
-
-    long_chains = filter(is_long, chains(exact_matches(words, source, min_words), gap_cost))
-    pending = [(chain, [gap_edits(*pair) for pair in pairwise(chain)]) for chain in long_chains]
-    while pending:
-        chain, edits = pending.pop()
-        (start, source_start, _), (stop, source_stop) = chain[0], chain[-1].ends()
-        if sum(edits) <= allowed_edits(max(stop - start, source_stop - source_start), similarity):
-            yield start, stop, source_start, source_stop, sum(edits)
-        else:
-            worst = edits.index(max(edits))
-            parts = (chain[: worst + 1], edits[:worst]), (chain[worst + 1 :], edits[worst + 1 :])
-            pending += [part for part in parts if is_long(part[0])]
+    def extended(start: int, stop: int, source_start: int, source_stop: int, edits: int) -> tuple | None:
+        """Of the passages around this alignment, that in which equal words outnumber edits most."""
+        ours = words[max(start - margin, 0) : stop + margin]
+        if not _may_repeat(ours, source[max(source_start - margin, 0) : source_stop + margin], min_words, similarity):
+            return None
+        heads = _extensions(words[:start][::-1], source[:source_start][::-1], budget)
+        tails, passages = _extensions(words[stop:], source[source_stop:], budget), []
+        for head, tail in product(heads, tails):
+            span = start - head[0], stop + tail[0], source_start - head[1], source_stop + tail[1]
+            length, total = span[1] - span[0], edits + head[2] + tail[2]
+            if length >= min_words and total <= allowed_edits(max(length, span[3] - span[2]), similarity):
+                passages.append((length - 2 * total, length, (*span, total)))
+        return max(passages)[-1] if passages else None
+
+    if not _may_repeat(words, source, min_words, similarity):
+        return
+    covered = np.zeros(len(words), bool)
+    for whole in chains(exact_matches(words, source, min_words), gap_cost):
+        pending = [(whole, [gap_edits(*pair) for pair in pairwise(whole)])]
+        while pending:
+            chain, edits = pending.pop()
+            (start, source_start, _), (stop, source_stop) = chain[0], chain[-1].ends()
+            if covered[start:stop].all():
+                continue
+            if passage := extended(start, stop, source_start, source_stop, sum(edits)):
+                covered[passage[0] : passage[1]] = True
+                yield passage
+            elif sum(edits) > allowed_edits(max(stop - start, source_stop - source_start), similarity):
+                worst = edits.index(max(edits))
+                pending += (chain[: worst + 1], edits[:worst]), (chain[worst + 1 :], edits[worst + 1 :])

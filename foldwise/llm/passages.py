@@ -67,8 +67,10 @@ def _anchors(seeded: DataFrame) -> DataFrame:
 class PassageFinder:
     """Finds passages of at least ``min_words`` that repeat a document with a smaller id, allowing for edits.
 
-    Every word of an exact repeat of that length is covered. A fuzzy repeat is found if seeds of ``kmer`` words, one
-    chosen from every ``window``, survive its edits, and if ``1 - edits / longer length`` reaches ``similarity``.
+    Every word of an exact repeat of that length is covered. A fuzzy repeat begins and ends on equal words, and its
+    ``1 - edits / longer length`` reaches ``similarity``. One seed that survives its edits is enough to have it aligned.
+    Seeds are ``kmer`` words, one chosen from every ``window``. At similarity 0.8 some four consecutive words always
+    survive, so ``window=1`` makes a shared seed certain, for twice as many seeds.
 
     Null, empty and short texts hold no passage, and repeats within one document do not count. Texts of any length are
     searched whole. Rows that share an id are one document, with the longest of their texts, and rows without an id
@@ -77,8 +79,8 @@ class PassageFinder:
 
     min_words: int = 50
     similarity: float = 0.8
-    kmer: int = 8
-    window: int = 16
+    kmer: int = 4
+    window: int = 3
     gap_cost: float = 1.0
 
     def __post_init__(self):
@@ -101,7 +103,7 @@ class PassageFinder:
         seeded = stage(seeded.where(f"size >= {self.min_words}"))
         copies = later_copies(seeded).selectExpr("doc_id", "original", "0L", "size", "0L", "size", "0L")
         copies = stage(copies.toDF(*PASSAGE))
-        anchors = stage(self._supported(_anchors(among(seeded, F.col("doc_id"), copies.select("doc_id"), "left_anti"))))
+        anchors = stage(_anchors(among(seeded, F.col("doc_id"), copies.select("doc_id"), "left_anti")))
 
         involved = among(texts, F.col("doc_id"), anchors.selectExpr("explode(array(doc_id, source_doc_id))"))
         words = stage(map_texts(involved, self._word_codes, "doc_id bigint, words binary"))
@@ -127,17 +129,6 @@ class PassageFinder:
         words = Words.of(batch["text"])
         return batch["doc_id"], pack(words.hashes.astype(WORD), words.bounds)
 
-    def _supported(self, anchors: DataFrame) -> DataFrame:
-        """Without anchors that stand alone, like those of a stock sentence. An exact passage has some at both ends.
-
-        Only two places of a seed are known, so a document that repeats an anchor keeps them all.
-        """
-        around = f"RANGE BETWEEN {self.min_words} PRECEDING AND {self.min_words} FOLLOWING"
-        nearby = f"OVER (PARTITION BY doc_id ORDER BY first {around})"
-        spread = f"max(first) {nearby} - min(first) {nearby} > {self.min_words - self.reach - self.window}"
-        supported = F.expr(f"{spread} OR any(last > first) OVER (PARTITION BY doc_id)")
-        return anchors.withColumn("supported", supported).where("supported").drop("supported")
-
     def _long_seeds(self, batch: pa.RecordBatch) -> tuple:
         """The spans of ``min_words`` whose short seeds have all been ``seen`` in earlier documents."""
         data, bounds = unpack(batch["words"])

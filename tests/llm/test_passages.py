@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from foldwise.llm import jobs
 from foldwise.llm.alignment import edit_distance
 from foldwise.llm.chaining import OVERLAP, Match, chains
 from foldwise.llm.passages import PassageFinder, remove_passages
-from tests.llm.texts import documents, edited, fresh_words, read, words_of
+from tests.llm.texts import documents, edited, fresh_words, levenshtein, read, words_of
 
 
 def repeated_words(texts: dict[int, list[str]], size: int) -> set[tuple[int, int]]:
@@ -61,6 +62,23 @@ def test_a_fuzzy_copy_is_one_passage_and_short_repeats_are_none(spark):
     assert sorted(row[:6] for row in found) == spans
 
 
+def test_short_passages_are_found_down_to_the_stated_similarity(spark):
+    # Made-up passages, each with a copy in which 5 to 20% of the words are deliberately edited.
+    texts, expected = {}, {}
+    for size, percent, _ in product((50, 60, 100), (5, 10, 15, 20), range(40)):
+        at = len(texts)
+        passage = fresh_words(size, at)
+        copy = [passage[0], *edited(passage[1:-1], size * percent // 100, at), passage[-1]]
+        for doc_id, words in ((at, passage), (at + 1, copy)):
+            texts[doc_id] = fresh_words(30, ("before", doc_id)) + words + fresh_words(30, ("after", doc_id))
+        if len(copy) >= 50 and 5 * levenshtein(copy, passage) <= max(len(copy), size):
+            expected.setdefault((size, percent), set()).add((at + 1, at))
+    found = PassageFinder().find(documents(spark, texts.items())).collect()
+    assert_whole_and_sound(found, texts)
+    missed = {kind: len(pairs - {row[:2] for row in found}) for kind, pairs in expected.items()}
+    assert len(missed) == 12 and sum(missed.values()) <= 2, missed
+
+
 def test_scraps_in_earlier_documents_do_not_hide_a_passage_with_many_copies(spark, scattered):
     passage = fresh_words(50, "passage")
     scraps = [passage[:32] + fresh_words(30, "a"), fresh_words(30, "b") + passage[18:]]

@@ -28,11 +28,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, recount ``n_chars`` where any went, and drop documents left blank by it.
+    """Delete every later copy of a line, recount ``n_chars`` where any went, and drop documents left blank by it.
 
     Null and empty texts pass, and so do rows without an id. Of rows that share an id, that with the longest text stays.
     """
-    cleaned = remove_repeated_runs(docs.select(COLUMNS)).where(r"removed_lines = 0 OR btrim(text, ' \t\r\n') != ''")
+    cleaned = remove_repeated_runs(docs.select(COLUMNS), min_lines=1)
+    cleaned = cleaned.where(r"removed_lines = 0 OR btrim(text, ' \t\r\n') != ''")
     return cleaned.withColumn("n_chars", F.expr("if(removed_lines = 0, n_chars, length(text))")).select(COLUMNS)
 
 

@@ -70,8 +70,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without later copies of runs of two or more lines."""
-    return remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Each document's text without later copies of lines, whether they repeat alone or in runs."""
+    return remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_lines=1)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

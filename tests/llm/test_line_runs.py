@@ -4,7 +4,9 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from foldwise.llm import jobs
+from foldwise.llm.corpus import read_table
 from foldwise.llm.line_runs import SuffixArray, remove_repeated_runs, repeated_runs
 from tests.llm.texts import documents, read
 
@@ -71,6 +73,16 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_runs(documents(spark, [])).collect() == []
 
 
+def test_a_single_line_of_many_documents_survives_once(spark, tmp_path):
+    # A made-up footer between lines that no other document has.
+    texts = {at: f"above {at}\nthe same footer\nbelow {at}" for at in range(40)}
+    documents(spark, texts.items()).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    folder, expected = str(tmp_path), {at: f"above {at}\nbelow {at}" for at in texts} | {0: texts[0]}
+    staged = corpus_pipeline.delete_repeated_lines(spark, read_table(spark, folder, "documents"), folder)
+    for cleaned in (jobs.deduplicated_lines(spark, folder), staged):
+        assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
 def test_the_corpus_loses_its_repeated_runs(spark, tiny_dir):
     texts = dict(read(tiny_dir, "documents")[["doc_id", "text"]].itertuples(index=False))
-    assert dict(jobs.deduplicated_lines(spark, tiny_dir).select("doc_id", "text").collect()) == brute_force(texts, 2)
+    assert dict(jobs.deduplicated_lines(spark, tiny_dir).select("doc_id", "text").collect()) == brute_force(texts, 1)

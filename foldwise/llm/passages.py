@@ -5,7 +5,8 @@ them, so a passage with a million copies makes a million pairs. For each pair, t
 go to a task that chains and aligns their matches (``chaining``).
 
 The first holder of a seed may hold only a scrap of the passage. So wherever all seeds of a passage-length span have
-been seen before, that whole span is a seed too, and leads to its true first holder.
+been seen before, that whole span is a seed too, and leads to its true first holder. An edited copy has no such span. So a
+seed that gave no passage is paired with each repeated seed near it, and the pair leads to the first holder of both.
 """
 
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ from foldwise.llm.words import (
     bounds_of,
     kmer_hashes,
     lists,
+    mix,
     pack,
     range_hashes,
     span_starts,
@@ -51,6 +53,12 @@ def _distinct_seeds(hashes: np.ndarray, positions: np.ndarray, bounds: np.ndarra
     return lists(pa.StructArray.from_arrays(fields, ["seed", "first", "last"]), positions[firsts].searchsorted(bounds))
 
 
+def _listed(hashes: np.ndarray, text: np.ndarray, listed: pa.Array) -> np.ndarray:
+    """Whether each hash is in the list of its text."""
+    values = within_groups(listed.flatten().to_numpy().view(np.uint64), pc.list_parent_indices(listed).to_numpy())
+    return pc.is_in(within_groups(hashes, text), pa.array(values)).to_numpy(zero_copy_only=False)
+
+
 def _anchors(seeded: DataFrame) -> DataFrame:
     """Each seed of a document that an earlier one has too, with its places in the first that does."""
     seeds = seeded.selectExpr("doc_id", "inline(seeds)")
@@ -110,7 +118,8 @@ class PassageFinder:
         seen = anchors.groupBy("doc_id").agg(F.collect_list("seed").alias("seen")).join(words, "doc_id")
         spans = stage(map_texts(seen, self._long_seeds, f"doc_id bigint, seeds {SEEDS}", sized_by="words"))
 
-        passages = self._align(anchors.unionByName(_anchors(spans)), words)
+        passages = stage(self._align(anchors.unionByName(_anchors(spans)), words))
+        passages = passages.unionByName(self._align(self._paired_anchors(anchors, passages, words), words))
         earlier = f"PARTITION BY doc_id ORDER BY start, stop DESC, edits, source_doc_id, source_start {BEFORE}"
         widest = passages.selectExpr("*", f"max(stop) OVER ({earlier}) AS covered").where("stop > coalesce(covered, 0)")
         return widest.drop("covered").unionByName(copies).selectExpr(
@@ -135,13 +144,40 @@ class PassageFinder:
         codes, bounds = data.view(WORD), bounds // WORD.itemsize
         hashes = kmer_hashes(codes, self.kmer)
         chosen = window_minima(hashes, self.window)
-        own = within_groups(hashes[chosen], np.searchsorted(bounds, chosen, side="right") - 1)
-        seen = batch["seen"].flatten().to_numpy().view(np.uint64)
-        new_before = bounds_of(~np.isin(own, within_groups(seen, pc.list_parent_indices(batch["seen"]).to_numpy())))
+        text = np.searchsorted(bounds, chosen, side="right") - 1
+        new_before = bounds_of(~_listed(hashes[chosen], text, batch["seen"]))
         starts = span_starts(bounds, self.min_words)
         starts = starts[new_before[starts + self.min_words - self.reach + 1] == new_before[starts]]
         return batch["doc_id"], _distinct_seeds(range_hashes(codes, starts, starts + self.min_words), starts, bounds)
 
+    def _paired_anchors(self, anchors: DataFrame, passages: DataFrame, words: DataFrame) -> DataFrame:
+        """Anchors on pairs of repeated seeds, of which one or both lie outside the ``passages`` of some document."""
+        found = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
+        inside = f"exists(found, it -> it.start <= first AND last + {self.kmer} <= it.stop)"
+        unexplained = anchors.join(found, "doc_id", "left").where(f"{inside} IS NOT TRUE").select("seed").distinct()
+        held = anchors.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id", "seed").distinct()
+        held = attach(held, unexplained.withColumn("unexplained", F.col("seed")), ["seed"], "left")
+        held = held.groupBy("doc_id").agg(*(F.collect_list(name).alias(name) for name in ("seed", "unexplained")))
+        held = held.where("size(unexplained) > 0").join(words, "doc_id")
+        pairs = stage(map_texts(held, self._seed_pairs, f"doc_id bigint, seeds {SEEDS}", sized_by="words"))
+        return stage(_anchors(pairs))
+
+    def _seed_pairs(self, batch: pa.RecordBatch) -> tuple:
+        """Each two listed seeds, in order, that begin at most ``min_words`` apart and include an unexplained one."""
+        data, bounds = unpack(batch["words"])
+        hashes, bounds = kmer_hashes(data.view(WORD), self.kmer), bounds // WORD.itemsize
+        places = span_starts(bounds, self.kmer)
+        text = np.searchsorted(bounds, places, side="right") - 1
+        repeated = _listed(hashes[places], text, batch["seed"])
+        places, text = places[repeated], text[repeated]
+        seeds, unexplained = hashes[places], _listed(hashes[places], text, batch["unexplained"])
+        paired = np.zeros((len(places), self.min_words + 1), bool)
+        for step in range(1, self.min_words + 1):
+            near = (places[step:] - places[:-step] <= self.min_words) & (text[step:] == text[:-step])
+            paired[:-step, step] = near & (unexplained[step:] | unexplained[:-step])
+        left, steps = np.nonzero(paired)
+        return batch["doc_id"], _distinct_seeds(mix(seeds)[left] + seeds[left + steps], places[left], bounds)
+
     def _align(self, anchors: DataFrame, words: DataFrame) -> DataFrame:
         """Cut out the words around each pair's anchors on both sides, and chain and align them."""
 

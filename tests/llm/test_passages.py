@@ -88,6 +88,15 @@ def test_scraps_in_earlier_documents_do_not_hide_a_passage_with_many_copies(spar
     assert sorted(row[:2] for row in found) == [(doc_id, 2) for doc_id in range(3, 402)]
 
 
+def test_scraps_in_earlier_documents_do_not_hide_the_source_of_an_edited_copy(spark):
+    # A made-up passage, three overlapping scraps of it, and a copy with one word deliberately changed.
+    passage = fresh_words(90, "passage")
+    held = [passage[:45], passage[23:68], passage[45:], passage, [*passage[:45], "changed", *passage[46:]]]
+    texts = {at: fresh_words(20, ("a", at)) + words + fresh_words(20, ("b", at)) for at, words in enumerate(held)}
+    found = PassageFinder().find(documents(spark, texts.items())).collect()
+    assert [row[:7] for row in found] == [(4, 3, 20, 110, 20, 110, 1)]
+
+
 def test_no_exact_repeat_is_missed_in_a_mosaic_of_few_phrases(spark):
     draw = random.Random(0)
     phrases = [*(fresh_words(draw.randint(2, 14), at) for at in range(7)), ["again"] * 9]

@@ -50,6 +50,34 @@ def members(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(found.tolist(), np.split(order, starts[1:]))
 
 
+def _run_starts(rows: pa.RecordBatch | pa.Table, keys: Sequence[str]) -> np.ndarray:
+    values = np.column_stack([to_vector(rows, key) for key in keys])
+    return np.flatnonzero(np.append(True, (values[1:] != values[:-1]).any(axis=1)))
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, list[slice]]]:
+    """Regroup batches that are sorted by integer ``keys`` into tables of whole runs, with the slice of each run.
+
+    Many small groups then share one conversion to NumPy, and no more than a batch and a run are held.
+    """
+
+    def with_runs(parts: list[pa.RecordBatch]) -> tuple[pa.Table, list[slice]]:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        bounds = [*_run_starts(table, keys).tolist(), len(table)]
+        return table, list(itertools.starmap(slice, itertools.pairwise(bounds)))
+
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        before = held[-1][-1:] if held else batch[:1]
+        last_start = _run_starts(pa.Table.from_batches([before, batch]), keys)[-1] - 1
+        if last_start >= 0:
+            yield with_runs([*held, batch[:last_start]])
+            held = []
+        held.append(batch[max(last_start, 0) :])
+    if held:
+        yield with_runs(held)
+
+
 def monomial_terms(width: int, degree: int, interactions_only: bool = False) -> list[tuple[int, ...]]:
     """The factors of every monomial, lowest degree first and then by factor."""
     choose = itertools.combinations if interactions_only else itertools.combinations_with_replacement

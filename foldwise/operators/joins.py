@@ -1,16 +1,24 @@
 """The many-to-one join that brings a group's statistics back to its rows."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from foldwise.functions.expressions import quoted
-from foldwise.runtime import materialise
+from foldwise.runtime import materialise, shuffle_width
 
 BROADCAST_BYTES = 32 << 20
+# At most this many keys of a join are salted, each with a salt for every so many of its rows.
+HOT_KEYS, ROWS_PER_SALT = 4096, 64
+
+
+def spare_names(*frames: DataFrame) -> Iterator[str]:
+    """Names for working columns that none of these tables has."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    return (f"_key{at}" for at in itertools.count() if f"_key{at}" not in taken)
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,12 +28,32 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     come straight from a shuffle, which a plain join to an aggregate on the same keys prevents and a null-safe
     join ensures.
     """
-    taken = {name.lower() for name in (*rows.columns, *per_key.columns)}
-    aliases = dict(zip(keys, (f"_key{at}" for at in itertools.count() if f"_key{at}" not in taken)))
+    aliases = dict(zip(keys, spare_names(rows, per_key)))
     same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def attach_salted(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], crowd: str, spread: str, how: str = "inner"
+) -> DataFrame:
+    """``attach`` for a stored table whose column ``crowd`` tells about how many rows hold each key.
+
+    The rows of the most crowded keys are dealt over many tasks by a hash of the SQL ``spread``, whether or not
+    adaptive execution is on. Only the list of those keys, of bounded length, is broadcast.
+    """
+    salts, salt = itertools.islice(spare_names(rows, per_key), 2)
+    crowded = per_key.where(f"{quoted(crowd)} > {ROWS_PER_SALT}").orderBy(F.desc(quoted(crowd)), *map(quoted, keys))
+    wanted = f"least(ceil({quoted(crowd)} / {ROWS_PER_SALT}), {4 * shuffle_width(rows.sparkSession)})"
+    hot = F.broadcast(crowded.limit(HOT_KEYS).selectExpr(*map(quoted, keys), f"{wanted} AS {salts}"))
+
+    def salted(side: DataFrame, value: str) -> DataFrame:
+        return attach(side, hot, keys, "left").withColumn(salt, F.expr(value)).drop(salts)
+
+    dealt = salted(rows, f"if({salts} IS NULL, 0L, pmod(xxhash64({spread}), {salts}))")
+    copied = salted(per_key, f"explode(sequence(0L, coalesce({salts}, 1) - 1))")
+    return attach(dealt, copied, [*keys, salt], how).drop(salt)
+
+
 def broadcast_if_small(per_key: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Compute and measure a table, and mark it for broadcast only if it has at most ``limit`` bytes.
 

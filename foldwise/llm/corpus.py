@@ -4,6 +4,7 @@ A table of *documents* has an integer ``doc_id`` and a ``text``. Operators read
 columns may have any name.
 """
 
+import itertools
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldwise.functions.arrays import to_table
 from foldwise.operators.joins import attach, broadcast_if_small
 from foldwise.operators.ordering import top_per_group
 from foldwise.operators.partials import PARTIAL_SCHEMA, partial_row
@@ -28,6 +30,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 # Tasks work on about this much text at a time, since their temporary arrays take many bytes per byte of it.
@@ -137,6 +140,19 @@ def map_texts(frame: DataFrame, function: Callable, schema: str, sized_by: str =
     return map_batches(frame, lambda batch: (function(batch[rows]) for rows in text_slices(batch[sized_by])), schema)
 
 
+def map_rows(frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream each partition's rows, in their order, through ``function``, which yields the rows of ``schema``."""
+    struct = StructType.fromDDL(schema)
+    arrow = to_arrow_schema(struct)
+
+    def apply(batches):
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for made in itertools.batched(function(rows), 4096):
+            yield from to_table(made, arrow).to_batches()
+
+    return frame.mapInArrow(apply, struct)
+
+
 def text_scores(text: Column | str, score: Callable[[pa.Array], np.ndarray]) -> Column:
     """A column of one number per text, where ``score`` is given a bounded amount of text at a time."""
 

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm import warc
+from foldwise.llm.burst_trie import PrefixTrie
 from foldwise.llm.corpus import read_table
 from foldwise.llm.decontamination import find_overlaps
+from foldwise.llm.jaccard_join import JaccardJoin
 from foldwise.llm.line_runs import remove_repeated_runs
 from foldwise.llm.near_duplicates import OrderMinHash
 from foldwise.llm.packing import pack_pieces
@@ -17,6 +19,7 @@ from foldwise.llm.sharding import SHARD_COLUMNS, assign_shards, write_shards
 from foldwise.llm.tokens import cut_into_pieces, default_tokenizer
 from foldwise.llm.toxicity import ToxicityModel
 from foldwise.llm.vantage_trees import VantageIndex
+from foldwise.llm.whitening import Whitening
 from foldwise.sources.outputs import Output
 
 SEQUENCE_TOKENS = 1024
@@ -119,3 +122,30 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, relax: float = 2.0) -
     """The 20 largest inner products found for every embedding whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
     return VantageIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), 20, relax)
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, output: str | None = None, components: int | None = None
+) -> DataFrame:
+    """Give the embeddings mean 0 and the identity as covariance, and write the ``model`` that does it to new ones."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = Whitening.fit(vectors)
+    Output(spark, output).save_all(model=model.to_frame(spark))
+    return vectors.select("vec_id", model.transform(components=components).alias("embedding"))
+
+
+def jaccard_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.85 on four-word shingles.
+
+    Given an ``output``, it writes the ``links`` that connect the components.
+    """
+    joined = JaccardJoin(shingle=4, similarity=0.85).run(read_table(spark, data_dir, "documents"))
+    if output:
+        Output(spark, output).save_all(links=joined.links)
+    return joined.documents.select("doc_id", "n_shingles", "component_id")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as a trie that holds every shared opening once, with the bytes that each subtree saves."""
+    turns = read_table(spark, data_dir, "conversations")
+    return PrefixTrie.build(turns).with_texts(turns)

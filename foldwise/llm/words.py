@@ -120,10 +120,11 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
+    def of(cls, texts: pa.Array, folding: np.ndarray = FOLDED) -> "Words":
+        """``folding`` says what a word is, in the way that ``FOLDED`` does."""
         data, text_bounds = unpack(texts)
         data, text_bounds = np.insert(data, text_bounds[1:], NEWLINE), text_bounds + np.arange(len(text_bounds))
-        folded = FOLDED[data]
+        folded = folding[data]
         edges = np.flatnonzero(np.diff(folded > 0, prepend=False))
         starts, ends = edges[0::2].copy(), edges[1::2].copy()
         hashes = np.empty(len(starts), np.uint64)

@@ -7,4 +7,4 @@ def test_every_corpus_job_is_listed_and_named_in_the_readme(capsys):
     main(["--list"], packages=("foldwise.llm",))
     names = [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()]
     readme = (Path(__file__).parents[2] / "README.md").read_text(encoding="utf-8")
-    assert len(names) == 10 and all(f"`{name}`" in readme for name in names)
+    assert len(names) == 13 and all(f"`{name}`" in readme for name in names)

@@ -7,7 +7,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.texts import read
 
 
-@pytest.mark.parametrize("job", [jobs.benchmark_overlap, jobs.archived_pages])
+@pytest.mark.parametrize("job", [jobs.benchmark_overlap, jobs.archived_pages, jobs.jaccard_components])
 def test_a_job_agrees_with_its_sql_when_a_third_of_the_rows_are_copies(spark, tiny_dir, tmp_path, job):
     tables = {name: read(tiny_dir, name) for name in ("documents", "benchmark", "pages")}
     tables["documents"].loc[::3, "text"] = " ".join(tables["benchmark"].text[8:12])

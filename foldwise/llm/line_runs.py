@@ -1,10 +1,12 @@
 """Deleting later copies of repeated runs of lines, through a suffix array built by prefix doubling.
 
-Lines become 64-bit ids. A line that occurs once ends every repeat, so only *stretches* of repeated lines are indexed,
-and a suffix reaches to the end of its stretch. Round ``h`` gives each suffix longer than ``2^(h-1)`` lines
-a name for its first ``2^h``, in sort order (Manber and Myers, 1993). The list of a suffix's names then orders it among
-all others, and bounds how many lines it shares with its neighbour. Suffixes joined by common prefixes of ``min_lines``
-or more form an interval of copies, of which all but the first are deleted.
+Lines are told apart by two 64-bit hashes, and those that repeat are numbered. A line that occurs once ends every
+repeat, so only *stretches* of repeated lines are indexed, and a suffix reaches to the end of its stretch.
+
+Round ``h`` gives each suffix longer than ``2^(h-1)`` lines a name for its first ``2^h``, in sort order (Manber and
+Myers, 1993). The list of a suffix's names then orders it among all others, and bounds how many lines it shares with its
+neighbour. Suffixes joined by common prefixes of ``min_lines`` or more form an interval of copies, of which all but the
+first are deleted.
 
 Everything here is DataFrame code. Equal suffixes are combined before they are sorted, so a run with millions of
 copies is one row of the array, and no window spans more than a document or one slice of the array.
@@ -17,23 +19,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import BROADCAST_BYTES, distinct_documents, spare_name
-from foldwise.operators.joins import attach, broadcast_if_small
+from foldwise.operators.joins import attach, attach_salted, broadcast_if_small
 from foldwise.operators.ordering import SLICE, Ordered
 from foldwise.runtime import stage
 
 IN_DOCUMENT = "PARTITION BY doc_id ORDER BY at"
+HASHES = {"first_hash": "xxhash64(it.content)", "second_hash": "xxhash64('second', it.content)"}
 
 
-def _line_ids(documents: DataFrame) -> DataFrame:
-    """Each line that is not blank: its number ``line`` in the text, its number ``at`` among these, and ``line_id``."""
+def _hashed_lines(documents: DataFrame) -> DataFrame:
+    """Each line that is not blank: its number ``line`` in the text, its number ``at`` among these, and its hashes."""
     trimmed = r"transform(split(text, '\n'), (content, line) -> struct(line, btrim(content, ' \t\r') AS content))"
     lines = documents.selectExpr("doc_id", f"posexplode(filter({trimmed}, it -> it.content != '')) AS (at, it)")
-    return lines.selectExpr("doc_id", "at", "it.line", "xxhash64(it.content) AS line_id")
+    return lines.selectExpr("doc_id", "at", "it.line", *(f"{value} AS {name}" for name, value in HASHES.items()))
 
 
 def _stretches(lines: DataFrame, min_lines: int) -> DataFrame:
     """The suffixes of stretches of at least ``min_lines``, with their first name and their ``remaining`` lines."""
-    repeated = attach(lines, lines.groupBy("line_id").count().where("count > 1").drop("count"), ["line_id"])
+    in_order = lines.groupBy(*HASHES).count().where("count > 1").orderBy(*HASHES)
+    numbered = stage(in_order.withColumn("line_id", F.monotonically_increasing_id()))
+    repeated = attach_salted(lines, numbered, list(HASHES), "count", "doc_id")
     whole_stretch = "OVER (PARTITION BY doc_id, stretch)"
     return repeated.selectExpr("*", f"at - row_number() OVER ({IN_DOCUMENT}) AS stretch").selectExpr(
         "doc_id",
@@ -111,7 +116,7 @@ class SuffixArray:
     @classmethod
     def build(cls, documents: DataFrame, min_lines: int) -> "SuffixArray":
         """The array for documents with distinct ids."""
-        suffixes = stage(_name_suffixes(stage(_stretches(stage(_line_ids(documents)), min_lines))))
+        suffixes = stage(_name_suffixes(stage(_stretches(stage(_hashed_lines(documents)), min_lines))))
         distinct = suffixes.where(f"remaining >= {min_lines}").groupBy("names", "remaining").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first")
         )

@@ -18,8 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.corpus import BROADCAST_BYTES, distinct_documents, spare_name
-from foldwise.operators.joins import attach, attach_salted, broadcast_if_small
+from foldwise.llm.corpus import distinct_documents, spare_name
+from foldwise.operators.joins import attach, attach_salted
 from foldwise.operators.ordering import SLICE, Ordered
 from foldwise.runtime import stage
 
@@ -187,8 +187,9 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
         F.sum("lines").alias("removed"),
         F.max("longest_repeat").alias("longest"),
     ).alias(cuts))
-    rows = texts.union(documents.where("doc_id IS NULL"))
-    joined = attach(rows, broadcast_if_small(per_document, BROADCAST_BYTES), ["doc_id"], "left")
+    # About every other web document loses a line, so the cuts grow with the corpus and are never broadcast.
+    joined = attach(texts, per_document.hint("shuffle_hash"), ["doc_id"], "left")
+    joined = joined.unionByName(documents.where("doc_id IS NULL"), allowMissingColumns=True)
     between_runs = (
         f"zip_with(array_prepend({cuts}.lasts, -1), array_append({cuts}.firsts, size({lines})), "
         f"(after, before) -> slice({lines}, after + 2, before - after - 1))"

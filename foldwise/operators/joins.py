@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from foldwise.functions.expressions import quoted
-from foldwise.runtime import materialise, shuffle_width
+from foldwise.runtime import broadcast_limit, materialise, shuffle_width
 
 BROADCAST_BYTES = 32 << 20
 # At most this many keys of a join are salted, each with a salt for every so many of its rows.
@@ -34,15 +34,23 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 
 
 def attach_salted(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], crowd: str, spread: str, how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    crowd: str,
+    spread: str,
+    how: str = "inner",
+    crowds: DataFrame | None = None,
 ) -> DataFrame:
     """``attach`` for a stored table whose column ``crowd`` tells about how many rows hold each key.
 
     The rows of the most crowded keys are dealt over many tasks by a hash of the SQL ``spread``, whether or not
-    adaptive execution is on. Only the list of those keys, of bounded length, is broadcast.
+    adaptive execution is on. Only the list of those keys, of bounded length, is broadcast. The column may instead
+    lie in a table of its own, ``crowds``.
     """
     salts, salt = itertools.islice(spare_names(rows, per_key), 2)
-    crowded = per_key.where(f"{quoted(crowd)} > {ROWS_PER_SALT}").orderBy(F.desc(quoted(crowd)), *map(quoted, keys))
+    crowded = (per_key if crowds is None else crowds).where(f"{quoted(crowd)} > {ROWS_PER_SALT}")
+    crowded = crowded.orderBy(F.desc(quoted(crowd)), *map(quoted, keys))
     wanted = f"least(ceil({quoted(crowd)} / {ROWS_PER_SALT}), {4 * shuffle_width(rows.sparkSession)})"
     hot = F.broadcast(crowded.limit(HOT_KEYS).selectExpr(*map(quoted, keys), f"{wanted} AS {salts}"))
 
@@ -54,13 +62,38 @@ def attach_salted(
     return attach(dealt, copied, [*keys, salt], how).drop(salt)
 
 
+def attach_spread(rows: DataFrame, per_key: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
+    """``attach`` where the rows of null and of the listed ``hot`` values stay spread as they came.
+
+    These values need not be in ``per_key``, and their rows may be full copies of each other.
+    """
+    salt, salts = next(spare_names(rows, per_key)), shuffle_width(rows.sparkSession)
+    is_hot = F.col(quoted(key)).isNull() | F.col(quoted(key)).isin(list(hot))
+    dealt = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copied = per_key.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return attach(dealt, copied, [key, salt], how).drop(salt)
+
+
+def attach_measured(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], crowd: str, spread: str, how: str = "inner"
+) -> DataFrame:
+    """``attach_salted``, unless the stored table is measured to be within Spark's own limit for a broadcast."""
+    if _measure(stored) <= broadcast_limit(rows.sparkSession):
+        return attach(rows, F.broadcast(stored), keys, how)
+    return attach_salted(rows, stored, keys, crowd, spread, how)
+
+
+def _measure(stored: DataFrame) -> int:
+    """About how many bytes the rows of a table take."""
+    varying = [field.name for field in stored.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+    lengths = (f"coalesce(octet_length(string({quoted(name)})), 0)" for name in varying)
+    return stored.selectExpr(f"sum({' + '.join([f'{8 * len(stored.columns)}L', *lengths])})").first()[0] or 0
+
+
 def broadcast_if_small(per_key: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Compute and measure a table, and mark it for broadcast only if it has at most ``limit`` bytes.
 
     Left to itself, Spark finds out that a derived table is small only after it has begun to shuffle the other side.
     """
     stored = materialise(per_key)
-    varying = [field.name for field in stored.schema if not isinstance(field.dataType, NumericType | BooleanType)]
-    lengths = (f"coalesce(octet_length(string({quoted(name)})), 0)" for name in varying)
-    (size,) = stored.selectExpr(f"sum({' + '.join([f'{8 * len(stored.columns)}L', *lengths])})").first()
-    return F.broadcast(stored) if (size or 0) <= limit else stored
+    return F.broadcast(stored) if _measure(stored) <= limit else stored

@@ -71,6 +71,11 @@ class Ordered:
         sliced = materialise(ranges.withColumn(SLICE, F.spark_partition_id()))
         return cls(sliced, keys, order, slices=max(sliced.rdd.getNumPartitions(), 1))
 
+    @classmethod
+    def unsliced(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
+        """For groups that have been counted and found small enough for a task each."""
+        return cls(frame.withColumn(SLICE, F.lit(0)), keys, order, slices=1, dealt=True)
+
     @classmethod
     def at_random(cls, frame: DataFrame, keys: Sequence[str], id_column: str, salt: str, seed: int = SEED) -> "Ordered":
         """Order by a seeded digest of the id. Digests are uniform, so their leading bits are the slice."""

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwise.functions.arrays import to_table
+from foldwise.sources import folders
 
 SEED = 42
 
@@ -85,10 +86,41 @@ def stage(frame: DataFrame) -> DataFrame:
 
     Like ``materialise``, but compressed and with column pruning and pushdown, which suits large or wide tables.
     """
-    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession)
-    with unless_set(spark, STAGING):
-        frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stage_in(scratch_folder(frame.sparkSession), frame)
+
+
+def _stage_in(folder: str, frame: DataFrame) -> DataFrame:
+    with unless_set(frame.sparkSession, STAGING):
+        frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+class Relay:
+    """A context manager that stages one table after another, each of which makes the one before it obsolete.
+
+    It removes a folder that it wrote once the next is complete, and the last on leaving. So the state of an iteration
+    outlives any executor, and a hundred rounds take the space of two.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, None
+
+    def __enter__(self) -> "Relay":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._move_to(None)
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Stage ``frame``, which may read the table before it. That one cannot be read afterwards."""
+        stored = _stage_in(folder := scratch_folder(self._spark), frame)
+        self._move_to(folder)
+        return stored
+
+    def _move_to(self, folder: str | None) -> None:
+        if self._folder:
+            folders.remove(self._spark, self._folder)
+        self._folder = folder
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -96,6 +128,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes. It is negative where broadcasts are switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:

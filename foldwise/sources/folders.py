@@ -44,12 +44,33 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Delete a scratch folder that this run has made."""
+    files, path = _resolve(spark, location)
+    files.delete(path, True)
+
+
 def total_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files under a folder."""
     files, path = _resolve(spark, location)
     return files.getContentSummary(path).getLength()
 
 
+def default_root(spark: SparkSession) -> str:
+    """The scheme and host that a path without them stands for."""
+    files, path = _resolve(spark, "/")
+    return files.makeQualified(path).toString().rstrip("/")
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and host of the file system that really holds it, behind any mount table."""
+    files, path = _resolve(spark, location)
+    path, missing = files.makeQualified(path), []
+    while not files.exists(path):
+        path, missing = path.getParent(), [path.getName(), *missing]
+    return "/".join([files.resolvePath(path).toString().rstrip("/"), *missing])
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """The location from the root of its file system, without scheme and host."""
     files, path = _resolve(spark, location)

@@ -1,6 +1,7 @@
 import time
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from foldwise.plans.deep_regression import deep_regressor_predict
 from foldwise.plans.kernel_regression import kernel_svr_predict
 from foldwise.plans.tree_ensembles import random_forest_predict
-from foldwise.runtime import shared_folder, stage
+from foldwise.runtime import Relay, shared_folder, stage
 from tests import tables
 from tests.tables import P, X, Y
 
@@ -58,3 +59,16 @@ def test_neither_test_rows_nor_row_order_nor_copies_influence_a_model(spark, tin
         for folder in (tiny_dir, str(tmp_path))
     )
     np.testing.assert_allclose(changed, original, atol=1e-9)
+
+
+def test_a_relay_removes_its_outdated_tables_and_no_others(spark, lose_executors):
+    def folder(table) -> Path:
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    source = stage(spark.range(3))
+    with Relay(spark) as relay:
+        first = relay.advance(source.selectExpr("id + 1 AS id"))
+        second = relay.advance(first.selectExpr("2 * id AS id"))
+        lose_executors()
+        assert sorted(second.collect()) == [(2,), (4,), (6,)] and not folder(first).exists()
+    assert folder(source).exists() and not folder(second).exists()

@@ -1,12 +1,15 @@
 """Indicator and ordinal codes for categorical columns."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.expressions import over, quoted, text
+from foldwise.functions.expressions import finite_or_null, number, over, quoted, text
 from foldwise.operators.joins import attach
+from foldwise.operators.profiling import finite_values
+from foldwise.operators.quantiles import equal_count_edges
 from foldwise.roles import Domain
 
 
@@ -55,3 +58,27 @@ def codes_by_first_appearance(
     firsts = {f"{name}_code": F.expr(f"min({quoted(position)}) {over([*keys, name])}") for name in columns}
     codes = {name: F.expr(f"dense_rank() {over(keys, [quoted(name)])} - 1") for name in firsts}
     return frame.withColumns(firsts).withColumns(codes)
+
+
+@dataclass(frozen=True)
+class QuantileCodes:
+    """Codes from 0 for numeric columns, which hold about equally many of the learned rows each.
+
+    A value that exceeds s of a column's n learned values has the code ``min(bins - 1, floor(bins * s / n))``. A value
+    that is not finite gets null, as does a column that had no finite value to learn from.
+    """
+
+    edges: dict[str, list[float | None]]
+
+    @classmethod
+    def learn(cls, frame: DataFrame, columns: Sequence[str], bins: int) -> "QuantileCodes":
+        if bins < 2:
+            raise ValueError("Codes need at least two bins.")
+        edges = equal_count_edges(finite_values(frame, columns), bins)
+        return cls({name: edges.get(at, [None]) for at, name in enumerate(columns)})
+
+    def transform(self, frame: DataFrame) -> DataFrame:
+        return frame.withColumns({
+            name: F.expr(" + ".join(f"int({finite_or_null(name)} > {number(edge)})" for edge in edges))
+            for name, edges in self.edges.items()
+        })

@@ -5,7 +5,7 @@ values, at position ``(n - 1) * p`` counted from 0.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,14 @@ def quartiles_of_ranked() -> list[Column]:
     return [F.expr(f"{quartile(share)} AS {name}") for name, share in QUARTILES.items()]
 
 
+def _ranked(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counted = values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
+    return Ordered.by_range(counted, keys, ["value"]).running({"upto": "copies"}, totals={"n": "copies"}).rows()
+
+
 def grouped_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n``, ``q1``, ``median`` and ``q3`` for any number of groups of any size."""
-    counted = values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
-    ranked = Ordered.by_range(counted, keys, ["value"]).running({"upto": "copies"}, totals={"n": "copies"}).rows()
-    return ranked.groupBy(*keys).agg(F.expr("max(n) AS n"), *quartiles_of_ranked())
+    return _ranked(values, keys).groupBy(*keys).agg(F.expr("max(n) AS n"), *quartiles_of_ranked())
 
 
 def column_quartiles(values: DataFrame) -> DataFrame:
@@ -43,28 +46,39 @@ def column_quartiles(values: DataFrame) -> DataFrame:
     A sketch first shows which stretches of a column cannot hold a quartile. Their values only need
     counting, so about 2% of the values are shuffled and the result is still exact.
     """
+    return grouped_quartiles(_sharp_around(values, QUARTILES.values()), ["column"])
+
+
+def equal_count_edges(values: DataFrame, bins: int) -> dict[int, list[float]]:
+    """Per ``column``, exactly the ``ceil(n * b / bins)``-th smallest value for each b from 1 to ``bins - 1``."""
+    ranked = _ranked(_sharp_around(values, [edge / bins for edge in range(1, bins)]), ["column"])
+    edges = (f"min(if(upto * {bins} >= n * {edge}, value, NULL))" for edge in range(1, bins))
+    return dict(ranked.groupBy("column").agg(F.expr(f"array({', '.join(edges)})")).collect())
+
+
+def _sharp_around(values: DataFrame, shares: Collection[float]) -> DataFrame:
+    """The values near these rising shares of their column as they are, and one stand-in for each stretch between."""
     marks = numbers(step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
     sketch = F.expr(f"percentile_approx(value, {marks}, {4 * SKETCH_STEPS})")
     sketches = values.groupBy("column").agg(F.count("*"), sketch).collect()
-    stretches = range(len(QUARTILES) + 1)
+    stretches = range(len(shares) + 1)
     bounds = small_frame(
         values.sparkSession,
-        [(column, *_stretch_bounds(count, estimates)) for column, count, estimates in sketches],
+        [(column, *_stretch_bounds(count, estimates, shares)) for column, count, estimates in sketches],
         "column int, " + ", ".join(f"from{at} double, to{at} double" for at in stretches),
     )
     merged = " ".join(f"WHEN value > from{at} AND value < to{at} THEN from{at}" for at in stretches)
-    coarse = values.join(F.broadcast(bounds), "column").selectExpr("column", f"CASE {merged} ELSE value END AS value")
-    return grouped_quartiles(coarse, ["column"])
+    return values.join(F.broadcast(bounds), "column").selectExpr("column", f"CASE {merged} ELSE value END AS value")
 
 
-def _stretch_bounds(count: int, estimates: list[float]) -> list[float]:
-    """The ends of the open intervals before, between and after the ranks that the quartiles need."""
+def _stretch_bounds(count: int, estimates: list[float], shares: Collection[float]) -> list[float]:
+    """The ends of the open intervals before, between and after the ranks that these shares need."""
 
     def estimate(step: int) -> float:
         return -math.inf if step < 0 else math.inf if step > SKETCH_STEPS else estimates[step]
 
     bounds = [-math.inf]
-    for share in QUARTILES.values():
+    for share in shares:
         rank = math.floor((count - 1) * share)
         bounds.append(estimate(math.floor((rank - 1) / count * SKETCH_STEPS - 0.5)))
         bounds.append(estimate(math.ceil((rank + 3) / count * SKETCH_STEPS + 0.5)))

@@ -5,12 +5,14 @@ compresses chunk after chunk into its file, and the reader streams a file into c
 SHA-256 of the payload so far. Neither ever allocates a whole record.
 
 Executors open the files with Arrow, so archives must lie on shared storage that it can reach, such as HDFS, S3,
-GCS or a mounted folder.
+GCS or a mounted folder. A path without a scheme lies on Spark's default file system, and any other kind of storage is
+refused before anything is written.
 """
 
 import gzip
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -28,6 +30,7 @@ from foldwise.functions.arrays import to_table
 from foldwise.llm.corpus import BROADCAST_BYTES
 from foldwise.operators.joins import attach, broadcast_if_small
 from foldwise.runtime import shuffle_width, stage
+from foldwise.sources import folders
 
 CHUNK_BYTES = 1 << 16
 ARROW_BATCH_BYTES = 4 << 20
@@ -39,12 +42,22 @@ CHUNKS = (
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 # The standard's name for a revisit whose payload equals that of an earlier record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Hadoop's names of the file systems that Arrow can open too, and Arrow's names for them.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
+
+def arrow_location(location: str) -> str:
+    """A location with a scheme, as Arrow spells it."""
+    scheme, _, rest = location.partition(":")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"Archives must lie on one of {', '.join(ARROW_SCHEMES)}, which {location} does not.")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}"
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:") or "://" not in location:
+    if location.startswith("file:"):
         return fs.LocalFileSystem(), location.removeprefix("file://").removeprefix("file:")
-    return fs.FileSystem.from_uri(location)
+    return fs.FileSystem.from_uri(arrow_location(location))
 
 
 def page_records(pages: DataFrame, min_revisit_bytes: int = 100, date: datetime | None = None) -> DataFrame:
@@ -124,6 +137,7 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = 1 << 30) ->
     Every task attempt writes files of its own names, and Spark commits the manifest, which is stored under
     ``_manifest``. So it lists each record once, whatever lost executors left behind. No rows give no archives.
     """
+    arrow_location(folder := folders.qualified(chunks.sparkSession, folder))
 
     def write(batches):
         rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch.slice(at, 64).to_pylist())
@@ -203,12 +217,12 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     A damaged archive raises an error.
     """
     struct = StructType.fromDDL(CHUNKS)
-    schema = to_arrow_schema(struct)
+    schema, root = to_arrow_schema(struct), folders.default_root(archives.sparkSession)
 
     def read(batches):
         for batch in batches:
-            for location in batch["path"].to_pylist():
-                yield from _read_file(location, chunk_bytes, schema)
+            for path in batch["path"].to_pylist():
+                yield from _read_file(path if re.match(r"\w+:", path) else root + path, chunk_bytes, schema)
 
     tasks = max(1, min(archives.count(), 16 * shuffle_width(archives.sparkSession)))
     return archives.select("path").repartitionByRange(tasks, "path").mapInArrow(read, struct)

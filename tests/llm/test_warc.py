@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import io
 import tracemalloc
+import uuid
 from collections import Counter
 from itertools import groupby
 from pathlib import Path
@@ -9,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from foldwise.llm import warc
-from foldwise.runtime import small_frame
+from foldwise.runtime import shared_folder, small_frame
 from tests.llm.texts import with_clashing_columns
 
 # A made-up archive of another writer: a folded field, a block without HTTP head, and bytes that are not text.
@@ -66,7 +67,7 @@ def test_an_archive_is_standard_and_only_listed_files_count(spark, tmp_path):
     write(spark, [(1, "http://example.org/", "<p>")], tmp_path)
     (tmp_path / "left-by-a-lost-executor.warc.gz").write_bytes(b"\x1f\x8b")
     ((path, *_),) = warc.read_manifest(spark, str(tmp_path)).collect()
-    head, _, block = gzip.decompress(Path(path).read_bytes()).decode().partition("\r\n\r\n")
+    head, _, block = gzip.decompress(Path(path.removeprefix("file:")).read_bytes()).decode().partition("\r\n\r\n")
     version, *lines = head.split("\r\n")
     fields = dict(line.split(": ") for line in lines)
     assert version == "WARC/1.1" and {"WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Target-URI"} < set(fields)
@@ -97,3 +98,28 @@ def test_a_huge_record_is_never_held_whole():
 def test_no_pages_give_no_archives(spark, tmp_path):
     assert warc.summarise_records(warc.read_chunks(write(spark, [], tmp_path))).collect() == []
     assert not list(tmp_path.glob("*.gz"))
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """Makes a mount table the default file system, with a folder behind ``/shared`` that has another local path."""
+    settings, table = spark._jsc.hadoopConfiguration(), uuid.uuid4().hex
+    shared_folder(spark)
+    (tmp_path / "storage").mkdir()
+    before = settings.get("fs.defaultFS")
+    settings.set(f"fs.viewfs.mounttable.{table}.link./shared", (tmp_path / "storage").as_uri())
+    settings.set("fs.defaultFS", f"viewfs://{table}")
+    yield tmp_path / "storage"
+    settings.set("fs.defaultFS", before)
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, mounted):
+    manifest = write(spark, [(1, "http://example.org/", "<p>")], "/shared/archives")
+    assert len(list((mounted / "archives").glob("*.warc.gz"))) == 1 and not Path("/shared/archives").exists()
+    assert [chunk.data for chunk in warc.read_chunks(manifest).collect()] == [b"<p>"]
+
+
+def test_storage_is_named_as_arrow_knows_it_or_refused():
+    assert warc.arrow_location("s3a://bucket/archives") == "s3://bucket/archives"
+    with pytest.raises(ValueError, match="Archives must lie on"):
+        warc.arrow_location("ftp://host/archives")

@@ -27,6 +27,11 @@ class CascadeSetting(NamedTuple):
     enough_mse: float = 0.01
     min_share: float = 0.01
 
+    def ends_growth(self, errors: Sequence[float]) -> bool:
+        """Given the mean squared error without hidden units and after each added one."""
+        stalled = len(errors) > 1 and errors[-1] > (1 - self.min_share) * errors[-2]
+        return stalled or errors[-1] < self.enough_mse or len(errors) > self.max_units
+
 
 def _squared_error(inputs: np.ndarray, shares: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
     output = logistic(inputs @ weights)
@@ -44,7 +49,7 @@ def _discord(inputs: np.ndarray, shares: np.ndarray, residuals: np.ndarray, weig
     return -abs(covariance) / spread, -inputs.T @ (slope * unit * (1 - unit))
 
 
-def _minimise(objective: Callable, start: np.ndarray, setting: CascadeSetting) -> tuple[np.ndarray, float]:
+def run_phase(objective: Callable, start: np.ndarray, setting: CascadeSetting) -> tuple[np.ndarray, float]:
     """One phase of full-batch Adam steps; returns the best weights and their objective."""
     weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     (least, gradient), best, best_epoch = objective(start), start, 0
@@ -62,14 +67,13 @@ def _grow(indicators: np.ndarray, shares: np.ndarray, setting: CascadeSetting) -
     inputs, random = np.column_stack([np.ones(len(indicators)), indicators]), np.random.default_rng(SEED)
     weights, errors = random.normal(0, 0.1, inputs.shape[1]), []
     while True:
-        weights, error = _minimise(partial(_squared_error, inputs, shares), weights, setting)
-        stalled = bool(errors) and error > (1 - setting.min_share) * errors[-1]
+        weights, error = run_phase(partial(_squared_error, inputs, shares), weights, setting)
         errors.append(error)
         output = logistic(inputs @ weights)
-        if stalled or error < setting.enough_mse or len(errors) > setting.max_units:
+        if setting.ends_growth(errors):
             return Fitted(output, len(errors) - 1, (errors,))
         discord = partial(_discord, inputs, shares, (0, 1) - output[:, None])
-        unit, _ = _minimise(discord, random.normal(0, 0.1, inputs.shape[1]), setting)
+        unit, _ = run_phase(discord, random.normal(0, 0.1, inputs.shape[1]), setting)
         inputs, weights = np.column_stack([inputs, logistic(inputs @ unit)]), np.append(weights, 0)
 
 

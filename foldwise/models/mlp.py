@@ -6,6 +6,9 @@ that differ only in numbers, not in shape or batches, are trained as one stack f
 The batches of an epoch are divided among *workers*, one for every so many cases. During a *leg* of several epochs each
 worker steps through its own batches. An epoch's network is the mean of the workers' weights at its end, and is judged
 on all cases. The next leg starts from the last mean. Legs are short at first, while the weights still move far.
+
+A worker takes only its share of an epoch's steps, so its steps are that much longer (Goyal and others, 2017). The mean
+then travels as far in an epoch as a single worker would, and with about as much noise.
 """
 
 import copy
@@ -32,7 +35,9 @@ MIN_GAIN = 0.000001
 WITHHELD_SHARE = 0.15
 
 WORKER_CASES = 8192
-SHORTEST_LEG, LONGEST_LEG = 8, 256
+FIRST_LEG, LONGEST_LEG = 16, 256
+# A worker's rate is not raised beyond this, where its steps would begin to overshoot.
+MAX_WORKER_RATE = 0.03
 
 
 class MlpSetting(NamedTuple):
@@ -57,6 +62,25 @@ class MlpSetting(NamedTuple):
     penalty_cases: int | None = None
 
 
+def worker_rate(rate: np.ndarray | float, workers: int) -> np.ndarray:
+    """The rate at which so many averaged workers keep the pace of one worker at ``rate``."""
+    return np.minimum(rate * workers, np.maximum(rate, MAX_WORKER_RATE)).astype(PRECISION)
+
+
+def leg_epochs(done: int, workers: int, max_epochs: int) -> int:
+    """The length of the leg after ``done`` epochs. Many workers drift apart sooner, and so begin with shorter legs."""
+    return min(max(done, FIRST_LEG // workers, 1), LONGEST_LEG, max_epochs - done)
+
+
+def initial_parameters(sizes: Sequence[int], random: np.random.Generator) -> np.ndarray:
+    """A network's random start, and which of its parameters are weights rather than biases."""
+    start, is_weight = both = np.zeros((2, networks.parameter_count(sizes)), PRECISION)
+    for (weights, biases), (mask, _) in zip(as_layers(start, sizes), as_layers(is_weight, sizes)):
+        limit = math.sqrt(6 / sum(weights.shape))
+        weights[:], biases[:], mask[:] = random.uniform(-limit, limit, weights.shape), 0.1, 1
+    return both
+
+
 def _deal(counts: np.ndarray, start: int, stop: int) -> np.ndarray:
     """The cells of the cases from ``start`` to ``stop``, in an order of all cases that spreads every cell evenly."""
     cases = int(counts.sum())
@@ -88,10 +112,7 @@ class _Stack:
         self.sizes = (self.x.shape[1], *shape.layers, 1)
         self.activate, self.slope = networks.ACTIVATIONS[shape.activation]
 
-        start, is_weight = np.zeros((2, networks.parameter_count(self.sizes)), PRECISION)
-        for (weights, biases), (mask, _) in zip(as_layers(start, self.sizes), as_layers(is_weight, self.sizes)):
-            limit = math.sqrt(6 / sum(weights.shape))
-            weights[:], biases[:], mask[:] = random.uniform(-limit, limit, weights.shape), 0.1, 1
+        start, is_weight = initial_parameters(self.sizes, random)
         batch = shape.penalty_cases or (self.cases if shape.solver == "lbfgs" else min(shape.batch, self.cases))
         self.hold(np.tile(start, (len(settings), 1)), _per_network(settings, "alpha") / batch * is_weight)
 
@@ -137,7 +158,7 @@ class _FullBatch:
 
 
 @dataclass
-class _Progress:
+class Progress:
     """One network's history, and the scores that it would end with now."""
 
     setting: MlpSetting
@@ -148,7 +169,7 @@ class _Progress:
     losses: list = field(default_factory=list)
     snapshots: list = field(default_factory=list)
 
-    def record(self, loss: float, scores: np.ndarray, withheld: np.ndarray) -> None:
+    def record(self, loss: float, scores: np.ndarray, withheld: np.ndarray | None = None) -> None:
         """Record an epoch and decide whether another should follow."""
         self.losses.append(loss)
         if self.setting.snapshot_every and len(self.losses) % self.setting.snapshot_every == 0:
@@ -176,7 +197,7 @@ class Training:
         self.shape, random = settings[0], np.random.default_rng(SEED)
         self.withheld = _withhold(counts, random.spawn(1)[0]) if self.shape.early_stopping else np.zeros_like(counts)
         self.stack = _Stack(domain, counts - self.withheld, settings, random)
-        self.active = self.runs = [_Progress(setting) for setting in settings]
+        self.active = self.runs = [Progress(setting) for setting in settings]
         self.epochs, self.moments = 0, np.zeros((2, *self.stack.parameters.shape), PRECISION)
         self.batches = math.ceil(self.stack.cases / self.shape.batch)
         self.workers = min(self.batches, max(2, math.ceil(self.stack.cases / worker_cases)))
@@ -198,7 +219,7 @@ class Training:
         rate, momentum = (_per_network([run.setting for run in self.active], name) for name in ("rate", "momentum"))
         mean, square = moments = self.moments.copy()
         batches, random = list(chunks(len(cells), self.shape.batch)), np.random.default_rng([SEED, worker, self.epochs])
-        epochs = min(max(self.epochs, SHORTEST_LEG), LONGEST_LEG, self.shape.max_epochs - self.epochs)
+        rate, epochs = worker_rate(rate, self.workers), leg_epochs(self.epochs, self.workers, self.shape.max_epochs)
         weights = np.empty((epochs, *mean.shape), PRECISION)
         with np.errstate(all="ignore"):
             for epoch in range(epochs):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.expressions import text
 from foldwise.models.cascade import CASCADE, CascadeSetting
-from foldwise.models.mlp import MLP, MlpSetting
+from foldwise.models.mlp import MLP, WORKER_CASES, MlpSetting
 from foldwise.models.network_search import NetworkSearch
 from foldwise.models.pattern_search import PatternSearch
 from foldwise.operators.histories import gap_verdict
@@ -68,8 +68,8 @@ REGULARISATION_RUNS = [OVERSIZED._replace(alpha=0.0), OVERSIZED._replace(alpha=0
 OUTCOME = ("train_accuracy", "validation_accuracy", "iterations", "converged")
 
 
-def _search(problems: Problems, settings: Sequence[MlpSetting]) -> NetworkSearch:
-    return NetworkSearch(problems.packed, ATTRIBUTES, MLP, lambda _: settings, lanes=1)
+def _search(problems: Problems, settings: Sequence[MlpSetting], worker_cases: int) -> NetworkSearch:
+    return NetworkSearch(problems.packed, ATTRIBUTES, MLP, lambda _: settings, lanes=1, worker_cases=worker_cases)
 
 
 def _with_outcome(trials: DataFrame, winners: DataFrame) -> DataFrame:
@@ -80,14 +80,18 @@ def _with_outcome(trials: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def mlp_classifier_study(
-    spark: SparkSession, data_dir: str, output: str | None = None, grid: Sequence[MlpSetting] = SHORTLIST
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    grid: Sequence[MlpSetting] = SHORTLIST,
+    worker_cases: int = WORKER_CASES,
 ) -> DataFrame:
     """Per problem, pick the best of ten small networks on a validation split, refit it and score the test cases.
 
     Writes ``trials``, the refit's ``losses``, the test reports with the ROC curve, and a ``summary``.
     """
     problems = Problems(spark, data_dir, HAS_FIVE_OF_EACH, validation_share=0.2)
-    search = _search(problems, grid)
+    search = _search(problems, grid, worker_cases)
     trials, winners = search.tune()
     losses = winners.selectExpr("problem", "posexplode(details.losses) AS (done, loss)")
     Output(spark, output).save_all(
@@ -100,14 +104,16 @@ def mlp_classifier_study(
     return scored.select("case_id", "problem", "setting", "validation_accuracy", "score", "predicted")
 
 
-def mlp_factor_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mlp_factor_sweep(
+    spark: SparkSession, data_dir: str, output: str | None = None, worker_cases: int = WORKER_CASES
+) -> DataFrame:
     """Per problem, vary one factor of a network at a time over 30 trials, then refit and test the best.
 
     Writes the ``trials`` as CSV by problem, failures included, ``best_per_factor``, ``verdicts`` and the test reports.
     """
     problems = Problems(spark, data_dir, HAS_FIVE_OF_EACH, validation_share=0.2)
     factors, levels, settings = zip(*FACTOR_SWEEP)
-    search = _search(problems, settings)
+    search = _search(problems, settings, worker_cases)
     trials, winners = search.tune()
     named = _with_outcome(trials, winners).selectExpr(
         "*",
@@ -125,7 +131,11 @@ def mlp_factor_sweep(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def mlp_grid_search(
-    spark: SparkSession, data_dir: str, output: str | None = None, grid: Sequence[MlpSetting] = FULL_GRID
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    grid: Sequence[MlpSetting] = FULL_GRID,
+    worker_cases: int = WORKER_CASES,
 ) -> DataFrame:
     """Per problem, rank a full grid of 72 networks, with and without early stopping, then refit and test the best.
 
@@ -133,7 +143,7 @@ def mlp_grid_search(
     and ``scores_by_layers_and_activation``.
     """
     problems = Problems(spark, data_dir, HAS_FIVE_OF_EACH, validation_share=0.2)
-    trials = _with_outcome(*_search(problems, grid).tune())
+    trials = _with_outcome(*_search(problems, grid, worker_cases).tune())
     Output(spark, output).save_all(
         set_aside=problems.set_aside,
         trials=trials,
@@ -167,14 +177,16 @@ def _accuracy_curves(problems: Problems, runs: DataFrame) -> DataFrame:
     return curves.selectExpr("*", "train_accuracy - validation_accuracy AS gap")
 
 
-def mlp_regularisation_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mlp_regularisation_study(
+    spark: SparkSession, data_dir: str, output: str | None = None, worker_cases: int = WORKER_CASES
+) -> DataFrame:
     """Train one large network with and without a weight penalty, and track the gap between its two accuracies.
 
     Writes ``set_aside``, both ``networks`` with their test accuracy and largest gap, and the ``changes`` that
     the penalty makes. Returns both accuracies at every tenth epoch with the verdict.
     """
     problems = Problems(spark, data_dir, HAS_FIVE_OF_EACH, validation_share=0.3)
-    curves = materialise(_accuracy_curves(problems, _search(problems, REGULARISATION_RUNS).fit_all()))
+    curves = materialise(_accuracy_curves(problems, _search(problems, REGULARISATION_RUNS, worker_cases).fit_all()))
     measures = ("gap", "validation_accuracy", "test_accuracy")
     networks = curves.groupBy("problem", "alpha").agg(
         F.expr("max(gap) AS largest_gap"), *(F.expr(f"max_by({name}, epoch) AS {name}") for name in measures)

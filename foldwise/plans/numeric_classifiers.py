@@ -1,13 +1,14 @@
 """Decision trees and support vector machines for a binary label on any table of numeric features."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.expressions import number, quoted
 from foldwise.models.decision_tree import TreeSetting, impurity
+from foldwise.models.exact_tree import ExactTrees
 from foldwise.models.numeric_svc import NumericSvc
 from foldwise.models.numeric_tree import NumericTrees, Tree
 from foldwise.models.shards import Cut, TrainingRows
@@ -24,7 +25,7 @@ from foldwise.plans.tree_classifiers import accuracy_spread, tree_grid
 from foldwise.roles import Roles
 from foldwise.runtime import materialise, small_frame, stage
 from foldwise.sources.outputs import Output
-from foldwise.sources.tables import INPUTS, read_table, unusable_rows, usable_rows
+from foldwise.sources.tables import INPUTS, read_table, read_usable_samples, unusable_rows, usable_rows
 
 # The label that the jobs learn from the measurements.
 LABEL = "y2 > 0"
@@ -73,6 +74,12 @@ class LabelledRows:
             "verdicts": class_metrics.judge_generalisation(validated, [], str(is_tree)),
         }
 
+    def roc_reports(self, scored: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+        """The test ``roc_curve`` of the rows that have a score, and its area and best threshold as ``roc_summary``."""
+        tested = scored.where("split = 'test' AND score IS NOT NULL")
+        measures = {"roc_curve": class_metrics.roc_points, "roc_summary": class_metrics.roc_summary}
+        return {name: partial(measure, tested, []) for name, measure in measures.items()}
+
     def nothing(self, schema: str) -> DataFrame:
         """No rows of the id, ``split``, ``label`` and these further columns."""
         identity = f"{quoted(self.roles.id)} {self.rows.dtypes[0][1]}"
@@ -152,7 +159,8 @@ def study_margins(data: LabelledRows, grid: Sequence[SvcSetting]) -> tuple[DataF
     }
 
 
-def _study_measurements(study, spark: SparkSession, data_dir: str, output, features, label, grid) -> DataFrame:
+def study_measurements(study, spark: SparkSession, data_dir: str, output, features, label, grid) -> DataFrame:
+    """Run a study of ``LabelledRows`` on the usable samples, and write its tables and the rows ``set_aside``."""
     rows = read_table(spark, data_dir, "labelled_samples")
     scored, tables = study(LabelledRows(usable_rows(rows), "sample_id", features, label), grid)
     Output(spark, output).save_all(set_aside=unusable_rows(rows), **tables)
@@ -172,7 +180,14 @@ def numeric_tree_study(
     Writes ``set_aside``, the ranked ``trials``, ``scores_by_depth``, ``scores_by_criterion``, the final tree's
     ``nodes`` and ``important_features``, ``verdicts`` and the test reports.
     """
-    return _study_measurements(study_trees, spark, data_dir, output, features, label, grid or tree_grid())
+    return study_measurements(study_trees, spark, data_dir, output, features, label, grid or tree_grid())
+
+
+def exact_numeric_tree_nodes(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = INPUTS, label: str = LABEL
+) -> DataFrame:
+    """Grow a Gini and an entropy tree on all usable samples, with exact cuts and no depth limit, and list the nodes."""
+    return ExactTrees(features).grow(read_usable_samples(spark, data_dir), label)
 
 
 def numeric_svc_study(
@@ -189,4 +204,4 @@ def numeric_svc_study(
     model's ``summary`` and test reports.
     """
     settings = grid or default_grid(1 / len(features))
-    return _study_measurements(study_margins, spark, data_dir, output, features, label, settings)
+    return study_measurements(study_margins, spark, data_dir, output, features, label, settings)

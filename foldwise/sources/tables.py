@@ -1,7 +1,8 @@
 """The standard tables: declared schemas, and the cleaning that jobs on them share.
 
 Rows of these tables that agree in their id are full copies, so ``distinct`` on the needed columns keeps
-each id once. It combines copies before the shuffle, however many one id has.
+each id once. It combines copies before the shuffle, however many one id has. ``lineitem`` has no id, and all its
+rows count.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,11 @@ SCHEMAS = {
         "val_acc double, logged_at timestamp_ntz"
     ),
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "lineitem": (
+        "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double, "
+        "l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_linestatus string, "
+        "l_shipdate timestamp_ntz"
+    ),
 }
 
 

@@ -104,6 +104,15 @@ _AWKWARD = {
                  ELSE if(vec_id % 3 = 0, [0.125::FLOAT FOR x IN embedding], embedding) END AS embedding,
             if(vec_id % 70 = 5, NULL, label) AS label
         ) FROM source""",
+    "lineitem": """
+        SELECT * REPLACE (
+            if(l_orderkey % 80 = 16, NULL, l_orderkey) AS l_orderkey,
+            CASE hash(l_extendedprice) % 6 WHEN 0 THEN NULL WHEN 1 THEN -7 WHEN 2 THEN -7 ELSE l_partkey % 400 END
+                AS l_partkey,
+            nullif(l_linenumber, 7) AS l_linenumber,
+            CASE l_partkey % 100 WHEN 0 THEN NULL WHEN 1 THEN 'nan'::DOUBLE ELSE l_extendedprice + 300 * l_suppkey END
+                AS l_extendedprice
+        ) FROM (FROM source WHERE l_orderkey % 8 = 0 UNION ALL FROM source WHERE l_orderkey % 80 = 0)""",
 }
 
 

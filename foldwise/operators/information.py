@@ -1,11 +1,10 @@
-"""Mutual information by the k-neighbour estimator of Kraskov, Stögbauer and Grassberger (2004).
+"""Mutual information of numeric columns, by the k-neighbour estimator or, far more cheaply, from joint histograms.
 
-With both columns standardised, a row's *radius* is the Chebyshev distance to its k-th nearest other row.
-The estimate needs, for each row and each of the two columns, the number of rows strictly within that radius.
-Equal rows are one *point* with a number of ``copies``, so hot values cost nothing extra.
-
-Radii come from one neighbour join in cells. The counts are differences of ranks, read from sorted *slabs* of each
-column, which all pairs with that column share. No task holds a whole column or a whole pair.
+The first is that of Kraskov, Stögbauer and Grassberger (2004). With both columns standardised, a row's *radius* is the
+Chebyshev distance to its k-th nearest other row. The estimate needs, for each row and each of the two columns, the
+number of rows strictly within that radius. Equal rows are one *point* with a number of ``copies``, so hot values cost
+nothing extra. Radii come from one neighbour join in cells, and the counts from a running sum along each column, which
+is cut into slices. No task holds a whole column, and the driver gets one sum for each pair of columns.
 """
 
 import itertools
@@ -13,16 +12,18 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import list_to_matrix, members, to_matrix, to_vector
-from foldwise.functions.expressions import is_finite, number, numbers, quoted
+from foldwise.functions.expressions import is_finite, number, quoted
 from foldwise.functions.spatial import SLACK
 from foldwise.operators.correlation import PairMoments
+from foldwise.operators.encoding import QuantileCodes
 from foldwise.operators.neighbours import NeighbourJoin
-from foldwise.runtime import concurrently, materialise, shuffle_width, small_frame
+from foldwise.operators.ordering import SLICE, Ordered
+from foldwise.runtime import materialise, small_frame, stage
+
+MAX_BINS = 32
 
 
 def digamma(x, log=np.log):
@@ -49,92 +50,26 @@ def _radii(centred: DataFrame, spreads: dict[tuple[int, int], np.ndarray], k: in
     return last.selectExpr(*points.columns, f"distance * {number(1 - SLACK)} AS radius")
 
 
-class _RankedColumns:
-    """The distinct values of every column in slabs, counted separately for the rows where each partner is finite."""
-
-    def __init__(self, centred: DataFrame, width: int, slabs: int):
-        self.width, self.slabs = width, slabs
-        finite = "transform(values, value -> double(coalesce(abs(value) < double('inf'), false))) AS finite"
-        values = centred.selectExpr(finite, "posexplode(values) AS (column, value)").where(is_finite("value"))
-        values = materialise(values.groupBy("column", "value", "finite").agg(F.expr("count(*) AS copies")))
-        quantiles = F.expr(f"percentile_approx(value, {numbers(np.arange(1, slabs) / slabs)}, {100 * slabs})")
-        self.edges = {column: np.array(edges) for column, edges in values.groupBy("column").agg(quantiles).collect()}
-        self.values = values.withColumn("slab", self.slab_of("value"))
-        sizes, sums = np.zeros((width, slabs, width)), (F.expr(f"sum(copies * finite[{at}])") for at in range(width))
-        for slab, *by_partner in self.values.groupBy("slab").agg(*sums).collect():
-            sizes[divmod(slab, slabs)] = by_partner
-        self.rows, self.before = sizes.max(axis=2).ravel(), (sizes.cumsum(axis=1) - sizes).reshape(-1, width)
-
-    def slab_of(self, value: str) -> Column:
-        edges, slabs = self.edges, self.slabs
-
-        @F.arrow_udf("bigint")
-        def locate(columns: pa.Array, values: pa.Array) -> pa.Array:
-            found = np.empty(len(values), np.int64)
-            for column, rows in members(columns.to_numpy()):
-                found[rows] = column * slabs + edges[column].searchsorted(values.to_numpy()[rows])
-            return pa.array(found)
-
-        return locate("column", value)
-
-    def terms(self, spans: DataFrame, block: int) -> DataFrame:
-        """Per ``pair``, the summed digammas of the rows strictly between ``low`` and ``high`` of each span.
-
-        A span visits the slabs of its two ends. A slab with many rows is copied to several parts that share its
-        visitors. Spans within one slab are summed up there, so only the few others are shuffled again.
-        """
-        width, before = self.width, self.before
-
-        def rank(key, visitors, values):
-            slab, values = key[0].as_py(), values.sort_by("value")
-            weights = list_to_matrix(values, "finite", width) * to_vector(values, "copies")[:, None]
-            upto, ascending = np.vstack([before[slab], weights]).cumsum(axis=0), to_vector(values, "value")
-            (low, high), partner = to_matrix(visitors, ["low", "high"]).T, to_vector(visitors, "partner")
-            has_low, has_high = to_matrix(visitors, ["low_slab", "high_slab"]).T == slab
-            closer = has_high * upto[ascending.searchsorted(high), partner]
-            closer -= has_low * upto[ascending.searchsorted(low, "right"), partner]
-            whole, copies = has_low & has_high, to_vector(visitors, "copies")
-            counted = pa.table({
-                "pair": visitors["pair"],
-                "span": pa.array(to_vector(visitors, "span"), mask=whole),
-                "copies": copies * ~whole,
-                "closer": closer * ~whole,
-                "terms": whole * copies * digamma(np.maximum(closer, 1)),
-            })
-            summed = counted.group_by(["pair", "span"], use_threads=False)
-            return summed.aggregate([(name, "sum") for name in ("copies", "closer", "terms")])
-
-        # The visitors of a slab come from its own rows and from those of the slabs beside it.
-        blocks = np.convolve(self.rows, np.ones(3))[1:-1] * width // (16 * block)
-        parts = small_frame(spans.sparkSession, enumerate(blocks.astype(int) + 1), "slab bigint, parts bigint")
-        ends = spans.withColumns({f"{end}_slab": self.slab_of(end) for end in ("low", "high")})
-        visits = ends.selectExpr("*", "explode(array_distinct(array(low_slab, high_slab))) AS slab")
-
-        def by_part(side: DataFrame, part: str) -> GroupedData:
-            parted = side.join(F.broadcast(parts), "slab").selectExpr(*side.columns, f"{part} AS part")
-            return parted.repartition(shuffle_width(side.sparkSession), "slab", "part").groupBy("slab", "part")
-
-        left = by_part(visits, "pmod(xxhash64(span), parts)")
-        right = by_part(self.values, "explode(sequence(0L, parts - 1))")
-        schema = "pair int, span bigint, copies_sum bigint, closer_sum double, terms_sum double"
-        crossing = F.max("copies_sum") * digamma(F.greatest(F.sum("closer_sum"), F.lit(1.0)), F.log)
-        by_span = left.cogroup(right).applyInArrow(rank, schema).groupBy("pair", "span")
-        return by_span.agg((F.sum("terms_sum") + crossing).alias("terms")).groupBy("pair").sum("terms")
-
-
-def _spans(radii: DataFrame, spreads: dict[tuple[int, int], np.ndarray]) -> DataFrame:
-    """Each radius as a span of each of its two columns, in that column's own units."""
-    sides = ", ".join(
-        f"struct({pair[side]} AS column, {pair[1 - side]} AS partner, {number(spread[side])} AS spread)"
-        for pair, spread in spreads.items()
-        for side in (0, 1)
-    )
-    both = radii.selectExpr("*", "posexplode(array(x, y)) AS (side, value)")
-    return both.selectExpr("*", f"array({sides})[2 * pair + side] AS own").selectExpr(
-        *("pair", "2 * id + side AS span", "copies", "own.column", "own.partner"),
-        "(value - radius) * own.spread AS low",
-        "(value + radius) * own.spread AS high",
+def _summed_digammas(radii: DataFrame) -> DataFrame:
+    """Per ``pair``, the sum over its rows and both columns of the digamma of the rows strictly within the radius.
+
+    Such a count is the difference of the running sum at the two ends of a *span*. Most spans lie within one slice and
+    are added up there, so only the few others are shuffled again.
+    """
+    spans = radii.selectExpr("*", "posexplode(array(x, y)) AS (side, value)")
+    ends = "stack(3, value + radius, -1, value, 0, value - radius, 1) AS (position, kind)"
+    events = spans.selectExpr("2 * pair + side AS line", "id", "copies", ends)
+    swept = Ordered.by_range(events, ["line"], ["position", "kind"]).running({"upto": "if(kind = 0, copies, 0L)"})
+    closer, copies = F.sum("closer").alias("closer"), F.max("copies").alias("copies")
+    terms = F.col("copies") * digamma(F.greatest("closer", F.lit(1)), F.log)
+    counted = swept.frame.where("kind != 0").withColumn("closer", F.expr("-kind * upto"))
+    in_slice = counted.groupBy("line", SLICE, "id").agg(closer, copies, F.expr("count(*) = 2 AS whole")).select(
+        "line",
+        *(F.expr(f"if(whole, NULL, {name}) AS {name}") for name in ("id", "copies", "closer")),
+        F.when(F.col("whole"), terms).alias("terms"),
     )
+    by_span = in_slice.groupBy("line", "id").agg(closer, copies, F.sum("terms").alias("terms"))
+    return by_span.groupBy(F.expr("line div 2")).agg(F.sum(F.coalesce("terms", terms)))
 
 
 def mutual_information(
@@ -142,7 +77,7 @@ def mutual_information(
 ) -> DataFrame:
     """The exact estimate, in nats, for each input and target over the ``n`` rows where both are finite.
 
-    A cell or slab holds about ``block_rows`` points at most, and never more than about half of a pair's.
+    A cell holds about ``block_rows`` points at most, and never more than about half of a pair's.
     ``mi`` is null for ``k`` rows or fewer, and 0 if either column is constant.
     """
     names, pairs = [*inputs, *targets], list(itertools.product(inputs, targets))
@@ -153,12 +88,8 @@ def mutual_information(
         centred = frame.selectExpr(f"array({', '.join(shifted)}) AS values")
         spreads = {tuple(map(names.index, pair)): moments.deviations(*pair) for pair in varying}
         rows = max(moments.count(*pair) for pair in varying)
-        radii, columns = concurrently(
-            frame.sparkSession,
-            lambda: _radii(centred, spreads, k, rows, min(block_rows, rows)),
-            lambda: _RankedColumns(centred, len(names), max(2, math.ceil(rows / block_rows))),
-        )
-        totals = {varying[at]: total for at, total in columns.terms(_spans(radii, spreads), block_rows).collect()}
+        radii = stage(_radii(centred, spreads, k, rows, min(block_rows, rows)))
+        totals = {varying[at]: total for at, total in _summed_digammas(radii).collect()}
 
     def estimate(pair: tuple[str, str], n: int) -> float | None:
         if pair in totals:
@@ -167,3 +98,36 @@ def mutual_information(
 
     found = ((*pair, moments.count(*pair), estimate(pair, moments.count(*pair))) for pair in pairs)
     return small_frame(frame.sparkSession, found, "input_name string, target string, n bigint, mi double")
+
+
+def binned_information(
+    frame: DataFrame, inputs: Sequence[str], targets: Sequence[str], bins: int | None = None
+) -> DataFrame:
+    """The mutual information, in nats, between the quantile codes of each input and target. It needs no Python worker.
+
+    ``plug_in_mi`` is that of the joint histogram of the ``n`` rows where both are finite. Chance makes it too high, and
+    ``binned_mi`` corrects for that by the number of occupied cells (Miller, 1955). Both are null without rows. What
+    happens within a bin is lost, so a very tight relation reads lower than ``mutual_information`` finds it.
+    By default a column has the cube root of the table's rows as ``bins``, from 2 up to ``MAX_BINS``.
+    """
+    bins = bins or min(max(round(frame.count() ** (1 / 3)), 2), MAX_BINS)
+    pairs, names = list(itertools.product(inputs, targets)), list(dict.fromkeys([*inputs, *targets]))
+    coded = QuantileCodes.learn(frame, names, bins).transform(frame)
+    cells = ", ".join(f"{at}, {quoted(one)}, {quoted(other)}" for at, (one, other) in enumerate(pairs))
+    joint = coded.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)").dropna().groupBy("pair", "a", "b").count()
+    margins = {"n": "pair", "n_a": "pair, a", "n_b": "pair, b"}
+    totals = (f"sum(count) OVER (PARTITION BY {keys}) AS {name}" for name, keys in margins.items())
+    measured = joint.selectExpr("*", *totals).groupBy("pair", "n").agg(
+        F.expr("sum(count / n * ln(count / n_a * n / n_b)) AS plug_in_mi"),
+        F.expr("count(*) - sum(count / n_a) - sum(count / n_b) + 1 AS freedom"),
+    )
+    named = ((at, *pair) for at, pair in enumerate(pairs))
+    listed = small_frame(frame.sparkSession, named, "pair int, input_name string, target string")
+    return listed.join(measured, "pair", "left").selectExpr(
+        "input_name",
+        "target",
+        "coalesce(n, 0) AS n",
+        f"{bins} AS bins",
+        "plug_in_mi",
+        "plug_in_mi - least(freedom / (2 * n), plug_in_mi) AS binned_mi",
+    )

@@ -60,6 +60,11 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     return information.mutual_information(materialise(_labelled(spark, data_dir).distinct()), INPUTS, TARGETS)
 
 
+def binned_mutual_information(spark: SparkSession, data_dir: str, bins: int | None = None) -> DataFrame:
+    """Screen the inputs by their mutual information with each target in quantile bins, without any neighbour search."""
+    return information.binned_information(materialise(_labelled(spark, data_dir).distinct()), INPUTS, TARGETS, bins)
+
+
 def pca_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much input variance each principal component explains, and how many reach 90%."""
     inputs = tables.usable_rows(_labelled(spark, data_dir), INPUTS_ONLY)

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldwise.operators.information import digamma, mutual_information
+from foldwise.operators.information import binned_information, digamma, mutual_information
 from foldwise.plans import profiles
 from foldwise.sources.outputs import Output
 from tests import brute_force, tables
@@ -43,6 +43,17 @@ def test_mutual_information_matches_the_definition_with_ties_and_hot_values(spar
         assert row.mi == pytest.approx(expected, abs=1e-6)
 
 
+def test_binned_information_is_near_the_truth_where_that_is_known(spark):
+    base, noise, other = np.random.default_rng(0).normal(size=(3, 8000))
+    rows = pd.DataFrame({"linked": np.exp(0.8 * base + 0.6 * noise), "apart": other, "flat": 1.0, "none": np.nan})
+    frame = spark.createDataFrame(rows.assign(target=base))
+    result = binned_information(frame, list(rows.columns), ["target"]).toPandas().set_index("input_name")
+    linked, apart, flat, none = result.loc[rows.columns].itertuples()
+    assert linked.bins == 20 and linked.binned_mi == pytest.approx(-np.log(0.6), abs=0.04)
+    assert apart.binned_mi < 0.005 and apart.plug_in_mi == pytest.approx(19**2 / (2 * 8000), rel=0.25)
+    assert (flat.n, flat.binned_mi, none.n) == (8000, pytest.approx(0), 0) and np.isnan(none.binned_mi)
+
+
 def test_mutual_information_is_zero_for_a_constant_and_null_for_few_rows(spark):
     rows = pd.DataFrame({"constant": 0.1, "few": [1, 2, 3, np.nan, np.inf], "target": np.arange(5.0)})
     result = mutual_information(spark.createDataFrame(rows), ["constant", "few"], ["target"]).collect()

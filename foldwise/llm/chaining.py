@@ -9,11 +9,13 @@ from typing import NamedTuple
 import numpy as np
 
 from foldwise.llm.alignment import allowed_edits, common_prefix, edit_distance
-from foldwise.llm.words import bounds_of, kmer_hashes
+from foldwise.llm.words import bounds_of, kmer_hashes, owners, range_hashes
 
 SHORTEST_MATCH = 3
 # Consecutive matches may overlap by this much, as they do where an inserted word repeats its neighbour.
 OVERLAP = SHORTEST_MATCH - 1
+# A k-mer with more places than this in the source is lengthened until it has no more, and then matched to all.
+FEW_PLACES = 8
 
 
 class Match(NamedTuple):
@@ -49,26 +51,50 @@ class PrefixMaximum:
         return best
 
 
+def _at_first_places(words: np.ndarray, source: np.ndarray, k: int, covered: np.ndarray) -> Iterator[Match]:
+    """Each k-mer that is not yet ``covered``, extended from its first place in the source as far as the texts agree.
+
+    The k-mers inside that match are skipped, so even a text of one repeated word has fewer matches than words.
+    """
+    if len(source) < k or covered.all():
+        return
+    ours, (theirs, first_at) = kmer_hashes(words, k), np.unique(kmer_hashes(source, k), return_index=True)
+    slots = np.minimum(theirs.searchsorted(ours), len(theirs) - 1)
+    seeds, at = np.flatnonzero((theirs[slots] == ours) & ~covered[: len(ours)]).tolist(), 0
+    while at < len(seeds):
+        start, source_start = seeds[at], int(first_at[slots[seeds[at]]])
+        length = common_prefix(words[start:], source[source_start:])
+        if length >= k:
+            yield Match(start, source_start, length)
+        at = max(at + 1, bisect.bisect_right(seeds, start + length - k))
+
+
+def _at_all_places(words: np.ndarray, source: np.ndarray, k: int, covered: np.ndarray) -> Iterator[Match]:
+    """The runs in which the k-mers that are not yet ``covered`` meet any of their places in the source."""
+    starts, pairs, stride = np.flatnonzero(~covered), set(), len(source) + 1
+    while k <= len(source) and len(starts := starts[starts + k <= len(words)]):
+        ours, theirs = range_hashes(words, starts, starts + k), kmer_hashes(source, k)
+        order = np.argsort(theirs)
+        low, high = (theirs.searchsorted(ours, side, order) for side in ("left", "right"))
+        crowded = high - low > FEW_PLACES
+        own = owners(bounds := bounds_of((high - low) * ~crowded))
+        pairs.update((starts[own] * stride + order[low[own] + np.arange(len(own)) - bounds[own]]).tolist())
+        starts, k = starts[crowded], 2 * k
+    for start, source_start in (divmod(pair, stride) for pair in pairs if pair - stride - 1 not in pairs):
+        yield Match(start, source_start, common_prefix(words[start:], source[source_start:]))
+
+
 def exact_matches(words: np.ndarray, source: np.ndarray, long: int) -> list[Match]:
-    """Matches that cover every shared run of ``long`` words, and short ones in between, sorted by start.
+    """Matches that cover every shared run of ``long`` words, and the short ones in between, sorted by start.
 
-    Each shared k-mer is extended as far as the texts agree, and those inside that match are skipped. So even
-    a text of one repeated word yields fewer matches than it has words.
+    A short run is matched wherever the source has it, so that a scrap cannot hide the whole. Only repetition so
+    uniform that no longer run tells its places apart is matched to the first alone.
     """
     found, covered = [], np.zeros(len(words), bool)
-    for k in (long, SHORTEST_MATCH):
-        ours, (theirs, first_at) = kmer_hashes(words, k), np.unique(kmer_hashes(source, k), return_index=True)
-        if not len(theirs):
-            continue
-        slots = np.minimum(theirs.searchsorted(ours), len(theirs) - 1)
-        seeds, at = np.flatnonzero((theirs[slots] == ours) & ~covered[: len(ours)]).tolist(), 0
-        while at < len(seeds):
-            start, source_start = seeds[at], int(first_at[slots[seeds[at]]])
-            length = common_prefix(words[start:], source[source_start:])
-            if length >= k:
-                found.append(Match(start, source_start, length))
-                covered[start : start + length] = True
-            at = max(at + 1, bisect.bisect_right(seeds, start + length - k))
+    for search, k in ((_at_first_places, long), (_at_all_places, SHORTEST_MATCH), (_at_first_places, SHORTEST_MATCH)):
+        for match in list(search(words, source, k, covered)):
+            found.append(match)
+            covered[match.start : match.start + match.length] = True
     return sorted(found)
 
 

@@ -127,14 +127,38 @@ def chains(matches: list[Match], gap_cost: float) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def _may_repeat(words: np.ndarray, source: np.ndarray, min_words: int, similarity: float) -> bool:
-    """Whether some span of ``min_words`` or more has as many of its words in ``source`` as a passage needs."""
-    if len(words) < min_words or not len(source):
+def resembling(ours: np.ndarray, theirs: np.ndarray, similarity: float) -> np.ndarray:
+    """For many anchors at once, whether some shortest passage around each has half of its words near their diagonal.
+
+    A row has the marks of one such length before the anchor and one after it, and 0 beyond the text. No passage of that
+    length fails, and the edits of a longer one may be two and a half times as dense here as ``similarity`` allows.
+    """
+    (ours, theirs), length = (np.ascontiguousarray(side.T) for side in (ours, theirs)), ours.shape[1] // 2
+    matched = ours == theirs
+    for shift in range(1, min(allowed_edits(length / similarity, similarity), length) + 1):
+        matched[shift:] |= ours[shift:] == theirs[:-shift]
+        matched[:-shift] |= ours[:-shift] == theirs[shift:]
+    sums = np.cumsum(matched & (ours > 0), axis=0, dtype=np.int32)
+    return (sums[length:] - sums[:length]).max(axis=0) >= length * min(1 - 2.5 * (1 - similarity), 0.5)
+
+
+def _has_shared_span(words: np.ndarray, source: np.ndarray, length: int, similarity: float) -> bool:
+    """Whether some span of this ``length`` or more has as many of its words in ``source`` as a passage needs."""
+    if len(words) < length or not len(source):
         return False
     known = np.sort(source)
     surplus = bounds_of(known.take(known.searchsorted(words), mode="clip") == words)
     surplus = surplus - similarity * np.arange(len(surplus))
-    return (surplus[min_words:] - np.minimum.accumulate(surplus[:-min_words])).max() > -1e-6
+    return (surplus[length:] - np.minimum.accumulate(surplus[:-length])).max() > -1e-6
+
+
+def _may_repeat(words: np.ndarray, source: np.ndarray, min_words: int, similarity: float) -> bool:
+    """Whether the texts share enough words, each no more often than either has it, and both have such a span."""
+    equal, ours, theirs = max(min_words - allowed_edits(min_words, similarity), 1), np.sort(words), np.sort(source)
+    offered = theirs.searchsorted(ours, "right") - theirs.searchsorted(ours)
+    if np.count_nonzero(np.arange(len(ours)) - ours.searchsorted(ours) < offered) < equal:
+        return False
+    return _has_shared_span(words, source, min_words, similarity) and _has_shared_span(source, words, equal, similarity)
 
 
 def _extensions(words: np.ndarray, source: np.ndarray, budget: int) -> list[tuple[int, int, int]]:
@@ -142,22 +166,33 @@ def _extensions(words: np.ndarray, source: np.ndarray, budget: int) -> list[tupl
 
     Each diagonal keeps the furthest word that so many edits reach (Ukkonen, 1985).
     """
-    ours, theirs, found, furthest = memoryview(words), memoryview(source), [(0, 0, 0)], {0: -1}
+    ours, theirs, found = memoryview(words), memoryview(source), [(0, 0, 0)]
+    size, source_size, furthest = len(ours), len(theirs), [-1] * (2 * budget + 3)
     for edits in range(budget + 1):
-        before, furthest, best = furthest, {}, found[-1]
-        for shift in range(-min(edits, len(ours)), min(edits, len(theirs)) + 1):
-            end = min(len(ours), len(theirs) - shift)
-            at = begun = max(before.get(shift, -1) + 1, before.get(shift + 1, -1) + 1, before.get(shift - 1, 0))
+        best, left = found[-1], -1
+        for shift in range(-min(edits, size), min(edits, source_size) + 1):
+            own, right, end = furthest[shift], furthest[shift + 1], source_size - shift
+            at, end = own + 1 if own > right else right + 1, size if size < end else end
+            at = begun = left if left > at else at
             while at < end and ours[at] == theirs[at + shift]:
                 at += 1
-            furthest[shift] = min(at, end)
-            if at > max(begun, best[0]):
+            left, furthest[shift] = own, at if at < end else end
+            if at > begun and at > best[0]:
                 best = at, at + shift, edits
         if best != found[-1]:
             found.append(best)
     return found
 
 
+def _gainful_edits(words: np.ndarray, source: np.ndarray, budget: int) -> int:
+    """The most edits, within ``budget``, of any beginning of ``words`` that has at least as many equal words."""
+    held, missing, most = set(source[: 3 * budget].tolist()), 0, 0
+    for length, word in enumerate(words[: 2 * budget].tolist(), start=1):
+        missing += word not in held
+        most = length // 2 if length >= 2 * missing else most
+    return most
+
+
 def shared_passages(
     words: np.ndarray, source: np.ndarray, min_words: int, similarity: float, gap_cost: float
 ) -> Iterator[tuple[int, int, int, int, int]]:
@@ -173,17 +208,24 @@ def shared_passages(
         start, source_start = left.ends(OVERLAP)
         return edit_distance(words[start : right.start], source[source_start : right.source_start])
 
+    def is_passage(start: int, stop: int, source_start: int, source_stop: int, edits: int) -> bool:
+        longer = max(stop - start, source_stop - source_start)
+        return stop - start >= min_words and edits <= allowed_edits(longer, similarity)
+
     def extended(start: int, stop: int, source_start: int, source_stop: int, edits: int) -> tuple | None:
         """Of the passages around this alignment, that in which equal words outnumber edits most."""
+        suffices = is_passage(start, stop, source_start, source_stop, edits)
         ours = words[max(start - margin, 0) : stop + margin]
-        if not _may_repeat(ours, source[max(source_start - margin, 0) : source_stop + margin], min_words, similarity):
+        theirs = source[max(source_start - margin, 0) : source_stop + margin]
+        if not (suffices or _may_repeat(ours, theirs, min_words, similarity)):
             return None
-        heads = _extensions(words[:start][::-1], source[:source_start][::-1], budget)
-        tails, passages = _extensions(words[stop:], source[source_stop:], budget), []
-        for head, tail in product(heads, tails):
+        beyond = (words[:start][::-1], source[:source_start][::-1]), (words[stop:], source[source_stop:])
+        ends = (_extensions(*sides, _gainful_edits(*sides, budget) if suffices else budget) for sides in beyond)
+        passages = []
+        for head, tail in product(*ends):
             span = start - head[0], stop + tail[0], source_start - head[1], source_stop + tail[1]
             length, total = span[1] - span[0], edits + head[2] + tail[2]
-            if length >= min_words and total <= allowed_edits(max(length, span[3] - span[2]), similarity):
+            if is_passage(*span, total):
                 passages.append((length - 2 * total, length, (*span, total)))
         return max(passages)[-1] if passages else None
 

@@ -1,74 +1,38 @@
 """Fuzzy substring de-duplication by seeding, collinear chaining and alignment.
 
-Seeds are the minimisers of a document's k-mers. A seed is joined to the first document that has it, never to all of
-them, so a passage with a million copies makes a million pairs. For each pair, the excerpts around the shared seeds
-go to a task that chains and aligns their matches (``chaining``).
-
-The first holder of a seed may hold only a scrap of the passage. So wherever all seeds of a passage-length span have
-been seen before, that whole span is a seed too, and leads to its true first holder. An edited copy has no such span. So a
-seed that gave no passage is paired with each repeated seed near it, and the pair leads to the first holder of both.
+Shared seeds anchor a document to earlier ones (``seeds``). Most anchors are stock phrases, so each is first screened on
+a single byte for every word around it. The anchors that pass and lie close together in both documents mark a pair of
+excerpts, and a task chains and aligns their matches (``chaining``).
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.chaining import shared_passages
+from foldwise.functions.arrays import to_vector
+from foldwise.functions.expressions import over, typed
+from foldwise.llm.chaining import resembling, shared_passages
 from foldwise.llm.corpus import among, distinct_documents, later_copies, map_batches, map_texts, spare_name
-from foldwise.llm.words import (
-    Words,
-    bounds_of,
-    kmer_hashes,
-    lists,
-    mix,
-    pack,
-    range_hashes,
-    span_starts,
-    unpack,
-    window_minima,
-    within_groups,
-)
-from foldwise.operators.joins import attach
+from foldwise.llm.seeds import WORD, Seeding, word_codes
+from foldwise.llm.words import Words, pack, unpack
+from foldwise.operators.joins import attach_salted
 from foldwise.operators.ordering import BEFORE
-from foldwise.runtime import stage
+from foldwise.runtime import Relay, shuffle_width, stage
 
-WORD = np.dtype(np.uint32)
-# A document's distinct seeds, each with the first and the last word at which it begins.
-SEEDS = "array<struct<seed: bigint, first: int, last: int>>"
 PASSAGE = ("doc_id", "source_doc_id", "start", "stop", "source_start", "source_stop", "edits")
+SIDES = ("", "source_")
+# Each word has a 32-bit code, and a mark from 1 to 255. Marks are joined in pages of this many.
+CODED = "doc_id bigint, digest binary, size bigint, words binary, marks binary"
+PAGE_WORDS = 1024
 
 
-def _distinct_seeds(hashes: np.ndarray, positions: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The seeds at these ascending positions, as one cell of ``SEEDS`` per text."""
-    text = np.searchsorted(bounds, positions, side="right") - 1
-    _, firsts, which = np.unique(within_groups(hashes, text), return_index=True, return_inverse=True)
-    offsets, last = (positions - bounds[text]).astype(np.int32), np.zeros(len(firsts), np.int32)
-    np.maximum.at(last, which, offsets)
-    firsts.sort()
-    fields = [hashes[firsts].view(np.int64), offsets[firsts], last[which[firsts]]]
-    return lists(pa.StructArray.from_arrays(fields, ["seed", "first", "last"]), positions[firsts].searchsorted(bounds))
-
-
-def _listed(hashes: np.ndarray, text: np.ndarray, listed: pa.Array) -> np.ndarray:
-    """Whether each hash is in the list of its text."""
-    values = within_groups(listed.flatten().to_numpy().view(np.uint64), pc.list_parent_indices(listed).to_numpy())
-    return pc.is_in(within_groups(hashes, text), pa.array(values)).to_numpy(zero_copy_only=False)
-
-
-def _anchors(seeded: DataFrame) -> DataFrame:
-    """Each seed of a document that an earlier one has too, with its places in the first that does."""
-    seeds = seeded.selectExpr("doc_id", "inline(seeds)")
-    holders = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_doc_id"),
-        F.min_by("first", "doc_id").alias("source_first"),
-        F.min_by("last", "doc_id").alias("source_last"),
-        F.count("*").alias("holders"),
-    )
-    return attach(seeds, holders.where("holders > 1").drop("holders"), ["seed"]).where("doc_id != source_doc_id")
+def _coded(batch: pa.RecordBatch) -> tuple:
+    words = Words.of(batch["text"])
+    codes, marks = words.hashes.astype(WORD), (1 + words.hashes % 255).astype(np.uint8)
+    return batch["doc_id"], batch["digest"], words.counts, pack(codes, words.bounds), pack(marks, words.bounds)
 
 
 @dataclass(frozen=True)
@@ -76,9 +40,9 @@ class PassageFinder:
     """Finds passages of at least ``min_words`` that repeat a document with a smaller id, allowing for edits.
 
     Every word of an exact repeat of that length is covered. A fuzzy repeat begins and ends on equal words, and its
-    ``1 - edits / longer length`` reaches ``similarity``. One seed that survives its edits is enough to have it aligned.
-    Seeds are ``kmer`` words, one chosen from every ``window``. At similarity 0.8 some four consecutive words always
-    survive, so ``window=1`` makes a shared seed certain, for twice as many seeds.
+    ``1 - edits / longer length`` reaches ``similarity``. It is aligned if one seed survives its edits, at a place where
+    half of the ``min_words`` around it do too. Seeds are ``kmer`` words, one chosen from every ``window``. At a
+    similarity of 0.8 some four words in a row always survive, so ``window=1`` makes a shared seed certain.
 
     Null, empty and short texts hold no passage, and repeats within one document do not count. Texts of any length are
     searched whole. Rows that share an id are one document, with the longest of their texts, and rows without an id
@@ -92,116 +56,109 @@ class PassageFinder:
     gap_cost: float = 1.0
 
     def __post_init__(self):
-        if self.reach > self.min_words:
+        if self.kmer + self.window - 1 > self.min_words:
             raise ValueError("A window of k-mers must fit into the shortest passage.")
 
-    @property
-    def reach(self) -> int:
-        """The words that one window of k-mers spans."""
-        return self.kmer + self.window - 1
-
     def find(self, documents: DataFrame) -> DataFrame:
         """One row per passage, with the columns of ``PASSAGE`` and its ``similarity``.
 
         Starts and stops count words from 0, stops excluded. A passage inside another of its document is left out.
         """
-        texts = distinct_documents(documents.select("doc_id", "text"))
+        spark, texts = documents.sparkSession, distinct_documents(documents.select("doc_id", "text"))
         digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-        seeded = map_texts(digested, self._short_seeds, f"doc_id bigint, digest binary, size bigint, seeds {SEEDS}")
-        seeded = stage(seeded.where(f"size >= {self.min_words}"))
-        copies = later_copies(seeded).selectExpr("doc_id", "original", "0L", "size", "0L", "size", "0L")
-        copies = stage(copies.toDF(*PASSAGE))
-        anchors = stage(_anchors(among(seeded, F.col("doc_id"), copies.select("doc_id"), "left_anti")))
-
-        involved = among(texts, F.col("doc_id"), anchors.selectExpr("explode(array(doc_id, source_doc_id))"))
-        words = stage(map_texts(involved, self._word_codes, "doc_id bigint, words binary"))
-        seen = anchors.groupBy("doc_id").agg(F.collect_list("seed").alias("seen")).join(words, "doc_id")
-        spans = stage(map_texts(seen, self._long_seeds, f"doc_id bigint, seeds {SEEDS}", sized_by="words"))
-
-        passages = stage(self._align(anchors.unionByName(_anchors(spans)), words))
-        passages = passages.unionByName(self._align(self._paired_anchors(anchors, passages, words), words))
+        with Relay(spark) as corpus, Relay(spark) as pairs:
+            coded = corpus.advance(map_texts(digested, _coded, CODED).where(f"size >= {self.min_words}"))
+            copies = later_copies(coded).selectExpr("doc_id", "original", "0L", "size", "0L", "size", "0L")
+            copies = stage(copies.toDF(*PASSAGE))
+            originals = among(coded, F.col("doc_id"), copies.select("doc_id"), "left_anti")
+            with Seeding(self.min_words, self.kmer, self.window).anchors(originals) as anchors:
+                runs = pairs.advance(self._runs(anchors))
+            candidates = pairs.advance(self._candidates(self._screened(runs, originals)))
+            passages = stage(self._align(_excerpts(candidates, originals)))
         earlier = f"PARTITION BY doc_id ORDER BY start, stop DESC, edits, source_doc_id, source_start {BEFORE}"
         widest = passages.selectExpr("*", f"max(stop) OVER ({earlier}) AS covered").where("stop > coalesce(covered, 0)")
         return widest.drop("covered").unionByName(copies).selectExpr(
             "*", "1 - edits / greatest(stop - start, source_stop - source_start) AS similarity"
         )
 
-    def _short_seeds(self, batch: pa.RecordBatch) -> tuple:
-        words = Words.of(batch["text"])
-        hashes = kmer_hashes(words.hashes.astype(WORD), self.kmer)
-        chosen = window_minima(hashes, self.window)[span_starts(words.bounds, self.reach)]
-        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-        return batch["doc_id"], batch["digest"], words.counts, _distinct_seeds(hashes[chosen], chosen, words.bounds)
-
-    @staticmethod
-    def _word_codes(batch: pa.RecordBatch) -> tuple:
-        words = Words.of(batch["text"])
-        return batch["doc_id"], pack(words.hashes.astype(WORD), words.bounds)
-
-    def _long_seeds(self, batch: pa.RecordBatch) -> tuple:
-        """The spans of ``min_words`` whose short seeds have all been ``seen`` in earlier documents."""
-        data, bounds = unpack(batch["words"])
-        codes, bounds = data.view(WORD), bounds // WORD.itemsize
-        hashes = kmer_hashes(codes, self.kmer)
-        chosen = window_minima(hashes, self.window)
-        text = np.searchsorted(bounds, chosen, side="right") - 1
-        new_before = bounds_of(~_listed(hashes[chosen], text, batch["seen"]))
-        starts = span_starts(bounds, self.min_words)
-        starts = starts[new_before[starts + self.min_words - self.reach + 1] == new_before[starts]]
-        return batch["doc_id"], _distinct_seeds(range_hashes(codes, starts, starts + self.min_words), starts, bounds)
-
-    def _paired_anchors(self, anchors: DataFrame, passages: DataFrame, words: DataFrame) -> DataFrame:
-        """Anchors on pairs of repeated seeds, of which one or both lie outside the ``passages`` of some document."""
-        found = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
-        inside = f"exists(found, it -> it.start <= first AND last + {self.kmer} <= it.stop)"
-        unexplained = anchors.join(found, "doc_id", "left").where(f"{inside} IS NOT TRUE").select("seed").distinct()
-        held = anchors.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id", "seed").distinct()
-        held = attach(held, unexplained.withColumn("unexplained", F.col("seed")), ["seed"], "left")
-        held = held.groupBy("doc_id").agg(*(F.collect_list(name).alias(name) for name in ("seed", "unexplained")))
-        held = held.where("size(unexplained) > 0").join(words, "doc_id")
-        pairs = stage(map_texts(held, self._seed_pairs, f"doc_id bigint, seeds {SEEDS}", sized_by="words"))
-        return stage(_anchors(pairs))
-
-    def _seed_pairs(self, batch: pa.RecordBatch) -> tuple:
-        """Each two listed seeds, in order, that begin at most ``min_words`` apart and include an unexplained one."""
-        data, bounds = unpack(batch["words"])
-        hashes, bounds = kmer_hashes(data.view(WORD), self.kmer), bounds // WORD.itemsize
-        places = span_starts(bounds, self.kmer)
-        text = np.searchsorted(bounds, places, side="right") - 1
-        repeated = _listed(hashes[places], text, batch["seed"])
-        places, text = places[repeated], text[repeated]
-        seeds, unexplained = hashes[places], _listed(hashes[places], text, batch["unexplained"])
-        paired = np.zeros((len(places), self.min_words + 1), bool)
-        for step in range(1, self.min_words + 1):
-            near = (places[step:] - places[:-step] <= self.min_words) & (text[step:] == text[:-step])
-            paired[:-step, step] = near & (unexplained[step:] | unexplained[:-step])
-        left, steps = np.nonzero(paired)
-        return batch["doc_id"], _distinct_seeds(mix(seeds)[left] + seeds[left + steps], places[left], bounds)
-
-    def _align(self, anchors: DataFrame, words: DataFrame) -> DataFrame:
-        """Cut out the words around each pair's anchors on both sides, and chain and align them."""
+    def _runs(self, anchors: DataFrame) -> DataFrame:
+        """The anchors of one diagonal and half a passage as one: the first, and the ``length`` up to the last."""
+        cell = F.expr(f"at div {max(self.min_words // 2, 1)}")
+        runs = anchors.groupBy("doc_id", "source_doc_id", F.expr("source_at - at AS shift"), cell)
+        ends = map(F.expr, ("min(at) AS first", "max(at + length) AS last", "max(length) > 0 AS recurs"))
+        return runs.agg(*ends).selectExpr(
+            "doc_id", "source_doc_id", "first AS at", "first + shift AS source_at", "last - first AS length", "recurs"
+        )
+
+    def _screened(self, runs: DataFrame, coded: DataFrame) -> DataFrame:
+        """The runs around which the marks of the two documents are ``resembling``, and those of recurring seeds."""
+        reach, similarity = self.min_words, self.similarity
+
+        @F.arrow_udf("boolean")
+        def resemble(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+            contexts = (unpack(side)[0].reshape(-1, 2 * reach) for side in (ours, theirs))
+            return pa.array(resembling(*contexts, similarity))
+
+        def around(side: str) -> str:
+            return f"substring(marks, {side}at % {PAGE_WORDS} + 1, {2 * reach})"
+
+        padded = F.concat(F.lit(bytes(reach)), "marks", F.lit(bytes(reach))).alias("marks")
+        pages = coded.select("doc_id", padded, F.expr(f"explode(sequence(0, (size - 1) div {PAGE_WORDS})) AS page"))
+        own_marks = f"substring(marks, page * {PAGE_WORDS} + 1, {PAGE_WORDS + 2 * reach}) AS marks"
+        pages = pages.selectExpr("doc_id", "page", own_marks)
+        paged = runs.withColumns({f"{side}page": F.expr(f"{side}at div {PAGE_WORDS}") for side in SIDES})
+        ours = paged.join(pages, ["doc_id", "page"]).selectExpr(*runs.columns, "source_page", f"{around('')} AS ours")
+        keys = ["source_doc_id", "source_page"]
+        sources, crowds = pages.toDF(*keys, "marks"), paged.groupBy(*keys).count()
+        both = attach_salted(ours, sources, keys, "count", "doc_id", crowds=crowds)
+        return both.where(F.col("recurs") | resemble("ours", F.expr(around("source_")))).select(*runs.columns)
+
+    def _candidates(self, runs: DataFrame) -> DataFrame:
+        """For each cluster of runs, the ``start`` and ``stop`` in either document of the words around it."""
+        margin, keys = 2 * self.min_words, ["doc_id", "source_doc_id"]
+        ranges = runs.withColumns({
+            **{f"{side}start": F.expr(f"greatest({side}at - {margin}, 0)") for side in SIDES},
+            **{f"{side}stop": F.expr(f"{side}at + length + {margin}") for side in SIDES},
+        })
+        for side in SIDES:
+            opens = f"int({side}start > max({side}stop) {over(keys, [f'{side}start'], BEFORE)})"
+            cluster = f"coalesce(sum(opens) {over(keys, [f'{side}start'])}, 0)"
+            ranges = ranges.withColumn("opens", F.expr(opens)).withColumn(f"{side}cluster", F.expr(cluster))
+            keys.append(f"{side}cluster")
+        return ranges.groupBy(*keys).agg(
+            *(F.min(f"{side}start").alias(f"{side}start") for side in SIDES),
+            *(F.max(f"{side}stop").alias(f"{side}stop") for side in SIDES),
+        ).drop(*keys[2:])
+
+    def _align(self, excerpts: DataFrame) -> DataFrame:
+        """Chain and align each pair. The pairs are dealt evenly, since their cost is computation."""
 
         def align(batch):
-            found = []
-            for at in range(len(batch)):
-                ours, theirs, start, source_start, *excerpts = (column[at].as_py() for column in batch.columns)
-                sequences = (np.frombuffer(excerpt, WORD) for excerpt in excerpts)
-                for passage in shared_passages(*sequences, self.min_words, self.similarity, self.gap_cost):
-                    found.append([ours, theirs, *np.add(passage, [start, start, source_start, source_start, 0])])
+            sides, found = [word_codes(batch[f"{side}excerpt"]) for side in SIDES], []
+            offsets = np.column_stack([to_vector(batch, name.replace("stop", "start")) for name in PASSAGE[:-1]])
+            for pair, own in enumerate(offsets):
+                sequences = (codes[bounds[pair] : bounds[pair + 1]] for codes, bounds in sides)
+                for *span, edits in shared_passages(*sequences, self.min_words, self.similarity, self.gap_cost):
+                    found.append([*(own + [0, 0, *span]), edits])
             yield np.array(found, np.int64).reshape(-1, len(PASSAGE)).T
 
-        margin, size = 2 * self.min_words, WORD.itemsize
-        pairs = anchors.groupBy("doc_id", "source_doc_id").agg(*(
-            F.expr(f"{edge} AS {side}{name}")
-            for side in ("", "source_")
-            for name, edge in (("start", f"greatest(min({side}first) - {margin}, 0)"), ("end", f"max({side}last)"))
-        ))
-        for side in ("", "source_"):
-            excerpt = f"substring(words, {size} * {side}start + 1, {size} * ({side}end + {margin} - {side}start))"
-            pairs = attach(pairs, words.toDF(f"{side}doc_id", "words"), [f"{side}doc_id"])
-            pairs = pairs.withColumn(f"{side}excerpt", F.expr(excerpt)).drop("words")
-        pairs = pairs.select("doc_id", "source_doc_id", "start", "source_start", "excerpt", "source_excerpt")
-        return map_batches(pairs, align, ", ".join(f"{name} bigint" for name in PASSAGE))
+        dealt = excerpts.repartition(shuffle_width(excerpts.sparkSession), "doc_id", "source_doc_id", "start")
+        return map_batches(dealt, align, typed(PASSAGE, "bigint"))
+
+
+def _excerpts(candidates: DataFrame, coded: DataFrame) -> DataFrame:
+    """The candidates with their words. A source is copied to several tasks where its excerpts outweigh it."""
+
+    def cut(joined: DataFrame, side: str) -> DataFrame:
+        start, stop = (WORD.itemsize * F.col(f"{side}{edge}") for edge in ("start", "stop"))
+        excerpt = F.substring("words", start + 1, stop - start)
+        return joined.withColumn(f"{side}excerpt", excerpt).drop("words", "size")
+
+    ours = cut(candidates.join(coded.select("doc_id", "words"), "doc_id"), "")
+    sources = coded.selectExpr("doc_id AS source_doc_id", "size", "words")
+    wanted = candidates.groupBy("source_doc_id").agg(F.expr("sum(stop - start) AS wanted"))
+    crowds = wanted.join(sources, "source_doc_id").selectExpr("source_doc_id", "wanted div size AS crowd")
+    return cut(attach_salted(ours, sources, ["source_doc_id"], "crowd", "doc_id", crowds=crowds), "source_")
 
 
 def _without(text: pa.Array, spans: list[dict]) -> bytes:

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 from hypothesis import given, settings
@@ -97,6 +97,50 @@ def test_scraps_in_earlier_documents_do_not_hide_the_source_of_an_edited_copy(sp
     assert [row[:7] for row in found] == [(4, 3, 20, 110, 20, 110, 1)]
 
 
+def test_halves_in_the_source_itself_do_not_hide_the_whole_from_an_edited_copy(spark):
+    # Made-up passages. A source has both halves of its passage before the whole, and the copy has one word changed.
+    texts = {}
+    for at in range(40):
+        passage, (gap, other_gap) = fresh_words(80, at), (fresh_words(60, (name, at)) for name in "ab")
+        texts[at] = passage[:40] + gap + passage[40:] + other_gap + passage
+        texts[100 + at] = fresh_words(10, ("c", at)) + passage[: 20 + at] + ["changed"] + passage[21 + at :]
+    found = PassageFinder().find(documents(spark, texts.items())).collect()
+    assert sorted(row[:7] for row in found) == [(100 + at, at, 10, 90, 200, 280, 1) for at in range(40)]
+
+
+def aligned_words(words: np.ndarray, source: np.ndarray, size: int = 50) -> set[int]:
+    """The words in spans of this size that begin and end on equal words and need at most a fifth of edits.
+
+    Every span is aligned with every place of the source by the full table of costs.
+    """
+    spans, steps = np.lib.stride_tricks.sliding_window_view(words, size), np.arange(len(source))
+    costs = np.where(spans[:, :1] == source, 0, size)
+    for column in spans.T[1:-1]:
+        costs = np.minimum.accumulate(costs - steps, axis=1) + steps
+        diagonal = costs[:, :-1] + (column[:, None] != source[1:])
+        costs = np.minimum(costs + 1, np.pad(diagonal, ((0, 0), (1, 0)), constant_values=size))
+    costs = np.minimum.accumulate(costs - steps, axis=1) + steps
+    least = np.where(spans[:, -1:] == source[1:], costs[:, :-1], size).min(axis=1)
+    return {word for start in np.flatnonzero(5 * least <= size) for word in range(start, start + size)}
+
+
+def test_overlapping_edited_passages_are_found_as_by_aligning_all_pairs(spark, scattered):
+    # Made-up documents that quote overlapping parts of one text, and of each other, with up to 20% of deliberate edits.
+    draw, quotable, texts = random.Random(0), [fresh_words(400, "text")], {}
+    for doc_id in range(50):
+        quoted, size = draw.choice([quotable[0], quotable[0], draw.choice(quotable)]), draw.randint(20, 130)
+        start = draw.randrange(max(len(quoted) - size, 1))
+        quoted = quoted[start : start + size]
+        quotable.append(edited(quoted, len(quoted) * draw.randint(0, 20) // 100, doc_id))
+        texts[doc_id] = fresh_words(20, ("before", doc_id)) + quotable[-1] + fresh_words(20, ("after", doc_id))
+    codes = {doc_id: np.array(list(map(hash, words))) for doc_id, words in texts.items()}
+    expected = {(b, word) for a, b in combinations(codes, 2) for word in aligned_words(codes[b], codes[a])}
+    found = PassageFinder().find(documents(spark, texts.items())).collect()
+    assert_whole_and_sound(found, texts)
+    missed = expected - {(row.doc_id, at) for row in found for at in range(row.start, row.stop)}
+    assert len(expected) > 1500 and len(missed) <= 0.05 * len(expected), (len(missed), len(expected))
+
+
 def test_no_exact_repeat_is_missed_in_a_mosaic_of_few_phrases(spark):
     draw = random.Random(0)
     phrases = [*(fresh_words(draw.randint(2, 14), at) for at in range(7)), ["again"] * 9]

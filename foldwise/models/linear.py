@@ -213,6 +213,8 @@ def maximise_evidence(design: Design) -> Evidence:
         noise = (count - effective + 2 * PRECISION_PRIOR) / (rss + 2 * PRECISION_PRIOR)
         if (np.abs(weight / noise - alpha) <= 1e-11 * alpha).all():
             break
+    else:
+        warnings.warn(f"The evidence did not settle in {MAX_ITERATIONS} iterations.", stacklevel=2)
     return Evidence(noise, weight, effective)
 
 

@@ -95,18 +95,18 @@ def test_an_epoch_takes_every_case_once_in_batches_of_the_stated_size(batch):
 
 def trained(counts: np.ndarray, setting: MlpSetting, workers: int | None = None) -> list[float]:
     """The loss of every epoch, with so many workers or as many as the cases call for."""
-    training = Training(ATTRIBUTES, counts, [setting], worker_cases=1024)
+    training = Training(ATTRIBUTES, counts, [setting])
     training.workers = workers or training.workers
     while training.active:
         training.finish_leg(*map(sum, zip(*map(training.descend, range(training.workers)))))
     return training.runs[0].losses
 
 
-@pytest.mark.parametrize("copies", [5, 150])
+@pytest.mark.parametrize("copies", [20, 600])
 def test_averaged_workers_keep_the_pace_of_a_single_one(copies):
     first, second, *_, fifth, _ = ATTRIBUTES.codes().T
     counts = copies * np.eye(2, dtype=int)[1 * ((first == second) | (fifth == 1))]
-    setting = MlpSetting(max_epochs=3000 // copies)
+    setting = MlpSetting(max_epochs=9000 // copies)
     alone, together = trained(counts, setting, workers=1), trained(counts, setting)
     epochs_alone, epochs_together = (np.argmax(np.array(losses) < 0.02) + 1 for losses in (alone, together))
     assert 1 < epochs_together <= 1.5 * epochs_alone + 5 and together[-1] < alone[-1] + 0.005

@@ -6,6 +6,11 @@ from foldwise.catalogue import jobs
 README = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
 
 
+def example(name: str) -> str:
+    (code,) = (code for code in re.findall(r"```python\n(.*?)```", README, re.DOTALL) if name in code)
+    return code
+
+
 def test_readme_names_every_job():
     assert [name for name in jobs() if f"`{name}`" not in README] == []
 
@@ -13,7 +18,15 @@ def test_readme_names_every_job():
 def test_the_example_for_other_tables_runs(spark):
     inputs = ("int(id % 7) AS length", "float(sin(id)) AS weight", "nullif(cos(id), 1) AS heat")
     parts = spark.range(400).selectExpr("concat('part-', id) AS part", *inputs, "2 * length AS wear", "weight AS noise")
-    (example,) = (code for code in re.findall(r"```python\n(.*?)```", README, re.DOTALL) if "RandomForest" in code)
     names = {"parts": parts}
-    exec(example, names)
+    exec(example("RandomForest"), names)
     assert names["cv_mee"][-1] < names["cv_mee"][0]
+    exec(example("StepSearch"), names)
+    assert names["errors"].shape == (2, 6) and names["errors"].max() < 0.1
+
+
+def test_the_example_for_key_columns_runs(spark):
+    sales = spark.range(300).selectExpr("id % 5 AS customer", "string(id % 3) AS product", "id % 2 = 0 AS town")
+    names = {"sales": sales.selectExpr("*", "10 * customer + int(product) AS price"), "new_sales": sales.limit(2)}
+    exec(example("SparseLasso"), names)
+    assert [round(row.predictions[0], 1) for row in names["predicted"].collect()] == [0, 11]

@@ -107,7 +107,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, span: int = 10, km
 
     Null and empty texts have no words, and meet nothing. Every document row is answered by itself, also one with
     a null or repeated id. Items that share an id are listed once; one without an id hits words but is not listed.
-    With an empty benchmark nothing is hit. Other columns are ignored.
+    With an empty benchmark nothing is hit, and no documents give no rows. Other columns are ignored.
     """
     theirs = stage(_benchmark_prints(benchmark, span, kmer))
     counts = dict(theirs.groupBy("span").count().collect())

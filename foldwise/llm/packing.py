@@ -142,7 +142,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, pool_size: int = 1 << 1
 
     Only ``length`` is read, and every row is placed, repeated ones too. Other columns are carried along, except that
     the two new ones replace their namesakes. A length that is null or not from 1 to ``capacity`` gets no place.
-    Sequence ids are arbitrary numbers. An empty table gives an empty one.
+    Sequence ids are arbitrary numbers, and pieces of equal length may take each other's places. An empty table gives an
+    empty one.
     """
     carried = pieces.drop("sequence_id", "offset")
     numbered = stage(carried.select(

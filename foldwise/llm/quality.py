@@ -127,7 +127,8 @@ class QualityModel:
     """A fitted field. Only the text enters a score, whole and of any length.
 
     Blank lines get no label, and a null, empty or blank text scores 0. A model that was given no example of one of
-    the labels is not ``trained``, and scores every other text 0.5. Each row is scored by itself, whatever its id.
+    the labels is not ``trained``, and scores every other text 0.5. Each row is scored by itself, whatever its id, so
+    repeated rows score alike and an empty table has no scores. Other columns are never read, whatever their names.
     """
 
     centre: np.ndarray

@@ -114,7 +114,8 @@ class ToxicityModel:
     """The ``embeddings`` of the hashed subwords in ``buckets``, and the softmax. All other embeddings are zero.
 
     Only the text enters a score, whole and of any length. A null or empty text has a zero mean and is scored by the
-    biases alone. Without labelled rows every score is 0.5. Each row is scored by itself, whatever its id.
+    biases alone. Without labelled rows every score is 0.5. Each row is scored by itself, whatever its id, so repeated
+    rows score alike and an empty table has no scores. Other columns are never read, whatever their names.
     """
 
     buckets: np.ndarray

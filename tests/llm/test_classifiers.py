@@ -10,6 +10,7 @@ from foldwise.llm.corpus import labelled_sample
 from foldwise.llm.quality import Posterior, QualityModel, loss_and_gradient
 from foldwise.llm.toxicity import BUCKETS, Bags, ToxicityModel, gradients
 from foldwise.runtime import small_frame
+from tests.llm import scorers
 from tests.llm.texts import documents, read
 
 JOBS = [(jobs.quality_scores, "quality", 4, 2, 0.7), (jobs.toxicity_scores, "toxic", 5, 0, 0.5)]
@@ -57,6 +58,17 @@ def test_the_gradient_of_the_field_matches_finite_differences():
     np.testing.assert_allclose(loss_and_gradient(parameters, *data)[1], expected, atol=1e-5)
 
 
+def test_scores_equal_those_of_plain_python(spark, quality_model, toxicity_model, labelled):
+    short = labelled[labelled.text.str.count("\n") < 10].groupby(["quality", "toxic"]).head(12).text
+    texts = [*short, None, "", " \n\n", "Ünë A\r\n\n?! 12, a a A.", f"{short.iloc[0][:40]}\n{'WIN!! ' * 9}"]
+    scores = documents(spark, enumerate(texts)).select("doc_id", quality_model.score(), toxicity_model.score())
+    expected = [
+        (at, scorers.quality_score(quality_model, text), scorers.toxicity_score(toxicity_model, text))
+        for at, text in enumerate(texts)
+    ]
+    np.testing.assert_allclose(sorted(scores.collect()), expected, atol=1e-4)
+
+
 def test_lines_are_labelled_one_by_one_and_weighed_by_length(spark, quality_model, labelled):
     good, bad = (
         [max(text.split("\n"), key=len) for text in labelled.query(f"quality == {label} and n_chars > 900").text]

@@ -29,7 +29,7 @@ def main(arguments: list[str] | None = None, packages: tuple[str, ...] = ()) ->
     logging.getLogger("foldwise").setLevel(logging.INFO)
     spark, job = build_session(options.master), known[options.job]
     writes = "output" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, options.output) if writes else job(spark, options.data_dir)
+    result = job(spark, options.data_dir, output=options.output) if writes else job(spark, options.data_dir)
     if options.output:
         result = Output(spark, options.output).child("result").save_all(rows=result)["rows"]
     result.show(truncate=False)

@@ -39,9 +39,9 @@ def study_votes(data: LabelledRows, grid: Sequence[VoteSetting]) -> tuple[DataFr
     by_winner = tested.where(F.col("method") == winner.method)
     reports = data.reports(by_winner.union(trained), measured[winner][0], is_tree=False)
     finalists = ((*setting, measured[setting][0], setting == winner) for setting in best.values())
-    named = tested.drop("parameter").join(small_frame(data.spark, finalists, f"{TRIAL}, chosen boolean"), "method")
+    per_method = F.broadcast(small_frame(data.spark, finalists, f"{TRIAL}, chosen boolean"))
     trials = ((*setting, *measured[setting]) for setting in grid)
-    return named.select(columns), {
+    return tested.drop("parameter").join(per_method, "method").select(columns), {
         "trials": small_frame(data.spark, trials, f"{TRIAL}, mean_neighbours double"),
         "summary": with_values(reports.pop("verdicts"), method=winner.method, parameter=float(winner.parameter)),
         **reports,

@@ -113,13 +113,14 @@ class Relay:
 
     def advance(self, frame: DataFrame) -> DataFrame:
         """Stage ``frame``, which may read the table before it. That one cannot be read afterwards."""
-        stored = _stage_in(folder := scratch_folder(self._spark), frame)
+        folder = folders.OwnFolder(self._spark, shared_folder(self._spark))
+        stored = _stage_in(f"{folder.location}/table", frame)
         self._move_to(folder)
         return stored
 
-    def _move_to(self, folder: str | None) -> None:
+    def _move_to(self, folder: folders.OwnFolder | None) -> None:
         if self._folder:
-            folders.remove(self._spark, self._folder)
+            self._folder.remove()
         self._folder = folder
 
 

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -44,10 +46,16 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def remove(spark: SparkSession, location: str) -> None:
-    """Delete a scratch folder that this run has made."""
-    files, path = _resolve(spark, location)
-    files.delete(path, True)
+class OwnFolder:
+    """A new, empty folder of a unique name within ``parent``. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/foldwise-{uuid.uuid4().hex}"
+        self._files, self._path = _resolve(spark, self.location)
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
 
 
 def total_bytes(spark: SparkSession, location: str) -> int:

@@ -34,7 +34,7 @@ from foldwise.llm.words import (
     range_hashes,
     within_groups,
 )
-from foldwise.operators.joins import attach
+from foldwise.operators.joins import attach, attach_measured, attach_salted
 from foldwise.runtime import stage
 
 LINKS = pa.schema({"node": pa.int64(), "root": pa.int64()})
@@ -50,13 +50,13 @@ def _sequences(column: pa.Array) -> Iterator[np.ndarray]:
 def _contested(members: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is held by more than one class, with the ``crowd`` of rows that hold it."""
     mixed = members.groupBy(key).agg(F.expr("min(class_id) < max(class_id) AS mixed"), F.count("*").alias("crowd"))
-    return attach(members, mixed.where("mixed").drop("mixed"), [key])
+    return attach_salted(members, stage(mixed.where("mixed").drop("mixed")), [key], "crowd", "doc_id")
 
 
 def _pivots(members: DataFrame) -> DataFrame:
     """Each bucket's member whose sketches are shared most. Among edited copies that is the least edited one."""
     ranked = members.selectExpr("*", "-sum(crowd) OVER (PARTITION BY doc_id) AS remoteness")
-    return ranked.groupBy("bucket").agg(F.expr("min(struct(remoteness, doc_id, size, class_id)) AS pivot"))
+    return ranked.groupBy("bucket", "crowd").agg(F.expr("min(struct(remoteness, doc_id, size, class_id)) AS pivot"))
 
 
 def _majorities(members: DataFrame) -> DataFrame:
@@ -106,12 +106,30 @@ class OrderMinHash:
         linked = attach(nodes, self._resolve(members, shingles), ["node"], "left")
         return linked.selectExpr("doc_id", "coalesce(root, node) AS class_id")
 
-    def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """The document with the smallest id of each class, and the rows without an id, with all their columns."""
+    def deduplicate(self, documents: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """The document with the smallest id of each class, and the rows without an id, with all their columns.
+
+        ``earlier`` may hold former texts of these documents. One that was a copy then goes too.
+        """
         texts = distinct_documents(documents)
-        surplus = self._classes(texts.select("doc_id", "text")).where("doc_id != class_id").select("doc_id")
+        if earlier is None:
+            classes = self._classes(texts.select("doc_id", "text"))
+        else:
+            classes = self._classes_of_both(texts, earlier)
+        surplus = classes.where("doc_id != class_id").select("doc_id")
         return among(texts, F.col("doc_id"), surplus, "left_anti").union(documents.where("doc_id IS NULL"))
 
+    def _classes_of_both(self, texts: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The ``classes`` of two versions of a corpus. They share all passes, if the ids leave a bit for the version.
+
+        One version is read backwards, which keeps its similarities and keeps each text from meeting its own twin.
+        """
+        if texts.selectExpr("any(shiftright(shiftleft(bigint(doc_id), 1), 1) != doc_id)").first()[0]:
+            return self.classes(texts).union(self.classes(earlier))
+        both = texts.selectExpr("2L * doc_id AS doc_id", "text")
+        classes = self.classes(both.union(earlier.selectExpr("2L * doc_id + 1", "reverse(text)")))
+        return classes.select(*(F.shiftright(name, 1).alias(name) for name in classes.columns))
+
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the texts' shingles, end to end, and their bounds."""
         words = Words.of(texts)
@@ -157,7 +175,8 @@ class OrderMinHash:
         """The components of all links within buckets. New pivots are tried while that halves the hardest bucket."""
         roots, hardest = None, float("inf")
         while True:
-            others = attach(members, stage(_pivots(members)), ["bucket"]).where("doc_id != pivot.doc_id")
+            pivoted = attach_measured(members.drop("crowd"), stage(_pivots(members)), ["bucket"], "crowd", "doc_id")
+            others = pivoted.where("doc_id != pivot.doc_id")
             links = self._pivot_links(others, shingles)
             roots = components(links if roots is None else roots.union(links))
             classed = others.join(roots.toDF("doc_id", "root"), "doc_id", "left")

@@ -78,6 +78,14 @@ def test_odd_rows_have_their_stated_results(spark):
     assert Counter(result.collect()) == Counter(documents(spark, kept).collect())
 
 
+@pytest.mark.parametrize("first_id", [-2, 2**63 - 6])
+def test_a_document_goes_if_it_is_a_copy_now_or_was_one_before(spark, first_id):
+    text, other = fresh_words(200, "text"), fresh_words(200, "other")
+    now, before = [text, text[:9], other, edited(other, 1, 0), "abba"], [text, edited(text, 2, 0), [], ["x"], "abba"]
+    kept = OrderMinHash().deduplicate(*(documents(spark, enumerate(texts, first_id)) for texts in (now, before)))
+    assert sorted(row.doc_id - first_id for row in kept.collect()) == [0, 2, 4]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert OrderMinHash().deduplicate(documents(spark, [])).collect() == []
 

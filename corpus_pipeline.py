@@ -8,7 +8,7 @@ length are read whole, ties go to the smaller ``doc_id``, and an empty table sta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.corpus import read_table
+from foldwise.llm.corpus import among, read_table
 from foldwise.llm.decontamination import drop_contaminated
 from foldwise.llm.jobs import QUALITY_THRESHOLD, packing_plan, train_quality_model
 from foldwise.llm.line_runs import remove_repeated_runs
@@ -37,12 +37,22 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cleaned.withColumn("n_chars", F.expr("if(removed_lines = 0, n_chars, length(text))")).select(COLUMNS)
 
 
+def _with_deleted_lines(docs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``stored`` versions of ``docs``: those with the same id that have every one of a document's lines."""
+    lines = r"transform(split(text, '\n'), line -> xxhash64(line))"
+    both = docs.selectExpr("doc_id", f"{lines} AS kept").join(stored.selectExpr("doc_id", f"{lines} AS had"), "doc_id")
+    return among(stored, F.col("doc_id"), both.where("size(array_except(kept, had)) = 0").select("doc_id"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of exact and near copies.
 
+    Deleting repeated lines leaves of a near copy just the lines in which it differs, so it no longer resembles its
+    original. The given documents are therefore compared twice: as they are, and as they were before they lost lines.
     Null and empty texts are one class. Rows that share an id are one document, and rows without an id pass.
     """
-    return OrderMinHash().deduplicate(docs.select(COLUMNS))
+    rows = docs.select(COLUMNS)
+    return OrderMinHash().deduplicate(rows, _with_deleted_lines(rows, read_table(spark, sf_dir, "documents")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 from collections import Counter
 
 import pandas as pd
+import pytest
 
 import corpus_pipeline
 from foldwise.llm.corpus import SCHEMAS
 from foldwise.runtime import small_frame, stage
-from tests.llm.texts import read, with_clashing_columns, words_of
+from tests.llm.texts import fresh_words, read, with_clashing_columns, words_of
 
 
 def clean_lines(data_dir: str) -> list[str]:
@@ -53,6 +54,34 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data_dir, los
     assert Counter(row.doc_id for row in packed.where("piece = 0").collect()) == left
 
 
+def test_a_near_copy_goes_although_it_has_lost_its_unchanged_lines(spark, tmp_path):
+    # Made-up documents: twelve lines, a copy with three words deliberately changed, and one that quotes two lines.
+    lines = [" ".join(fresh_words(30, at)) for at in range(20)]
+    copy = [f"changed {line}" if at % 4 == 0 else line for at, line in enumerate(lines[:12])]
+    texts = map("\n".join, (lines[:12], copy, lines[10:]))
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+    small_frame(spark, rows, SCHEMAS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = stage(corpus_pipeline.delete_repeated_lines(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), ""))
+    assert docs.where("doc_id = 1").first().text == "\n".join(copy[::4])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(kept.collect()) == sorted(docs.where("doc_id != 1").collect())
+
+
+@pytest.mark.parametrize(("name", "kept"), [
+    ("quality_classifier", [3, 3, 3, None]),
+    ("line_dedup", [1, 2, 3, None]),
+    ("near_dedup", [1, 3, None]),
+    ("decontamination", [1, 2, 3, 3, 3, None]),
+    ("packing", [1, 2, 3, 3, 3, None]),
+])
+def test_every_stage_takes_null_empty_and_repeated_rows(spark, tiny_dir, name, kept):
+    lines = clean_lines(tiny_dir)
+    rows = [(1, None), (2, ""), (3, lines[0]), (3, lines[0]), (3, lines[1]), (None, lines[2])]
+    docs = with_clashing_columns(small_frame(spark, [(*row, None, None, None) for row in rows], SCHEMAS["documents"]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, tiny_dir).collect()
+    assert Counter(row.doc_id for row in result if not getattr(row, "piece", 0)) == Counter(kept)
+
+
 def test_the_whole_run_keeps_most_good_documents_and_no_bad_ones(spark, tiny_dir):
     kept, labels = corpus_pipeline.run(spark, tiny_dir).toPandas().doc_id, read(tiny_dir, "labels")
     share = labels.doc_id.isin(kept).groupby(labels.quality).mean()

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 from foldwise.llm.alignment import allowed_edits, common_prefix, edit_distance
-from foldwise.llm.words import bounds_of, kmer_hashes, owners, range_hashes
+from foldwise.llm.words import BASE, bounds_of, owners
 
 SHORTEST_MATCH = 3
 # Consecutive matches may overlap by this much, as they do where an inserted word repeats its neighbour.
@@ -51,37 +51,48 @@ class PrefixMaximum:
         return best
 
 
-def _at_first_places(words: np.ndarray, source: np.ndarray, k: int, covered: np.ndarray) -> Iterator[Match]:
-    """Each k-mer that is not yet ``covered``, extended from its first place in the source as far as the texts agree.
+def _kmers(words: np.ndarray, k: int) -> np.ndarray:
+    """A hash of every k consecutive word codes. It is built by doubling, which suits short excerpts best."""
+    hashes, span = words.astype(np.uint64), 1
+    while span < k:
+        step = min(span, k - span)
+        hashes, span = hashes[:-step] * pow(BASE, span, 1 << 64) + hashes[step:], span + step
+    return hashes
+
+
+def _at_first_places(words: np.ndarray, source: np.ndarray, k: int, starts: np.ndarray) -> Iterator[Match]:
+    """The k-mers at these ``starts``, each extended from its first place in the source as far as the texts agree.
 
     The k-mers inside that match are skipped, so even a text of one repeated word has fewer matches than words.
     """
-    if len(source) < k or covered.all():
+    if len(source) < k or not len(starts):
         return
-    ours, (theirs, first_at) = kmer_hashes(words, k), np.unique(kmer_hashes(source, k), return_index=True)
+    ours, (theirs, first_at) = _kmers(words, k)[starts], np.unique(_kmers(source, k), return_index=True)
     slots = np.minimum(theirs.searchsorted(ours), len(theirs) - 1)
-    seeds, at = np.flatnonzero((theirs[slots] == ours) & ~covered[: len(ours)]).tolist(), 0
+    shared = theirs[slots] == ours
+    seeds, places, at = starts[shared].tolist(), first_at[slots[shared]], 0
     while at < len(seeds):
-        start, source_start = seeds[at], int(first_at[slots[seeds[at]]])
+        start, source_start = seeds[at], int(places[at])
         length = common_prefix(words[start:], source[source_start:])
         if length >= k:
             yield Match(start, source_start, length)
         at = max(at + 1, bisect.bisect_right(seeds, start + length - k))
 
 
-def _at_all_places(words: np.ndarray, source: np.ndarray, k: int, covered: np.ndarray) -> Iterator[Match]:
-    """The runs in which the k-mers that are not yet ``covered`` meet any of their places in the source."""
-    starts, pairs, stride = np.flatnonzero(~covered), set(), len(source) + 1
-    while k <= len(source) and len(starts := starts[starts + k <= len(words)]):
-        ours, theirs = range_hashes(words, starts, starts + k), kmer_hashes(source, k)
-        order = np.argsort(theirs)
-        low, high = (theirs.searchsorted(ours, side, order) for side in ("left", "right"))
-        crowded = high - low > FEW_PLACES
-        own = owners(bounds := bounds_of((high - low) * ~crowded))
-        pairs.update((starts[own] * stride + order[low[own] + np.arange(len(own)) - bounds[own]]).tolist())
-        starts, k = starts[crowded], 2 * k
-    for start, source_start in (divmod(pair, stride) for pair in pairs if pair - stride - 1 not in pairs):
-        yield Match(start, source_start, common_prefix(words[start:], source[source_start:]))
+def _at_all_places(words: np.ndarray, source: np.ndarray, k: int, starts: np.ndarray) -> tuple[list[Match], np.ndarray]:
+    """The runs in which the k-mers at these ``starts`` meet the source, and the starts that have too many places."""
+    if len(source) < k or not len(starts := starts[starts + k <= len(words)]):
+        return [], starts[:0]
+    ours, theirs, stride = _kmers(words, k)[starts], _kmers(source, k), len(source) + 1
+    order = np.argsort(theirs)
+    low, high = (theirs.searchsorted(ours, side, order) for side in ("left", "right"))
+    crowded = high - low > FEW_PLACES
+    own = owners(bounds := bounds_of((high - low) * ~crowded))
+    pairs = set((starts[own] * stride + order[low[own] + np.arange(len(own)) - bounds[own]]).tolist())
+    heads = (divmod(pair, stride) for pair in pairs if pair - stride - 1 not in pairs)
+    found = [Match(at, source_at, common_prefix(words[at:], source[source_at:])) for at, source_at in heads]
+    longer, _ = _at_all_places(words, source, 2 * k, starts[crowded])
+    return [match for match in found if match.length >= k] + longer, starts[crowded]
 
 
 def exact_matches(words: np.ndarray, source: np.ndarray, long: int) -> list[Match]:
@@ -90,12 +101,17 @@ def exact_matches(words: np.ndarray, source: np.ndarray, long: int) -> list[Matc
     A short run is matched wherever the source has it, so that a scrap cannot hide the whole. Only repetition so
     uniform that no longer run tells its places apart is matched to the first alone.
     """
-    found, covered = [], np.zeros(len(words), bool)
-    for search, k in ((_at_first_places, long), (_at_all_places, SHORTEST_MATCH), (_at_first_places, SHORTEST_MATCH)):
-        for match in list(search(words, source, k, covered)):
-            found.append(match)
+
+    def uncovered(starts: np.ndarray) -> np.ndarray:
+        covered = np.zeros(len(words), bool)
+        for match in found:
             covered[match.start : match.start + match.length] = True
-    return sorted(found)
+        return starts[~covered[starts]]
+
+    found = list(_at_first_places(words, source, long, np.arange(len(words) - long + 1)))
+    short, crowded = _at_all_places(words, source, SHORTEST_MATCH, uncovered(np.arange(len(words))))
+    found += short
+    return sorted([*found, *_at_first_places(words, source, SHORTEST_MATCH, uncovered(crowded))])
 
 
 def chains(matches: list[Match], gap_cost: float) -> Iterator[list[Match]]:
@@ -142,23 +158,24 @@ def resembling(ours: np.ndarray, theirs: np.ndarray, similarity: float) -> np.nd
     return (sums[length:] - sums[:length]).max(axis=0) >= length * min(1 - 2.5 * (1 - similarity), 0.5)
 
 
-def _has_shared_span(words: np.ndarray, source: np.ndarray, length: int, similarity: float) -> bool:
-    """Whether some span of this ``length`` or more has as many of its words in ``source`` as a passage needs."""
-    if len(words) < length or not len(source):
-        return False
-    known = np.sort(source)
-    surplus = bounds_of(known.take(known.searchsorted(words), mode="clip") == words)
-    surplus = surplus - similarity * np.arange(len(surplus))
-    return (surplus[length:] - np.minimum.accumulate(surplus[:-length])).max() > -1e-6
+def _has_shared_span(shared: np.ndarray, length: int, similarity: float) -> bool:
+    """Whether some span of this ``length`` or more has as many ``shared`` words as a passage needs."""
+    surplus = bounds_of(shared) - similarity * np.arange(len(shared) + 1)
+    return len(shared) >= length and (surplus[length:] - np.minimum.accumulate(surplus[:-length])).max() > -1e-6
 
 
 def _may_repeat(words: np.ndarray, source: np.ndarray, min_words: int, similarity: float) -> bool:
-    """Whether the texts share enough words, each no more often than either has it, and both have such a span."""
-    equal, ours, theirs = max(min_words - allowed_edits(min_words, similarity), 1), np.sort(words), np.sort(source)
-    offered = theirs.searchsorted(ours, "right") - theirs.searchsorted(ours)
-    if np.count_nonzero(np.arange(len(ours)) - ours.searchsorted(ours) < offered) < equal:
-        return False
-    return _has_shared_span(words, source, min_words, similarity) and _has_shared_span(source, words, equal, similarity)
+    """Whether the texts share enough words, each no more often than either has it, and both have such a span.
+
+    Words are counted in hashed slots, where a collision can only let a pair through.
+    """
+    equal, slots = max(min_words - allowed_edits(min_words, similarity), 1), 8 * (len(words) + len(source)) + 1
+    ours, theirs = (np.bincount(side % slots, minlength=slots) for side in (words, source))
+    return (
+        np.minimum(ours, theirs).sum() >= equal
+        and _has_shared_span(theirs[words % slots] > 0, min_words, similarity)
+        and _has_shared_span(ours[source % slots] > 0, equal, similarity)
+    )
 
 
 def _extensions(words: np.ndarray, source: np.ndarray, budget: int) -> list[tuple[int, int, int]]:

@@ -29,6 +29,7 @@ from foldwise.llm.words import (
     kmer_hashes,
     lists,
     mix,
+    owners,
     pack,
     range_hashes,
     span_starts,
@@ -62,12 +63,13 @@ def _repeats(seeds: np.ndarray, doc_ids: np.ndarray, at: np.ndarray) -> np.ndarr
     return tied[np.lexsort((at[tied], doc_ids[tied], seeds[tied]))]
 
 
-def _tally(seeds: np.ndarray, places: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-    """For the first place of each seed the sum of the seed's ``places``, and 0 for its others."""
-    firsts, totals = np.flatnonzero(np.diff(seeds[repeats], prepend=~seeds[repeats[:1]])), places.copy()
-    totals[repeats] = 0
-    totals[repeats[firsts]] = np.add.reduceat(places[repeats], firsts, dtype=np.int64).clip(max=2**31 - 1)
-    return totals
+def _tally(seeds: np.ndarray, places: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry the first of its seed, and for that one the sum of the seed's ``places``; for the others 0."""
+    firsts, totals = np.arange(len(seeds)), places.astype(np.int64)
+    starts = np.flatnonzero(np.diff(seeds[repeats], prepend=~seeds[repeats[:1]]))
+    firsts[repeats], totals[repeats] = np.repeat(repeats[starts], np.diff(starts, append=len(repeats))), 0
+    totals[repeats[starts]] = np.add.reduceat(places[repeats], starts, dtype=np.int64)
+    return firsts, totals
 
 
 def _cells(seeds: np.ndarray, doc_ids: np.ndarray, at: np.ndarray, ranges: int) -> tuple:
@@ -77,7 +79,7 @@ def _cells(seeds: np.ndarray, doc_ids: np.ndarray, at: np.ndarray, ranges: int)
     recurs[1:] = ~np.diff([seeds[repeats], doc_ids[repeats]]).any(axis=0) & (np.diff(at[repeats]) <= RECURRENCE)
     heads, tails = repeats[~recurs], repeats[~np.roll(recurs, -1)]
     lengths[heads], sent[repeats[recurs]] = at[tails] - at[heads], False
-    places, sent = _tally(seeds, np.ones_like(at), heads), np.flatnonzero(sent)
+    places, sent = _tally(seeds, np.ones_like(at), heads)[1], np.flatnonzero(sent)
     goals = (np.where(places > 0, seeds, doc_ids + at)[sent] % ranges).astype(np.min_scalar_type(ranges))
     order = np.argsort(goals, kind="stable")
     bounds = np.flatnonzero(np.diff(goals[order], prepend=-1, append=-1))
@@ -86,28 +88,42 @@ def _cells(seeds: np.ndarray, doc_ids: np.ndarray, at: np.ndarray, ranges: int)
     return goals[order[bounds[:-1]]].astype(np.int64), *cells
 
 
+def _keep_repeated(cells):
+    """The places of a range's repeated seeds. Each first place counts those of its seed that are ``absent`` from it.
+
+    These *strays* have no source yet, in the range where they are.
+    """
+    columns = (unpack(cells[name].combine_chunks())[0].view(INTEGERS[kind]) for name, kind in PLACE.items())
+    seeds, doc_ids, at, lengths, places = columns
+    repeats, kept = _repeats(seeds, doc_ids, at), places != 1
+    kept[repeats] = True
+    firsts, absent = (column[kept] for column in _tally(seeds, np.maximum(places - 1, 0), repeats))
+    sources = (pa.array(column[firsts], mask=places[kept] == 0) for column in (doc_ids, at))
+    own = (column[kept] for column in (doc_ids, at, lengths, seeds))
+    return pa.table([*own, *sources, absent], ["doc_id", *HELD, "absent"])
+
+
 def first_places(frame: DataFrame, seeds_of: Callable[..., Iterable[tuple]], expected: int, relay: Relay) -> DataFrame:
     """Each ``doc_id`` and ``at`` of a repeated ``seed``, with its first place as ``source_doc_id`` and ``source_at``.
 
     ``seeds_of`` makes of a batch of ``frame`` some arrays of seeds, ids and positions, about ``expected`` in all. Only
     a batch's first place of a seed goes to that seed's range. The others are known to repeat and may go to any, so
-    that a seed of every document crowds none. The places are stored in ``relay``.
+    that a seed of every document crowds none; they find their source by a join. The places are stored in ``relay``.
     """
     ranges = max(shuffle_width(frame.sparkSession), math.ceil(expected / RANGE_SEEDS))
 
     def send(batch):
         return (_cells(seeds.view(np.int64), ids, at, ranges) for seeds, ids, at in seeds_of(batch) if len(seeds))
 
-    def keep_repeated(cells):
-        *columns, places = (unpack(cells[name].combine_chunks())[0].view(INTEGERS[PLACE[name]]) for name in PLACE)
-        places = _tally(columns[0], places, _repeats(*columns[:3]))
-        return pa.table([column[places != 1] for column in (*columns, places)], list(PLACE))
-
-    packed = map_batches(frame, send, f"goal bigint, {typed(PLACE, 'binary')}")
+    # A task that is run again must form the same batches, or a place might go to a range that has already finished.
+    packed = map_batches(frame.sortWithinPartitions("doc_id"), send, f"goal bigint, {typed(PLACE, 'binary')}")
     by_range = packed.repartition(shuffle_width(frame.sparkSession), "goal").groupBy("goal")
-    repeated = relay.advance(by_range.applyInArrow(keep_repeated, ", ".join(map(" ".join, PLACE.items()))))
-    firsts = repeated.where("places > 0").drop("length").toDF("seed", "source_doc_id", "source_at", "places")
-    return attach_salted(repeated.drop("places"), firsts, ["seed"], "places", "doc_id, at").drop("places")
+    schema = ", ".join(["doc_id long", *map(" ".join, HELD.items()), "absent long"])
+    repeated = relay.advance(by_range.applyInArrow(_keep_repeated, schema))
+    sources = repeated.where("absent > 0").select("seed", "source_doc_id", "source_at", "absent")
+    strays = repeated.where("source_at IS NULL").drop(*sources.columns[1:])
+    resolved = attach_salted(strays, sources, ["seed"], "absent", "doc_id, at")
+    return repeated.where("source_at IS NOT NULL").unionByName(resolved).drop("absent")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -116,10 +132,11 @@ def _by_document(places: DataFrame) -> DataFrame:
     def gather(batches):
         for rows, runs in whole_runs(batches, ["doc_id"]):
             bounds = np.array([0, *(run.stop for run in runs)])
-            columns = {name: lists(to_vector(rows, name), bounds) for name in HELD}
+            order = np.argsort((owners(bounds) << 32) + to_vector(rows, "at"))
+            columns = {name: lists(to_vector(rows, name)[order], bounds) for name in HELD}
             yield pa.record_batch({"doc_id": to_vector(rows, "doc_id")[bounds[:-1]], **columns})
 
-    in_order = places.repartition(shuffle_width(places.sparkSession), "doc_id").sortWithinPartitions("doc_id", "at")
+    in_order = places.repartition(shuffle_width(places.sparkSession), "doc_id").sortWithinPartitions("doc_id")
     return in_order.mapInArrow(gather, ", ".join(["doc_id bigint", *(f"{name} array<{HELD[name]}>" for name in HELD)]))
 
 

@@ -12,14 +12,15 @@ from foldwise.llm.decontamination import find_overlaps
 from foldwise.llm.jaccard_join import JaccardJoin
 from foldwise.llm.line_runs import remove_repeated_runs
 from foldwise.llm.near_duplicates import OrderMinHash
-from foldwise.llm.packing import pack_pieces
-from foldwise.llm.passages import PassageFinder
+from foldwise.llm.packing import assemble_sequences, pack_pieces
+from foldwise.llm.passages import PassageFinder, remove_passages
 from foldwise.llm.quality import QualityModel
 from foldwise.llm.sharding import SHARD_COLUMNS, assign_shards, write_shards
 from foldwise.llm.tokens import cut_into_pieces, default_tokenizer
 from foldwise.llm.toxicity import ToxicityModel
 from foldwise.llm.vantage_trees import VantageIndex
 from foldwise.llm.whitening import Whitening
+from foldwise.runtime import stage
 from foldwise.sources.outputs import Output
 
 SEQUENCE_TOKENS = 1024
@@ -61,9 +62,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(read_table(spark, data_dir, "documents"), score, TOXICITY_HELD_OUT, TOXICITY_THRESHOLD)
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage of 50 words or more that repeats an earlier document, exactly or nearly."""
-    return PassageFinder().find(read_table(spark, data_dir, "documents"))
+def repeated_passages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The passages of 50 words or more that repeat an earlier document: all exact ones, and nearly all edited ones.
+
+    Given an ``output``, it writes the ``documents`` without them.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    passages = PassageFinder().find(documents)
+    if output:
+        Output(spark, output).save_all(documents=remove_passages(documents, passages))
+    return passages
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +104,20 @@ def packing_plan(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Pack all documents into few sequences of 1,024 tokens, and return the place of every piece."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_path)
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Pack all documents into few sequences of 1,024 tokens, and return the place of every piece.
+
+    Given an ``output``, it writes the token ids of the ``sequences``. Without one, no token ids are shuffled.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    if not output:
+        return packing_plan(documents, tokenizer_path)
+    pieces = cut_into_pieces(documents, tokenizer_path or default_tokenizer(), SEQUENCE_TOKENS)
+    placed = stage(pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS))
+    Output(spark, output).save_all(sequences=assemble_sequences(placed))
+    return placed.drop("ids")
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

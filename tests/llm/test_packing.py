@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from foldwise.llm import jobs
 from foldwise.llm.packing import SwapSearch, assemble_sequences, best_fit, pack_pieces
 from foldwise.llm.tokens import TOKEN, Encoder, cut_into_pieces, default_tokenizer
+from foldwise.sources.outputs import Output
 from tests.llm.texts import documents, read, with_clashing_columns
 
 
@@ -106,3 +107,11 @@ def test_the_corpus_is_packed_almost_without_waste(spark, data_dir):
     assert Counter(row[:5] for row in packed.itertuples(index=False)) == expected_pieces(rows)
     assert_gapless(packed, 1024)
     assert packed.sequence_id.nunique() <= 1.005 * packed.length.sum() / 1024
+
+
+def test_the_job_writes_the_sequences_of_its_plan(spark, tiny_dir, tmp_path):
+    plan = jobs.packed_sequences(spark, tiny_dir, output=tmp_path).collect()
+    sequences = dict(Output(spark, tmp_path).current().read("sequences").select("sequence_id", "ids").collect())
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in plan)
+    for piece in plan:
+        assert zlib.crc32(sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32

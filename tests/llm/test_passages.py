@@ -10,6 +10,7 @@ from foldwise.llm import jobs
 from foldwise.llm.alignment import edit_distance
 from foldwise.llm.chaining import OVERLAP, Match, chains
 from foldwise.llm.passages import PassageFinder, remove_passages
+from foldwise.sources.outputs import Output
 from tests.llm.texts import documents, edited, fresh_words, levenshtein, read, words_of
 
 
@@ -165,6 +166,10 @@ def test_an_empty_table_has_no_passages(spark):
     assert remove_passages(table, PassageFinder().find(table)).collect() == []
 
 
-def test_all_repeats_of_the_corpus_are_covered(spark, data_dir):
+def test_all_repeats_of_the_corpus_are_covered_and_cut_out(spark, data_dir, tmp_path):
     texts = {row.doc_id: words_of(row.text) for row in read(data_dir, "documents").itertuples()}
-    assert_whole_and_sound(jobs.repeated_passages(spark, data_dir).collect(), texts)
+    found = jobs.repeated_passages(spark, data_dir, tmp_path).collect()
+    assert_whole_and_sound(found, texts)
+    cut = {(row.doc_id, at) for row in found for at in range(row.start, row.stop)}
+    written = {row.doc_id: words_of(row.text) for row in Output(spark, tmp_path).current().read("documents").collect()}
+    assert written == {own: [word for at, word in enumerate(texts[own]) if (own, at) not in cut] for own in texts}

@@ -27,7 +27,7 @@ from foldwise.functions.arrays import to_table, to_vector, whole_runs
 from foldwise.functions.expressions import typed
 from foldwise.llm.components import components
 from foldwise.llm.corpus import among, distinct_documents, later_copies, map_texts
-from foldwise.llm.count_tree import CountTree, count_vectors
+from foldwise.llm.count_tree import FAN_OUT, CountTree, count_vectors
 from foldwise.llm.words import Words, bounds_of, lists, mix, owners, pack, range_hashes
 from foldwise.operators.joins import attach, attach_salted
 from foldwise.runtime import shuffle_width, stage
@@ -38,6 +38,8 @@ LINK = ("doc_id", "other_doc_id", "n_shared", "n_union")
 OUTLINE = "doc_id bigint, size bigint, digest binary, part array<bigint>"
 # In a block, a set counts as this many shingles more than it has.
 SET_OVERHEAD = 64
+# A neighbourhood of many sets is large from this share of a block on, and its core is cut into parts no smaller.
+SMALL_BLOCK = 1 / 32
 
 
 class Joined(NamedTuple):
@@ -165,7 +167,7 @@ class JaccardJoin:
             F.count("*").alias("members"),
             F.sum("weight").alias("blocks"),
             F.expr("min(struct(-popularity, doc_id)).doc_id AS centre"),
-        ).where("blocks > 1"))
+        ).where(f"blocks > if(members > {FAN_OUT}, {SMALL_BLOCK}, 1)"))
         centred = attach_salted(members, large, ["neighbourhood"], "members", "doc_id")
         central = self._search_tiles(centred.selectExpr(*members.columns, "doc_id != centre AS passive"), sets)
         core = central.selectExpr("explode(array(doc_id, other_doc_id)) AS doc_id", "true AS passive").distinct()
@@ -173,11 +175,15 @@ class JaccardJoin:
         return central.union(self._search_tiles(marked, sets))
 
     def _search_tiles(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Search all pairs of a neighbourhood's blocks, except those of two ``passive`` blocks."""
+        """Search all pairs of a neighbourhood's blocks, except those of two ``passive`` blocks.
+
+        Where the active sets are few, passive blocks are as small as they are. That at most doubles the shuffle.
+        """
+        active, passive = "sum(if(passive, 0, weight))", "sum(if(passive, weight, 0))"
         blocks = stage(members.groupBy("neighbourhood").agg(
             F.count("*").alias("members"),
-            F.expr("ceil(sum(if(passive, 0, weight))) AS active_blocks"),
-            F.expr("ceil(sum(if(passive, weight, 0))) AS passive_blocks"),
+            F.expr(f"ceil({active}) AS active_blocks"),
+            F.expr(f"ceil({passive} / least(greatest({active}, {SMALL_BLOCK}), 1)) AS passive_blocks"),
         ).where("active_blocks > 0"))
         draw = "xxhash64(doc_id, 'block')"
         placed = attach_salted(members, blocks, ["neighbourhood"], "members", "doc_id")

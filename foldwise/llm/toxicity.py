@@ -25,6 +25,8 @@ BUCKETS = 1 << 21
 GRAM_SIZES = (3, 4, 5)
 # A subword that the sample has less often than this gets no embedding.
 MIN_COUNT = 3
+# However large the sample is, training passes over it at least this often.
+MIN_EPOCHS = 3
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,7 @@ class ToxicityModel:
     def fit_sample(
         cls, sample: pa.RecordBatch, width: int = 8, steps: int = 250, rate: float = 2.0, shrinkage: float = 1e-5
     ) -> "ToxicityModel":
-        """Take ``steps`` on batches of about a megabyte of text, at a rate that falls to zero."""
+        """Take at least ``steps`` on batches of about a megabyte of text, at a rate that falls to zero."""
         parts = (sample[rows] for rows in text_slices(sample["text"]))
         batches = [(Bags.of(part["text"]), to_vector(part, "label")) for part in parts]
         counts = sum((bags.distribute(bags.sizes, BUCKETS) for bags, _ in batches), np.zeros(BUCKETS))
@@ -146,6 +148,7 @@ class ToxicityModel:
         embeddings = random.normal(0, 0.01, (len(buckets), width)).astype(np.float32)
         weights, biases = random.normal(0, 1, (2, width)).astype(np.float32), np.zeros(2, np.float32)
         optimisers = _RowAdam(embeddings, shrinkage), _RowAdam(weights), _RowAdam(biases)
+        steps = max(steps, MIN_EPOCHS * len(batches))
         for step, (bags, labels) in enumerate(islice(cycle(batches), steps)):
             for optimiser, gradient in zip(optimisers, gradients(bags, labels, embeddings, weights, biases)):
                 optimiser.step(gradient, rate * (1 - step / steps))

@@ -151,3 +151,14 @@ def test_held_out_labels_are_predicted_but_never_seen(spark, data_dir, tmp_path,
     )
     again = job(spark, str(tmp_path)).toPandas().sort_values("doc_id")
     np.testing.assert_allclose(again.score, scores.score, atol=1e-9)
+
+
+def test_a_sample_of_more_batches_than_steps_is_still_learned_whole(labelled, monkeypatch):
+    def counting(bags, labels, *parameters):
+        seen.extend(labels)
+        return gradients(bags, labels, *parameters)
+
+    seen = []
+    monkeypatch.setattr("foldwise.llm.toxicity.gradients", counting)
+    ToxicityModel.fit_sample(pa.record_batch({"text": labelled.text, "label": labelled.toxic}), steps=1)
+    assert len(seen) == 3 * len(labelled)

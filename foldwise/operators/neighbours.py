@@ -9,7 +9,7 @@ columns are carried into the result, those of the points with the prefix ``neigh
 Space is cut into cells: a query gets a radius from its own cell and then visits only the cells within that radius.
 Crowded cells are split on both sides, so a search holds about ``block_rows`` points at most, and as many queries.
 An exact join, whose result cannot depend on the cells, instead broadcasts points that are counted and found few.
-Vectors that fill dozens of dimensions are near every cell; ``nearest_in_blocks`` is for those.
+Vectors that fill dozens of dimensions are near every cell; ``PivotJoin`` is for those.
 """
 
 import logging
@@ -129,7 +129,7 @@ class NeighbourJoin:
         at_home, residents = concurrently(
             queries.sparkSession, lambda: self._locate(queries, cells), lambda: self._locate(points, cells)
         )
-        visits = self._travel(self._with_radius(at_home, residents), cells)
+        visits = self._visits(self._with_radius(at_home, residents), cells)
         no_pairs = to_arrow_schema(schema).empty_table()
 
         def search(visitors, own_points):
@@ -151,6 +151,9 @@ class NeighbourJoin:
         schema = widened_schema(at_home.drop("cell"), "radius", "double")
         return self._meet(at_home, residents, every_point=False).applyInArrow(bound, schema)
 
+    def _visits(self, bounded: DataFrame, cells: Cells) -> DataFrame:
+        return materialise(self._travel(bounded, cells))
+
     def _travel(self, bounded: DataFrame, cells: Cells) -> DataFrame:
         """One row per query and ``cell`` within its radius."""
 
@@ -161,7 +164,7 @@ class NeighbourJoin:
                 for part in chunks(len(rows), 1 << 14):
                     yield batch.take(rows[part]).append_column("cell", pa.array(reached[part]))
 
-        return materialise(bounded.mapInArrow(travel, widened_schema(bounded, "cell", "long")))
+        return bounded.mapInArrow(travel, widened_schema(bounded, "cell", "long"))
 
     def _cut_space(self, points: DataFrame, count: int) -> Cells:
         wanted = max(math.ceil(2 * count / self.block_rows), 32)
@@ -244,34 +247,6 @@ class NeighbourJoin:
         return pa.table(carried | {"distance": distance, "place": (rank + 1).astype(np.int32)})
 
 
-def nearest_in_blocks(rows: DataFrame, joins: Sequence[NeighbourJoin], block_rows: int = 1 << 15) -> DataFrame:
-    """What ``within`` gives for each of several joins, told apart by ``metric``, from one pass over pairs of blocks.
-
-    Rows are hashed into blocks, so equal vectors cannot crowd one. A task meets one block of queries with one block
-    of points and passes on only the nearest k. Nothing but the rows themselves is stored.
-    """
-    k, rows = max(join.k for join in joins), materialise(rows.withColumn("group", F.col("id")))
-    points = top_per_group(rows, ["vector"], ["id"], k + 1).drop("place")
-    points = points.withColumnsRenamed({name: f"neighbour_{name}" for name in rows.drop(*SEARCH_COLUMNS).columns})
-    carried = (field for side in (rows, points) for field in side.drop(*SEARCH_COLUMNS).schema)
-    schema = StructType(list(carried)).add("distance", "double").add("place", "integer").add("metric", "string")
-    no_pairs, blocks = to_arrow_schema(schema).empty_table(), max(2, math.ceil(rows.count() / block_rows))
-
-    def search(queries, own_points):
-        if not (len(queries) and len(own_points)):
-            return no_pairs
-        found = ((str(join.metric), join.nearest(queries, own_points)) for join in joins)
-        return pa.concat_tables(pairs.append_column("metric", pa.repeat(name, len(pairs))) for name, pairs in found)
-
-    def by_meeting(side: DataFrame, own_step: int, other_step: int) -> GroupedData:
-        first = f"pmod(xxhash64(group), {blocks}) * {own_step}"
-        meetings = f"explode(sequence({first}, {first} + {(blocks - 1) * other_step}, {other_step}L)) AS meeting"
-        return _deal_meetings(side.selectExpr("*", meetings), blocks**2)
-
-    candidates = by_meeting(rows, blocks, 1).cogroup(by_meeting(points, 1, blocks)).applyInArrow(search, schema)
-    return top_per_group(candidates.drop("place"), ["id", "metric"], ["distance", "neighbour_id"], k)
-
-
 def neighbour_mean(target: str, weighting: str) -> str:
     """Aggregate SQL for the ``uniform`` or inverse-``distance`` mean of the neighbours' target.
 

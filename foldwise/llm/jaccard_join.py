@@ -7,6 +7,8 @@ corpus would be searched by every document, so the documents are first cut into
 2. A set with too many shingles that no other set has can link with nothing.
 3. With shingles ordered from rare to common, two sets that link share one of their first few (Xiao, Wang, Lin and Yu,
    2008). Sets that are connected in this way make a neighbourhood. A common passage comes last and connects nothing.
+4. Chance can chain any number of unlike sets. Such a neighbourhood is replaced by smaller ones that overlap: each first
+   shingle has an *anchor* among its holders, and the holders of all shingles with the same anchor make one.
 
 A large neighbourhood is searched in tiles of bounded size. Its *core*, the sets that link with its most central one,
 is found first and never meets itself, so a million near copies do not cost their square.
@@ -36,10 +38,13 @@ from foldwise.runtime import shuffle_width, stage
 BETWEEN_BLANKS = np.array([0 if bytes([byte]).isspace() else bytes([byte]).lower()[0] + 1 for byte in range(256)], "u2")
 LINK = ("doc_id", "other_doc_id", "n_shared", "n_union")
 OUTLINE = "doc_id bigint, size bigint, digest binary, part array<bigint>"
+WHOLE_SET = "doc_id bigint, size bigint, shingles array<bigint>"
 # In a block, a set counts as this many shingles more than it has.
 SET_OVERHEAD = 64
 # A neighbourhood of many sets is large from this share of a block on, and its core is cut into parts no smaller.
 SMALL_BLOCK = 1 / 32
+# A neighbourhood is split by anchors only if that divides its tiles by this, since its core may spare it many of them.
+SPLIT_SAVING = 2
 
 
 class Joined(NamedTuple):
@@ -54,6 +59,26 @@ class Joined(NamedTuple):
     links: DataFrame
 
 
+def _unchained(members: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Replace a neighbourhood by those of its anchors, if their tiles hold far fewer copies of sets in all.
+
+    Two sets that link share an anchor, so no link is lost. An anchor is a member, so the names stay distinct.
+    """
+    measures = F.expr("sum(weight) * ceil(sum(weight)) AS copies"), F.count("*").alias("members")
+    whole = stage(members.groupBy("neighbourhood").agg(*measures).where("copies > 1"))
+    if whole.isEmpty():
+        return members
+    anchored = members.join(anchors, "doc_id")
+    parts = anchored.groupBy("neighbourhood", "anchor").agg(*measures)
+    apart = parts.groupBy("neighbourhood").agg(F.sum("copies").alias("copies_apart"))
+    chained = stage(whole.join(apart, "neighbourhood").where(f"copies_apart * {SPLIT_SAVING} < copies"))
+    if chained.isEmpty():
+        return members
+    chosen = attach_salted(anchored, chained, ["neighbourhood"], "members", "doc_id", "left")
+    renamed = chosen.withColumn("neighbourhood", F.expr("if(copies IS NULL, neighbourhood, anchor)"))
+    return stage(renamed.select(members.columns).distinct())
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``shingle`` consecutive words reach a Jaccard ``similarity``; none is missed.
@@ -88,14 +113,15 @@ class JaccardJoin:
         copies = stage(later_copies(filled.select("doc_id", "digest")).select("doc_id", "original"))
         originals = among(filled, F.col("doc_id"), copies.select("doc_id"), "left_anti")
         candidates = among(texts, F.col("doc_id"), self._not_isolated(originals))
-        sets = stage(map_texts(candidates, self._whole_sets, "doc_id bigint, size bigint, shingles array<bigint>"))
+        sets = stage(map_texts(candidates, self._whole_sets, WHOLE_SET))
         links = self._link(self._neighbourhoods(sets), sets)
         roots = components(links.selectExpr("explode(array(doc_id, other_doc_id))", "root"))
         named = outlines.join(copies, "doc_id", "left").selectExpr(
             "doc_id", "size AS n_shingles", "coalesce(original, doc_id) AS original"
         )
         rooted = attach(named, roots.toDF("original", "root"), ["original"], "left")
-        return Joined(rooted.selectExpr(*named.columns, "coalesce(root, original) AS component_id"), links.drop("root"))
+        rooted = rooted.selectExpr(*named.columns, "coalesce(root, original) AS component_id")
+        return Joined(rooted, links.select(*LINK).distinct())
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of each text's distinct shingles, end to end, and their bounds."""
@@ -136,7 +162,7 @@ class JaccardJoin:
         return counted.where(self._reaches("size - coalesce(unshared, 0)", "size")).select("doc_id")
 
     def _neighbourhoods(self, sets: DataFrame) -> DataFrame:
-        """The ``doc_id``, ``size``, ``popularity`` and ``neighbourhood`` of every set that may have a link.
+        """The ``doc_id``, ``popularity`` and ``weight`` in blocks of the sets that may link, in each ``neighbourhood``.
 
         If a shingle is the first that two sets share, they overlap in at most the ``rest`` from there on.
         """
@@ -156,13 +182,14 @@ class JaccardJoin:
             F.expr(f"min(struct({top} * size - {top + bottom} * rest, doc_id)).doc_id AS anchor"),
         ).where("members > 1"))
         met = attach_salted(prefixes, buckets, ["shingle"], "members", "doc_id")
-        roots = components(met.where(self._reaches("rest", "size + smallest - rest")).select("doc_id", "anchor"))
-        members = roots.selectExpr("explode(array(node, root)) AS doc_id", "root AS neighbourhood")
-        return stage(prefixes.select("doc_id", "size", "popularity").distinct().join(members.distinct(), "doc_id"))
+        met = stage(met.where(self._reaches("rest", "size + smallest - rest")).select("doc_id", "anchor").distinct())
+        members = components(met).selectExpr("explode(array(node, root)) AS doc_id", "root AS neighbourhood")
+        weight = f"least((size + {SET_OVERHEAD}) / {self.block_shingles}, 1) AS weight"
+        weighed = prefixes.selectExpr("doc_id", "popularity", weight).distinct()
+        return _unchained(stage(weighed.join(members.distinct(), "doc_id")), met)
 
     def _link(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """The links of all neighbourhoods: first those of a large one's centre, then all that involve any other set."""
-        members = members.withColumn("weight", F.expr(f"least((size + {SET_OVERHEAD}) / {self.block_shingles}, 1)"))
         large = stage(members.groupBy("neighbourhood").agg(
             F.count("*").alias("members"),
             F.sum("weight").alias("blocks"),
@@ -170,8 +197,8 @@ class JaccardJoin:
         ).where(f"blocks > if(members > {FAN_OUT}, {SMALL_BLOCK}, 1)"))
         centred = attach_salted(members, large, ["neighbourhood"], "members", "doc_id")
         central = self._search_tiles(centred.selectExpr(*members.columns, "doc_id != centre AS passive"), sets)
-        core = central.selectExpr("explode(array(doc_id, other_doc_id)) AS doc_id", "true AS passive").distinct()
-        marked = stage(members.join(core, "doc_id", "left").fillna({"passive": False}))
+        core = central.selectExpr("explode(array(doc_id, other_doc_id)) AS doc_id", "neighbourhood", "true AS passive")
+        marked = stage(members.join(core.distinct(), ["doc_id", "neighbourhood"], "left").fillna({"passive": False}))
         return central.union(self._search_tiles(marked, sets))
 
     def _search_tiles(self, members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -196,7 +223,7 @@ class JaccardJoin:
         tiles = copied.selectExpr(
             "neighbourhood", "least(own, met) AS probing", "greatest(own, met) AS indexed", "own", "doc_id", "shingles"
         )
-        schema = pa.schema(dict.fromkeys((*LINK, "root"), pa.int64()))
+        schema = pa.schema(dict.fromkeys((*LINK, "root", "neighbourhood"), pa.int64()))
 
         def search(batches):
             for table, runs in whole_runs(batches, keys):
@@ -231,4 +258,5 @@ class JaccardJoin:
                 if kept != merged:
                     roots[roots == merged] = kept
                     links.append((one, others[at], shared[at], union[at]))
-        yield from ((*sorted(ids[[one, other]]), shared, union, roots[one]) for one, other, shared, union in links)
+        for one, other, shared, union in links:
+            yield *sorted(ids[[one, other]]), shared, union, roots[one], tile["neighbourhood"][0].as_py()

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from foldwise.llm import jobs
+from foldwise.llm.corpus import map_texts
 from foldwise.llm.count_tree import CountTree, count_vectors
-from foldwise.llm.jaccard_join import JaccardJoin
+from foldwise.llm.jaccard_join import WHOLE_SET, JaccardJoin
 from foldwise.llm.words import bounds_of
 from foldwise.sources.outputs import Output
 from tests.llm.texts import LOWER, documents, edited, fresh_words, read
@@ -65,6 +66,18 @@ def test_a_crowd_of_near_copies_in_many_tiles_equals_brute_force(spark, scattere
         assert doc_id < other_doc_id and sizes == [len(one & other), len(one | other)]
 
 
+def test_a_long_chain_of_overlapping_texts_is_searched_in_small_neighbourhoods(spark, monkeypatch):
+    # Made-up texts: windows that slide along one long text, by steps of which only the shorter ones make a link.
+    starts = np.cumsum(random.Random(2).choices([1, 2, 4, 5], k=400)).tolist()
+    words = fresh_words(starts[-1] + 60, "chain")
+    texts = {at: " ".join(words[start : start + 60]) for at, start in enumerate(starts)}
+    join, table = JaccardJoin(4, 0.85, block_shingles=1000), documents(spark, texts.items())
+    assert component_rows(join.run(table)) == brute_force(texts, 4, 85)
+    sets = map_texts(table.select("doc_id", "text"), join._whole_sets, WHOLE_SET)
+    sizes = Counter(row.neighbourhood for row in join._neighbourhoods(sets).collect())
+    assert sizes.total() > len(texts) and sum(size**2 for size in sizes.values()) < len(texts) ** 2 / 10
+
+
 def test_a_low_threshold_on_a_tiny_vocabulary_equals_brute_force(spark):
     draw = random.Random(1)
     texts = {at: " ".join(draw.choices("abcdefgh", k=draw.randint(0, 14))) for at in range(250)}

@@ -6,7 +6,8 @@ head and next turn id lies a *container* with the suffixes that go on from there
 shards, sorted, and swept into nodes with a stack. A head has members in many shards, whose sums are added up.
 
 Equal conversations are one path, and heads are rows of a table, so neither a popular conversation nor a popular
-opening gathers in one task.
+opening gathers in one task. Nor does a very long conversation: it is cut into *segments*, and those with the same
+*stem* of earlier turns make a trie of their own, whose sums are handed to the node that it hangs from.
 """
 
 import hashlib
@@ -20,18 +21,22 @@ from os.path import commonprefix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.expressions import typed
-from foldwise.llm.corpus import map_rows
-from foldwise.operators.joins import attach_salted
+from foldwise.functions.expressions import over, typed
+from foldwise.llm.corpus import among, map_rows
+from foldwise.operators.joins import attach_measured, attach_salted
+from foldwise.operators.ordering import BEFORE, Ordered
 from foldwise.runtime import shuffle_width, stage
 
 ID_BYTES = 16
-CONTAINER_TURNS = 1024
+CONTAINER_TURNS, SEGMENT_TURNS = 1024, 4096
 # A round bursts twice as many levels as the one before, up to this many, so a long shared opening takes few rounds.
 MAX_LEVELS = 1024
 
 SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 PLACE = ("node", "conv_id", "depth", "parent_conv_id")
+SEGMENT = ["conv_id", "segment"]
+# What later segments add to the last node of a path.
+BELOW = ("more_children", "more_leaves", "more_saved")
 
 
 def _steps(turns: DataFrame, tokens: str) -> DataFrame:
@@ -42,29 +47,53 @@ def _steps(turns: DataFrame, tokens: str) -> DataFrame:
     return filled.selectExpr("bigint(conv_id) AS conv_id", "text", f"{step} AS step")
 
 
+def _segments(steps: DataFrame, long: DataFrame, length: int) -> DataFrame:
+    """Add the ``segment`` of each step. A ``long`` conversation ends in one that is not full, and may be empty."""
+    own, others = (among(steps, F.col("conv_id"), long.select("conv_id"), how) for how in ("left_semi", "left_anti"))
+    numbered = Ordered.by_range(own.where("step IS NOT NULL"), ["conv_id"], ["step"]).numbered("place")
+    return reduce(DataFrame.union, [
+        others.selectExpr("conv_id", "step", "0L AS segment"),
+        numbered.selectExpr("conv_id", "step", f"(place - 1) DIV {length}"),
+        long.selectExpr("conv_id", "NULL", f"count DIV {length}"),
+    ])
+
+
+def _stems(segments: Iterable[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, bytes]]:
+    """The digest of all that precedes each of these sorted segments, which is empty for a first one."""
+    stem = b""
+    for conv_id, segment, digest in segments:
+        yield conv_id, segment, (stem := stem if segment else b"")
+        stem = hashlib.sha256(stem + digest).digest()
+
+
+def _paths(steps: DataFrame) -> DataFrame:
+    ordered = steps.groupBy(SEGMENT).agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    return stage(ordered.selectExpr(*SEGMENT, "unhex(array_join(steps.turn_id, '')) AS path", "steps.tokens"))
+
+
 def _burst(paths: DataFrame, limit: int) -> DataFrame:
     """Add to distinct paths their ``heads``: the smallest member of each head on the way, from the root down."""
-    (first,) = paths.agg(F.min("conv_id")).first()
-    deeper = paths.withColumn("heads", F.array(F.lit(first).cast("bigint")))
+    roots = stage(paths.groupBy("stem").agg(F.array(F.min("conv_id")).alias("heads"), F.count("*").alias("suffixes")))
+    deeper = attach_measured(paths, roots, ["stem"], "suffixes", "conv_id").drop("suffixes")
     placed, depth, levels = [], 0, 1
     while True:
         reached = f"explode(sequence(1, least(size(tokens) - {depth}, {levels}))) AS level"
         suffixes = deeper.where(f"size(tokens) > {depth}").selectExpr("*", reached).selectExpr(
-            "conv_id",
+            *SEGMENT,
             f"heads[{depth}] AS head",
             f"unhex(sha2(substring(path, {ID_BYTES * depth + 1}, {ID_BYTES} * level), 256)) AS next_turns",
             f"size(tokens) - {depth} - level + 1 AS turns",
         )
-        containers = suffixes.groupBy("head", "next_turns").agg(
+        containers = suffixes.groupBy("segment", "head", "next_turns").agg(
             F.min("conv_id").alias("first"), F.count("*").alias("suffixes"), F.sum("turns").alias("load")
         )
         bursting = stage(containers.where(f"load > {limit} AND suffixes > 1"))
         if bursting.isEmpty():
             return reduce(DataFrame.unionByName, placed, deeper)
         # The smallest member never falls along a path, so sorting by it puts the new heads in order.
-        moved = attach_salted(suffixes, bursting, ["head", "next_turns"], "suffixes", "conv_id")
-        gained = moved.groupBy("conv_id").agg(F.sort_array(F.collect_list("first")).alias("gained"))
-        longer = deeper.join(gained, "conv_id", "left")
+        moved = attach_salted(suffixes, bursting, ["segment", "head", "next_turns"], "suffixes", "conv_id")
+        gained = moved.groupBy(SEGMENT).agg(F.sort_array(F.collect_list("first")).alias("gained"))
+        longer = deeper.join(gained, SEGMENT, "left")
         longer = stage(longer.withColumn("heads", F.expr("heads || coalesce(gained, array())")).drop("gained"))
         depth, levels = depth + levels, min(2 * levels, MAX_LEVELS)
         placed.append(longer.where(f"size(heads) <= {depth}"))
@@ -81,6 +110,7 @@ class _OpenNode:
     digest: "hashlib._Hash"
     tokens: int
     head: int | None
+    segment: int
     first: float = math.inf
     n_convs: int = 0
     n_children: int = 0
@@ -97,7 +127,8 @@ def _close(stack: list[_OpenNode]) -> Iterator[tuple]:
     counts_here = conv_id == node.first
     n_leaves = node.n_leaves or int(not is_head)
     saved_tokens = node.saved_tokens + (node.n_convs - counts_here) * node.tokens
-    row = is_head, node.n_convs, node.n_children, n_leaves, saved_tokens, node.digest.digest(), conv_id, len(stack)
+    sums = node.n_convs, node.n_children, n_leaves, saved_tokens
+    row = is_head, node.segment, *sums, node.digest.digest(), conv_id, len(stack)
     yield from ((*child, conv_id) for child in node.children)
     if not stack:
         yield *row, None
@@ -116,22 +147,64 @@ def _close(stack: list[_OpenNode]) -> Iterator[tuple]:
 
 def _sweep(paths: Iterable[tuple]) -> Iterator[tuple]:
     """The nodes of one shard's sorted paths."""
-    stack, previous = [], b""
-    for path, tokens, heads, conv_id, copies in paths:
-        shared = len(commonprefix([path, previous])) // ID_BYTES
+    stack, previous_stem, previous = [], None, b""
+    for stem, path, tokens, heads, conv_id, segment, copies, more_children, more_leaves, more_saved in paths:
+        shared = len(commonprefix([path, previous])) // ID_BYTES if stem == previous_stem else -1
         while len(stack) > shared + 1:
             yield from _close(stack)
         if not stack:
-            stack.append(_OpenNode(hashlib.sha256(), 0, heads[0]))
+            stack.append(_OpenNode(hashlib.sha256(stem), 0, heads[0], segment))
         for depth in range(len(stack), len(tokens) + 1):
             digest = stack[-1].digest.copy()
             digest.update(path[ID_BYTES * (depth - 1) : ID_BYTES * depth])
-            stack.append(_OpenNode(digest, tokens[depth - 1], heads[depth] if depth < len(heads) else None))
-        stack[-1].first, stack[-1].n_convs, previous = conv_id, copies, path
+            stack.append(_OpenNode(digest, tokens[depth - 1], heads[depth] if depth < len(heads) else None, segment))
+        end, previous_stem, previous = stack[-1], stem, path
+        end.first, end.n_convs = conv_id, copies
+        if more_children:
+            end.n_children, end.n_leaves, end.saved_tokens = more_children, 1 + more_leaves, more_saved
     while stack:
         yield from _close(stack)
 
 
+def _nodes(paths: DataFrame, container_turns: int) -> DataFrame:
+    """The nodes of the trie of each stem, with their ``segment`` and their depth in it."""
+    distinct = stage(paths.groupBy("segment", "stem", "path").agg(
+        F.min_by("tokens", "conv_id").alias("tokens"),
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("copies"),
+        *(F.sum(name if name in paths.columns else F.lit(0)).alias(name) for name in BELOW),
+    ))
+    container = F.expr(f"substring(path, 1, {ID_BYTES} * size(heads))")
+    shards = _burst(distinct, container_turns).repartition(shuffle_width(paths.sparkSession), "stem", container)
+    in_order = shards.sortWithinPartitions("stem", "path")
+    swept = stage(map_rows(
+        in_order.select("stem", "path", "tokens", "heads", *SEGMENT, "copies", *BELOW),
+        _sweep,
+        f"is_head boolean, {typed(['segment', *SUMS], 'bigint')}, node binary, {typed(PLACE[1:], 'bigint')}",
+    ))
+    heads = swept.where("is_head").groupBy("segment", *PLACE).agg(*(F.sum(name).alias(name) for name in SUMS))
+    heads = heads.withColumn("n_leaves", F.expr("if(n_children = 0, 1L, n_leaves)"))
+    return swept.where("NOT is_head").select(heads.columns).union(heads)
+
+
+def _linked(paths: DataFrame, container_turns: int) -> DataFrame:
+    """Add to segments their ``stem`` and the columns of ``BELOW``.
+
+    A later trie is booked to its smallest member alone, so the members of any node above it count it once in all.
+    """
+    digests = paths.selectExpr(*SEGMENT, "unhex(sha2(path, 256))").repartition("conv_id").sortWithinPartitions(SEGMENT)
+    stemmed = stage(paths.join(map_rows(digests, _stems, f"{typed(SEGMENT, 'bigint')}, stem binary"), SEGMENT))
+    roots = _nodes(stemmed.where("segment > 0"), container_turns).where("depth = 0")
+    later = over(["conv_id"], ["segment DESC"], BEFORE)
+    below = stemmed.select(SEGMENT).join(roots, SEGMENT, "left").selectExpr(
+        *SEGMENT,
+        f"lag(n_children) {over(['conv_id'], ['segment DESC'])} AS more_children",
+        f"sum(n_leaves - 1) {later} AS more_leaves",
+        f"sum(saved_tokens) {later} AS more_saved",
+    )
+    return stage(stemmed.join(below, SEGMENT))
+
+
 def _digest_lists(pieces: Iterable[tuple[bytes, str]]) -> Iterator[tuple[bytes, str]]:
     for node, own in itertools.groupby(pieces, lambda piece: piece[0]):
         digest = hashlib.sha256(next(own)[1].encode())
@@ -144,10 +217,10 @@ def _digest_lists(pieces: Iterable[tuple[bytes, str]]) -> Iterator[tuple[bytes,
 class PrefixTrie:
     """A node for each distinct sequence of first turns, from the textless root. Its *members* begin with these turns.
 
-    ``nodes`` has ``node``, a digest of the turns that is the same in any corpus; ``conv_id``, the smallest member;
-    ``depth``; ``parent_conv_id``; ``n_convs`` members and ``n_children``; and for the subtree with its top, the
-    childless ``n_leaves`` and the ``saved_tokens`` of storing each node's last turn once and not once per member.
-    ``ends`` has every ``conv_id`` with the ``node`` at which it ends.
+    ``nodes`` has ``node``, a digest of the turns that is the same in any corpus with segments of the same length;
+    ``conv_id``, the smallest member; ``depth``; ``parent_conv_id``; ``n_convs`` members and ``n_children``; and for
+    the subtree with its top, the childless ``n_leaves`` and the ``saved_tokens`` of storing each node's last turn once
+    and not once per member. ``ends`` has every ``conv_id`` with the ``node`` at which it ends.
     """
 
     nodes: DataFrame
@@ -160,42 +233,36 @@ class PrefixTrie:
         conversations: DataFrame | None = None,
         tokens: str = "octet_length(text)",
         container_turns: int = CONTAINER_TURNS,
+        segment_turns: int = SEGMENT_TURNS,
     ) -> "PrefixTrie":
         """The trie of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), whose lengths are the SQL ``tokens``.
 
         ``conversations`` may list further ``conv_id`` values; those without turns end at the root. Turns are equal if
         role and text are, where null is empty, and texts of any length are compared whole. They are ordered by
         ``turn``, null first, and ties by role and id. A repeated row is a further turn. Rows without a ``conv_id`` take
-        no part, other columns are ignored, and no conversations give no nodes. The ids of one conversation's turns
-        must fit into a row.
+        no part, other columns are ignored, and no conversations give no nodes. A conversation may have any number of
+        turns, of which a row holds at most ``segment_turns``.
         """
         steps = _steps(turns, tokens).drop("text")
+        long = stage(steps.groupBy("conv_id").count().where(f"count >= {segment_turns}"))
         if conversations is not None:
             listed = conversations.selectExpr("bigint(conv_id) AS conv_id").dropna()
             steps = steps.unionByName(listed, allowMissingColumns=True)
-        ordered = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        paths = stage(ordered.selectExpr("conv_id", "unhex(array_join(steps.turn_id, '')) AS path", "steps.tokens"))
-        distinct = stage(paths.groupBy("path").agg(
-            F.min_by("tokens", "conv_id").alias("tokens"),
-            F.min("conv_id").alias("conv_id"),
-            F.count("*").alias("copies"),
-        ))
-        container = F.expr(f"substring(path, 1, {ID_BYTES} * size(heads))")
-        shards = _burst(distinct, container_turns).repartition(shuffle_width(turns.sparkSession), container)
-        swept = stage(map_rows(
-            shards.sortWithinPartitions("path").select("path", "tokens", "heads", "conv_id", "copies"),
-            _sweep,
-            f"is_head boolean, {typed(SUMS, 'bigint')}, node binary, {typed(PLACE[1:], 'bigint')}",
-        ))
-        heads = swept.where("is_head").groupBy(*PLACE).agg(*(F.sum(name).alias(name) for name in SUMS))
-        heads = heads.withColumn("n_leaves", F.expr("if(n_children = 0, 1L, n_leaves)"))
-        nodes = swept.where("NOT is_head").select(*PLACE, *SUMS).unionByName(heads)
-        return cls(nodes, paths.selectExpr("conv_id", "unhex(sha2(path, 256)) AS node"))
+        if long.isEmpty():
+            paths = _paths(steps.selectExpr("*", "0L AS segment")).withColumn("stem", F.lit(b""))
+        else:
+            paths = _linked(_paths(_segments(steps, long, segment_turns)), container_turns)
+        nodes = _nodes(paths, container_turns).where("segment = 0 OR depth > 0")
+        last = F.expr("max_by(unhex(sha2(stem || path, 256)), segment) AS node")
+        return cls(
+            nodes.withColumn("depth", F.expr(f"segment * {segment_turns} + depth")).drop("segment"),
+            paths.where("segment = 0 OR size(tokens) > 0").groupBy("conv_id").agg(last),
+        )
 
     def with_texts(self, turns: DataFrame) -> DataFrame:
         """The nodes with the ``role`` and ``text`` of their last turn: the corpus with every shared opening once."""
-        depth = "bigint(row_number() OVER (PARTITION BY conv_id ORDER BY step)) AS depth"
-        numbered = _steps(turns, "0").selectExpr("conv_id", depth, "step.role", "text")
+        ordered = Ordered.by_range(_steps(turns, "0"), ["conv_id"], ["step"])
+        numbered = ordered.numbered("depth").select("conv_id", "depth", "step.role", "text")
         return self.nodes.join(numbered, ["conv_id", "depth"], "left").select(*self.nodes.columns, "role", "text")
 
     def with_end_digests(self) -> DataFrame:

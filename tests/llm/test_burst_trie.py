@@ -2,6 +2,8 @@
 
 import random
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from foldwise.llm import jobs
 from foldwise.llm.burst_trie import ID_BYTES, PrefixTrie, _burst
 from foldwise.llm.corpus import SCHEMAS
 from foldwise.runtime import small_frame
+from tests.comparing import assert_same_rows
 from tests.llm.texts import read, with_clashing_columns
 from tests.llm.tries import node_rows, trie_rows
 
@@ -31,10 +34,10 @@ def branching_conversations() -> dict:
     return dict(zip(draw.sample(range(-9000, 9000), len(lists)), lists))
 
 
-@pytest.mark.parametrize("container_turns", [8, 100_000])
-def test_the_nodes_do_not_depend_on_how_much_bursts(spark, scattered, container_turns):
+@pytest.mark.parametrize(("container", "segment"), [(8, 4096), (100_000, 4096), (8, 3), (100_000, 1), (100_000, 10)])
+def test_the_nodes_do_not_depend_on_how_much_bursts_or_is_cut(spark, scattered, container, segment):
     conversations = branching_conversations()
-    trie = PrefixTrie.build(turns_of(spark, conversations), container_turns=container_turns)
+    trie = PrefixTrie.build(turns_of(spark, conversations), container_turns=container, segment_turns=segment)
     assert node_rows(trie.with_end_digests()) == trie_rows(conversations)
     ended = trie.ends.join(trie.nodes.select("node", "depth"), "node").select("conv_id", "depth")
     assert dict(ended.collect()) == {conv_id: len(own) for conv_id, own in conversations.items()}
@@ -44,7 +47,8 @@ def test_no_container_with_several_suffixes_stays_oversized(spark):
     words = ["0000" + format(number, "b") for number in range(100)]
     paths = ("".join(letter * ID_BYTES for letter in word).encode() for word in words)
     rows = [(at, path, [1] * (len(path) // ID_BYTES)) for at, path in enumerate(paths)]
-    placed = _burst(small_frame(spark, rows, "conv_id bigint, path binary, tokens array<bigint>"), 20)
+    frame = small_frame(spark, rows, "conv_id bigint, path binary, tokens array<bigint>")
+    placed = _burst(frame.selectExpr("*", "0L AS segment", "X'' AS stem"), 20)
     containers = placed.groupBy(F.expr(f"substring(path, 1, {ID_BYTES} * size(heads))"))
     loads = [load for _, load in containers.agg(F.expr("sum(size(tokens) - size(heads) + 1)")).collect()]
     assert placed.count() == 100 and 10 < max(loads) <= 20
@@ -80,6 +84,16 @@ def test_without_turns_there_is_at_most_the_root(spark):
     assert node_rows(turnless.with_end_digests()) == trie_rows({9: [], 10: []})
 
 
+def test_the_job_agrees_with_its_sql_on_tied_null_and_repeated_turns(spark, tiny_dir, tmp_path):
+    turns = read(tiny_dir, "conversations")
+    turns.loc[turns.turn < 2, "text"], turns.loc[::11, "role"], turns.loc[::7, "turn"] = "héllo", None, 3
+    turns.iloc[[*turns.index, *turns.index[::13]]].to_parquet(tmp_path / "conversations.parquet")
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW conversations AS FROM '{tmp_path}/conversations.parquet'")
+        expected = pa.table(connection.sql(jobs.statement("conversation_trie")))
+    assert_same_rows(jobs.conversation_trie(spark, str(tmp_path)).drop("node").toArrow(), expected)
+
+
 def test_the_texts_of_the_trie_give_back_every_conversation(spark, data_dir):
     nodes = {(row.conv_id, row.depth): row for row in jobs.conversation_trie(spark, data_dir).collect()}
 

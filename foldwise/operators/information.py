@@ -1,83 +1,29 @@
 """Mutual information of numeric columns, by the k-neighbour estimator or, far more cheaply, from joint histograms.
 
-The first is that of Kraskov, Stögbauer and Grassberger (2004). With both columns standardised, a row's *radius* is the
-Chebyshev distance to its k-th nearest other row. The estimate needs, for each row and each of the two columns, the
-number of rows strictly within that radius. Equal rows are one *point* with a number of ``copies``, so hot values cost
-nothing extra. Radii come from one neighbour join in cells, and the counts from a running sum along each column, which
-is cut into slices. No task holds a whole column, and the driver gets one sum for each pair of columns.
+The first is that of Kraskov, Stögbauer and Grassberger (2004), whose exact neighbour counts come from ``kraskov``.
 """
 
 import itertools
-import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.expressions import is_finite, number, quoted
-from foldwise.functions.spatial import SLACK
+from foldwise.functions.expressions import number, quoted
 from foldwise.operators.correlation import PairMoments
 from foldwise.operators.encoding import QuantileCodes
-from foldwise.operators.neighbours import NeighbourJoin
-from foldwise.operators.ordering import SLICE, Ordered
-from foldwise.runtime import materialise, small_frame, stage
+from foldwise.operators.kraskov import Plane, digamma, summed_digammas
+from foldwise.runtime import small_frame
 
 MAX_BINS = 32
 
 
-def digamma(x, log=np.log):
-    """The digamma function for x >= 1, by its recurrence and asymptotic series. With Spark's ``log``, of a column."""
-    far = x + 6.0
-    series = log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - 1 / (252 * far**6)
-    return series - sum(1 / (x + step) for step in range(6))
-
-
-def _radii(centred: DataFrame, spreads: dict[tuple[int, int], np.ndarray], k: int, rows: int, block: int) -> DataFrame:
-    """Each pair's points with their radius. A third coordinate keeps the pairs out of each other's reach."""
-    cells = ", ".join(
-        f"{at}, values[{one}] / {number(spread[0])}, values[{other}] / {number(spread[1])}"
-        for at, ((one, other), spread) in enumerate(spreads.items())
-    )
-    scaled = centred.selectExpr(f"stack({len(spreads)}, {cells}) AS (pair, x, y)").where(is_finite("x", "y"))
-    points = scaled.groupBy("pair", "x", "y").agg(F.expr("count(*) AS copies"))
-    points = materialise(points.withColumn("id", F.monotonically_increasing_id()))
-    vectors = points.selectExpr("*", f"array(x, y, pair * {number(4 * math.sqrt(rows))}) AS vector")
-    join = NeighbourJoin(k + 1, [1.0] * 3, "chebyshev", broadcast_bytes=0, block_rows=block)
-    nearest = join.between(vectors, vectors.select("id", "vector", "copies"), distinct_points=True)
-    reached = "sum(neighbour_copies) OVER (PARTITION BY id ORDER BY distance, neighbour_id) AS n"
-    last = nearest.selectExpr("*", reached).where(f"n > {k} AND n - neighbour_copies <= {k}")
-    return last.selectExpr(*points.columns, f"distance * {number(1 - SLACK)} AS radius")
-
-
-def _summed_digammas(radii: DataFrame) -> DataFrame:
-    """Per ``pair``, the sum over its rows and both columns of the digamma of the rows strictly within the radius.
-
-    Such a count is the difference of the running sum at the two ends of a *span*. Most spans lie within one slice and
-    are added up there, so only the few others are shuffled again.
-    """
-    spans = radii.selectExpr("*", "posexplode(array(x, y)) AS (side, value)")
-    ends = "stack(3, value + radius, -1, value, 0, value - radius, 1) AS (position, kind)"
-    events = spans.selectExpr("2 * pair + side AS line", "id", "copies", ends)
-    swept = Ordered.by_range(events, ["line"], ["position", "kind"]).running({"upto": "if(kind = 0, copies, 0L)"})
-    closer, copies = F.sum("closer").alias("closer"), F.max("copies").alias("copies")
-    terms = F.col("copies") * digamma(F.greatest("closer", F.lit(1)), F.log)
-    counted = swept.frame.where("kind != 0").withColumn("closer", F.expr("-kind * upto"))
-    in_slice = counted.groupBy("line", SLICE, "id").agg(closer, copies, F.expr("count(*) = 2 AS whole")).select(
-        "line",
-        *(F.expr(f"if(whole, NULL, {name}) AS {name}") for name in ("id", "copies", "closer")),
-        F.when(F.col("whole"), terms).alias("terms"),
-    )
-    by_span = in_slice.groupBy("line", "id").agg(closer, copies, F.sum("terms").alias("terms"))
-    return by_span.groupBy(F.expr("line div 2")).agg(F.sum(F.coalesce("terms", terms)))
-
-
 def mutual_information(
     frame: DataFrame, inputs: Sequence[str], targets: Sequence[str], k: int = 3, block_rows: int = 1 << 17
 ) -> DataFrame:
     """The exact estimate, in nats, for each input and target over the ``n`` rows where both are finite.
 
-    A cell holds about ``block_rows`` points at most, and never more than about half of a pair's.
+    A cell holds about ``block_rows`` points at most, and never more than about half of the rows.
     ``mi`` is null for ``k`` rows or fewer, and 0 if either column is constant.
     """
     names, pairs = [*inputs, *targets], list(itertools.product(inputs, targets))
@@ -86,10 +32,8 @@ def mutual_information(
         centres = {name: mean for pair in varying for name, mean in zip(pair, moments.means(*pair))}
         shifted = (f"{quoted(name)} - {number(centres.get(name))}" for name in names)
         centred = frame.selectExpr(f"array({', '.join(shifted)}) AS values")
-        spreads = {tuple(map(names.index, pair)): moments.deviations(*pair) for pair in varying}
-        rows = max(moments.count(*pair) for pair in varying)
-        radii = stage(_radii(centred, spreads, k, rows, min(block_rows, rows)))
-        totals = {varying[at]: total for at, total in _summed_digammas(radii).collect()}
+        planes = [Plane(list(map(names.index, pair)), moments.deviations(*pair)) for pair in varying]
+        totals = dict(zip(varying, summed_digammas(centred, len(names), planes, k, block_rows), strict=True))
 
     def estimate(pair: tuple[str, str], n: int) -> float | None:
         if pair in totals:

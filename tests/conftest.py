@@ -1,9 +1,10 @@
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from foldwise.runtime import build_session
+from foldwise.runtime import build_session, shared_folder
 from tests.tables import write_awkward_tables
 
 # Tests are many short jobs, so the JVM is set to start quickly rather than to reach its top speed.
@@ -68,6 +69,14 @@ def scattered(configure):
     })
 
 
+@pytest.fixture
+def scratch_bytes(spark):
+    """Tells the size of the files that have come into the shared folder during the test and are still there."""
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.rglob("*"))
+    return lambda: sum(file.stat().st_size for file in set(folder.rglob("*")) - before if file.is_file())
+
+
 @pytest.fixture
 def lose_executors(spark):
     """Makes Spark forget every cached block and shuffle output, as it does when executors die."""

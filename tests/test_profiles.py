@@ -43,6 +43,17 @@ def test_mutual_information_matches_the_definition_with_ties_and_hot_values(spar
         assert row.mi == pytest.approx(expected, abs=1e-6)
 
 
+def test_mutual_information_takes_a_few_pairs_at_a_time_and_keeps_no_points_on_disk(spark, monkeypatch, scratch_bytes):
+    monkeypatch.setattr("foldwise.operators.kraskov.POINTS_AT_ONCE", 4000)
+    base, noise = np.random.default_rng(1).normal(size=(2, 2000))
+    rare = np.where(np.arange(2000) < 9, base, np.nan)
+    rows = pd.DataFrame({"hot": np.maximum(base, 0), "steps": base.round(), "rare": rare, "y": base + 0.3 * noise})
+    result = mutual_information(spark.createDataFrame(rows), ["hot", "steps", "rare"], ["y"], 3, 300).collect()
+    expected = [kraskov(rows[[row.input_name, "y"]].to_numpy()) for row in result]
+    assert len(result) == 3 and [row.mi for row in result] == pytest.approx(expected, abs=1e-6)
+    assert scratch_bytes() < rows.to_numpy().nbytes / 4
+
+
 def test_binned_information_is_near_the_truth_where_that_is_known(spark):
     base, noise, other = np.random.default_rng(0).normal(size=(3, 8000))
     rows = pd.DataFrame({"linked": np.exp(0.8 * base + 0.6 * noise), "apart": other, "flat": 1.0, "none": np.nan})

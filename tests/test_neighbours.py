@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldwise.functions.spatial import Cells, PointBlock, Probes
+from foldwise.functions.arrays import matrix_to_list
+from foldwise.functions.spatial import PROBES_PER_CHUNK, Cells, PointBlock, Probes
 from foldwise.models.knn import KnnRegressor, KnnSetting
 from foldwise.operators.neighbours import NeighbourJoin, as_vectors
 from foldwise.plans import numeric_neighbours
@@ -43,6 +45,13 @@ def test_a_query_visits_few_of_the_cells():
     assert len(rows) < 5 * 1000
 
 
+def test_a_search_passes_its_pairs_on_in_chunks_of_bounded_size():
+    vectors, join = np.random.default_rng(0).random((3 * PROBES_PER_CHUNK, 2)), NeighbourJoin(5, [1.0, 1.0])
+    queries = pa.table({"id": np.arange(len(vectors)), "vector": matrix_to_list(vectors)})
+    chunks = join._pairs(queries, *join._index(queries.rename_columns(["neighbour_id", "vector"])))
+    assert [len(chunk) for chunk in chunks] == [5 * PROBES_PER_CHUNK] * 3
+
+
 @pytest.mark.parametrize("metric", POWERS)
 def test_join_in_cells_equals_brute_force_with_crowded_cells(spark, scattered, awkward_dir, metric):
     points, queries = tables.samples(awkward_dir), tables.samples(awkward_dir, "blind_samples")

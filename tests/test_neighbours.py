@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from foldwise.functions.arrays import matrix_to_list
 from foldwise.functions.spatial import PROBES_PER_CHUNK, Cells, PointBlock, Probes
 from foldwise.models.knn import KnnRegressor, KnnSetting
-from foldwise.operators.neighbours import NeighbourJoin, as_vectors
+from foldwise.operators.neighbours import NeighbourJoin, NeighbourLists, as_vectors
 from foldwise.plans import numeric_neighbours
 from foldwise.roles import Roles
 from foldwise.sources.tables import MEASUREMENTS
@@ -80,6 +80,15 @@ def test_join_in_cells_returns_all_points_when_there_are_fewer_than_k(spark, que
     assert all(row.note == row.neighbour_note == "note" for row in result)
 
 
+def test_lists_hold_the_nearest_points_in_far_fewer_rows_than_pairs(spark, scattered):
+    rows = spark.range(1500).selectExpr("id", "array(sin(id), cos(3 * id)) AS vector")
+    lists = NeighbourLists(20, [1.0, 1.0], broadcast_bytes=0).between(rows, rows).toPandas()
+    pairs = lists.explode(["neighbour_id", "distance"]).sort_values(["id", "distance", "neighbour_id"])
+    vectors = np.array([row.vector for row in rows.collect()])
+    expected, _ = brute_force.nearest(vectors, vectors, 20)
+    assert pairs.groupby("id").head(20).neighbour_id.tolist() == expected.ravel().tolist() and len(lists) < 5 * 1500
+
+
 def test_a_neighbour_at_distance_zero_takes_all_the_weight(spark):
     fitted = spark.createDataFrame([(1, 1.0, 10.0), (2, 5.0, 20.0)], ["id", "x", "y"])
     queries = spark.createDataFrame([(1, 2.0), (2, 1.0), (3, np.inf)], ["id", "x"])

@@ -5,9 +5,10 @@ settings and folds of a search, to every shard and adds up what the shards measu
 costs as many Spark jobs as a single fit. A task holds several shards, up to a number of bytes, and adds up their
 measures before anything is shuffled. While that leaves cores idle, each task's shards are copied into *lanes* that
 share the items between them. Blocks are deterministic, so a lost one is recomputed.
+
+Python packs and measures one block at a time. It keeps all blocks of a task only where the measures would be larger.
 """
 
-import itertools
 import logging
 import math
 import pickle
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.functions.arrays import chunks, members, to_matrix, to_vector
+from foldwise.functions.arrays import chunks, to_matrix, to_vector, whole_runs
 from foldwise.functions.expressions import quoted
 from foldwise.operators.moments import NO_ROWS, Moments, measure_moments, merge_moments
 from foldwise.operators.partials import PARTIAL_SCHEMA, add, collect_merged, merge_tree, partial_rows
@@ -121,18 +122,38 @@ def _block_row(lane: int, *fields) -> pa.RecordBatch:
     return pa.record_batch({"lane": [lane], "block": [pickle.dumps(fields, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _load(batches, items: Sequence, lanes: int) -> tuple[int, list[Block], list[tuple]]:
-    """A task's lane, its blocks with the states of all items, and the numbered items of that lane."""
-    cells = [cell for batch in batches for cell in zip(batch["lane"].to_pylist(), batch["block"])]
-    lane = cells[0][0] if cells else len(items)
-    own = [(at, item) for at, item in list(enumerate(items))[lane::lanes] if item is not None]
-    return lane, [Block(*pickle.loads(cell.as_buffer())) for _, cell in cells], own
+def _load(batches, items: Sequence, lanes: int) -> Iterator[tuple[int, Block, list[tuple]]]:
+    """Each block of a task, with the states of all items, between its lane and the numbered items of that lane."""
+    numbered = list(enumerate(items))
+    for lane, cell in (cell for batch in batches for cell in zip(batch["lane"].to_pylist(), batch["block"])):
+        own = [(at, item) for at, item in numbered[lane::lanes] if item is not None]
+        yield lane, Block(*pickle.loads(cell.as_buffer())), own
 
 
 def _for_item(block: Block, at: int) -> Block:
     return block._replace(state=block.state.get(at))
 
 
+def _measure_by_block(loaded: Iterator[tuple], measure: Callable, merge: Callable) -> Iterator[pa.RecordBatch]:
+    """A task's partials, for which it holds one block and the sums of all its items."""
+    shards, sums = [], {}
+    for _, block, numbered in loaded:
+        shards.append(block.shard)
+        for at, item in numbered:
+            own = measure(_for_item(block, at), item)
+            sums[at] = merge(sums[at], own) if at in sums else own
+    return partial_rows(min(shards, default=0), sums.items())
+
+
+def _measure_by_item(loaded: Iterator[tuple], measure: Callable, merge: Callable) -> Iterator[pa.RecordBatch]:
+    """The same partials, for which it holds all blocks and the sums of one item."""
+    if not (held := list(loaded)):
+        return
+    _, blocks, (numbered, *_) = zip(*held)
+    sums = ((at, reduce(merge, (measure(_for_item(block, at), item) for block in blocks))) for at, item in numbered)
+    yield from partial_rows(blocks[0].shard, sums)
+
+
 class Shards:
     """A context manager that holds the cached blocks of ``rows`` for passes over about ``items`` work items.
 
@@ -154,8 +175,11 @@ class Shards:
         self.rows, self._few_partials = rows, few_partials
         self.count = _shard_count(rows.count(), items, min_rows, max_rows)
         cores = rows.frame.sparkSession.sparkContext.defaultParallelism
-        by_bytes = math.ceil(rows.count() * (8 * len(rows.roles.values) + state_bytes) / TASK_BYTES)
+        raw = np.zeros((1, len(rows.roles.inputs)))
+        prepared, others = prepare(raw).nbytes, 8 * len(rows.roles.targets) + state_bytes
+        by_bytes = math.ceil(rows.count() * (max(raw.nbytes, prepared) + others) / TASK_BYTES)
         self.holders = min(self.count, max(2, by_bytes, math.ceil(cores / items)))
+        self._task_bytes = rows.count() * (prepared + others) // self.holders
         self.lanes = max(1, min(items, cores // self.holders))
         self._frame = self._pack(prepare).persist()
         self._outdated: list[DataFrame] = []
@@ -173,23 +197,21 @@ class Shards:
         roles, lanes = self.rows.roles, self.lanes
 
         def pack(batches):
-            filled = list(filter(len, batches))
-            if not filled:
-                return
-            table = pa.Table.from_batches(filled).sort_by([("_hash", "ascending"), (roles.id, "ascending")])
-            x, y = to_matrix(table, roles.inputs), to_matrix(table, roles.targets)
-            if not (np.isfinite(x).all() and np.isfinite(y).all()):
-                raise ValueError("Rows with null, NaN or infinite values must be set aside before fitting.")
-            lane, groups = table["_task"][0].as_py() % lanes, to_vector(table, "_group")
-            draw = (to_vector(table, "_hash") >> 32).astype(np.uint32)
-            for shard, own in members(to_vector(table, "_shard")):
-                yield _block_row(lane, shard, draw[own], groups[own], prepare(x[own]), y[own], {})
+            for shard in (table[run] for table, runs in whole_runs(batches, ["_shard"]) for run in runs):
+                table = shard.sort_by([("_hash", "ascending"), (roles.id, "ascending")])
+                x, y = to_matrix(table, roles.inputs), to_matrix(table, roles.targets)
+                if not (np.isfinite(x).all() and np.isfinite(y).all()):
+                    raise ValueError("Rows with null, NaN or infinite values must be set aside before fitting.")
+                lane, groups = table["_task"][0].as_py() % lanes, to_vector(table, "_group").copy()
+                draw = (to_vector(table, "_hash") >> 32).astype(np.uint32)
+                yield _block_row(lane, table["_shard"][0].as_py(), draw, groups, prepare(x), y, {})
 
         hashed = self.rows.frame.selectExpr("*", f"xxhash64({quoted(roles.id)}, 'shard') AS _hash")
         placed = hashed.selectExpr("*", f"pmod(_hash, {self.count}) AS _shard")
         first_task = f"int(_shard % {self.holders} * {lanes})"
         copies = placed.selectExpr("*", f"explode(sequence({first_task}, {first_task} + {lanes - 1})) AS _task")
-        return copies.repartitionById(self.holders * lanes, F.col("_task")).mapInArrow(pack, BLOCK_SCHEMA)
+        dealt = copies.repartitionById(self.holders * lanes, F.col("_task"))
+        return dealt.sortWithinPartitions("_shard").mapInArrow(pack, BLOCK_SCHEMA)
 
     def total(
         self, measure: Callable, items: Sequence, finish: Callable | None = None, merge: Callable = add, size: int = 0
@@ -203,16 +225,12 @@ class Shards:
         count = self.holders * sum(item is not None for item in items)
         few = count * size <= COLLECTED_BYTES if size else count <= self._few_partials
         finish, lanes = finish or (lambda _, total: total), self.lanes
+        sweep = _measure_by_item if size * ((len(items) - 1) // lanes) > self._task_bytes else _measure_by_block
 
         def measure_blocks(batches):
             settle_worker()
             measure_item, all_items = work()
-            _, blocks, numbered = _load(batches, all_items, lanes)
-
-            def measured(at: int, item) -> tuple:
-                return at, reduce(merge, (measure_item(_for_item(block, at), item) for block in blocks))
-
-            return partial_rows(blocks[0].shard if blocks else 0, itertools.starmap(measured, numbered))
+            return sweep(_load(batches, all_items, lanes), measure_item, merge)
 
         spark = self._frame.sparkSession
         with shipped(spark, (measure, items)) as work, unless_set(spark, STAGING):
@@ -233,8 +251,7 @@ class Shards:
         lanes = self.lanes
 
         def change_blocks(batches):
-            lane, blocks, numbered = _load(batches, items, lanes)
-            for block in blocks:
+            for lane, block, numbered in _load(batches, items, lanes):
                 changed = {at: change(_for_item(block, at), item) for at, item in numbered}
                 yield _block_row(lane, *block._replace(state=block.state | changed))
 

@@ -1,3 +1,5 @@
+import gc
+
 import numpy as np
 import pytest
 
@@ -29,6 +31,16 @@ def test_tasks_are_sized_by_bytes_and_merged_in_a_tree(rows, monkeypatch):
         assert shards.total(lambda block, _: block.x.sum(), [0]) == [1999000]
 
 
+def test_a_task_holds_one_block_at_a_time_unless_its_partials_are_larger(rows):
+    def blocks_held(block, _) -> int:
+        return len({other.shard for other in gc.get_objects() if type(other) is type(block)})
+
+    with Shards(rows, items=1000, max_rows=250) as shards:
+        items = [0, *[None] * shards.lanes]
+        assert shards.total(blocks_held, items, merge=max)[0] == 1
+        assert shards.total(blocks_held, items, merge=max, size=1 << 20)[0] == shards.count // shards.holders > 1
+
+
 def test_updated_state_survives_the_loss_of_executors_before_and_after_a_checkpoint(rows, lose_executors):
     with Shards(rows, items=2, max_rows=1000) as shards:
         shards.update(lambda block, factor: block.x * factor, [2, 3])

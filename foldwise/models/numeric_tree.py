@@ -16,6 +16,8 @@ from foldwise.models.histograms import NO_CUT, Binning, add_thinned, descend, fi
 from foldwise.models.shards import Block, Cut, Shards, TrainingRows
 
 NODES_PER_ITEM = 1024
+# Judging the cuts of a node takes ten times the bytes of its histograms, so only this many are judged together.
+NODES_JUDGED = 32
 # A node's path is kept as the bits of a number that a double holds exactly.
 MAX_DEPTH = 50
 
@@ -95,11 +97,18 @@ def _count_frontier(block: Block, frontier: _Frontier) -> tuple:
 
 def _split_frontier(frontier: _Frontier, thin: tuple) -> tuple[np.ndarray, ...]:
     """The nodes that have an allowed cut, with the input, bin and label counts of the best. Ties go to the first."""
-    setting, (rows, ones) = frontier.tree.setting, filled_in(thin).cumsum(axis=-1)
+    histograms = filled_in(thin)
+    parts = chunks(len(frontier.nodes), NODES_JUDGED)
+    found = (_split_nodes(frontier._replace(nodes=frontier.nodes[part]), histograms[:, part]) for part in parts)
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _split_nodes(frontier: _Frontier, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
+    setting, (rows, ones) = frontier.tree.setting, histograms.cumsum(axis=-1)
     left = np.stack([rows - ones, ones], axis=-1)
     halves = np.stack([left, left[:, :, -1:] - left], axis=-2).reshape(len(left), -1, 2, 2)
     sizes, remaining = halves.sum(axis=-1), np.full(halves.shape[:2], np.inf)
-    allowed = (sizes.min(axis=-1) >= setting.min_leaf) & thin[0].reshape(remaining.shape)
+    allowed = (sizes.min(axis=-1) >= setting.min_leaf) & (histograms[0] > 0).reshape(remaining.shape)
     remaining[allowed] = (sizes[allowed] * impurity(halves[allowed], setting.criterion)).sum(axis=-1)
     splitting = np.flatnonzero(allowed.any(axis=1))
     best = remaining[splitting].argmin(axis=1)
@@ -158,7 +167,10 @@ class NumericTrees:
         for depth in range(MAX_DEPTH):
             if not (work := list(self._frontiers(cut, trees, depth))):
                 break
-            splits = shards.total(_count_frontier, [frontier for _, frontier in work], _split_frontier, add_thinned)
+            frontiers = [frontier for _, frontier in work]
+            node_bytes = 16 * len(self.rows.roles.inputs) * self.bins
+            largest = node_bytes * max(len(frontier.nodes) for frontier in frontiers)
+            splits = shards.total(_count_frontier, frontiers, _split_frontier, add_thinned, largest)
             for (at, _), found in zip(work, splits):
                 trees[at] = trees[at].split(*found)
         return trees

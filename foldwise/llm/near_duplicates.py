@@ -53,6 +53,11 @@ def _contested(members: DataFrame, key: str) -> DataFrame:
     return attach_salted(members, stage(mixed.where("mixed").drop("mixed")), [key], "crowd", "doc_id")
 
 
+def _shingles_of(shingles: DataFrame, rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The shingles of the documents that these rows name. They outweigh the texts, so no others are shuffled."""
+    return among(shingles, F.col("doc_id"), rows.select(key))
+
+
 def _pivots(members: DataFrame) -> DataFrame:
     """Each bucket's member whose sketches are shared most. Among edited copies that is the least edited one."""
     ranked = members.selectExpr("*", "-sum(crowd) OVER (PARTITION BY doc_id) AS remoteness")
@@ -181,10 +186,13 @@ class OrderMinHash:
             roots = components(links if roots is None else roots.union(links))
             classed = others.join(roots.toDF("doc_id", "root"), "doc_id", "left")
             classed = classed.selectExpr("doc_id", "size", "coalesce(root, doc_id) AS class_id", "bucket")
-            members = stage(self._viable(stage(_contested(classed, "bucket")), shingles))
+            contested = stage(_contested(classed, "bucket"))
+            shingles = stage(_shingles_of(shingles, contested))
+            members = stage(self._viable(contested, shingles))
             before, hardest = hardest, _majorities(members).agg(F.max("minor_weight")).first()[0]
             if not hardest:
                 return roots
+            shingles = _shingles_of(shingles, members)
             if hardest <= self.block or 2 * hardest > before:
                 return components(roots.union(self._tile_links(members, shingles)))
 
@@ -195,8 +203,9 @@ class OrderMinHash:
 
         near_in_size = f"least(size, pivot.size) >= {self.similarity} * greatest(size, pivot.size)"
         promising = others.where(f"class_id != pivot.class_id AND {near_in_size}")
-        pairs = promising.selectExpr("doc_id AS node", "pivot.doc_id AS root").distinct()
-        both = attach(pairs.join(shingles.toDF("node", "ours"), "node"), shingles.toDF("root", "theirs"), ["root"])
+        pairs = stage(promising.selectExpr("doc_id AS node", "pivot.doc_id AS root").distinct())
+        ours, theirs = (_shingles_of(shingles, pairs, end) for end in ("node", "root"))
+        both = attach(pairs.join(ours.toDF("node", "ours"), "node"), theirs.toDF("root", "theirs"), ["root"])
         return map_batches(both, verify, "node bigint, root bigint")
 
     def _viable(self, members: DataFrame, shingles: DataFrame) -> DataFrame:

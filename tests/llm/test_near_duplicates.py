@@ -68,6 +68,17 @@ def test_no_link_is_lost_in_buckets_with_many_classes(spark, block):
     assert sorted(found.collect()) == sorted(brute_force(texts).items())
 
 
+def test_settled_documents_bring_no_shingles_into_later_joins(spark, monkeypatch):
+    def recording(method, members, shingles):
+        joined.append(shingles.count())
+        return viable(method, members, shingles)
+
+    joined, viable, base = [], OrderMinHash._viable, fresh_words(300, "base")
+    monkeypatch.setattr(OrderMinHash, "_viable", recording)
+    found = OrderMinHash().classes(documents(spark, [(at, edited(base, 1, at)) for at in range(6)]))
+    assert {row.class_id for row in found.collect()} == {0} and joined == [0]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = fresh_words(200_000, "long")
     kept = [(1, None), (3, "?"), (4, "!"), (6, "Two words"), (8, "twice over"), (None, "?"), (None, "?"), (9, long)]

@@ -1,9 +1,12 @@
 import os
+import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
+from foldwise.models.shards import Shards, TrainingRows
+from foldwise.roles import Roles
 from foldwise.runtime import build_session, shared_folder
 from tests.tables import write_awkward_tables
 
@@ -89,3 +92,36 @@ def lose_executors(spark):
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
     return lose
+
+
+@pytest.fixture
+def layout_when_large(spark, monkeypatch):
+    """Tells the tasks per core and the lanes with which a fit would begin on a large table, without running it."""
+    cores = spark.sparkContext.defaultParallelism
+    frame = spark.range(cores << 16).selectExpr("id", "double(id) AS x", "1D AS y")
+
+    def report(shards):
+        raise InterruptedError(shards.holders / cores, shards.lanes)
+
+    def layout(fit) -> tuple:
+        with pytest.raises(InterruptedError) as stopped:
+            fit(TrainingRows(frame, Roles("id", ("x",), ("y",)), "id % 5"))
+        return stopped.value.args
+
+    monkeypatch.setattr(Shards, "_pack", lambda shards, _: report(shards))
+    return layout
+
+
+@pytest.fixture
+def peak_bytes():
+    """Tells the most memory that Python and NumPy held for a call."""
+
+    def measure(action) -> int:
+        tracemalloc.start()
+        try:
+            action()
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    return measure

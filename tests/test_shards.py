@@ -3,6 +3,7 @@ import gc
 import numpy as np
 import pytest
 
+from foldwise.models.deep import DeepRegressor, DeepSetting
 from foldwise.models.shards import UPDATES_PER_CHECKPOINT, Shards, TrainingRows
 from foldwise.roles import Roles
 
@@ -54,3 +55,17 @@ def test_rows_that_are_not_finite_are_refused(spark):
     rows = TrainingRows(spark.range(3).selectExpr("id", "double('nan') AS x", "0D AS y"), ROLES)
     with Shards(rows) as shards, pytest.raises(Exception, match="must be set aside"):
         shards.moments_by_group()
+
+
+def test_a_spread_table_is_not_copied_and_gives_the_same_totals(rows, monkeypatch):
+    monkeypatch.setattr("foldwise.models.shards.SPREAD_ROWS", 1)
+    with Shards(rows, items=6, max_rows=10, spread=True) as shards:
+        assert shards.total(lambda block, power: (block.x**power).sum(), [0, None, 1]) == [2000, None, 1999000]
+    assert shards.lanes == 1
+
+
+def test_deep_fits_of_unequal_size_share_all_cores_on_a_large_table(layout_when_large):
+    def fit(rows):
+        DeepRegressor(rows).fit_each([*rows.folds(), rows.everything()], DeepSetting((4,), 0.01, 0, 0), 1)
+
+    assert layout_when_large(fit) == (1, 1)

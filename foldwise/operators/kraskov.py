@@ -33,8 +33,8 @@ from foldwise.runtime import settle_worker, shuffle_width, stage
 # A ``space`` is a pair's plane, or later one of its columns. Of a part's parcels, those of its own points come first.
 PARCELS = pa.schema({"space": pa.int32(), "part": pa.int32(), "sender": pa.int32(), "content": pa.binary()})
 OWN = -1
-# Pairs share their shuffles while they have at most this many points together.
-POINTS_AT_ONCE = 1 << 23
+# Pairs share their shuffles while they have at most this many points together. A point takes about 115 bytes of disk.
+POINTS_AT_ONCE = 1 << 21
 
 
 def digamma(x):

@@ -10,7 +10,7 @@ from foldwise.operators.moments import table_moments
 from foldwise.operators.profiling import NumericProfile, class_counts, column_name, describe_codes, finite_values
 from foldwise.operators.quantiles import approximate_quartiles
 from foldwise.operators.regression_metrics import error_bounds
-from foldwise.runtime import concurrently, materialise, small_frame
+from foldwise.runtime import concurrently, materialise, passing_tables, small_frame, stage
 from foldwise.sources import tables
 from foldwise.sources.outputs import Output, Version
 from foldwise.sources.tables import INPUTS, INPUTS_ONLY, TARGETS, TARGETS_ONLY
@@ -125,8 +125,8 @@ def numeric_dataset_study(spark: SparkSession, data_dir: str, output: str | None
     ``mutual_information``, ``spectrum``, ``components`` and the one-row ``diagnosis`` that it returns.
     """
     rows = _labelled(spark, data_dir)
-    samples = materialise(rows.distinct())
-    with Output(spark, output).publish() as version:
+    with Output(spark, output).publish() as version, passing_tables(spark):
+        samples = stage(rows.distinct())
         (count, incomplete), distinct, redundant, dims_90, *_ = concurrently(
             spark,
             rows.selectExpr("count(*)", f"count_if(NOT {is_finite(*COLUMNS)})").first,

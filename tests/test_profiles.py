@@ -111,3 +111,10 @@ def test_dataset_study_diagnoses_the_table_and_writes_every_profile(spark, awkwa
     sizes = {"columns": 16, "outliers": 16, "correlations": 160, "mutual_information": 48, "spectrum": 12}
     assert {name: len(pd.read_parquet(written.path(name))) for name in sizes} == sizes
     assert all(map(written.has, ["histograms", "densities", "redundant_pairs", "components"]))
+
+
+def test_the_study_leaves_no_copy_of_its_samples_behind(spark, tmp_path, scratch_bytes):
+    rows = pd.DataFrame(np.random.default_rng(0).normal(size=(300, 16)), columns=X + Y)
+    rows.rename_axis("sample_id").reset_index().to_parquet(tmp_path / "labelled_samples.parquet")
+    assert profiles.numeric_dataset_study(spark, str(tmp_path), tmp_path / "study").first().n_rows == 300
+    assert scratch_bytes() == 0

@@ -53,13 +53,13 @@ class NumericSvc:
 
     def fit(self, cut: Cut, settings: Sequence[SvcSetting]) -> list[Callable]:
         """For each setting, a map from inputs to decision values."""
-        with Shards(self.rows, len(settings)) as shards:
+        with Shards(self.rows, len(settings), spread=True) as shards:
             fits, places = self._fit(shards, cut, settings)
         return [fits[kernel].predictor(cost) for kernel, cost in places]
 
     def validate(self, cut: Cut, settings: Sequence[SvcSetting]) -> np.ndarray:
         """Accuracies ``[side, setting]`` on the rows that the cut fits and on those that it holds out."""
-        with Shards(self.rows, len({setting._replace(c=None) for setting in settings})) as shards:
+        with Shards(self.rows, len({setting._replace(c=None) for setting in settings}), spread=True) as shards:
             fits, places = self._fit(shards, cut, settings)
             sides = score_fits(shards, [(cut, partial(_signs, models)) for models in fits])
         return np.array([[1 - side.mae[place] / 2 for place in places] for side in sides])

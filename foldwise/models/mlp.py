@@ -14,7 +14,7 @@ then travels as far in an epoch as a single worker would, and with about as much
 import copy
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -38,6 +38,8 @@ WORKER_CASES = 8192
 FIRST_LEG, LONGEST_LEG = 16, 256
 # A worker's rate is not raised beyond this, where its steps would begin to overshoot.
 MAX_WORKER_RATE = 0.03
+# Workers step together while a step handles about this many numbers, which stay in the processor's cache.
+STEP_VALUES = 1 << 16
 
 
 class MlpSetting(NamedTuple):
@@ -215,17 +217,36 @@ class Training:
 
     def descend(self, worker: int) -> tuple[np.ndarray, np.ndarray, int]:
         """One worker's leg. Summed over all workers it gives each epoch's mean weights, the moments and the steps."""
-        stack, cells = self.stack.holding(self.stack.parameters), self.cases_of(worker)
+        return next(self.descend_together([worker]))
+
+    def descend_together(self, workers: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """The leg of each of these workers, exactly as it would go alone.
+
+        A step of a small network costs more in calls than in arithmetic, so workers of equal size share the calls.
+        """
+        per_worker = 8 * self.stack.parameters.size + len(self.active) * self.shape.batch * sum(self.shape.layers)
+        for some in itertools.batched(workers, max(1, STEP_VALUES // per_worker)):
+            cases, legs = {worker: self.cases_of(worker) for worker in some}, {}
+            for size in set(map(len, cases.values())):
+                alike = [worker for worker in some if len(cases[worker]) == size]
+                legs |= zip(alike, self._descend_in_step(alike, np.array([cases[worker] for worker in alike])))
+            yield from map(legs.pop, some)
+
+    def _descend_in_step(self, workers: Sequence[int], cells: np.ndarray) -> Iterator[tuple]:
+        """``cells`` has a row for each worker, and parameters are laid out by ``[worker, network]``."""
+        stack = self.stack.holding(np.tile(self.stack.parameters, (len(workers), 1, 1)))
         rate, momentum = (_per_network([run.setting for run in self.active], name) for name in ("rate", "momentum"))
-        mean, square = moments = self.moments.copy()
-        batches, random = list(chunks(len(cells), self.shape.batch)), np.random.default_rng([SEED, worker, self.epochs])
+        mean, square = moments = self.moments[:, None].repeat(len(workers), axis=1)
+        batches = list(chunks(cells.shape[1], self.shape.batch))
+        randoms = [np.random.default_rng([SEED, worker, self.epochs]) for worker in workers]
         rate, epochs = worker_rate(rate, self.workers), leg_epochs(self.epochs, self.workers, self.shape.max_epochs)
         weights = np.empty((epochs, *mean.shape), PRECISION)
         with np.errstate(all="ignore"):
             for epoch in range(epochs):
-                random.shuffle(cells)
+                for random, own in zip(randoms, cells):
+                    random.shuffle(own)
                 for step, batch in enumerate(batches, start=(self.epochs + epoch) * len(batches) + 1):
-                    gradient = stack.differentiate(cells[batch], 1 / (batch.stop - batch.start))
+                    gradient = stack.differentiate(cells[:, None, batch], 1 / (batch.stop - batch.start))
                     if self.shape.solver == "adam":
                         networks.adam_step(stack.parameters, gradient, mean, square, rate, step)
                     else:
@@ -234,8 +255,8 @@ class Training:
                     if step % 64 == 0:
                         networks.flush_to_zero(stack.parameters, mean)
                 weights[epoch] = stack.parameters
-        share = len(cells) / stack.cases
-        return share * weights, share * moments, epochs * len(batches)
+        share = cells.shape[1] / stack.cases
+        return ((share * weights[:, at], share * moments[:, at], epochs * len(batches)) for at in range(len(workers)))
 
     def finish_leg(self, weights: np.ndarray, moments: np.ndarray, _steps: int) -> None:
         """Take the sum of all workers' legs."""

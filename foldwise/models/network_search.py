@@ -1,7 +1,7 @@
 """Training the small networks of many problems and settings, with every epoch spread over tasks.
 
-The state of each stack's ``Training`` is a row of a stored table. In a leg, that row is copied to the tasks of its
-workers, their sums are merged in a tree, and the task at the root writes the new state.
+The state of each stack's ``Training`` is a row of a stored table. In a leg, that row is copied to *teams* of its workers,
+each of which steps together in a task. Their sums are merged in a tree, and the task at the root writes the new state.
 """
 
 import logging
@@ -9,7 +9,7 @@ import math
 import pickle
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,31 +27,32 @@ from foldwise.runtime import materialise, settle_worker, shuffle_width
 
 log = logging.getLogger(__name__)
 
-# Beyond this many tasks for one stack, a task runs several workers and adds them up itself.
-MAX_TASKS = 4096
+# A team has up to FAN_IN workers, and more only where a stack would have more than this many teams.
+MAX_TEAMS = 4096
 
 
 def _stored(problem: str, trials: Trials, training: Training) -> tuple[int, bytes]:
-    """The tasks that a training's next leg needs, which is none once it has ended, and its state."""
-    return min(training.workers, MAX_TASKS) if training.active else 0, cloudpickle.dumps((problem, trials, training))
+    """The workers that a training's next leg needs, which is none once it has ended, and its state."""
+    return training.workers if training.active else 0, cloudpickle.dumps((problem, trials, training))
 
 
-def _run_workers(batches):
-    """Only the first task's partial carries the state on."""
+def _run_teams(batches, teams: int, added_up: bool):
+    """A partial for each worker, or for each team if they are ``added_up``. Only the first carries the state on."""
     settle_worker()
     for batch in batches:
-        for key, tasks, state, task in (batch.slice(at, 1).to_pylist()[0].values() for at in range(len(batch))):
-            training = pickle.loads(state)[-1]
-            sums = reduce(add, map(training.descend, range(task, training.workers, tasks)))
-            yield partial_row(key, task, (b"" if task else state, sums))
+        for key, workers, state, team in (batch.slice(at, 1).to_pylist()[0].values() for at in range(len(batch))):
+            own = range(team, workers, teams)
+            legs = pickle.loads(state)[-1].descend_together(own)
+            for slot, sums in zip(own, [reduce(add, legs)] if added_up else legs):
+                yield partial_row(key, slot, (b"" if slot else state, sums))
 
 
 def _finish_leg(partials):
     state, sums = reduce(add, (pickle.loads(cell.as_buffer()) for cell in partials.sort_by("slot")["state"]))
     problem, trials, training = pickle.loads(state)
     training.finish_leg(*sums)
-    tasks, state = _stored(problem, trials, training)
-    return pa.table({"key": partials["key"][:1], "tasks": [tasks], "state": [state]})
+    workers, state = _stored(problem, trials, training)
+    return pa.table({"key": partials["key"][:1], "workers": [workers], "state": [state]})
 
 
 @dataclass(frozen=True)
@@ -68,18 +69,22 @@ class NetworkSearch(PatternSearch):
                 training = family.fit(domain, trials.counts.fit, trials.distinct, worker_cases)
                 yield _stored(row["problem"], trials, training)
 
-        started = map_problems(work, domain, start, "tasks bigint, state binary")
-        legs = [materialise(started.select(F.monotonically_increasing_id().alias("key"), "tasks", "state"))]
-        while (load := legs[-1].selectExpr("sum(tasks) AS total", "max(tasks) AS widest").first()).total:
-            log.info("Leg %d has %d tasks", len(legs), load.total)
-            copies = legs[-1].where("tasks > 0").selectExpr("*", "explode(sequence(0L, tasks - 1)) AS task")
-            spread = copies.repartition(min(load.total, shuffle_width(work.sparkSession)))
-            partials, slots = spread.mapInArrow(_run_workers, PARTIAL_SCHEMA), load.widest
+        started = map_problems(work, domain, start, "workers bigint, state binary")
+        legs = [materialise(started.select(F.monotonically_increasing_id().alias("key"), "workers", "state"))]
+        while (load := legs[-1].selectExpr("count_if(workers > 0) AS stacks", "max(workers) AS widest").first()).stacks:
+            slots = min(math.ceil(load.widest / FAN_IN), MAX_TEAMS)
+            teams = max(slots, 2)
+            log.info("Leg %d has %d stacks of up to %d workers", len(legs), load.stacks, load.widest)
+            own_teams = f"explode(sequence(0L, least(workers, {teams}) - 1)) AS team"
+            copies = legs[-1].where("workers > 0").selectExpr("*", own_teams)
+            spread = copies.repartition(min(load.stacks * teams, shuffle_width(work.sparkSession)))
+            # Where the tree has several levels, a team's sum is a merge of its lowest one.
+            partials = spread.mapInArrow(partial(_run_teams, teams=teams, added_up=slots > 1), PARTIAL_SCHEMA)
             while (slots := math.ceil(slots / FAN_IN)) > 1:
                 partials = merge_level(partials, slots, add)
-            finished = partials.groupBy("key").applyInArrow(_finish_leg, "key bigint, tasks bigint, state binary")
+            finished = partials.groupBy("key").applyInArrow(_finish_leg, "key bigint, workers bigint, state binary")
             legs.append(materialise(finished))
-        return self._results(reduce(DataFrame.union, legs).where("tasks = 0"))
+        return self._results(reduce(DataFrame.union, legs).where("workers = 0"))
 
     def _results(self, ended: DataFrame) -> DataFrame:
         struct, threshold = StructType.fromDDL(f"problem string, {self._schema}"), self.family.threshold

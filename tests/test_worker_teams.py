@@ -17,3 +17,7 @@ def share_of_calls(monkeypatch, settings: list[MlpSetting]) -> float:
 
 def test_workers_of_unequal_size_step_together_and_end_as_they_would_alone(monkeypatch):
     assert share_of_calls(monkeypatch, [MlpSetting((5, 3), "tanh")]) < 0.25
+
+
+def test_small_batches_and_momentum_share_their_steps_too(monkeypatch):
+    assert share_of_calls(monkeypatch, [MlpSetting(solver="sgd", batch=8, momentum=own) for own in (0.5, 0.9)]) < 0.25

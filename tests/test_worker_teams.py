@@ -21,3 +21,8 @@ def test_workers_of_unequal_size_step_together_and_end_as_they_would_alone(monke
 
 def test_small_batches_and_momentum_share_their_steps_too(monkeypatch):
     assert share_of_calls(monkeypatch, [MlpSetting(solver="sgd", batch=8, momentum=own) for own in (0.5, 0.9)]) < 0.25
+
+
+def test_a_stack_of_settings_with_early_stopping_steps_together(monkeypatch):
+    settings = [MlpSetting((4,), alpha=own, rate=own, early_stopping=True) for own in (0.001, 0.01)]
+    assert share_of_calls(monkeypatch, settings) < 0.25

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from foldwise.functions.expressions import listed, quoted, text
 from foldwise.models.validation import places
 from foldwise.roles import Roles
-from foldwise.runtime import concurrently, materialise
+from foldwise.runtime import concurrently, materialise, stage
 
 KEYS = ("transform", "regressor", "held_out", "fold")
 
@@ -92,4 +92,4 @@ class MetricSearch:
             scored = predicted.selectExpr(*map(quoted, scored.columns), own)
         each = f"inline(array({listed(f'_predicted{at}' for at in regressors)}))"
         keys = f"{text(transform)} AS transform", "held_out", f"{fold} AS fold"
-        return materialise(scored.selectExpr(*keys, *map(quoted, self.roles.targets), each))
+        return stage(scored.selectExpr(*keys, *map(quoted, self.roles.targets), each))

@@ -40,13 +40,13 @@ def grouped_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _ranked(values, keys).groupBy(*keys).agg(F.expr("max(n) AS n"), *quartiles_of_ranked())
 
 
-def column_quartiles(values: DataFrame) -> DataFrame:
-    """The same for a few long columns, told apart by an integer ``column``.
+def column_quartiles(values: DataFrame, keys: Sequence[str] = ("column",)) -> DataFrame:
+    """The same for a few long columns, told apart by ``keys`` that are never null.
 
     A sketch first shows which stretches of a column cannot hold a quartile. Their values only need
     counting, so about 2% of the values are shuffled and the result is still exact.
     """
-    return grouped_quartiles(_sharp_around(values, QUARTILES.values()), ["column"])
+    return grouped_quartiles(_sharp_around(values, QUARTILES.values(), keys), keys)
 
 
 def equal_count_edges(values: DataFrame, bins: int) -> dict[int, list[float]]:
@@ -56,19 +56,19 @@ def equal_count_edges(values: DataFrame, bins: int) -> dict[int, list[float]]:
     return dict(ranked.groupBy("column").agg(F.expr(f"array({', '.join(edges)})")).collect())
 
 
-def _sharp_around(values: DataFrame, shares: Collection[float]) -> DataFrame:
+def _sharp_around(values: DataFrame, shares: Collection[float], keys: Sequence[str] = ("column",)) -> DataFrame:
     """The values near these rising shares of their column as they are, and one stand-in for each stretch between."""
     marks = numbers(step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
     sketch = F.expr(f"percentile_approx(value, {marks}, {4 * SKETCH_STEPS})")
-    sketches = values.groupBy("column").agg(F.count("*"), sketch).collect()
+    sketches = values.groupBy(*keys).agg(F.count("*"), sketch).collect()
     stretches = range(len(shares) + 1)
     bounds = small_frame(
         values.sparkSession,
-        [(column, *_stretch_bounds(count, estimates, shares)) for column, count, estimates in sketches],
-        "column int, " + ", ".join(f"from{at} double, to{at} double" for at in stretches),
+        [(*key, *_stretch_bounds(count, estimates, shares)) for *key, count, estimates in sketches],
+        ", ".join([values.select(*keys).schema.toDDL(), *(f"from{at} double, to{at} double" for at in stretches)]),
     )
     merged = " ".join(f"WHEN value > from{at} AND value < to{at} THEN from{at}" for at in stretches)
-    return values.join(F.broadcast(bounds), "column").selectExpr("column", f"CASE {merged} ELSE value END AS value")
+    return values.join(F.broadcast(bounds), list(keys)).selectExpr(*keys, f"CASE {merged} ELSE value END AS value")
 
 
 def _stretch_bounds(count: int, estimates: list[float], shares: Collection[float]) -> list[float]:

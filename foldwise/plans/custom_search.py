@@ -10,7 +10,7 @@ from foldwise.functions.expressions import typed
 from foldwise.models.metric_search import Metric, MetricSearch
 from foldwise.models.pipeline import FunctionEstimator, LinearRegressor, Standardiser
 from foldwise.operators.features import never_negative
-from foldwise.operators.quantiles import grouped_quartiles
+from foldwise.operators.quantiles import column_quartiles
 from foldwise.operators.regression_metrics import error_measures, with_error
 from foldwise.plans.regression import Experiment
 from foldwise.runtime import small_frame
@@ -32,7 +32,7 @@ def on_non_negative_inputs(function: Callable[[Column], Column]) -> Callable:
 
 def _median_error(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     errors = with_error(scored, MEASUREMENTS).withColumnRenamed("error", "value")
-    return grouped_quartiles(errors, keys).select(*keys, "median")
+    return column_quartiles(errors, keys).select(*keys, "median")
 
 
 TRANSFORMS = {

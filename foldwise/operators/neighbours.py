@@ -15,7 +15,7 @@ Vectors that fill dozens of dimensions are near every cell; ``PivotJoin`` is for
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -148,7 +148,7 @@ class NeighbourJoin:
         at_home, residents = concurrently(
             queries.sparkSession, lambda: self._locate(queries, cells), lambda: self._locate(points, cells)
         )
-        visits = self._visits(self._with_radius(at_home, residents), cells)
+        visits = self._visits(at_home, residents, cells)
 
         def search(visitors, own_points):
             return self._pairs(visitors, *self._index(own_points)) if len(own_points) else ()
@@ -161,33 +161,35 @@ class NeighbourJoin:
     def _closest(self, candidates: DataFrame) -> DataFrame:
         return top_per_group(candidates.drop("place"), ["id"], ["distance", "neighbour_id"], self.k)
 
-    def _with_radius(self, at_home: DataFrame, residents: DataFrame) -> DataFrame:
-        """Add a ``radius`` within which a query is sure to have k points."""
+    def _visits(self, at_home: DataFrame, residents: DataFrame, cells: Cells) -> DataFrame:
+        """Each query with its ``radius``, once for every ``cell`` within that.
 
-        def bound(visitors, own_points):
-            radius = np.full(len(visitors), np.inf)
-            if len(own_points):
-                _, block = self._index(own_points)
-                radius = block.nearest(self._probes(visitors), self.k, FIRST_REACH).kth_distance(self.k, len(visitors))
-            yield visitors.append_column("radius", pa.array(radius))
+        One task function does both steps, because Spark starts a Python process for each function in a chain.
+        """
 
-        schema = widened_schema(at_home.drop("cell"), "radius", "double")
-        return self._meet(at_home, residents, bound, schema, every_point=False)
+        def search(visitors, own_points):
+            return self._travel([self._with_radius(visitors, own_points)], cells)
 
-    def _visits(self, bounded: DataFrame, cells: Cells) -> DataFrame:
-        return stage(self._travel(bounded, cells))
+        schema = widened_schema(at_home.drop("cell"), "radius", "double").add("cell", "long")
+        return stage(self._meet(at_home, residents, search, schema, every_point=False))
 
-    def _travel(self, bounded: DataFrame, cells: Cells) -> DataFrame:
+    def _with_radius(self, visitors: pa.Table, own_points: pa.Table) -> pa.Table:
+        """Add a ``radius`` within which a query is sure to have k points."""
+        radius = np.full(len(visitors), np.inf)
+        if len(own_points):
+            _, block = self._index(own_points)
+            for matches in block.nearest_in_chunks(self._probes(visitors), self.k, FIRST_REACH):
+                last = matches.where(matches.rank == self.k - 1)
+                radius[last.probe] = last.distance
+        return visitors.append_column("radius", pa.array(radius))
+
+    def _travel(self, bounded: Iterable[pa.Table], cells: Cells) -> Iterator[pa.Table]:
         """One row per query and ``cell`` within its radius."""
-
-        def travel(batches):
-            for batch in (whole[rows] for whole in batches for rows in chunks(len(whole), 1024)):
-                probes = self._probes(batch)
-                rows, reached = cells.within(probes.vectors, probes.radius * self.reach)
-                for part in chunks(len(rows), 1 << 14):
-                    yield batch.take(rows[part]).append_column("cell", pa.array(reached[part]))
-
-        return bounded.mapInArrow(travel, widened_schema(bounded, "cell", "long"))
+        for batch in (whole[rows] for whole in bounded for rows in chunks(len(whole), 1024)):
+            probes = self._probes(batch)
+            rows, reached = cells.within(probes.vectors, probes.radius * self.reach)
+            for part in chunks(len(rows), 1 << 14):
+                yield batch.take(rows[part]).append_column("cell", pa.array(reached[part]))
 
     def _cut_space(self, points: DataFrame, count: int) -> Cells:
         wanted = max(math.ceil(2 * count / self.block_rows), 32)

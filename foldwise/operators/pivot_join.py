@@ -17,7 +17,7 @@ from foldwise.functions.spatial import SLACK
 from foldwise.operators.neighbours import MAX_PILOT_VALUES, PILOT_PER_CELL, NeighbourJoin
 from foldwise.operators.partials import summarise
 from foldwise.operators.splits import pilot_sample
-from foldwise.runtime import SEED, materialise
+from foldwise.runtime import SEED, materialise, widened_schema
 
 MIN_PIVOTS = 16
 LLOYD_STEPS = 8
@@ -102,6 +102,9 @@ class PivotJoin(NeighbourJoin):
             cells.margins[:, cell] = margins
         return cells
 
-    def _visits(self, bounded: DataFrame, cells: PivotCells) -> DataFrame:
+    def _visits(self, at_home: DataFrame, residents: DataFrame, cells: PivotCells) -> DataFrame:
         """A query may visit many cells, so only its radius is stored, and the visits are worked out when read."""
-        return self._travel(materialise(bounded), cells)
+        schema = widened_schema(at_home.drop("cell"), "radius", "double")
+        bounded = self._meet(at_home, residents, lambda *sides: [self._with_radius(*sides)], schema, every_point=False)
+        visits = widened_schema(bounded, "cell", "long")
+        return materialise(bounded).mapInArrow(lambda batches: self._travel(batches, cells), visits)

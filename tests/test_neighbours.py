@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from foldwise.functions.arrays import matrix_to_list
 from foldwise.functions.spatial import PROBES_PER_CHUNK, Cells, PointBlock, Probes
 from foldwise.models.knn import KnnRegressor, KnnSetting
+from foldwise.operators import neighbours
 from foldwise.operators.neighbours import NeighbourJoin, NeighbourLists, as_vectors
 from foldwise.plans import numeric_neighbours
 from foldwise.roles import Roles
@@ -166,3 +167,15 @@ def test_neighbours_are_measured_against_the_mean_on_the_test_rows(spark, awkwar
     own = brute_force.mee(brute_force.neighbour_mean(fitted[Y].to_numpy()[order], distances, "distance"), test[Y])
     mean = brute_force.mee([fitted[Y].mean()], test[Y])
     assert result == pytest.approx((len(test), own, mean, own / mean))
+
+
+def test_no_task_of_the_join_in_cells_chains_two_python_processes(spark, monkeypatch):
+    def stage(frame):
+        chained.append(frame._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow"))
+        return original(frame)
+
+    original, chained = neighbours.stage, []
+    monkeypatch.setattr(neighbours, "stage", stage)
+    pairs = NeighbourJoin(1, [1.0], **IN_CELLS).within(spark.range(60).selectExpr("id", "array(pow(id, 2)) AS vector"))
+    assert sorted(pairs.select("id", "neighbour_id").collect()) == [(at, abs(at - 1)) for at in range(60)]
+    assert max(chained) == 1

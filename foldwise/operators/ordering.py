@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.expressions import digest, over, quoted, uniform
 from foldwise.operators.joins import attach
-from foldwise.runtime import SEED, materialise, shuffle_width
+from foldwise.runtime import SEED, materialise, passing_folder, shuffle_width, stage
 
 SLICE = "_slice"
 BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -65,10 +65,15 @@ class Ordered:
     def by_range(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
         """Slice by range partitioning, so that only a slice's first and last group reach beyond it.
 
-        Range bounds come from sampling, so the slices are checkpointed to keep them fixed.
+        Range bounds come from sampling, so the slices are checkpointed to keep them fixed. Among passing tables they
+        are staged instead, and so are removed with these.
         """
         ranges = frame.repartitionByRange(*map(F.expr, [*map(quoted, keys), *order]))
-        sliced = materialise(ranges.withColumn(SLICE, F.spark_partition_id()))
+        ranges = ranges.withColumn(SLICE, F.spark_partition_id())
+        if passing_folder(frame.sparkSession):
+            sliced = stage(ranges)
+            return cls(sliced, keys, order, slices=(sliced.agg(F.max(SLICE)).first()[0] or 0) + 1)
+        sliced = materialise(ranges)
         return cls(sliced, keys, order, slices=max(sliced.rdd.getNumPartitions(), 1))
 
     @classmethod

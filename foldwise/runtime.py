@@ -88,10 +88,15 @@ def stage(frame: DataFrame) -> DataFrame:
 
     Like ``materialise``, but compressed and with column pruning and pushdown, which suits large or wide tables.
     """
-    passing = frame.sparkSession.sparkContext.getLocalProperty(PASSING_FOLDER)
+    passing = passing_folder(frame.sparkSession)
     return _stage_in(f"{passing}/{uuid.uuid4().hex}" if passing else scratch_folder(frame.sparkSession), frame)
 
 
+def passing_folder(spark: SparkSession) -> str | None:
+    """Where this thread stages its tables, if it is within ``passing_tables``."""
+    return spark.sparkContext.getLocalProperty(PASSING_FOLDER)
+
+
 @contextmanager
 def passing_tables(spark: SparkSession) -> Iterator[None]:
     """What this thread stages meanwhile, also through ``concurrently``, goes into a folder that is removed on leaving.

@@ -219,17 +219,25 @@ class Training:
         """One worker's leg. Summed over all workers it gives each epoch's mean weights, the moments and the steps."""
         return next(self.descend_together([worker]))
 
+    @property
+    def abreast(self) -> int:
+        """How many workers can share a step that stays in the processor's cache."""
+        per_worker = 8 * self.stack.parameters.size + len(self.active) * self.shape.batch * sum(self.shape.layers)
+        return max(1, STEP_VALUES // max(per_worker, 1))
+
     def descend_together(self, workers: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """The leg of each of these workers, exactly as it would go alone.
 
         A step of a small network costs more in calls than in arithmetic, so workers of equal size share the calls.
+        Sizes differ by a batch, so enough workers are taken at a time to fill the steps of each size.
         """
-        per_worker = 8 * self.stack.parameters.size + len(self.active) * self.shape.batch * sum(self.shape.layers)
-        for some in itertools.batched(workers, max(1, STEP_VALUES // per_worker)):
+        for some in itertools.batched(workers, 4 * self.abreast):
             cases, legs = {worker: self.cases_of(worker) for worker in some}, {}
             for size in set(map(len, cases.values())):
                 alike = [worker for worker in some if len(cases[worker]) == size]
-                legs |= zip(alike, self._descend_in_step(alike, np.array([cases[worker] for worker in alike])))
+                for part in np.array_split(alike, math.ceil(len(alike) / self.abreast)):
+                    own = part.tolist()
+                    legs |= zip(own, self._descend_in_step(own, np.array([cases[worker] for worker in own])))
             yield from map(legs.pop, some)
 
     def _descend_in_step(self, workers: Sequence[int], cells: np.ndarray) -> Iterator[tuple]:

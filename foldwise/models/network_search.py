@@ -2,8 +2,10 @@
 
 The state of each stack's ``Training`` is a row of a stored table. In a leg, that row is copied to *teams* of its workers,
 each of which steps together in a task. Their sums are merged in a tree, and the task at the root writes the new state.
+A team with small batches cannot fill a step, so several then form a *crew*, as far as that leaves no core idle.
 """
 
+import itertools
 import logging
 import math
 import pickle
@@ -30,19 +32,32 @@ log = logging.getLogger(__name__)
 # A team has up to FAN_IN workers, and more only where a stack would have more than this many teams.
 MAX_TEAMS = 4096
 
+STORED = "workers bigint, abreast bigint, state binary"
 
-def _stored(problem: str, trials: Trials, training: Training) -> tuple[int, bytes]:
-    """The workers that a training's next leg needs, which is none once it has ended, and its state."""
-    return training.workers if training.active else 0, cloudpickle.dumps((problem, trials, training))
+
+def _stored(problem: str, trials: Trials, training: Training) -> tuple[int, int, bytes]:
+    """The workers of a training's next leg, which are none once it has ended, how many fill a step, and its state."""
+    workers = training.workers if training.active else 0
+    return workers, training.abreast, cloudpickle.dumps((problem, trials, training))
+
+
+def _crews(going: DataFrame, teams: int, most: int) -> DataFrame:
+    """A copy of each state for each of its ``crews``: up to ``most`` teams, whose workers fill steps of two sizes."""
+    own_teams = f"least(workers, {teams})"
+    size = f"least({most}, greatest(1, 2 * abreast * {own_teams} div workers))"
+    counted = going.selectExpr("key", "workers", "state", f"ceil({own_teams} / {size}) AS crews")
+    return counted.selectExpr("*", "explode(sequence(0L, crews - 1)) AS crew")
 
 
 def _run_teams(batches, teams: int, added_up: bool):
     """A partial for each worker, or for each team if they are ``added_up``. Only the first carries the state on."""
     settle_worker()
-    for batch in batches:
-        for key, workers, state, team in (batch.slice(at, 1).to_pylist()[0].values() for at in range(len(batch))):
-            own = range(team, workers, teams)
-            legs = pickle.loads(state)[-1].descend_together(own)
+    for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+        key, workers, state, crews, crew = row.values()
+        members = [range(team, workers, teams) for team in range(crew, min(workers, teams), crews)]
+        all_legs = pickle.loads(state)[-1].descend_together(list(itertools.chain(*members)))
+        for own in members:
+            legs = itertools.islice(all_legs, len(own))
             for slot, sums in zip(own, [reduce(add, legs)] if added_up else legs):
                 yield partial_row(key, slot, (b"" if slot else state, sums))
 
@@ -51,8 +66,8 @@ def _finish_leg(partials):
     state, sums = reduce(add, (pickle.loads(cell.as_buffer()) for cell in partials.sort_by("slot")["state"]))
     problem, trials, training = pickle.loads(state)
     training.finish_leg(*sums)
-    workers, state = _stored(problem, trials, training)
-    return pa.table({"key": partials["key"][:1], "workers": [workers], "state": [state]})
+    workers, abreast, state = _stored(problem, trials, training)
+    return pa.table({"key": partials["key"][:1], "workers": [workers], "abreast": [abreast], "state": [state]})
 
 
 @dataclass(frozen=True)
@@ -69,20 +84,21 @@ class NetworkSearch(PatternSearch):
                 training = family.fit(domain, trials.counts.fit, trials.distinct, worker_cases)
                 yield _stored(row["problem"], trials, training)
 
-        started = map_problems(work, domain, start, "workers bigint, state binary")
-        legs = [materialise(started.select(F.monotonically_increasing_id().alias("key"), "workers", "state"))]
+        started = map_problems(work, domain, start, STORED)
+        keyed = started.select(F.monotonically_increasing_id().alias("key"), "workers", "abreast", "state")
+        legs = [materialise(keyed)]
+        cores = work.sparkSession.sparkContext.defaultParallelism
         while (load := legs[-1].selectExpr("count_if(workers > 0) AS stacks", "max(workers) AS widest").first()).stacks:
             slots = min(math.ceil(load.widest / FAN_IN), MAX_TEAMS)
             teams = max(slots, 2)
             log.info("Leg %d has %d stacks of up to %d workers", len(legs), load.stacks, load.widest)
-            own_teams = f"explode(sequence(0L, least(workers, {teams}) - 1)) AS team"
-            copies = legs[-1].where("workers > 0").selectExpr("*", own_teams)
+            copies = _crews(legs[-1].where("workers > 0"), teams, most=max(1, load.stacks * teams // (4 * cores)))
             spread = copies.repartition(min(load.stacks * teams, shuffle_width(work.sparkSession)))
             # Where the tree has several levels, a team's sum is a merge of its lowest one.
             partials = spread.mapInArrow(partial(_run_teams, teams=teams, added_up=slots > 1), PARTIAL_SCHEMA)
             while (slots := math.ceil(slots / FAN_IN)) > 1:
                 partials = merge_level(partials, slots, add)
-            finished = partials.groupBy("key").applyInArrow(_finish_leg, "key bigint, workers bigint, state binary")
+            finished = partials.groupBy("key").applyInArrow(_finish_leg, f"key bigint, {STORED}")
             legs.append(materialise(finished))
         return self._results(reduce(DataFrame.union, legs).where("workers = 0"))
 

@@ -1,6 +1,10 @@
+import pickle
+
 import numpy as np
 
+from foldwise.models import network_search
 from foldwise.models.mlp import MlpSetting, Training, _Stack
+from foldwise.runtime import small_frame
 from foldwise.sources.tables import ATTRIBUTES
 
 
@@ -26,3 +30,26 @@ def test_small_batches_and_momentum_share_their_steps_too(monkeypatch):
 def test_a_stack_of_settings_with_early_stopping_steps_together(monkeypatch):
     settings = [MlpSetting((4,), alpha=own, rate=own, early_stopping=True) for own in (0.001, 0.01)]
     assert share_of_calls(monkeypatch, settings) < 0.25
+
+
+def test_workers_of_two_sizes_fill_the_steps_of_a_large_stack(monkeypatch):
+    settings = [MlpSetting(alpha=0.0001 * own) for own in range(1, 7)]
+    training = Training(ATTRIBUTES, np.full((ATTRIBUTES.patterns, 2), 25), settings, 900)
+    original, widths = Training._descend_in_step, []
+    monkeypatch.setattr(Training, "_descend_in_step", lambda *own: widths.append(len(own[1])) or original(*own))
+    assert len(list(training.descend_together(range(training.workers)))) == 24
+    assert widths == [3] * 8
+
+
+def test_teams_with_small_batches_form_crews_and_give_the_sums_that_they_give_apart(spark):
+    def leg(setting: MlpSetting, most: int) -> tuple[int, dict]:
+        training = Training(ATTRIBUTES, np.full((ATTRIBUTES.patterns, 2), 9), [setting], 100)
+        stored = [(0, *network_search._stored("problem", None, training))]
+        crews = network_search._crews(small_frame(spark, stored, f"key bigint, {network_search.STORED}"), 5, most)
+        partials = network_search._run_teams(crews.toArrow().to_batches(), teams=5, added_up=True)
+        return crews.count(), {row["slot"][0].as_py(): pickle.loads(row["state"][0].as_py())[1] for row in partials}
+
+    (few, together), (many, apart) = (leg(MlpSetting(batch=8), most) for most in (9, 1))
+    assert (few, many, len(apart)) == (1, 5, 5)
+    np.testing.assert_equal(together, apart)
+    assert leg(MlpSetting((64, 64), batch=64), 9)[0] == 5

@@ -5,6 +5,7 @@ same k-mer, so joining the fingerprints of both sides meets every shared span. E
 in both directions. That compares the words themselves, so a hash collision cannot mark a document.
 """
 
+import zlib
 from collections.abc import Callable
 from functools import partial
 
@@ -14,16 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import to_vector
-from foldwise.llm.corpus import among, map_texts
+from foldwise.llm.corpus import among, map_batches, map_texts
 from foldwise.llm.words import Words, kmer_hashes, lists, span_starts, window_minima
 from foldwise.operators.joins import attach
-from foldwise.operators.partials import summarise
 from foldwise.runtime import stage
 
 # ``before`` holds the words before the k-mer, nearest first, and ``onward`` the k-mer and the words after it.
 PRINTS = "array<struct<span: bigint, fingerprint: bigint, word: bigint, before: array<binary>, onward: array<binary>>>"
 # The screen spends this many bits on a fingerprint, up to a fixed size. A full screen only lets more through.
 SCREEN_BITS_EACH, MAX_SCREEN_BYTES = 4096, 32 << 20
+# The screen is put together from pieces of this size.
+PIECE_BYTES = 256 << 10
 
 
 def _screen_slots(fingerprints: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -33,16 +35,28 @@ def _screen_slots(fingerprints: np.ndarray, size: int) -> list[tuple[np.ndarray,
 
 
 def _build_screen(prints: DataFrame, count: int) -> np.ndarray:
-    """A Bloom filter of the benchmark's fingerprints, which keeps nearly all others out of the shuffle."""
+    """A Bloom filter of the benchmark's fingerprints, which keeps nearly all others out of the shuffle.
+
+    Each piece of it is finished on an executor, so the driver gets one compressed copy however wide the cluster is.
+    """
     size = min(MAX_SCREEN_BYTES, 1 + count * SCREEN_BITS_EACH // 8)
 
     def mark(batch):
-        screen = np.zeros(size, np.uint8)
-        for byte, bit in _screen_slots(to_vector(batch, "fingerprint"), size):
-            np.bitwise_or.at(screen, byte, bit)
-        yield 0, screen
-
-    return summarise(prints.select("fingerprint"), mark, np.bitwise_or).get(0, np.zeros(size, np.uint8))
+        return _screen_slots(to_vector(batch, "fingerprint"), size)
+
+    def fill(group, marked):
+        start = group[0].as_py()
+        piece = np.zeros(min(PIECE_BYTES, size - start), np.uint8)
+        piece[to_vector(marked, "byte") - start] = to_vector(marked, "bits")
+        return pa.table({"start": [start], "piece": [zlib.compress(piece)]})
+
+    marks = map_batches(prints.select("fingerprint"), mark, "byte bigint, bit smallint")
+    marked = marks.groupBy("byte").agg(F.expr("bit_or(bit) AS bits"))
+    pieces = marked.withColumn("start", F.expr(f"byte - byte % {PIECE_BYTES}")).groupBy("start")
+    screen = np.zeros(size, np.uint8)
+    for start, piece in pieces.applyInArrow(fill, "start bigint, piece binary").collect():
+        screen[start : start + PIECE_BYTES] = np.frombuffer(zlib.decompress(piece), np.uint8)
+    return screen
 
 
 def _context(words: Words, positions: np.ndarray, steps: np.ndarray) -> pa.Array:

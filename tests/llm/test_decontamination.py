@@ -1,9 +1,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from foldwise.llm.decontamination import drop_contaminated, find_overlaps
+from foldwise.llm.decontamination import _build_screen, _screen_slots, drop_contaminated, find_overlaps
 from tests.llm.texts import documents, fresh_words, words_of
 
 
@@ -55,6 +56,17 @@ def test_a_full_screen_changes_nothing(spark, monkeypatch):
     assert_like_brute_force(spark, texts, texts[:2])
 
 
+def test_the_driver_gets_one_copy_of_the_screen_however_many_tasks_build_it(spark, configure, peak_bytes):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    prints, screens = spark.range(20_000, numPartitions=8).selectExpr("xxhash64(id % 15000) AS fingerprint"), []
+    peak = peak_bytes(lambda: screens.append(_build_screen(prints, 20_000)))
+    expected = np.zeros(1 + 20_000 * 512, np.uint8)
+    for byte, bit in _screen_slots(prints.toPandas().fingerprint.to_numpy(), len(expected)):
+        np.bitwise_or.at(expected, byte, bit)
+    assert np.array_equal(screens[0], expected)
+    assert peak < 2 * len(expected)
+
+
 def test_empty_tables(spark):
     assert_like_brute_force(spark, [], [(1, "some item")])
     assert_like_brute_force(spark, [(1, "some text")], [])
